@@ -1,5 +1,7 @@
 """The effect of the posting hour on a story's score, net of who posted it and what it links to."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,49 +16,68 @@ def adjusted_hours(stories: DataFrame, iterations: int = 10, shrinkage: float =
     kind of effect in turn becomes the mean of what the other two leave unexplained. ``shrinkage`` imaginary
     average stories per value keep the effects of rare values small. Null is a value like any other.
 
-    Stories are summed into cells once. An iteration then needs only one row per domain and hour.
+    Author and domain effects stay distributed. Only the effects of the day's hours are collected.
     """
     sums = written(
         stories.where(F.col("hour_posted").isNotNull() & (F.col("score") >= 0))
         .groupBy(_joinable("by").alias("author"), _joinable("domain").alias("domain"), "hour_posted")
         .agg(F.count("*").alias("n"), F.sum(F.log1p("score")).alias("y"))
     )
-    n = F.col("n")
-    mean = sums.agg(F.sum("y") / F.sum(n)).first()[0] or 0.0
-    cells = sums.withColumn("excess", F.col("y") - n * mean).drop("y")
+    mean_y = F.sum("y") / F.sum("n")
+    overall = sums.agg(mean_y).first()[0] or 0.0
+    cells = sums.withColumn("excess", F.col("y") - F.col("n") * overall).drop("y")
 
-    def effect(*explained: str) -> tuple[Column, Column]:
-        """The two sums whose ratio, with shrinkage, is the effect that remains after the given ones."""
-        return F.sum(F.col("excess") - n * sum(map(F.col, explained))), F.sum(n)
+    domains = cells.select("domain", F.lit(0.0).alias("effect")).distinct()
+    hours: Mapping[int, float] = {}
+    with SaltedRows(cells, "domain") as by_domain, SaltedRows(cells, "author") as by_author:
+        for _ in range(iterations):
+            authors = _effects(_less_hours(by_domain.join(domains), hours), "author", shrinkage)
+            domain_hours = written(_domain_effects_by_hour(by_author.join(authors), hours, shrinkage))
+            domains = domain_hours.where("is_first").select("domain", "effect")
+            hours = dict(_effects(domain_hours, "hour_posted", shrinkage).collect())
+
+    return (
+        sums.groupBy("hour_posted")
+        .agg(F.sum("n").alias("story_count"), mean_y.alias("raw_mean"))
+        .withColumn("adjusted_mean", overall + _hour_effect(hours))
+    )
 
-    def shrunk(unexplained: Column, count: Column) -> Column:
-        return unexplained / (count + shrinkage)
 
-    domains = cells.select("domain", F.lit(0.0).alias("domain_effect")).distinct()
-    hours = cells.select("hour_posted", F.lit(0.0).alias("hour_effect")).distinct()
+def _effects(cells: DataFrame, key: str, shrinkage: float) -> DataFrame:
+    """Per key, the shrunken mean of the excess that the cells' joined ``effect`` leaves unexplained."""
+    return cells.groupBy(key).agg((_unexplained() / (F.sum("n") + shrinkage)).alias("effect"))
+
+
+def _domain_effects_by_hour(cells: DataFrame, hours: Mapping[int, float], shrinkage: float) -> DataFrame:
+    """Cells of one domain and hour, net of the joined author effects, each with its domain's new effect.
+
+    Keeping the hours apart lets the hour effects follow from this table, without another join.
+    """
     per_domain = Window.partitionBy("domain")
-    with SaltedRows(cells, "domain") as by_domain, SaltedRows(cells, "author") as by_author:
-        for _ in range(iterations):
-            # There is one hour effect per hour of the day, so they are safe to broadcast.
-            authors = (
-                by_domain.join(domains)
-                .join(F.broadcast(hours), "hour_posted")
-                .groupBy("author")
-                .agg(shrunk(*effect("domain_effect", "hour_effect")).alias("author_effect"))
-            )
-            domain_hours = written(
-                by_author.join(authors)
-                .groupBy("domain", "hour_posted")
-                .agg(*(total.alias(name) for total, name in zip(effect("author_effect"), ("excess", "n"))))
-                .join(F.broadcast(hours), "hour_posted")
-                .withColumn("domain_effect", shrunk(*(total.over(per_domain) for total in effect("hour_effect"))))
-                .drop("hour_effect")
-            )
-            domains = domain_hours.select("domain", "domain_effect").distinct()
-            hours = domain_hours.groupBy("hour_posted").agg(shrunk(*effect("domain_effect")).alias("hour_effect"))
-
-    raw = sums.groupBy("hour_posted").agg(F.sum(n).alias("story_count"), (F.sum("y") / F.sum(n)).alias("raw_mean"))
-    return raw.join(hours, "hour_posted").withColumn("adjusted_mean", mean + F.col("hour_effect")).drop("hour_effect")
+    unexplained = F.sum(F.col("excess") - F.col("n") * _hour_effect(hours)).over(per_domain)
+    return (
+        cells.groupBy("domain", "hour_posted")
+        .agg(F.sum("n").alias("n"), _unexplained().alias("excess"))
+        .withColumns(
+            {
+                "effect": unexplained / (F.sum("n").over(per_domain) + shrinkage),
+                "is_first": F.col("hour_posted") == F.min("hour_posted").over(per_domain),
+            }
+        )
+    )
+
+
+def _unexplained() -> Column:
+    return F.expr("sum(excess - n * effect)")
+
+
+def _less_hours(cells: DataFrame, hours: Mapping[int, float]) -> DataFrame:
+    return cells.withColumn("excess", F.col("excess") - F.col("n") * _hour_effect(hours))
+
+
+def _hour_effect(hours: Mapping[int, float]) -> Column:
+    entries = ", ".join(f"{hour}, {effect!r}D" for hour, effect in hours.items())
+    return F.expr(f"map({entries})[hour_posted]") if hours else F.lit(0.0)
 
 
 def _joinable(name: str) -> Column:

@@ -15,17 +15,21 @@ from storymill.session import cached
 MAX_VOCABULARY = 100_000
 
 
-def fit_vectorizer(
-    rows: DataFrame, min_rows: float, max_rows: float = float("inf"), size: int = MAX_VOCABULARY
-) -> CountVectorizerModel | None:
-    """Turns ``tokens`` into ``features``, using the commonest tokens within the bounds; None without any.
+def common_tokens(
+    rows: DataFrame, min_rows: float, max_rows: float = float("inf"), limit: int = MAX_VOCABULARY
+) -> list[str]:
+    """The commonest ``tokens`` among those that occur in ``min_rows`` to ``max_rows`` rows.
 
     ``CountVectorizer`` breaks ties by arrival order. This vocabulary is the same under any partitioning.
     """
     counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    chosen = counts.where(F.col("count").between(min_rows, max_rows)).orderBy(F.desc("count"), "token").limit(size)
-    vocabulary = [token for token, _ in chosen.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features") if vocabulary else None
+    chosen = counts.where(F.col("count").between(min_rows, max_rows)).orderBy(F.desc("count"), "token")
+    return [token for token, _ in chosen.limit(limit).collect()]
+
+
+def vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
+    """Turns ``tokens`` into a sparse ``features`` vector; tokens outside the vocabulary are ignored."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,10 @@ class TokenClassifier:
             counts = dict(training.groupBy("label").sum("weight").collect())
             size = sum(counts.values())
             shares = [(counts.get(label, 0) + 1) / (size + classes) for label in range(classes)]
-            vectorizer = fit_vectorizer(training, min_rows=3) if len(counts) > 1 else None
-            if vectorizer is None:
+            vocabulary = common_tokens(training, min_rows=3)
+            if len(counts) < 2 or not vocabulary:
                 return cls(shares, None)
+            features = vectorizer(vocabulary)
             # Unstandardised, the penalty holds rare tokens back more than common ones.
             regression = LogisticRegression(
                 weightCol="weight",
@@ -59,10 +64,10 @@ class TokenClassifier:
                 maxIter=max_iterations,
                 tol=1e-4,
             )
-            fitted = regression.fit(vectorizer.transform(training))
+            fitted = regression.fit(features.transform(training))
         # The training summary holds the session, which Spark 4.1 cannot always ship to tasks with the model.
         fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-        return cls(shares, PipelineModel([vectorizer, fitted]))
+        return cls(shares, PipelineModel([features, fitted]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities``, an array indexed by label."""

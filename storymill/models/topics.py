@@ -1,73 +1,95 @@
-"""Subjects discovered in story titles, without any labels."""
+"""Subjects discovered in story titles, without labels and without being told how many there are.
 
-from pyspark.ml.clustering import LDA
+A subject is a group of words that tend to share titles. Spark measures how all pairs of vocabulary words
+correlate over all titles. The size of that matrix is fixed by the vocabulary, and its leading eigenvectors
+give each word a direction, as in latent semantic analysis. Words that point the same way form a subject.
+"""
+
+import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storymill.functions.text import distinct_words
-from storymill.models.tokens import fit_vectorizer
+from storymill.models.tokens import common_tokens, vectorizer
 from storymill.operators.curation import only_titled
-from storymill.session import shuffle_partitions
 from storymill.sources.scratch import written
 
 UNCLASSIFIED = "(no subject words)"
-_VOCABULARY_SIZE = 20_000
-# A word in fewer or more titles than these shares is a one-off name or a stock phrase, not a subject.
-_MIN_SHARE, _MAX_SHARE = 0.0004, 0.05
-_KEYWORDS = 6
-
 
-def title_topics(stories: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
-    """One row per subject: its keywords, number and share of stories, mean score and best-scoring title."""
-    best_title = F.max(F.struct("score", "id", "title"))["title"]
-    report = (
-        assign_topics(stories, topics, seed)
-        .groupBy("topic", "keywords")
-        .agg(F.count("*").alias("story_count"), F.avg("score").alias("avg_score"), best_title.alias("best_title"))
-    )
-    share = F.col("story_count") / F.sum("story_count").over(Window.partitionBy())
-    return report.select("topic", "keywords", "story_count", share.alias("share"), "avg_score", "best_title").orderBy(
-        F.desc("story_count"), "topic"
-    )
+_VOCABULARY_SIZE = 2000
+# A word in fewer or more titles than these shares is a one-off name or a stock phrase, not a subject word.
+_MIN_SHARE, _MAX_SHARE = 0.001, 0.06
+_MIN_TITLES = 5
+_MIN_COSINE = 0.6
+_MIN_SUBJECT_WORDS = 5
+_KEYWORDS = 6
 
 
-def assign_topics(stories: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
-    """Every titled story with its likeliest ``topic`` and that topic's ``keywords``.
+def title_topics(stories: DataFrame, max_topics: int = 30) -> DataFrame:
+    """One row per subject: its keywords, number and share of stories, mean score and best-scoring title.
 
-    Topics come from latent Dirichlet allocation, with a prior that expects one subject per title.
-    A title without any subject word has a null topic.
+    A title belongs to the subject that has most of its words. Titles without any come last, as topic null.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    titles = written(
-        only_titled(stories)
-        .repartition(shuffle_partitions(stories.sparkSession), "id")
-        .select("id", "title", "score", F.array_except(distinct_words(F.col("title")), stop_words).alias("tokens"))
+    titles = written(only_titled(stories).select("id", "title", "score", distinct_words(F.col("title")).alias("tokens")))
+    subjects = discover_subjects(titles, max_topics)
+    report = titles.groupBy(topic_of(F.col("tokens"), subjects).alias("topic")).agg(
+        F.count("*").alias("story_count"),
+        F.avg("score").alias("avg_score"),
+        F.max(F.struct("score", "id", "title"))["title"].alias("best_title"),
     )
+    labels = F.lit([UNCLASSIFIED, *(", ".join(words[:_KEYWORDS]) for words in subjects)])
+    return report.select(
+        "topic",
+        F.get(labels, F.coalesce("topic", F.lit(0))).alias("keywords"),
+        "story_count",
+        (F.col("story_count") / F.sum("story_count").over(Window.partitionBy())).alias("share"),
+        "avg_score",
+        "best_title",
+    ).orderBy(F.asc_nulls_last("topic"))
+
+
+def discover_subjects(titles: DataFrame, max_topics: int = 30) -> list[list[str]]:
+    """The subjects in a ``tokens`` column, each as its words, the most telling first."""
     size = titles.count()
-    vectorizer = fit_vectorizer(titles, max(3, size * _MIN_SHARE), size * _MAX_SHARE, _VOCABULARY_SIZE)
-    if vectorizer is None:
-        return titles.withColumns({"topic": F.lit(None).cast("int"), "keywords": F.lit(UNCLASSIFIED)}).drop("tokens")
-
-    vocabulary, documents = vectorizer.vocabulary, vectorizer.transform(titles)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=20,
-        subsamplingRate=0.2,
-        learningOffset=1.0,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    described = model.describeTopics(_KEYWORDS).orderBy("topic").collect()
-    keywords = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
-
-    weights = F.col("weights")
-    topic = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    return (
-        model.transform(documents)
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .select("id", "title", "score", topic.alias("topic"))
-        .withColumn("keywords", F.coalesce(F.get(F.lit(keywords), "topic"), F.lit(UNCLASSIFIED)))
-    )
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    common = common_tokens(titles, max(_MIN_TITLES, size * _MIN_SHARE), size * _MAX_SHARE, _VOCABULARY_SIZE)
+    words = [word for word in common if word not in stop_words]
+    if len(words) < _MIN_SUBJECT_WORDS:
+        return []
+    correlations = Correlation.corr(vectorizer(words).transform(titles), "features").first()[0].toArray()
+    groups = _aligned_groups(_word_directions(correlations, size, max_topics))
+    return [[words[index] for index in group] for group in groups[:max_topics]]
+
+
+def topic_of(tokens: Column, subjects: list[list[str]]) -> Column:
+    """The number, from 1, of the first subject with the most of the tokens; null if none has any."""
+
+    def matches(words: list[str]) -> Column:
+        return F.size(F.filter(tokens, lambda token: token.isin(words)))
+
+    # The entry for "no subject" wins a tie at zero matches, being numbered lowest.
+    scores = [F.lit(0), *map(matches, subjects)]
+    ranked = [F.struct(score.alias("score"), F.lit(-number).alias("order")) for number, score in enumerate(scores)]
+    return F.nullif(-F.array_max(F.array(*ranked))["order"], F.lit(0))
+
+
+def _word_directions(correlations: np.ndarray, titles: int, dimensions: int) -> np.ndarray:
+    """One vector per word, along the eigenvectors that are stronger than unrelated words would give."""
+    strengths, axes = np.linalg.eigh(correlations)
+    noise_limit = (1 + np.sqrt(len(correlations) / titles)) ** 2  # the Marchenko-Pastur bound
+    kept = np.flatnonzero(strengths > noise_limit)[-dimensions:]
+    return axes[:, kept] * (strengths[kept] - 1)
+
+
+def _aligned_groups(directions: np.ndarray) -> list[np.ndarray]:
+    """Group the words around the longest vector still free. Words with short vectors fit any subject."""
+    lengths = np.linalg.norm(directions, axis=1)
+    free = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths > lengths.max() / 4)]
+    groups = []
+    while free.size:
+        aligned = directions[free] @ directions[free[0]] > _MIN_COSINE * lengths[free] * lengths[free[0]]
+        groups.append(free[aligned])
+        free = free[~aligned]
+    return [group for group in groups if len(group) >= _MIN_SUBJECT_WORDS]

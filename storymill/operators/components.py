@@ -7,13 +7,28 @@ passes, each cheaper than the last.
 """
 
 import itertools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storymill.session import shuffle_partitions
 from storymill.sources.scratch import written
 
 
+def spanning_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect the nodes of each group: n - 1 for n nodes, rather than all pairs.
+
+    A group is cut into slices, so that none is gathered in one task. Each node is linked to the lowest of
+    its slice, and those few to the lowest of the group.
+    """
+    slices = shuffle_partitions(members.sparkSession)
+    distinct = members.select(*group, F.col(node).alias("b")).distinct()
+    sliced = distinct.withColumn("a", F.min("b").over(Window.partitionBy(*group, F.pmod(F.xxhash64("b"), slices))))
+    heads = sliced.where(F.col("a") == F.col("b")).withColumn("a", F.min("b").over(Window.partitionBy(*group)))
+    return sliced.unionByName(heads).where(F.col("a") != F.col("b")).select("a", "b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node`` with its component's ``lowest`` node and ``size``.
 
@@ -38,10 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """The ``target`` into which each ``node`` merges."""
-    a, b = F.col("a"), F.col("b")
-    first_end = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
-    ends = edges.select(F.explode(F.array(a, b)).alias("node"), first_end.alias("target"))
-    return ends.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
+
+    def place(node: str) -> Column:
+        # The first pass uses the natural order, which collapses any star around its lowest node at once.
+        return F.xxhash64(F.lit(str(seed)), node) if seed else F.col(node)
+
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("target"))
+    return ends.groupBy("node").agg(F.min_by("target", place("target")).alias("target"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymill.functions.links import canonical_link
-from storymill.operators.components import connected_components
+from storymill.operators.components import connected_components, spanning_edges
 from storymill.operators.keyed import first_per_key
 from storymill.operators.merging import SNAPSHOT_ORDER
-from storymill.operators.skew import with_group_minimum
 
 
 def reposted_links(raw_items: DataFrame) -> DataFrame:
@@ -35,17 +34,12 @@ def reposted_links(raw_items: DataFrame) -> DataFrame:
 
 
 def repost_clusters(raw_items: DataFrame) -> DataFrame:
-    """The ids that any chain of equal links or equal titles joins to another, with their cluster.
-
-    Ids that share a text are each linked to the lowest of them, so n ids make n - 1 edges, not all pairs.
-    """
+    """The ids that any chain of equal links or equal titles joins to another, with their cluster."""
     texts = (
         raw_items.where(F.col("id").isNotNull())
         .unpivot("id", ["url", "title"], "field", "text")
         .where(F.trim("text") != "")
-        .distinct()
     )
-    edges = with_group_minimum(texts, ["field", "text"], "id", "a").select("a", F.col("id").alias("b"))
-    return connected_components(edges).select(
+    return connected_components(spanning_edges(texts, ["field", "text"], "id")).select(
         F.col("node").alias("id"), F.col("lowest").alias("cluster_id"), F.col("size").alias("cluster_size")
     )

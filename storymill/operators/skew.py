@@ -1,26 +1,9 @@
-"""Joins whose larger side may have a third of its rows under a single key."""
+"""Repeated joins whose larger side may have a third of its rows under a single key."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymill.session import shuffle_partitions
-
-
-def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Give each row its group's lowest ``value`` as ``name``, without gathering a group in one task.
-
-    Groups are cut into slices by value. Only the slices' minimums meet in a window, and the rows are
-    joined back slice by slice. Rows should be distinct, as copies fall into the same slice.
-    """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(value), shuffle_partitions(rows.sparkSession)))
-    minimums = (
-        sliced.groupBy(*key, "slice")
-        .agg(F.min(value).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(*key)))
-    )
-    return sliced.join(minimums, [*key, "slice"]).drop("slice")
+from storymill.session import configured, shuffle_partitions
 
 
 class SaltedRows:
@@ -34,25 +17,28 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self._key = key
-        self._partitions = shuffle_partitions(rows.sparkSession)
-        even_share = rows.count() / self._partitions
-        hot = rows.groupBy(key).count().where(F.col("count") > even_share).select(key).collect()
-        self._is_hot = F.col(key).isin([row[key] for row in hot])
-        salt = F.when(self._is_hot, F.pmod(F.hash(*rows.columns), self._partitions)).otherwise(0)
-        self._rows = rows.withColumn("salt", salt).repartition(self._partitions, key, "salt")
+        partitions = shuffle_partitions(rows.sparkSession)
+        hot = rows.groupBy(key).count().where(F.col("count") > rows.count() / partitions).collect()
+        self._keys, self._salts = [key], None
+        if hot:
+            is_hot = F.col(key).isin([row[key] for row in hot])
+            salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), partitions)).otherwise(0)
+            rows = rows.withColumn("salt", salt)
+            self._keys.append("salt")
+            self._salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+        self._rows = rows.repartition(partitions, *self._keys)
 
     def __enter__(self) -> "SaltedRows":
-        self._rows.persist()
+        # A cache that is planned adaptively forgets its partitioning, and every join would shuffle it anew.
+        with configured(self._rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            self._rows.persist()
         return self
 
     def __exit__(self, *_) -> None:
         self._rows.unpersist()
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Each row with the columns of its key's row in ``values``."""
-        copies = values.withColumn("salt", F.explode(self._salts()))
-        return self._rows.join(copies, [self._key, "salt"]).drop("salt")
-
-    def _salts(self) -> Column:
-        return F.sequence(F.lit(0), F.when(self._is_hot, self._partitions - 1).otherwise(0))
+        """Each row with the columns of its key's row in ``values``. Hashing those spares sorting the rows."""
+        if self._salts is not None:
+            values = values.withColumn("salt", F.explode(self._salts))
+        return self._rows.join(values.hint("shuffle_hash"), self._keys).drop("salt")

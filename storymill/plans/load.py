@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from storymill.operators.constraints import split_loadable
-from storymill.operators.keyed import Ordering
 from storymill.operators.merging import SNAPSHOT_ORDER, batch_facts, story_changes, unseen_stories
 from storymill.sources.scratch import written
 from storymill.sources.tables import StoriesTable
@@ -76,7 +75,7 @@ def load_snapshots(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list[L
 
 
 def insert_unseen(
-    table: StoriesTable, curated: DataFrame, facts: Sequence[Row], order_by: Ordering = SNAPSHOT_ORDER
+    table: StoriesTable, curated: DataFrame, facts: Sequence[Row], order_by: Sequence[str] = SNAPSHOT_ORDER
 ) -> None:
     """Append the first version of each id that the table lacks. ``facts`` are the rows' ``batch_facts``."""
     new_stories = unseen_stories(curated, _stored_near(table, facts), order_by)

@@ -12,10 +12,19 @@ from pyspark.sql.types import StructType
 # What a failed read or write raises: PySpark translates only some of the JVM's exceptions.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# The jobs build many small plans. Keeping their generated code, and not recording the Python line behind
+# every column, takes about a quarter off a small run.
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "storymill") -> SparkSession:
     """The running session, or a new one. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_OPTIONS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def brief(error: Exception) -> str:
@@ -48,12 +57,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the options that the user has not set, for the length of one block."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+    """Set session options for the length of one block."""
+    previous = {name: spark.conf.get(name, None) for name in options}
     try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -67,6 +67,7 @@ class ItemParser(StreamingJob):
     """Curates story replies as they land, and quarantines successful replies that are not JSON objects."""
 
     name = "parse_items"
+    inputs = ("item_responses",)
 
     @property
     def stories(self) -> DatedFolder:
@@ -96,6 +97,7 @@ class FetchMonitor(StreamingJob):
     """Counts item replies by outcome in short windows, and alerts when too many of a window's failed."""
 
     name = "fetch_health"
+    inputs = ("item_responses",)
     window = dt.timedelta(minutes=5)
     max_failed_percent = 10
 
@@ -142,6 +144,7 @@ class CandidateMatcher(StreamingJob):
     """Pairs each listing of an id with the story replies fetched soon after it, whichever lands first."""
 
     name = "resolve_candidates"
+    inputs = ("feed_responses", "item_responses")
     max_wait = dt.timedelta(hours=1)
     feed_limits: Mapping[str, int] = FEED_LIMITS
 

@@ -1,5 +1,6 @@
 """Starting a streaming job, and the sink that its results are kept in."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,13 @@ from storymill.sources.filesystem import Folder
 from storymill.sources.snapshots import DatedFolder
 from storymill.sources.warehouse import Warehouse
 
-# Aggregation state goes to RocksDB, on disk rather than on the heap, and only its changes are checkpointed.
+# Unless the session says otherwise, state is kept in RocksDB, off the heap, and only changes are checkpointed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,7 +52,7 @@ class BatchLog:
         return last_per_key(self.read(), key, ["batch_id"]).drop("batch_id")
 
 
-class StreamingJob:
+class StreamingJob(ABC):
     """A job that keeps its checkpoint and its own datasets under ``streams/<name>`` in a warehouse.
 
     Spark repeats a batch that was cut short, so everything that a job writes is safe to write twice.
@@ -59,20 +61,23 @@ class StreamingJob:
     """
 
     name: str
+    inputs: tuple[str, ...]
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         self.warehouse = warehouse
         self.interval = interval
 
+    @abstractmethod
     def start(self, *sources: DataFrame) -> StreamingQuery:
-        raise NotImplementedError
+        """Start, or resume, on one stream for each of the tables named in ``inputs``."""
 
     def _start(
         self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-        with configured(stream.sparkSession, _STATE_STORE):
+        spark = stream.sparkSession
+        with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
     def _batch_log(self, name: str, schema: StructType) -> BatchLog:

@@ -34,6 +34,7 @@ class StoryLoader(StreamingJob):
     """
 
     name = "load_stories"
+    inputs = ("raw_items",)
 
     @property
     def unloadable(self) -> DatedFolder:
@@ -56,6 +57,7 @@ class ScoreTracker(StreamingJob):
     """Keeps one record per story of its first, latest and peak score; each batch writes those it changed."""
 
     name = "story_tracker"
+    inputs = ("raw_items",)
 
     def start(self, raw_items: DataFrame) -> StreamingQuery:
         return self._start(score_records(raw_items), self._write_batch, "update")

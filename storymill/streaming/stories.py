@@ -28,6 +28,7 @@ class DailyStatsUpdater(StreamingJob):
     """
 
     name = "daily_stats"
+    inputs = ("stories",)
 
     def start(self, stories: DataFrame) -> StreamingQuery:
         self.warehouse.daily_stats.create()
@@ -49,6 +50,7 @@ class DomainWatcher(StreamingJob):
     """
 
     name = "domain_windows"
+    inputs = ("stories",)
     window = dt.timedelta(hours=24)
     slide = dt.timedelta(hours=6)
     min_stories = 2
@@ -89,6 +91,7 @@ class BurstDetector(StreamingJob):
     """
 
     name = "author_bursts"
+    inputs = ("stories",)
     gap = dt.timedelta(minutes=30)
     burst_stories = 3
 

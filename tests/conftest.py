@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from storymill.session import SESSION_OPTIONS
 from storymill.sources.warehouse import Warehouse
 
 
@@ -14,7 +15,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

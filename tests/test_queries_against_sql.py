@@ -1,9 +1,25 @@
+"""Every query that has SQL must agree with DuckDB on awkward tables, and the main ones on the sample data."""
+
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.comparing import EXPECTED_SQL, QUERIES, assert_matches_sql
+from tests.rows import write_tables
+
+MAIN_QUERIES = ["daily_run", "replay_raw_backlog", "export_wide_csv", "quality_summary", "dashboard_refresh"]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), EXPECTED_SQL[name], data_dir)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), EXPECTED_SQL[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", MAIN_QUERIES)
+def test_on_sample_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(QUERIES[name](spark, data_dir), EXPECTED_SQL[name], data_dir)
