@@ -99,7 +99,9 @@ def _init(args: argparse.Namespace) -> None:
 @_command("daily", "--input", "--root", *_DATES, "--mirror", "--set")
 def _daily(args: argparse.Namespace) -> None:
     """Run the whole daily job, from landed replies to the stored tables."""
-    run = daily.DailyRun(_warehouse(args), *_replies(args), _dates(args), mirror=_mirror(args), settings=_settings(args))
+    run = daily.DailyRun(
+        _warehouse(args), *_replies(args), _dates(args), mirror=_mirror(args), settings=_settings(args)
+    )
     _report_run(run.run())
 
 

@@ -26,7 +26,8 @@ def posting_profiles(stories: DataFrame, min_stories: int = 5) -> DataFrame:
 def segment_authors(stories: DataFrame, segments: int = 3, seed: int = 0) -> DataFrame:
     """Each regular author's k-means segment, and their squared distance from its mean profile."""
     profiles = written(posting_profiles(stories))
-    if profiles.isEmpty():
+    # Spark's k-means needs two different points.
+    if profiles.select(_SHARES).distinct().count() < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*_SHARES)))

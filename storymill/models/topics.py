@@ -32,7 +32,8 @@ def title_topics(stories: DataFrame, max_topics: int = 30) -> DataFrame:
 
     A title belongs to the subject that has most of its words. Titles without any come last, as topic null.
     """
-    titles = written(only_titled(stories).select("id", "title", "score", distinct_words(F.col("title")).alias("tokens")))
+    tokens = distinct_words(F.col("title")).alias("tokens")
+    titles = written(only_titled(stories).select("id", "title", "score", tokens))
     subjects = discover_subjects(titles, max_topics)
     report = titles.groupBy(topic_of(F.col("tokens"), subjects).alias("topic")).agg(
         F.count("*").alias("story_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storymill.functions.measures import or_zero
 from storymill.functions.timestamps import at_hour
-from storymill.operators.calendar import fill_calendar
+from storymill.operators.keyed import top_per_group
 from storymill.operators.rollup import with_stat_date
 from storymill.sources.scratch import checkpointed
 
@@ -15,20 +15,16 @@ from storymill.sources.scratch import checkpointed
 def forecast_volume(stories: DataFrame, start: dt.date, days: int = 7, recent_weeks: int = 5) -> DataFrame:
     """For each hour of the ``days`` from ``start``: the actual count, and a forecast from earlier stories.
 
-    A day's total is the median of the same weekday in the recent weeks, which neither a surge nor an outage
-    moves far. It is spread over the hours by their shares of all earlier stories.
+    A day's total is the median of the same weekday in the recent weeks, which a surge does not move far.
+    A day without any story is taken for a gap in collection and passed over. The total is spread over the
+    hours by their shares of all earlier stories.
     """
     hourly = checkpointed(with_stat_date(stories).groupBy("stat_date", F.hour("posted_at").alias("hour")).count())
     history = hourly.where(F.col("stat_date") < start)
 
-    daily = fill_calendar(history.groupBy("stat_date").agg(F.sum("count").alias("count")), "stat_date")
-    age = F.datediff(F.max("stat_date").over(Window.partitionBy()), "stat_date")
-    weekday_totals = (
-        daily.withColumn("age", age)
-        .where(F.col("age") < 7 * recent_weeks)
-        .groupBy(F.weekday("stat_date").alias("weekday"))
-        .agg(F.median(or_zero("count")).alias("day_total"))
-    )
+    daily = history.groupBy("stat_date", F.weekday("stat_date").alias("weekday")).agg(F.sum("count").alias("count"))
+    recent = top_per_group(daily, ["weekday"], [F.desc("stat_date")], recent_weeks)
+    weekday_totals = recent.groupBy("weekday").agg(F.median("count").alias("day_total"))
     hour_shares = (
         history.groupBy("hour")
         .agg(F.sum("count").alias("count"))

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from storymill.session import configured, shuffle_partitions
 
+# Salts are hashed to partitions, so it takes many more salts than partitions to fill those evenly.
+_SALTS_PER_PARTITION = 16
+
 
 class SaltedRows:
     """Rows that are joined again and again, on one non-null key, with a value per key.
 
     The rows are partitioned once and cached, so that only the values move in each join. A key is hot if it
-    has more rows than an even partition. Its rows are spread over all partitions and its value is copied to
+    has more rows than an even partition. Its rows are spread over many salts and its value is copied to
     each. Fewer keys than partitions can be hot, which bounds both their list and the copies.
 
     Use it as a context manager, which releases the cache.
@@ -22,10 +25,10 @@ class SaltedRows:
         self._keys, self._salts = [key], None
         if hot:
             is_hot = F.col(key).isin([row[key] for row in hot])
-            salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), partitions)).otherwise(0)
-            rows = rows.withColumn("salt", salt)
+            salts = partitions * _SALTS_PER_PARTITION
+            rows = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
             self._keys.append("salt")
-            self._salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+            self._salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         self._rows = rows.repartition(partitions, *self._keys)
 
     def __enter__(self) -> "SaltedRows":

@@ -48,19 +48,19 @@ def extract(
     With ``advise``, the raw quality checks are run on the new snapshots and logged, but stop nothing.
     """
     raw = warehouse.raw
-    results = {day: Extraction(day, FAILED, None) for day in sorted(run_dates)}
-    for day, rows in reusable_snapshots(raw, run_dates, settings).items():
-        results[day] = Extraction(day, REUSED, rows)
-
-    pending = [day for day, result in results.items() if result.action != REUSED]
-    if pending:
+    reused, saved = reusable_snapshots(raw, run_dates, settings), {}
+    if pending := [day for day in run_dates if day not in reused]:
         is_pending = F.col("run_date").isin(pending)
         ids = candidates(feed_responses.where(is_pending), settings.feed_limits)
         stories = fetched_stories(ids, item_responses.where(is_pending), warehouse.item_schema)
         saved = _save(raw, stories.withColumnRenamed("response_id", "record_no"), pending, advise, settings)
-        results.update({day: Extraction(day, EXTRACTED, rows) for day, rows in saved.items()})
-        if saved:
-            mirror_snapshots(raw, sorted(saved), mirror)
+    if reused or saved:
+        # An earlier run may have stopped between saving a snapshot and backing it up.
+        mirror_snapshots(raw, list(saved), mirror, if_absent=list(reused))
+
+    results = {day: Extraction(day, FAILED, None) for day in sorted(run_dates)}
+    results.update({day: Extraction(day, REUSED, rows) for day, rows in reused.items()})
+    results.update({day: Extraction(day, EXTRACTED, rows) for day, rows in saved.items()})
     return list(results.values())
 
 

@@ -177,7 +177,8 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_VIOLATIONS_SQL = f"""
 WITH {_CURATED}
 SELECT record_no, 'null_id' AS rule, run_date, id, NULL::BIGINT AS observed FROM curated WHERE id IS NULL
-UNION SELECT record_no, 'score_range', run_date, id, score FROM curated WHERE score NOT BETWEEN -2147483648 AND 2147483647
+UNION SELECT record_no, 'score_range', run_date, id, score FROM curated
+      WHERE score NOT BETWEEN -2147483648 AND 2147483647
 UNION SELECT record_no, 'by_length', run_date, id, length("by") FROM curated WHERE length("by") > 255
 UNION SELECT record_no, 'domain_length', run_date, id, length(domain) FROM curated WHERE length(domain) > 255"""
 

@@ -159,6 +159,7 @@ class CsvFolder(DatedFolder):
     _DIALECT = {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -15,15 +15,15 @@ TITLES = [
     "show hn: lower case",
     "So, Ask HN",
     'a "quoted", back\\slashed\ntitle\r\non three lines\r',
-    "Ünïcödé 試作 🚀 İstanbul Kelvin",
+    "Ünïcödé 試作 🚀 İstanbul \N{KELVIN SIGN}elvin",
     "\ttabbed\x00",
     "null",
     '""',
     "#hash",
     "long " * 400,
 ]
-AUTHORS = ["", "ann", "Ann", "ann ", "änn", "bob", "￿", "🚀", "🚀" * 255, "a:b", "a.example"]
-DOMAINS = ["", "a.example", "A.example", "www.a.example", "a.example:8080", "🚀.example", "￿.example"]
+AUTHORS = ["", "ann", "Ann", "ann ", "änn", "bob", "\uffff", "🚀", "🚀" * 255, "a:b", "a.example"]
+DOMAINS = ["", "a.example", "A.example", "www.a.example", "a.example:8080", "🚀.example", "\uffff.example"]
 URLS = [
     "",
     " ",
