@@ -42,9 +42,17 @@ class DatedFolder:
         """The rows of the given dates, by default of all. Only those dates' folders are listed."""
         return self._load(self._reader(), self.schema, dates)
 
-    def read_existing(self, dates: Iterable[dt.date]) -> DataFrame:
-        """The rows of those of the dates that have a folder."""
-        return self.read(self.dates(among=dates))
+    def read_near(self, rows: DataFrame, column: str, margin: int = 0) -> DataFrame:
+        """The stored rows that share a date with ``rows`` and lie within their range of an integer column.
+
+        If the column rises with time, Parquet statistics skip all of a date's files but the latest few.
+        """
+        ranges = rows.groupBy(self.date_column).agg(F.min(column), F.max(column)).collect() if self.dates() else []
+        if not ranges:
+            return self.read([])
+        dates, lowest, highest = zip(*ranges)
+        within = F.col(column).between(min(lowest) - margin, max(highest) + margin)
+        return self.read(self.dates(among=dates)).where(within)
 
     def read_as_stored(self, dates: Sequence[dt.date]) -> DataFrame:
         """The dates' rows with the schema that their files really have. Raises if the files disagree."""
@@ -70,10 +78,10 @@ class DatedFolder:
         writer = self._writer(rows.select(self.schema.names))
         writer.partitionBy(self.date_column).mode("append").save(self.folder.path)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], dates: Iterable[dt.date]) -> None:
-        """Add one row for each key that the rows' ``dates`` lack. Doing so again adds nothing."""
-        stored = self.read_existing(dates).select(*key)
-        self.append(rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti"))
+    def append_unseen(self, rows: DataFrame, serial: str, *more_keys: str) -> None:
+        """Add one row for each serial number, with any further keys, that its date lacks. Safe to repeat."""
+        key = [self.date_column, serial, *more_keys]
+        self.append(rows.dropDuplicates(key).join(self.read_near(rows, serial), key, "left_anti"))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")

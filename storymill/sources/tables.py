@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storymill import schemas
-from storymill.operators.calendar import distinct_dates
 from storymill.operators.constraints import conform
-from storymill.session import report_frame
+from storymill.session import cached, report_frame
 from storymill.sources.filesystem import Folder
-from storymill.sources.scratch import checkpointed
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -126,12 +124,15 @@ class DailyStatsTable(Table):
 
     def upsert(self, rows: DataFrame) -> list[dt.date]:
         """Insert or replace the rows' days, keep all other days, and return the days written."""
-        fresh = checkpointed(rows.select(*self.schema.names, F.trunc("stat_date", "month").alias("stat_month")))
-        days = distinct_dates(fresh, "stat_date")
-        if self.exists():
-            months = sorted({day.replace(day=1) for day in days})
-            others = F.col("stat_month").isin(months) & ~F.col("stat_date").isin(days)
-            fresh = fresh.unionByName(self.read_partitioned().where(others))
-        self._write(fresh.repartition("stat_month"), "overwrite")
+        month = F.trunc("stat_date", "month").alias("stat_month")
+        with cached(rows.select(*self.schema.names, month)) as fresh:
+            days = sorted(day for (day,) in fresh.select("stat_date").dropna().collect())
+            if len(set(days)) < len(days):
+                raise RefusedWrite(f"{self.name}: a stat_date is given twice")
+            if self.exists():
+                months = sorted({day.replace(day=1) for day in days})
+                others = F.col("stat_month").isin(months) & ~F.col("stat_date").isin(days)
+                fresh = fresh.unionByName(self.read_partitioned().where(others))
+            self._write(fresh.repartition("stat_month"), "overwrite")
         self.create()
         return days

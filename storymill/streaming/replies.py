@@ -2,7 +2,7 @@
 
 A copy of a reply may land at any time, so no watermark could ever release a reply from Spark's state.
 These jobs keep none. What they have seen is in folders by date, and as a copy has its original's date,
-a batch has to read only the dates that it touches.
+a batch reads only the dates, and the range of serial numbers, that it touches.
 """
 
 import datetime as dt
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storymill import schemas
-from storymill.functions.timestamps import MICROS_PER_SECOND, duration, epoch_micros
-from storymill.operators.calendar import distinct_dates
+from storymill.functions.timestamps import MICROS_PER_SECOND, duration, epoch_micros, from_epoch_micros
 from storymill.operators.curation import CURATED_FROM, curate, is_story, only_stories
 from storymill.operators.feeds import head_length, readable_feed_replies, succeeded
 from storymill.operators.items import parse_item_replies
@@ -31,7 +30,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 _PARSED_STORIES = schemas.joined(columns(response_id=BIGINT, run_date=DATE), schemas.CURATED_STORY)
 _UNREADABLE_REPLIES = columns(response_id=BIGINT, run_date=DATE, id=BIGINT, body=STRING)
-_FETCHES = columns(fetch_date=DATE, window_start=TIMESTAMP, response_id=BIGINT, http_status=INT, attempt=INT)
+_FETCHES = columns(fetch_date=DATE, window_micros=BIGINT, response_id=BIGINT, http_status=INT, attempt=INT)
 _HEALTH = columns(
     window_start=TIMESTAMP,
     replies=BIGINT,
@@ -83,14 +82,12 @@ class ItemParser(StreamingJob):
         parsed = parse_item_replies(item_responses.where(succeeded()), fields)
         unreadable_body = F.when(~F.col("readable"), F.col("body")).alias("body")
         kept = parsed.select("response_id", "run_date", "readable", unreadable_body, *fields.names)
-        return self._start(kept, self._write_batch)
+        return self._start(kept)
 
     def _write_batch(self, replies: DataFrame, batch_id: int) -> None:
         with cached(replies):
-            run_dates = distinct_dates(replies)
-            stories = curate(only_stories(replies), keep=["response_id", "run_date"])
-            self.stories.append_unseen(stories, ["response_id"], run_dates)
-            self.unreadable.append_unseen(replies.where(~F.col("readable")), ["response_id"], run_dates)
+            self.stories.append_unseen(curate(only_stories(replies), keep=["response_id", "run_date"]), "response_id")
+            self.unreadable.append_unseen(replies.where(~F.col("readable")), "response_id")
 
 
 class FetchMonitor(StreamingJob):
@@ -102,11 +99,11 @@ class FetchMonitor(StreamingJob):
     max_failed_percent = 10
 
     def start(self, item_responses: DataFrame) -> StreamingQuery:
-        window_start = F.window("fetched_at", duration(self.window))["start"]
-        fetches = item_responses.withColumn("window_start", window_start).withColumn(
-            "fetch_date", F.col("window_start").cast("date")
+        start = F.col("window.start")
+        fetches = item_responses.withColumn("window", F.window("fetched_at", duration(self.window))).withColumns(
+            {"fetch_date": start.cast("date"), "window_micros": epoch_micros(start)}
         )
-        return self._start(fetches.select(_FETCHES.names), self._write_batch)
+        return self._start(fetches.select(_FETCHES.names))
 
     def windows(self) -> DataFrame:
         """The current counts of every window that has replies."""
@@ -121,16 +118,16 @@ class FetchMonitor(StreamingJob):
     def _write_batch(self, fetches: DataFrame, batch_id: int) -> None:
         seen = self._dated_folder("fetches", _FETCHES, "fetch_date")
         with cached(fetches):
-            dates = distinct_dates(fetches, "fetch_date")
-            seen.append_unseen(fetches, ["response_id"], dates)
-            # One row per window of the batch's dates at most, so it is safe to broadcast.
-            touched = F.broadcast(fetches.select("window_start").distinct())
-            counts = self._count(seen.read_existing(dates).join(touched, "window_start", "left_semi"))
-            self.on_alert(self._batch_log("windows", _HEALTH).write(counts, batch_id).where("alert"))
+            seen.append_unseen(fetches, "response_id")
+            # The windows in the batch's span are counted afresh, which a repeated batch cannot get wrong.
+            counts = self._count(seen.read_near(fetches, "window_micros"))
+            touched = counts.join(fetches.select("window_micros").distinct(), "window_micros", "left_semi")
+            self.on_alert(self._batch_log("windows", _HEALTH).write(touched, batch_id).where("alert"))
 
     def _count(self, fetches: DataFrame) -> DataFrame:
         status, replies = F.col("http_status"), F.col("replies")
-        counts = fetches.groupBy("window_start").agg(
+        counts = fetches.groupBy("window_micros").agg(
+            from_epoch_micros(F.col("window_micros")).alias("window_start"),
             F.count("*").alias("replies"),
             F.count_if(succeeded()).alias("ok"),
             F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
@@ -159,43 +156,46 @@ class CandidateMatcher(StreamingJob):
         )
         stories = parse_item_replies(item_responses, schemas.only(schemas.ITEM, "type")).where(is_story())
         sightings = listings.unionByName(stories.select(*reply, "id"), allowMissingColumns=True)
-        return self._start(sightings.withColumn("is_listing", F.col("feed").isNotNull()), self._write_batch)
+        return self._start(sightings.withColumn("is_listing", F.col("feed").isNotNull()))
 
     def matches(self) -> DataFrame:
         """One row per pair of a feed reply and an item reply, with the seconds between them."""
         return self._batch_log("matches", _MATCHES).read().drop("batch_id")
 
+    @property
+    def _max_micros(self) -> int:
+        return self.max_wait // dt.timedelta(microseconds=1)
+
     def _write_batch(self, sightings: DataFrame, batch_id: int) -> None:
         seen = self._dated_folder("sightings", _SIGHTINGS)
-        with cached(sightings):
-            run_dates = distinct_dates(sightings)
-            stamped = sightings.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            seen.append_unseen(stamped, ["is_listing", "response_id", "id"], run_dates)
-        matches = self._pair(seen.read_existing(run_dates))
-        self._batch_log("matches", _MATCHES).write(matches.where(F.col("completed_in") == batch_id), batch_id)
-
-    def _pair(self, sightings: DataFrame) -> DataFrame:
-        """All pairs, each with the batch that brought its later half.
+        with cached(sightings.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as stamped:
+            seen.append_unseen(stamped, "response_id", "is_listing", "id")
+            known = seen.read_near(stamped, "fetched_micros", self._max_micros)
+        # A pair belongs to the batch that brought its later half.
+        listings, items = known.where("is_listing"), known.where(~F.col("is_listing"))
+        is_new = F.col("batch_id") == batch_id
+        for_new_listings = self._pair(listings.where(is_new), items)
+        for_old_listings = self._pair(listings.where(~is_new), items.where(is_new))
+        self._batch_log("matches", _MATCHES).write(for_new_listings.union(for_old_listings), batch_id)
+
+    def _pair(self, listings: DataFrame, items: DataFrame) -> DataFrame:
+        """Join listings with the items of the same id that followed in time.
 
         Time is cut into periods of the longest wait and made part of the join key, so that even an id with
         very many replies is compared only within neighbouring periods.
         """
-        max_wait = self.max_wait // dt.timedelta(microseconds=1)
 
         def period(micros: Column) -> Column:
-            return micros - F.pmod(micros, max_wait)
+            return micros - F.pmod(micros, self._max_micros)
 
         fetched = F.col("fetched_micros")
-        listings = sightings.where("is_listing").withColumn("period", period(fetched)).alias("listing")
-        items = (
-            sightings.where(~F.col("is_listing"))
-            .withColumn("period", F.explode(F.array(period(fetched), period(fetched - max_wait))))
-            .alias("item")
-        )
+        possible_periods = F.explode(F.array(period(fetched), period(fetched - self._max_micros)))
         wait = F.col("item.fetched_micros") - F.col("listing.fetched_micros")
         return (
-            listings.join(items, ["run_date", "id", "period"])
-            .where(wait.between(0, max_wait))
+            listings.withColumn("period", period(fetched))
+            .alias("listing")
+            .join(items.withColumn("period", possible_periods).alias("item"), ["run_date", "id", "period"])
+            .where(wait.between(0, self._max_micros))
             .select(
                 F.col("listing.response_id").alias("feed_response_id"),
                 F.col("item.response_id").alias("item_response_id"),
@@ -204,6 +204,5 @@ class CandidateMatcher(StreamingJob):
                 "id",
                 "listing.pos",
                 (wait / MICROS_PER_SECOND).alias("wait_seconds"),
-                F.greatest("listing.batch_id", "item.batch_id").alias("completed_in"),
             )
         )

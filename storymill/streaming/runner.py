@@ -1,11 +1,10 @@
 """Starting a streaming job, and the sink that its results are kept in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,22 +34,27 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        path = f"{self.folder.path}/batch_id={batch_id}"
-        rows.select(self.schema.names).write.mode("overwrite").parquet(path)
-        return rows.sparkSession.read.schema(self.schema).parquet(path)
+        rows.select(self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
+        return self.batch(batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows, with their ``batch_id``, of all batches or of those before the given one."""
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.folder.spark.read.schema(self.schema).parquet(self._path(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their ``batch_id``."""
         spark, schema = self.folder.spark, schemas.joined(self.schema, schemas.columns(batch_id=schemas.BIGINT))
         if not self.folder.exists():
             return report_frame(spark, [], schema)
-        rows = spark.read.schema(schema).parquet(self.folder.path)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+        return spark.read.schema(schema).parquet(self.folder.path)
 
     def latest(self, key: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that wrote one."""
         return last_per_key(self.read(), key, ["batch_id"]).drop("batch_id")
 
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder.path}/batch_id={batch_id}"
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its own datasets under ``streams/<name>`` in a warehouse.
@@ -71,11 +75,13 @@ class StreamingJob(ABC):
     def start(self, *sources: DataFrame) -> StreamingQuery:
         """Start, or resume, on one stream for each of the tables named in ``inputs``."""
 
-    def _start(
-        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    @abstractmethod
+    def _write_batch(self, rows: DataFrame, batch_id: int, /) -> None:
+        """Store what one micro-batch gives."""
+
+    def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._write_batch).trigger(**trigger)
         spark = stream.sparkSession
         with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()

@@ -42,14 +42,14 @@ class StoryLoader(StreamingJob):
 
     def start(self, raw_items: DataFrame) -> StreamingQuery:
         self.warehouse.stories.create()
-        return self._start(curate(raw_items), self._write_batch)
+        return self._start(curate(raw_items))
 
     def _write_batch(self, curated: DataFrame, batch_id: int) -> None:
         with cached(curated):
             facts = batch_facts(curated).collect()
             loadable, unloadable = split_loadable(curated)
-            if faulty_dates := [batch.run_date for batch in facts if batch.unloadable_rows]:
-                self.unloadable.append_unseen(unloadable, ["run_date", "record_no"], faulty_dates)
+            if any(batch.unloadable_rows for batch in facts):
+                self.unloadable.append_unseen(unloadable, "record_no")
             insert_unseen(self.warehouse.stories, loadable, facts)
 
 
@@ -60,7 +60,7 @@ class ScoreTracker(StreamingJob):
     inputs = ("raw_items",)
 
     def start(self, raw_items: DataFrame) -> StreamingQuery:
-        return self._start(score_records(raw_items), self._write_batch, "update")
+        return self._start(score_records(raw_items), "update")
 
     def records(self) -> DataFrame:
         """Every story's current record."""

@@ -10,14 +10,19 @@ from storymill.functions.links import has_domain
 from storymill.functions.timestamps import duration, epoch_micros, from_epoch_micros, timestamp
 from storymill.operators.keyed import first_per_key
 from storymill.operators.rollup import daily_tallies, stats_from_tallies
-from storymill.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, columns
+from storymill.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, TIMESTAMP, columns
 from storymill.session import cached
+from storymill.sources.snapshots import DatedFolder
 from storymill.sources.warehouse import Warehouse
 from storymill.streaming.runner import StreamingJob
 
-_TALLIES = columns(stat_date=DATE, facet=STRING, value=STRING, stories=BIGINT, scored=BIGINT, points=BIGINT)
+_LEADERS = columns(
+    stat_date=DATE, facet=STRING, value=STRING, stories=BIGINT, scored=BIGINT, points=BIGINT, is_new=BOOLEAN
+)
 _DOMAIN_WINDOWS = columns(window_start=TIMESTAMP, domain=STRING, story_count=BIGINT, max_score=INT)
-_SESSIONS = columns(author=STRING, first_posted=TIMESTAMP, last_posted=TIMESTAMP, story_count=BIGINT)
+_SESSIONS = columns(
+    end_month=DATE, author=STRING, first_posted=TIMESTAMP, last_posted=TIMESTAMP, story_count=BIGINT, batch_id=BIGINT
+)
 
 
 class DailyStatsUpdater(StreamingJob):
@@ -32,14 +37,18 @@ class DailyStatsUpdater(StreamingJob):
 
     def start(self, stories: DataFrame) -> StreamingQuery:
         self.warehouse.daily_stats.create()
-        return self._start(daily_tallies(stories), self._write_batch, "update")
+        return self._start(daily_tallies(stories), "update")
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        leaders = self._batch_log("leaders", _TALLIES)
+        # Each batch stores the leading tallies of all days, three rows a day, for the next batch to build on.
+        log = self._batch_log("leaders", _LEADERS)
+        contenders = changed.withColumn("is_new", F.lit(True))
+        if batch_id > 0:
+            contenders = contenders.unionByName(log.batch(batch_id - 1).withColumn("is_new", F.lit(False)))
         best_first = [F.col("value").isNull(), -F.col("stories"), "value"]
-        new_leaders = leaders.write(first_per_key(changed, ["stat_date", "facet"], best_first), batch_id)
-        of_changed_days = leaders.read().join(new_leaders, "stat_date", "left_semi")
-        self.warehouse.daily_stats.upsert(stats_from_tallies(of_changed_days))
+        leaders = log.write(first_per_key(contenders, ["stat_date", "facet"], best_first), batch_id)
+        day_changed = F.bool_or("is_new").over(Window.partitionBy("stat_date"))
+        self.warehouse.daily_stats.upsert(stats_from_tallies(leaders.withColumn("is_new", day_changed).where("is_new")))
 
 
 class DomainWatcher(StreamingJob):
@@ -72,7 +81,7 @@ class DomainWatcher(StreamingJob):
             .where(F.col("story_count") >= self.min_stories)
             .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
         )
-        return self._start(counts.select(_DOMAIN_WINDOWS.names), self._write_batch, "update")
+        return self._start(counts.select(_DOMAIN_WINDOWS.names), "update")
 
     def windows(self) -> DataFrame:
         """The current count and best score of every window and domain with enough stories."""
@@ -97,13 +106,17 @@ class BurstDetector(StreamingJob):
 
     def start(self, stories: DataFrame) -> StreamingQuery:
         posts = stories.select(F.col("by").alias("author"), "posted_at").dropna()
-        return self._start(posts, self._write_batch)
+        return self._start(posts)
 
     def sessions(self) -> DataFrame:
         """Every current session, open ones too, and whether it is a burst."""
-        current = self._chain(self._batch_log("sessions", _SESSIONS).read(), F.max("story_count"))
+        current = self._chain(self._logged_sessions.read(), F.max("story_count"))
         return current.withColumn("is_burst", F.col("story_count") >= self.burst_stories)
 
+    @property
+    def _logged_sessions(self) -> DatedFolder:
+        return self._dated_folder("sessions", _SESSIONS, "end_month")
+
     def _write_batch(self, posts: DataFrame, batch_id: int) -> None:
         # Stories within one period of the gap's length always share a session. Summing those first leaves
         # even the busiest author with a few dozen spans a day.
@@ -112,19 +125,26 @@ class BurstDetector(StreamingJob):
             F.max("posted_at").alias("last_posted"),
             F.count("*").alias("story_count"),
         )
-        sessions = self._batch_log("sessions", _SESSIONS)
         with cached(spans.drop("window")) as new:
             earliest, latest = new.agg(F.min("first_posted"), F.max("last_posted")).first()
             if earliest is None:
                 return
-            within_reach = sessions.read(before=batch_id).where(
-                (F.col("last_posted") >= timestamp(earliest - self.gap))
-                & (F.col("first_posted") <= timestamp(latest + self.gap))
-            )
-            known = self._chain(within_reach, F.max("story_count"))
+            known = self._sessions_touching(earliest - self.gap, latest + self.gap, batch_id)
             together = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
             merged = self._chain(together, F.sum("story_count"), F.bool_or("is_new").alias("changed"))
-            sessions.write(merged.where("changed"), batch_id)
+            end_month = F.trunc(F.col("last_posted").cast("date"), "month")
+            stamps = {"end_month": end_month, "batch_id": F.lit(batch_id).cast("bigint")}
+            self._logged_sessions.append(merged.where("changed").withColumns(stamps))
+
+    def _sessions_touching(self, start: dt.datetime, end: dt.datetime, before_batch: int) -> DataFrame:
+        """The sessions that reached into a span of time before the given batch."""
+        months = [month for month in self._logged_sessions.dates() if month >= start.date().replace(day=1)]
+        logged = self._logged_sessions.read(months).where(
+            (F.col("batch_id") < before_batch)
+            & (F.col("last_posted") >= timestamp(start))
+            & (F.col("first_posted") <= timestamp(end))
+        )
+        return self._chain(logged, F.max("story_count"))
 
     def _chain(self, spans: DataFrame, story_count: Column, *more: Column) -> DataFrame:
         """Merge each author's spans that overlap or lie within the gap of one another."""

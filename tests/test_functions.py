@@ -54,7 +54,8 @@ def test_story_type(check):
 
 
 def test_words_are_runs_of_ascii_letters(check):
-    check(text.distinct_words, {"The THE cat's 3dog ox": ["the", "cat", "dog"], "\N{KELVIN SIGN}elvin café": ["elvin", "caf"]})
+    cases = {"The THE cat's 3dog ox": ["the", "cat", "dog"], "\N{KELVIN SIGN}elvin café": ["elvin", "caf"]}
+    check(text.distinct_words, cases)
 
 
 def test_epoch_seconds_are_utc_whatever_the_session_zone(check):
