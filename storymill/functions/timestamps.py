@@ -1,6 +1,7 @@
 """Dates and times. Timestamps carry no zone and hold UTC, so the session's time zone never matters."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def is_weekend(moment: Column) -> Column:
     return F.weekday(moment.cast("date")) >= _SATURDAY
 
 
+def date_in(column: str, dates: Iterable[dt.date]) -> Column:
+    """Whether a date or timestamp column falls on one of the dates.
+
+    Written as one SQL expression: ``isin`` makes a dozen calls to the JVM for every date.
+    """
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})" if listed else "false")
+
+
 def posting_date() -> Column:
     """The day on which a story was posted."""
     return F.col("posted_at").cast("date")

@@ -61,13 +61,12 @@ def _story_rules() -> list[tuple[str, Column, Column]]:
 
 
 def _checked(field: StructField) -> Column:
-    given = F.col(field.name)
-    value = given.try_cast(field.dataType)
-    faults = [(given.isNotNull() & value.isNull(), f"does not fit {field.dataType.simpleString()}")]
+    given, sql_type = f"`{field.name}`", field.dataType.simpleString()
+    value = f"try_cast({given} AS {sql_type})"
+    faults = {f"{given} IS NOT NULL AND {value} IS NULL": f"does not fit {sql_type}"}
     if field.metadata.get(schemas.IS_KEY):
-        faults.append((given.isNull(), "is null"))
+        faults[f"{given} IS NULL"] = "is null"
     if limit := field.metadata.get(schemas.MAX_LENGTH):
-        faults.append((F.length(value) > limit, f"has over {limit} characters"))
-    for fault, message in faults:
-        value = F.when(fault, F.raise_error(f"{field.name} {message}")).otherwise(value)
-    return value.alias(field.name, metadata=field.metadata)
+        faults[f"length({value}) > {limit}"] = f"has over {limit} characters"
+    refusals = " ".join(f"WHEN {fault} THEN raise_error('{field.name} {why}')" for fault, why in faults.items())
+    return F.expr(f"CASE {refusals} ELSE {value} END").alias(field.name, metadata=field.metadata)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from storymill.functions.measures import or_zero
-from storymill.functions.timestamps import age_hours, at_hour, posting_date
+from storymill.functions.timestamps import age_hours, at_hour, date_in, posting_date
 from storymill.operators.calendar import fill_calendar, run_date_frame
 from storymill.settings import DEFAULTS, Settings
 
@@ -23,6 +23,8 @@ PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 REQUIRED_FIELDS = ("id", "title", "by", "score", "time")
 CRITICAL_COLUMNS = ("id", "title", "posted_at")
 
+_Sql = str | float  # a SQL expression or a number
+
 
 class QualityError(Exception):
     """A quality gate found failed checks."""
@@ -52,22 +54,21 @@ def raw_report(items: DataFrame, run_dates: DataFrame | None = None, settings: S
         F.max(F.nullif("score", F.lit(0))).alias("max_score"),
         F.max(F.nullif("time", F.lit(0))).alias("newest"),
     )
+    collected_at = at_hour(F.col("run_date"), F.lit(settings.collection_hour))
     measures = per_id.groupBy("run_date").agg(
         (~F.bool_or("corrupt")).alias("readable"),
         F.sum("rows").alias("rows"),
         F.count("*").alias("ids"),
         F.sum("incomplete").alias("incomplete"),
-        F.max("max_score").alias("max_score"),
-        F.max("newest").alias("newest"),
+        or_zero(F.max("max_score")).alias("max_score"),
+        age_hours(F.max("newest"), collected_at).alias("age"),
     )
-    rows = F.col("rows")
-    collected_at = at_hour(F.col("run_date"), F.lit(settings.collection_hour))
     checks = [
-        _at_least("row_count", rows, settings.min_raw_rows),
-        _at_most("unique_ids", rows - F.col("ids"), 0),
-        _at_most("completeness", F.col("incomplete"), rows * settings.max_incomplete_percent / 100),
-        _at_most("max_score", or_zero("max_score"), settings.max_score, WARN),
-        _at_most("freshness", age_hours(F.col("newest"), collected_at), settings.max_age_hours, WARN),
+        _at_least("row_count", "rows", settings.min_raw_rows),
+        _at_most("unique_ids", "rows - ids", 0),
+        _at_most("completeness", "incomplete", f"rows * double({settings.max_incomplete_percent}) / 100"),
+        _at_most("max_score", "max_score", settings.max_score, WARN),
+        _at_most("freshness", "age", settings.max_age_hours, WARN),
     ]
     return _snapshot_report(measures, run_dates, checks)
 
@@ -84,13 +85,12 @@ def curated_report(
         F.count_if(F.col("domain").isNull()).alias("null_domains"),
     )
     parsed = isinstance(curated.schema["posted_at"].dataType, TimestampType | TimestampNTZType)
-    null_domain_percent = 100 * F.col("null_domains") / F.col("rows")
     checks = [
-        _at_least("row_count", F.col("rows"), settings.min_curated_rows),
-        _at_most("critical_nulls", F.col("critical_nulls"), 0),
-        _at_least("timestamp_type", F.lit(int(parsed)), 1),
-        _at_least("type_variety", F.col("story_types"), settings.min_story_types, WARN),
-        _at_most("domain_coverage", null_domain_percent, settings.max_null_domain_percent, WARN),
+        _at_least("row_count", "rows", settings.min_curated_rows),
+        _at_most("critical_nulls", "critical_nulls", 0),
+        _at_least("timestamp_type", int(parsed), 1),
+        _at_least("type_variety", "story_types", settings.min_story_types, WARN),
+        _at_most("domain_coverage", "100 * null_domains / rows", settings.max_null_domain_percent, WARN),
     ]
     return _snapshot_report(measures, run_dates, checks)
 
@@ -128,23 +128,16 @@ def load_report(
         )
     )
     repeated_ids = stories.groupBy("id").count().agg(F.count_if(F.col("count") > 1))
-    checks = F.array(
-        _at_least("row_count", F.col("rows"), settings.min_stored_rows),
-        _at_most("unique_ids", F.col("repeated_ids"), 0),
-    )
-    latest_days = F.transform(
-        F.slice("days", 1, settings.reported_posting_dates),
-        lambda d: _check("date_rows", F.lit(PASS), d["rows"], None, d["posted_date"]),
-    )
-    return measures.withColumn("repeated_ids", repeated_ids.scalar()).select(
-        "run_date", F.inline(F.concat(checks, latest_days))
-    )
+    checks = F.array(_at_least("row_count", "rows", settings.min_stored_rows), _at_most("unique_ids", "repeats", 0))
+    date_rows = _check_sql("date_rows", f"'{PASS}'", "day.rows", "NULL", "day.posted_date")
+    latest = F.expr(f"transform(slice(days, 1, {settings.reported_posting_dates}), day -> {date_rows})")
+    return measures.withColumn("repeats", repeated_ids.scalar()).select("run_date", F.inline(F.concat(checks, latest)))
 
 
 def stored_by(day: Column, run_dates: Sequence[dt.date]) -> Column:
     """Whether a story was in the table after the load of ``day``, when ``run_dates`` load in order."""
     loaded_on = F.col("loaded_on")
-    return loaded_on.isNull() | (loaded_on <= day) | ~loaded_on.isin(list(run_dates))
+    return loaded_on.isNull() | (loaded_on <= day) | ~date_in("loaded_on", run_dates)
 
 
 def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -184,31 +177,19 @@ def _snapshot_report(measures: DataFrame, run_dates: DataFrame | None, checks: l
         expected = fill_calendar(measures, "run_date")
     else:
         expected = run_dates.select("run_date").distinct().join(measures, "run_date", "left")
-    readable = F.coalesce("readable", F.lit(False))
-    first = _at_least("readable", readable.cast("int"), 1)
-    results = F.when(readable, F.array(first, *checks)).otherwise(F.array(first))
-    return expected.select("run_date", F.inline(results)).where(F.col("observed").isNotNull())
+    readable = _at_least("readable", "if(readable, 1, 0)", 1)
+    results = F.when(F.col("readable"), F.array(readable, *checks)).otherwise(F.array(readable))
+    return expected.select("run_date", F.inline(results)).where("observed IS NOT NULL")
 
 
-def _at_least(name: str, observed: Column, threshold: Column | float, otherwise: str = FAIL) -> Column:
-    return _check(name, F.when(observed < threshold, otherwise).otherwise(PASS), observed, threshold)
+def _at_least(name: str, observed: _Sql, threshold: _Sql, otherwise: str = FAIL) -> Column:
+    return F.expr(_check_sql(name, f"if({observed} < {threshold}, '{otherwise}', '{PASS}')", observed, threshold))
 
 
-def _at_most(name: str, observed: Column, threshold: Column | float, otherwise: str = FAIL) -> Column:
-    return _check(name, F.when(observed > threshold, otherwise).otherwise(PASS), observed, threshold)
+def _at_most(name: str, observed: _Sql, threshold: _Sql, otherwise: str = FAIL) -> Column:
+    return F.expr(_check_sql(name, f"if({observed} > {threshold}, '{otherwise}', '{PASS}')", observed, threshold))
 
 
-def _check(
-    name: str,
-    status: Column,
-    observed: Column,
-    threshold: Column | float | None,
-    posted_date: Column | None = None,
-) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.lit(posted_date).cast("date").alias("posted_date"),
-        status.alias("status"),
-        observed.cast("double").alias("observed"),
-        F.lit(threshold).cast("double").alias("threshold"),
-    )
+def _check_sql(name: str, status: _Sql, observed: _Sql, threshold: _Sql, posted_date: _Sql = "NULL") -> str:
+    return f"""struct('{name}' AS check_name, date({posted_date}) AS posted_date, {status} AS status,
+                      double({observed}) AS observed, double({threshold}) AS threshold)"""

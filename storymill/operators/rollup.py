@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storymill.functions.links import has_domain
 from storymill.functions.measures import commonest, or_not_available, or_zero, rounded_mean
-from storymill.functions.timestamps import posting_date, timestamp
+from storymill.functions.timestamps import date_in, posting_date, timestamp
 
 # A stored mean agrees with the actual one if they are closer than half of the last decimal kept.
 _MEAN_TOLERANCE = 0.005
@@ -20,7 +20,7 @@ def posted_on(stories: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     if not days:
         return stories.limit(0)
     start, end = timestamp(days[0]), timestamp(days[-1] + dt.timedelta(days=1))
-    return stories.where((F.col("posted_at") >= start) & (F.col("posted_at") < end) & posting_date().isin(days))
+    return stories.where((F.col("posted_at") >= start) & (F.col("posted_at") < end) & date_in("posted_at", days))
 
 
 def with_stat_date(stories: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def daily_leader(stories: DataFrame, value: Column, name: str) -> DataFrame:
 
 def stats_for(stored_stats: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """The stored rows of the given days."""
-    return stored_stats.where(F.col("stat_date").isin(list(days)))
+    return stored_stats.where(date_in("stat_date", days))
 
 
 def audit(stored_stats: DataFrame, stories: DataFrame) -> DataFrame:

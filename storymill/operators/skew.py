@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymill.session import configured, shuffle_partitions
+from storymill.session import configured, partitions_for
 
 # Salts are hashed to partitions, so it takes many more salts than partitions to fill those evenly.
 _SALTS_PER_PARTITION = 16
@@ -20,8 +20,9 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        partitions = shuffle_partitions(rows.sparkSession)
-        hot = rows.groupBy(key).count().where(F.col("count") > rows.count() / partitions).collect()
+        size = rows.count()
+        partitions = partitions_for(rows.sparkSession, size)
+        hot = rows.groupBy(key).count().where(F.col("count") > size / partitions).collect()
         self._keys, self._salts = [key], None
         if hot:
             is_hot = F.col(key).isin([row[key] for row in hot])

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storymill.functions.timestamps import date_in
 from storymill.operators.calendar import run_date_frame
 from storymill.operators.feeds import candidates
 from storymill.operators.items import fetched_stories
@@ -50,7 +51,7 @@ def extract(
     raw = warehouse.raw
     reused, saved = reusable_snapshots(raw, run_dates, settings), {}
     if pending := [day for day in run_dates if day not in reused]:
-        is_pending = F.col("run_date").isin(pending)
+        is_pending = date_in("run_date", pending)
         ids = candidates(feed_responses.where(is_pending), settings.feed_limits)
         stories = fetched_stories(ids, item_responses.where(is_pending), warehouse.item_schema)
         saved = _save(raw, stories.withColumnRenamed("response_id", "record_no"), pending, advise, settings)
@@ -86,7 +87,7 @@ def _save(
             if day not in enough:
                 log.error("%s: only %d stories were fetched, so nothing is saved", day, fetched.get(day, 0))
         if enough:
-            kept = stories.where(F.col("run_date").isin(list(enough)))
+            kept = stories.where(date_in("run_date", enough))
             raw.replace(kept)
             if advise:
                 GateReport("raw", raw_report(kept, run_date_frame(raw.spark, enough), settings).collect()).log()

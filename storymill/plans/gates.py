@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from storymill import schemas
+from storymill.functions.timestamps import date_in
 from storymill.operators import quality
 from storymill.operators.calendar import run_date_frame
 from storymill.session import SPARK_ERRORS, brief, report_frame
@@ -64,7 +64,7 @@ def check_raw(
         if raw_items is None:
             items = warehouse.raw.scan(warehouse.raw.dates(among=dates))
         else:
-            items = raw_items.where(F.col("run_date").isin(list(dates)))
+            items = raw_items.where(date_in("run_date", dates))
         return quality.raw_report(items, run_date_frame(warehouse.spark, dates), settings)
 
     return _keep(warehouse, GateReport("raw", _check_snapshots(report, run_dates)))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from storymill.functions.timestamps import date_in
 from storymill.operators.constraints import split_loadable
 from storymill.operators.merging import SNAPSHOT_ORDER, batch_facts, story_changes, unseen_stories
 from storymill.sources.scratch import written
@@ -91,8 +92,7 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     table = warehouse.stories
     table.create()
     facts = batch_facts(curated).collect()
-    loadable, unloadable = split_loadable(curated)
-    set_aside(warehouse, "unmerged_stories", unloadable, [batch.run_date for batch in facts])
+    loadable = quarantine_unloadable(warehouse, "unmerged_stories", curated, facts)
 
     changes = written(story_changes(loadable, _stored_near(table, facts)))
     touched = changes.groupBy("loaded_on").agg(F.bool_or(F.col("change") == "updated")).collect()
@@ -104,6 +104,14 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     return changes.select("id", "change")
 
 
+def quarantine_unloadable(warehouse: Warehouse, name: str, curated: DataFrame, facts: Sequence[Row]) -> DataFrame:
+    """Set aside the rows that the table cannot hold, reading only dates that have any, and return the rest."""
+    loadable, unloadable = split_loadable(curated)
+    on_faulty_date = date_in("run_date", (batch.run_date for batch in facts if batch.unloadable_rows))
+    set_aside(warehouse, name, unloadable.where(on_faulty_date), [batch.run_date for batch in facts])
+    return loadable
+
+
 def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, run_dates: Sequence[dt.date]) -> None:
     """Make ``rows`` the named quarantine's content for the run dates, clearing what is no longer at fault."""
     quarantine = warehouse.quarantine(name, rows.schema)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymill import schemas
-from storymill.operators.constraints import split_loadable
 from storymill.operators.curation import CURATED_FROM, curate
 from storymill.operators.files import parse_files
 from storymill.operators.keyed import first_per_key
 from storymill.operators.merging import batch_facts
-from storymill.plans.load import insert_unseen, set_aside
+from storymill.plans.load import insert_unseen, quarantine_unloadable, set_aside
 from storymill.session import cached
 from storymill.sources.warehouse import Warehouse
 
@@ -41,10 +40,9 @@ def restore_stories(warehouse: Warehouse, snapshot_files: DataFrame) -> None:
     with cached(parse_files(snapshot_files, schemas.only(schemas.ITEM, *CURATED_FROM))) as items:
         curated = curate(items, keep=_FILE_ORDER)
         facts = batch_facts(curated).collect()
-        run_dates = [batch.run_date for batch in facts]
-        loadable, unloadable = split_loadable(curated)
-        set_aside(warehouse, "corrupt_files", items.where("corrupt").select("run_date", "file_id"), run_dates)
-        set_aside(warehouse, "unrestored_stories", unloadable, run_dates)
+        corrupt = items.where("corrupt").select("run_date", "file_id")
+        set_aside(warehouse, "corrupt_files", corrupt, [batch.run_date for batch in facts])
+        loadable = quarantine_unloadable(warehouse, "unrestored_stories", curated, facts)
         insert_unseen(warehouse.stories, loadable, facts, _FILE_ORDER)
 
 

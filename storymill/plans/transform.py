@@ -4,8 +4,8 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from storymill.functions.timestamps import date_in
 from storymill.operators.curation import curate, flatten_nested, widen
 from storymill.sources.warehouse import Warehouse
 
@@ -31,4 +31,4 @@ def export_csv(
 def _items(warehouse: Warehouse, run_dates: Sequence[dt.date] | None, raw_items: DataFrame | None) -> DataFrame:
     if raw_items is None:
         return warehouse.raw.read(run_dates)
-    return raw_items if run_dates is None else raw_items.where(F.col("run_date").isin(list(run_dates)))
+    return raw_items if run_dates is None else raw_items.where(date_in("run_date", run_dates))

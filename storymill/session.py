@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_PARTITION = 500_000
+
 
 def get_session(app_name: str = "storymill") -> SparkSession:
     """The running session, or a new one. Master, memory and parallelism are left to ``spark-submit``."""
@@ -38,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A partition count for where Spark cannot adapt it: the session's, or fewer for little data."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION))
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow spares starting Python workers to read it."""
     rows = list(rows)
@@ -48,7 +55,9 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    # Without this option, the small partitions of a cached shuffle are not merged.
+    with configured(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

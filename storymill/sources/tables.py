@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storymill import schemas
+from storymill.functions.timestamps import date_in
 from storymill.operators.constraints import conform
 from storymill.session import cached, report_frame
 from storymill.sources.filesystem import Folder
@@ -71,11 +72,9 @@ class Table:
         ]
         return stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema, keep=[self.partition_column])
-
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = self._conformed(rows).write.partitionBy(self.partition_column).mode(mode)
+        checked = conform(rows, self.schema, keep=[self.partition_column])
+        writer = checked.write.partitionBy(self.partition_column).mode(mode)
         try:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         except SparkRuntimeException as error:
@@ -98,9 +97,9 @@ class StoriesTable(Table):
 
     def loaded_on(self, run_dates: Iterable[dt.date | None]) -> DataFrame:
         """The stories that the given run dates inserted, with ``loaded_on``. None selects the imported ones."""
-        run_dates, loaded_on = set(run_dates), F.col("loaded_on")
-        imported = loaded_on.isNull() & F.lit(None in run_dates)
-        return self.read_partitioned().where(imported | loaded_on.isin(sorted(run_dates - {None})))
+        run_dates = set(run_dates)
+        imported = F.col("loaded_on").isNull() & F.lit(None in run_dates)
+        return self.read_partitioned().where(imported | date_in("loaded_on", run_dates - {None}))
 
     def sizes(self) -> Counter[dt.date | None]:
         """The number of stories per ``loaded_on``. No column is read for it."""
@@ -130,8 +129,7 @@ class DailyStatsTable(Table):
             if len(set(days)) < len(days):
                 raise RefusedWrite(f"{self.name}: a stat_date is given twice")
             if self.exists():
-                months = sorted({day.replace(day=1) for day in days})
-                others = F.col("stat_month").isin(months) & ~F.col("stat_date").isin(days)
+                others = date_in("stat_month", {day.replace(day=1) for day in days}) & ~date_in("stat_date", days)
                 fresh = fresh.unionByName(self.read_partitioned().where(others))
             self._write(fresh.repartition("stat_month"), "overwrite")
         self.create()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymill.operators.calendar import distinct_dates
+from storymill.session import configured, partitions_for
 from storymill.sources.inputs import stream_input
 from storymill.sources.scratch import scratch_folder
 from storymill.streaming.runner import StreamingJob
@@ -14,6 +15,7 @@ class Deliveries:
 
     def __init__(self, name: str, rows: DataFrame, delivery: Column, count: int) -> None:
         self.count = count
+        self.total_rows = rows.count()
         folder = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._landed = folder / "waiting", folder / "landed"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
@@ -42,7 +44,12 @@ class Deliveries:
 
 def replay(job: StreamingJob, *inputs: Deliveries) -> None:
     """Land the deliveries in turn. The job stops after each and is started again from its checkpoint."""
+    spark = job.warehouse.spark
+    # A job's state keeps the number of partitions with which it first starts.
+    partitions = partitions_for(spark, sum(deliveries.total_rows for deliveries in inputs))
     for number in range(max(deliveries.count for deliveries in inputs)):
         for deliveries in inputs:
             deliveries.land(number)
-        job.start(*(deliveries.stream for deliveries in inputs)).awaitTermination()
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = job.start(*(deliveries.stream for deliveries in inputs))
+        query.awaitTermination()
