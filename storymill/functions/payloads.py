@@ -35,22 +35,18 @@ def json_array(text: Column, element_type: DataType) -> Column:
     return F.get(F.filter(parsed, lambda elements: F.forall(elements, lambda e: e.isNotNull())), 0)
 
 
-def json_field_types(text: Column) -> Column:
-    """For a JSON object, an array of ``(field, json_type)`` over its top-level fields; otherwise null."""
-    fields = F.map_entries(json_value(text, MapType(STRING, VariantType())))
-    typed = F.transform(
-        fields, lambda f: F.struct(f["key"].alias("field"), F.schema_of_variant(f["value"]).alias("sql_type"))
-    )
-    return F.transform(
-        typed, lambda f: F.struct(f["field"].alias("field"), _json_type(f["sql_type"]).alias("json_type"))
-    )
+def json_shape(text: Column) -> Column:
+    """For a JSON object, its top-level fields as ``(key, value)``, the value being a SQL type; otherwise null."""
+    fields = json_value(text, MapType(STRING, VariantType()))
+    return F.map_entries(F.transform_values(fields, lambda _, value: F.schema_of_variant(value)))
+
+
+def json_type(sql_type: Column) -> Column:
+    """JSON's own name for one of the SQL types in a :func:`json_shape`."""
+    named = (F.when(sql_type.startswith(prefix), name) for prefix, name in _JSON_TYPES.items())
+    return F.coalesce(*named, F.lit("number"))
 
 
 def parsed_once(parsed: Column) -> Column:
     """The value itself, fenced so that a filter on it is not pushed down into a second parse."""
     return F.explode(F.array(parsed))
-
-
-def _json_type(sql_type: Column) -> Column:
-    named = (F.when(sql_type.startswith(prefix), name) for prefix, name in _JSON_TYPES.items())
-    return F.coalesce(*named, F.lit("number"))

@@ -18,8 +18,9 @@ def story_type(title: Column, markers: Sequence[str] = TYPE_MARKERS) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case the letters A to Z only; ``lower`` would also turn some other letters into ASCII ones."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case the letters A to Z and no others. For ASCII text ``lower`` does just that, and faster."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def distinct_words(title: Column) -> Column:

@@ -16,7 +16,7 @@ def fit_hits(stories: DataFrame, cutoff: dt.date) -> TokenClassifier:
     """Learn from the scored stories posted before ``cutoff``."""
     training = _examples(stories.where(F.col("posted_at") < timestamp(cutoff)))
     labelled = training.withColumns({"label": F.col("is_hit").cast("int"), "weight": F.lit(1)})
-    return TokenClassifier.fit(labelled, classes=2, penalty=5.0)
+    return TokenClassifier.fit(labelled, classes=2, penalty=5.0, max_features=2**17)
 
 
 def predict_hits(model: TokenClassifier, stories: DataFrame, cutoff: dt.date) -> DataFrame:

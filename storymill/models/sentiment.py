@@ -31,8 +31,8 @@ def labelled_titles(stories: DataFrame, title_labels: DataFrame) -> DataFrame:
 
 
 def fit_sentiment(examples: DataFrame) -> TokenClassifier:
-    """Learn from the examples that are not held out. Few words carry sentiment, so the penalty is sparse."""
-    return TokenClassifier.fit(examples.where(~is_held_out()), len(SENTIMENTS), penalty=2.0, sparsity=0.8)
+    """Learn from the examples that are not held out."""
+    return TokenClassifier.fit(examples.where(~is_held_out()), len(SENTIMENTS), penalty=3.0, max_features=2**15)
 
 
 def held_out_accuracy(model: TokenClassifier, examples: DataFrame) -> float | None:

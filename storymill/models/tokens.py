@@ -4,70 +4,44 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymill.session import cached
-
-# The model has a weight for this many of the commonest tokens at most, so its size is fixed.
-MAX_VOCABULARY = 100_000
-
-
-def common_tokens(
-    rows: DataFrame, min_rows: float, max_rows: float = float("inf"), limit: int = MAX_VOCABULARY
-) -> list[str]:
-    """The commonest ``tokens`` among those that occur in ``min_rows`` to ``max_rows`` rows.
-
-    ``CountVectorizer`` breaks ties by arrival order. This vocabulary is the same under any partitioning.
-    """
-    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    chosen = counts.where(F.col("count").between(min_rows, max_rows)).orderBy(F.desc("count"), "token")
-    return [token for token, _ in chosen.limit(limit).collect()]
-
-
-def vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    """Turns ``tokens`` into a sparse ``features`` vector; tokens outside the vocabulary are ignored."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+_MIN_FEATURES = 2**13
+_MAX_ITERATIONS = 15
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
     """Logistic regression from a ``tokens`` array to a ``label`` numbered from 0.
 
-    With too little to learn from, it predicts the smoothed shares of the labels for every row.
+    Tokens are hashed, so no vocabulary is kept and the model's size has a fixed limit.
+    With fewer than two labels to learn from, it predicts the labels' smoothed shares for every row.
     """
 
     shares: list[float]
     model: PipelineModel | None
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, classes: int, penalty: float, sparsity: float = 0.0, max_iterations: int = 15
-    ) -> "TokenClassifier":
+    def fit(cls, examples: DataFrame, classes: int, penalty: float, max_features: int) -> "TokenClassifier":
         """Fit to examples that count ``weight`` times each. The ``penalty`` fades as they grow in number."""
-        with cached(examples.select("tokens", "label", "weight")) as training:
-            counts = dict(training.groupBy("label").sum("weight").collect())
-            size = sum(counts.values())
-            shares = [(counts.get(label, 0) + 1) / (size + classes) for label in range(classes)]
-            vocabulary = common_tokens(training, min_rows=3)
-            if len(counts) < 2 or not vocabulary:
-                return cls(shares, None)
-            features = vectorizer(vocabulary)
-            # Unstandardised, the penalty holds rare tokens back more than common ones.
-            regression = LogisticRegression(
-                weightCol="weight",
-                regParam=penalty / size,
-                elasticNetParam=sparsity,
-                standardization=False,
-                maxIter=max_iterations,
-                tol=1e-4,
-            )
-            fitted = regression.fit(features.transform(training))
+        counts = dict(examples.groupBy("label").sum("weight").collect())
+        size = sum(counts.values())
+        shares = [(counts.get(label, 0) + 1) / (size + classes) for label in range(classes)]
+        if len(counts) < 2:
+            return cls(shares, None)
+
+        features = min(max(2 ** size.bit_length(), _MIN_FEATURES), max_features)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
+        # Unstandardised, the penalty holds rare tokens back more than common ones.
+        regression = LogisticRegression(
+            weightCol="weight", regParam=penalty / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+        ).fit(hashing.transform(examples))
         # The training summary holds the session, which Spark 4.1 cannot always ship to tasks with the model.
-        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-        return cls(shares, PipelineModel([features, fitted]))
+        regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return cls(shares, PipelineModel([hashing, regression]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities``, an array indexed by label."""

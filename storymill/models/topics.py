@@ -6,13 +6,12 @@ give each word a direction, as in latent semantic analysis. Words that point the
 """
 
 import numpy as np
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storymill.functions.text import distinct_words
-from storymill.models.tokens import common_tokens, vectorizer
 from storymill.operators.curation import only_titled
 from storymill.sources.scratch import written
 
@@ -54,12 +53,11 @@ def title_topics(stories: DataFrame, max_topics: int = 30) -> DataFrame:
 def discover_subjects(titles: DataFrame, max_topics: int = 30) -> list[list[str]]:
     """The subjects in a ``tokens`` column, each as its words, the most telling first."""
     size = titles.count()
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    common = common_tokens(titles, max(_MIN_TITLES, size * _MIN_SHARE), size * _MAX_SHARE, _VOCABULARY_SIZE)
-    words = [word for word in common if word not in stop_words]
+    words = _vocabulary(titles, size)
     if len(words) < _MIN_SUBJECT_WORDS:
         return []
-    correlations = Correlation.corr(vectorizer(words).transform(titles), "features").first()[0].toArray()
+    vectors = CountVectorizerModel.from_vocabulary(words, "tokens", "features").transform(titles)
+    correlations = Correlation.corr(vectors, "features").first()[0].toArray()
     groups = _aligned_groups(_word_directions(correlations, size, max_topics))
     return [[words[index] for index in group] for group in groups[:max_topics]]
 
@@ -76,6 +74,15 @@ def topic_of(tokens: Column, subjects: list[list[str]]) -> Column:
     return F.nullif(-F.array_max(F.array(*ranked))["order"], F.lit(0))
 
 
+def _vocabulary(titles: DataFrame, size: int) -> list[str]:
+    """The commonest words that could name a subject. Unlike ``CountVectorizer``'s, it breaks ties by word."""
+    counts = titles.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    usable = counts.where(F.col("count").between(max(_MIN_TITLES, size * _MIN_SHARE), size * _MAX_SHARE))
+    commonest = usable.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    return [word for word, _ in commonest if word not in stop_words]
+
+
 def _word_directions(correlations: np.ndarray, titles: int, dimensions: int) -> np.ndarray:
     """One vector per word, along the eigenvectors that are stronger than unrelated words would give."""
     strengths, axes = np.linalg.eigh(correlations)

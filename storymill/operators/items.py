@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from storymill import schemas
 from storymill.functions.measures import or_zero
-from storymill.functions.payloads import json_field_types, json_value, parsed_once
+from storymill.functions.payloads import json_shape, json_type, json_value, parsed_once
 from storymill.operators.curation import is_story, only_stories
 from storymill.operators.feeds import candidates, succeeded
 from storymill.operators.keyed import first_per_key
@@ -97,7 +97,7 @@ def field_census(item_responses: DataFrame) -> DataFrame:
     """
     shapes = (
         item_responses.where(succeeded())
-        .select("run_date", "response_id", parsed_once(json_field_types(F.col("body"))).alias("shape"))
+        .select("run_date", "response_id", parsed_once(json_shape(F.col("body"))).alias("shape"))
         .where(F.col("shape").isNotNull())
         .distinct()
         .groupBy("run_date", "shape")
@@ -106,7 +106,7 @@ def field_census(item_responses: DataFrame) -> DataFrame:
     # Each shape adds to its date's total once: through its first field, or through a null one if it has none.
     fields = (
         shapes.select("run_date", "count", F.posexplode_outer("shape").alias("pos", "entry"))
-        .groupBy("run_date", "entry.field", "entry.json_type")
+        .groupBy("run_date", F.col("entry.key").alias("field"), json_type(F.col("entry.value")).alias("json_type"))
         .agg(
             F.sum("count").alias("payloads"),
             F.sum(F.when(or_zero("pos") == 0, F.col("count"))).alias("objects"),

@@ -101,20 +101,19 @@ def latest_posting_dates(stories: DataFrame, limit: int = 7) -> DataFrame:
 def posting_time_cube(stories: DataFrame) -> DataFrame:
     """Count, mean score and authors for every subset of story type, weekend and hour.
 
-    ``level`` adds 4, 2 and 1 for each of these that is rolled up. Stories are summed per author and cell
-    first, so the cube multiplies those sums by eight and not the stories.
+    ``level`` adds 4, 2 and 1 for each of these that is rolled up. Spark counts distinct authors by first
+    grouping on them, so even the grand total is spread over all tasks.
     """
     dimensions = ["story_type", "is_weekend", "hour_posted"]
-    cells = (
+    cube = (
         stories.withColumn("is_weekend", is_weekend(F.col("posted_at")))
-        .groupBy(*dimensions, "by")
-        .agg(F.count("*").alias("stories"), F.count("score").alias("scored"), F.sum("score").alias("points"))
-    )
-    cube = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("stories").alias("story_count"),
-        F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_score"),
-        F.count_distinct("by").alias("unique_authors"),
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            F.count("*").alias("story_count"),
+            F.avg("score").alias("avg_score"),
+            F.count_distinct("by").alias("unique_authors"),
+        )
     )
     return cube.select("level", *dimensions, "story_count", "avg_score", "unique_authors")
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from storymill import schemas
 from storymill.functions.payloads import STRICT_JSON
 from storymill.operators.files import parse_files
+from storymill.operators.keyed import first_per_key
 from storymill.session import report_frame
 from storymill.sources.filesystem import Folder
 
@@ -81,7 +82,7 @@ class DatedFolder:
     def append_unseen(self, rows: DataFrame, serial: str, *more_keys: str) -> None:
         """Add one row for each serial number, with any further keys, that its date lacks. Safe to repeat."""
         key = [self.date_column, serial, *more_keys]
-        self.append(rows.dropDuplicates(key).join(self.read_near(rows, serial), key, "left_anti"))
+        self.append(first_per_key(rows, key, [serial]).join(self.read_near(rows, serial), key, "left_anti"))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")

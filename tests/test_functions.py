@@ -102,4 +102,8 @@ def test_only_whole_objects_parse(check):
 def test_json_field_types(check):
     body = '{"a": "1", "A": 1e400, "": null, "b": true, "c": [1, "x"], "d": {"e": 1}}'
     types = [("a", "string"), ("A", "number"), ("", "null"), ("b", "boolean"), ("c", "array"), ("d", "object")]
-    check(payloads.json_field_types, {body: types, "{}": [], "[]": None})
+
+    def typed_fields(text):
+        return F.transform(payloads.json_shape(text), lambda f: F.struct(f["key"], payloads.json_type(f["value"])))
+
+    check(typed_fields, {body: types, "{}": [], "[]": None})
