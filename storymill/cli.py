@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from storymill.operators.quality import QualityError
 from storymill.plans import adhoc, daily, extract, gates, load, publish, recovery, stats, transform
 from storymill.plans.dashboard import refresh_dashboard
-from storymill.plans.mirror import Mirror, mirror_snapshots
+from storymill.plans.mirror import EXTRACTION, TRANSFORMATION, Mirror, mirror_snapshots, verify_mirror
 from storymill.queries import catalog
 from storymill.session import get_session
 from storymill.settings import Settings
 from storymill.sources.array_files import read_array_files
 from storymill.sources.database import Database
 from storymill.sources.inputs import read_input, stream_input
+from storymill.sources.snapshots import DatedFolder
 from storymill.sources.tables import RefusedWrite
 from storymill.sources.warehouse import Warehouse
 from storymill.streaming import JOBS
@@ -59,6 +60,13 @@ _ARGUMENTS = {
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "the date to work on, YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "also work on the dates after it, up to this one"},
     "--mirror": {"help": "path or URI for a second copy of the raw snapshots"},
+    "--to": {"required": True, "help": "path or URI of the mirror of these snapshots"},
+    "--loaded-on": {
+        "nargs": "+",
+        "type": dt.date.fromisoformat,
+        "metavar": "DATE",
+        "help": "offer only the stories that these run dates loaded",
+    },
     "--files": {"required": True, "help": "folder of JSON array files, in one sub-folder per run date"},
     "--set": {**_REPEATABLE, "type": _setting, "help": "change a limit or threshold; the value is JSON"},
     "--param": {**_REPEATABLE, "type": _pair, "help": "bind :NAME in the SQL"},
@@ -68,6 +76,7 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "folder with one sub-folder of landing files per input table"},
     "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "stage": {"choices": ["raw", "curated", "load"]},
+    "snapshots": {"choices": ["raw", "curated"]},
     "sql": {"help": "a query over stories and daily_stats"},
     "job": {"choices": list(JOBS)},
     "query": {"choices": list(catalog()), "metavar": "QUERY", "help": "one of the names that 'queries' lists"},
@@ -127,13 +136,22 @@ def _adopt(args: argparse.Namespace) -> None:
     _warehouse(args).raw.adopt(read_array_files(get_session(), args.files))
 
 
-@_command("mirror", "--root", *_DATES, "--mirror")
+@_command("mirror", "snapshots", "--root", *_DATES, "--to")
 def _back_up(args: argparse.Namespace) -> None:
-    """Copy raw snapshots to the mirror, such as after a run that could not."""
-    if not mirror_snapshots(_warehouse(args).raw, _dates(args), _mirror(args)):
+    """Copy raw or curated snapshots to a mirror."""
+    snapshots, mirror = _mirrored(args)
+    if not mirror_snapshots(snapshots, _dates(args), mirror):
         _fail_for("no backup", _dates(args))
 
 
+@_command("verify-mirror", "snapshots", "--root", *_DATES, "--to")
+def _verify_mirror(args: argparse.Namespace) -> None:
+    """Check by checksum that a mirror holds the snapshots as they are now."""
+    copies = sorted(verify_mirror(*_mirrored(args), _dates(args)).collect())
+    print(*copies, sep="\n")
+    _fail_for("not current", [copy.run_date for copy in copies if copy.status != "current"])
+
+
 @_command("curate", "--root", *_DATES)
 def _curate(args: argparse.Namespace) -> None:
     """Write curated Parquet snapshots from raw ones."""
@@ -182,6 +200,13 @@ def _repair_stats(args: argparse.Namespace) -> None:
     print("recomputed:", *stats.repair_late_days(_warehouse(args), _dates(args)))
 
 
+@_command("authors", "--root", *_DATES, "--output")
+def _authors(args: argparse.Namespace) -> None:
+    """Store the given posting days' author sketches, and estimate daily, weekly and running author counts."""
+    estimates = stats.refresh_author_counts(_warehouse(args), _dates(args))
+    _deliver(estimates.orderBy("stat_date", ascending=False), args.output)
+
+
 @_command("repair-raw", "--root", *_DATES)
 def _repair_raw(args: argparse.Namespace) -> None:
     """Rewrite the raw snapshots that have null or repeated ids."""
@@ -194,11 +219,16 @@ def _restore(args: argparse.Namespace) -> None:
     recovery.restore_stories(_warehouse(args), read_array_files(get_session(), args.files))
 
 
-@_command("publish", "--root", "--url", "--properties")
+@_command("publish", "--root", "--url", "--properties", "--loaded-on")
 def _publish(args: argparse.Namespace) -> None:
-    """Add the stories that a relational database lacks to its keyed stories table."""
-    database = Database(get_session(), args.url, json.load(args.properties) if args.properties else {})
-    publish.publish_stories(database, _warehouse(args).stories.read())
+    """Add the stories that a relational database lacks, and upsert its daily statistics."""
+    publish.publish_warehouse(_warehouse(args), _database(args), args.loaded_on)
+
+
+@_command("import-database", "--root", "--url", "--properties")
+def _import_database(args: argparse.Namespace) -> None:
+    """Take over the stories and daily_stats tables of a relational database."""
+    publish.import_database(_warehouse(args), _database(args))
 
 
 @_command("dashboard", "--root", "--output")
@@ -281,6 +311,16 @@ def _mirror(args: argparse.Namespace) -> Mirror | None:
     return Mirror.now(args.mirror) if args.mirror else None
 
 
+def _mirrored(args: argparse.Namespace) -> tuple[DatedFolder, Mirror]:
+    if args.snapshots == "raw":
+        return _warehouse(args).raw, Mirror.now(args.to, EXTRACTION)
+    return _warehouse(args).curated, Mirror.now(args.to, TRANSFORMATION)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(get_session(), args.url, json.load(args.properties) if args.properties else {})
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**dict(args.set))
 

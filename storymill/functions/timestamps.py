@@ -20,7 +20,7 @@ def timestamp(moment: dt.date | dt.datetime) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC timestamp that lies this many seconds after the epoch."""
-    return F.timestamp_add("SECOND", seconds, timestamp(EPOCH))
+    return timestamp(EPOCH) + seconds.cast("interval second")
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -54,13 +54,20 @@ def is_weekend(moment: Column) -> Column:
     return F.weekday(moment.cast("date")) >= _SATURDAY
 
 
-def date_in(column: str, dates: Iterable[dt.date]) -> Column:
-    """Whether a date or timestamp column falls on one of the dates.
+def date_in(column: str, dates: Iterable[dt.date | None]) -> Column:
+    """Whether a date or timestamp column falls on one of the dates, among which None stands for null.
 
     Written as one SQL expression: ``isin`` makes a dozen calls to the JVM for every date.
     """
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})" if listed else "false")
+    dates = set(dates)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates - {None}))
+    is_listed = F.expr(f"CAST(`{column}` AS DATE) IN ({listed})" if listed else "false")
+    return is_listed | F.col(column).isNull() if None in dates else is_listed
+
+
+def month_of(day: Column | str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(day, "month")
 
 
 def posting_date() -> Column:

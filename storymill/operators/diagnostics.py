@@ -1,4 +1,4 @@
-"""Drill-downs that show which rows lie behind a failed or warning quality check."""
+"""Drill-downs that show which rows or dates lie behind a failed check, a warning or a doubtful backup."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymill.functions.links import link_authority, link_domain
+from storymill.functions.measures import or_zero
 from storymill.functions.text import STORY_TYPES
 from storymill.operators.quality import REQUIRED_FIELDS, is_incomplete
 
@@ -63,3 +64,26 @@ def disputed_links(raw_items: DataFrame) -> DataFrame:
         .groupBy("url", "domain", "authority")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def compare_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per run date: both sizes, and whether the copy is ``missing``, an ``orphan``, ``current`` or ``stale``.
+
+    Dates are compared by the sum of their rows' hashes, which ignores order and needs no row to be shuffled.
+    """
+    # Hashing skips nulls, so each value is hashed together with whether it is one.
+    row_hash = F.xxhash64(*(part for name in original.columns for part in (F.isnull(name), F.col(name))))
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        checksum = F.sum(row_hash.cast("decimal(38,0)"))
+        return rows.groupBy("run_date").agg(F.count("*").alias(f"{side}_rows"), checksum.alias(side))
+
+    status = (
+        F.when(F.col("copy").isNull(), "missing")
+        .when(F.col("original").isNull(), "orphan")
+        .when(F.col("original") == F.col("copy"), "current")
+        .otherwise("stale")
+    )
+    both = summary(original, "original").join(summary(copy, "copy"), "run_date", "full")
+    sizes = (or_zero(name).alias(name) for name in ("original_rows", "copy_rows"))
+    return both.select("run_date", *sizes, status.alias("status"))

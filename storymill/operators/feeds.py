@@ -61,6 +61,22 @@ def candidate_sources(heads: DataFrame) -> DataFrame:
     )
 
 
+def feed_overlap(heads: DataFrame) -> DataFrame:
+    """Per run date and feed: its entries, their distinct ids, and how many of those no other feed lists."""
+    # One row per id and feed, so an id's window is no longer than the number of feeds.
+    listings = heads.groupBy("run_date", "id", "feed").count()
+    is_exclusive = F.count("*").over(Window.partitionBy("run_date", "id")) == 1
+    return (
+        listings.withColumn("is_exclusive", is_exclusive)
+        .groupBy("run_date", "feed")
+        .agg(
+            F.sum("count").alias("entries"),
+            F.count("*").alias("ids"),
+            F.count_if("is_exclusive").alias("exclusive_ids"),
+        )
+    )
+
+
 def unknown_candidates(candidate_ids: DataFrame, known: DataFrame) -> DataFrame:
     """The candidates whose id is not in ``known``, with when and how often they were listed."""
     listed = candidate_ids.groupBy("id").agg(

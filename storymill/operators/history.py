@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storymill.functions.measures import total
+from storymill.functions.timestamps import posting_date
 from storymill.settings import HIT_SCORE
 
 
@@ -130,5 +131,28 @@ def turnover(raw_items: DataFrame) -> DataFrame:
     return snapshots.withColumn("dropped", F.lag(ids, 1, 0).over(Window.orderBy("run_date")) - F.col("kept"))
 
 
+def arrival_delays(curated: DataFrame, stories: DataFrame) -> DataFrame:
+    """How many of the stories not yet stored were first collected on their posting day, a day later, and so on.
+
+    A day's statistics are written that same morning, so ``share_by_then`` tells how complete they are at
+    first, and for how many days they go on changing.
+    """
+    sightings = observations(curated, "posted_at")
+    first_seen = sightings.groupBy("id").agg(
+        F.min_by(F.datediff("run_date", posting_date()), "run_date").alias("days_late")
+    )
+    delays = (
+        first_seen.where(F.col("days_late").isNotNull())
+        .join(stories, "id", "left_anti")
+        .groupBy("days_late")
+        .agg(F.count("*").alias("story_count"))
+    )
+    # One row per length of delay, which the calendar bounds.
+    arrived = F.sum("story_count")
+    return delays.withColumn(
+        "share_by_then", arrived.over(Window.orderBy("days_late")) / arrived.over(Window.partitionBy())
+    )
+
+
 def _by_id() -> WindowSpec:
     return Window.partitionBy("id").orderBy("run_date")

@@ -90,6 +90,29 @@ def extraction_counts(
     )
 
 
+def retry_outcomes(item_responses: DataFrame) -> DataFrame:
+    """Per run date: the ids asked for, how many came at the first try, after a retry or never, and the cost.
+
+    ``retries`` counts the replies to second and later attempts, and ``rescue_rate`` is the share of the ids
+    that failed at first which those brought in.
+    """
+    replies = parse_item_replies(item_responses, schemas.only(schemas.ITEM, "id"))
+    attempt, needed = F.col("attempt"), F.col("attempts_needed")
+    per_id = replies.groupBy(*_ITEM_KEY).agg(
+        F.min(F.when(F.col("readable"), attempt)).alias("attempts_needed"),
+        F.count_distinct(F.when(attempt > 1, F.col("response_id"))).alias("retries"),
+    )
+    rescued, lost = F.count_if(needed > 1), F.count_if(needed.isNull())
+    return per_id.groupBy("run_date").agg(
+        F.count("*").alias("requested"),
+        F.count_if(needed <= 1).alias("first_try"),
+        rescued.alias("rescued"),
+        lost.alias("lost"),
+        F.sum("retries").alias("retries"),
+        F.try_divide(rescued, rescued + lost).alias("rescue_rate"),
+    )
+
+
 def field_census(item_responses: DataFrame) -> DataFrame:
     """Per run date: how many payloads carry each top-level field with each JSON type.
 

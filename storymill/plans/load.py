@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -55,16 +56,16 @@ def load_snapshots(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list[L
     table.create()
     facts = {batch.run_date: batch for batch in batch_facts(warehouse.curated.read(run_dates)).collect()}
     accepted = {day: batch for day, batch in facts.items() if not batch.unloadable_rows}
-    before = after = table.sizes()
+    before, added = table.sizes(), Counter()
     if accepted:
         insert_unseen(table, warehouse.curated.read(sorted(accepted)), list(accepted.values()))
-        after = table.sizes()
+        added = table.sizes(accepted) - before
 
     results, size = [], before.total()
     for day in sorted(run_dates):
         batch_rows = facts[day].batch_rows if day in facts else 0
         refused = day in facts and day not in accepted
-        inserted = after[day] - before[day]
+        inserted = added[day]
         skipped = 0 if refused else batch_rows - inserted
         results.append(LoadResult(day, batch_rows, refused, size, inserted, skipped, size + inserted))
         size += inserted
@@ -95,9 +96,9 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     loadable = quarantine_unloadable(warehouse, "unmerged_stories", curated, facts)
 
     changes = written(story_changes(loadable, _stored_near(table, facts)))
-    touched = changes.groupBy("loaded_on").agg(F.bool_or(F.col("change") == "updated")).collect()
-    if any(has_updates for _, has_updates in touched):
-        kept = table.loaded_on(day for day, _ in touched).join(changes, "id", "left_anti")
+    touched = changes.select(*table.partition_columns, "change").distinct().collect()
+    if any(folder.change == "updated" for folder in touched):
+        kept = table.in_folders(touched).join(changes, "id", "left_anti")
         table.rewrite(kept.unionByName(changes.drop("change")))
     elif touched:
         table.append(changes)

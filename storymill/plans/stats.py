@@ -1,4 +1,4 @@
-"""Keeping the ``daily_stats`` table up to date. A day without stories is left as it is."""
+"""Keeping the tables with a row per posting day up to date. A day without stories is left as it is."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from storymill.functions.timestamps import posting_date
-from storymill.operators import rollup
+from storymill.operators import rollup, sketches
 from storymill.operators.calendar import distinct_dates
 from storymill.operators.quality import stored_by
 from storymill.sources.warehouse import Warehouse
@@ -39,3 +39,16 @@ def repair_late_days(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list
     touched = distinct_dates(warehouse.stories.loaded_on(run_dates), posting_date())
     refresh_days(warehouse, touched)
     return touched
+
+
+def refresh_author_counts(
+    warehouse: Warehouse, days: Sequence[dt.date] | None = None, *, stories: DataFrame | None = None
+) -> DataFrame:
+    """Store a sketch of the authors of the given days, by default of all, and return every stored day's estimates.
+
+    Seven-day and running figures come from merging stored sketches, so a new day reads only its own stories.
+    """
+    source = warehouse.stories.read() if stories is None else stories
+    table = warehouse.author_sketches
+    table.upsert(sketches.author_sketches(source if days is None else rollup.posted_on(source, days)))
+    return sketches.author_estimates(table.read())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storymill.operators import leaderboards, profiles, sketches, trends
-from storymill.queries.common import calendar_sql
+from storymill.plans.stats import refresh_author_counts
+from storymill.queries.shared_sql import calendar_sql
 from storymill.sources.inputs import read_input
-from storymill.sources.scratch import written
+from storymill.sources.warehouse import Warehouse
 
 
 def rolling_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ FROM growing QUALIFY rank <= 10"""
 
 def approx_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per day, per seven days and to date, from one stored sketch per day."""
-    return sketches.author_estimates(written(sketches.author_sketches(read_input(spark, data_dir, "stories"))))
+    return refresh_author_counts(Warehouse.temporary(spark), stories=read_input(spark, data_dir, "stories"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from storymill.operators import history, reposts
+from storymill.operators.curation import curate
+from storymill.queries.shared_sql import curated_sql
 from storymill.sources.inputs import read_input
 
 _OBSERVATIONS = """
@@ -54,6 +56,21 @@ SELECT id, version, title, url, min(run_date) AS valid_from,
 FROM versions GROUP BY id, version, title, url"""
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their posting new stories are first collected, and so how long statistics stay open."""
+    curated = curate(read_input(spark, data_dir, "raw_items"))
+    return history.arrival_delays(curated, read_input(spark, data_dir, "stories"))
+
+
+LATE_ARRIVALS_SQL = f"""
+WITH new_stories AS (
+    SELECT run_date - posted_at::DATE AS days FROM ({curated_sql("raw_items")}) ANTI JOIN stories USING (id)
+    WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date, record_no) = 1)
+SELECT days::INT AS days_late, count(*) AS story_count,
+       sum(count(*)) OVER (ORDER BY days) / sum(count(*)) OVER () AS share_by_then
+FROM new_stories WHERE days IS NOT NULL GROUP BY days"""
+
+
 def reposted_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links submitted more than once, with their first and their most successful submission."""
     return reposts.reposted_links(read_input(spark, data_dir, "raw_items"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storymill.operators import feeds, files, items
-from storymill.queries.common import FEED_TABLES, FILE_TABLES, HEAD_LENGTH, ITEM_TABLES
+from storymill.queries.shared_sql import FEED_TABLES, FILE_TABLES, HEAD_LENGTH, ITEM_TABLES
 from storymill.sources.inputs import read_input
 
 
@@ -35,6 +35,19 @@ SELECT run_date, id, bool_or(feed = 'top') AS in_top, bool_or(feed = 'new') AS i
 FROM heads GROUP BY ALL"""
 
 
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed adds to a run: its entries, their distinct ids, and the ids that only it lists."""
+    return feeds.feed_overlap(feed_heads(spark, data_dir))
+
+
+FEED_OVERLAP_SQL = f"""
+WITH {FEED_TABLES}
+SELECT run_date, feed, count(*) AS entries, count(DISTINCT id) AS ids,
+       count(DISTINCT id) FILTER (NOT EXISTS (
+           FROM heads o WHERE o.run_date = h.run_date AND o.id = h.id AND o.feed <> h.feed)) AS exclusive_ids
+FROM heads h GROUP BY run_date, feed"""
+
+
 def resolve_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lookup of each candidate gave, misses included."""
     return items.lookup_outcomes(_candidates(spark, data_dir), read_input(spark, data_dir, "item_responses"))
@@ -65,6 +78,22 @@ FROM (SELECT DISTINCT run_date FROM feed_responses) LEFT JOIN ({RESOLVE_ITEMS_SQ
 GROUP BY run_date"""
 
 
+def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retrying pays: per run date, the items that came at once, after a retry or never."""
+    return items.retry_outcomes(read_input(spark, data_dir, "item_responses"))
+
+
+FETCH_RETRY_OUTCOMES_SQL = f"""
+WITH {ITEM_TABLES},
+asked AS (
+    SELECT run_date, count(DISTINCT item_id) AS requested, count(DISTINCT response_id) FILTER (attempt > 1) AS retries
+    FROM item_responses GROUP BY run_date)
+SELECT run_date, requested, count(DISTINCT item_id) FILTER (attempt <= 1) AS first_try,
+       count(DISTINCT item_id) - first_try AS rescued, requested - count(DISTINCT item_id) AS lost, retries,
+       rescued / nullif(rescued + lost, 0) AS rescue_rate
+FROM asked LEFT JOIN good_replies USING (run_date) GROUP BY run_date, requested, retries"""
+
+
 def incremental_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed ids that are neither stored nor extracted yet, so that a run can fetch those alone."""
     stored, extracted = (read_input(spark, data_dir, name).select("id") for name in ("stories", "raw_items"))

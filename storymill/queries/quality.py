@@ -8,7 +8,7 @@ from storymill.operators.curation import curate
 from storymill.operators.leaderboards import latest_posting_dates
 from storymill.plans.gates import check_curated
 from storymill.plans.transform import write_curated
-from storymill.queries.common import AUTHORITY, DOMAIN, calendar_sql, curated_sql
+from storymill.queries.shared_sql import AUTHORITY, DOMAIN, calendar_sql, curated_sql
 from storymill.settings import DEFAULTS, Settings
 from storymill.sources.inputs import read_input
 from storymill.sources.warehouse import Warehouse

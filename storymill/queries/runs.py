@@ -10,7 +10,10 @@ from storymill.operators.rollup import with_stat_date
 from storymill.plans.daily import DailyRun, replay_backlog
 from storymill.plans.extract import FAILED, extract
 from storymill.plans.mirror import Mirror
-from storymill.queries.common import (
+from storymill.queries.common import working_copy
+from storymill.queries.ingest import SNAPSHOT_STATUS_SQL
+from storymill.queries.quality import curated_checks_sql, raw_checks_sql
+from storymill.queries.shared_sql import (
     EXTRACTION_TABLES,
     FILE_TABLES,
     UNLOADABLE,
@@ -18,10 +21,7 @@ from storymill.queries.common import (
     inserted_sql,
     rollup_sql,
     upserted_sql,
-    working_copy,
 )
-from storymill.queries.ingest import SNAPSHOT_STATUS_SQL
-from storymill.queries.quality import curated_checks_sql, raw_checks_sql
 from storymill.session import report_frame
 from storymill.sources.inputs import read_input
 from storymill.sources.warehouse import Warehouse

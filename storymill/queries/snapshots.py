@@ -9,9 +9,9 @@ from storymill.functions import timestamps
 from storymill.functions.measures import or_zero, total
 from storymill.operators import curation
 from storymill.plans import transform
-from storymill.plans.mirror import Mirror, mirror_snapshots
+from storymill.plans.mirror import TRANSFORMATION, Mirror, mirror_snapshots, verify_mirror
 from storymill.plans.recovery import REPAIRS, repair_raw
-from storymill.queries.common import AUTHORITY, POSTED_AT, STORY_TYPE, curated_sql
+from storymill.queries.shared_sql import AUTHORITY, POSTED_AT, STORY_TYPE, curated_sql
 from storymill.session import report_frame
 from storymill.settings import DEFAULTS
 from storymill.sources.inputs import read_input
@@ -125,6 +125,20 @@ def mirror_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mirror_curated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the curated snapshots, back them up as Parquet, and verify each date's copy by checksum."""
+    warehouse = Warehouse.temporary(spark)
+    transform.write_curated(warehouse, raw_items=read_input(spark, data_dir, "raw_items"))
+    curated, mirror = warehouse.curated, Mirror.now(warehouse.path("mirror"), TRANSFORMATION)
+    mirror_snapshots(curated, curated.dates(), mirror)
+    return verify_mirror(curated, mirror)
+
+
+MIRROR_CURATED_SNAPSHOTS_SQL = """
+SELECT run_date, count(*) AS original_rows, count(*) AS copy_rows, 'current' AS status
+FROM raw_items WHERE title IS NOT NULL GROUP BY run_date"""
+
+
 def repair_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only the snapshots with null or repeated ids, and count every snapshot before and after."""
     warehouse = _landed(spark, data_dir)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymill.queries.common import (
+from storymill.queries.common import working_copy
+from storymill.queries.shared_sql import (
     FEED_TABLES,
     HEAD_LENGTH,
     ITEM_TABLES,
@@ -12,7 +13,6 @@ from storymill.queries.common import (
     curated_sql,
     rollup_sql,
     upserted_sql,
-    working_copy,
 )
 from storymill.sources.inputs import read_input
 from storymill.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def stream_load_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "stories")
     replay(StoryLoader(warehouse), _snapshots(spark, data_dir))
     appended = warehouse.stories.read_partitioned().where(F.col("loaded_on").isNotNull())
-    return appended.withColumnRenamed("loaded_on", "run_date")
+    return appended.drop("cohort").withColumnRenamed("loaded_on", "run_date")
 
 
 STREAM_LOAD_STORIES_SQL = f"""

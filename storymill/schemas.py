@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -106,6 +107,8 @@ DAILY_STATS = StructType(
     ]
 )
 
+AUTHOR_SKETCHES = joined(only(DAILY_STATS, "stat_date"), columns(story_count=BIGINT, authors=BinaryType()))
+
 QUALITY_REPORT = columns(
     run_date=DATE, check_name=STRING, posted_date=DATE, status=STRING, observed=DOUBLE, threshold=DOUBLE
 )

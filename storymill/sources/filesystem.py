@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can read, through its Hadoop client."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +12,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self.spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -31,7 +32,7 @@ class Folder:
 
     def first(self, pattern: str) -> str | None:
         """The name of the first entry that matches the glob pattern, if there is one."""
-        matches = self._fs.globStatus((self / pattern)._location)
+        matches = self._fs.globStatus(self._location.suffix(f"/{pattern}"))
         return matches[0].getPath().getName() if matches else None
 
     def move_to(self, target: "Folder") -> None:
@@ -45,7 +46,15 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._location)
 
-    def _entries(self) -> list[tuple]:
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _entries(self) -> list[tuple[str, JavaObject]]:
         statuses = self._fs.listStatus(self._location) if self.exists() else []
         named = ((status.getPath().getName(), status) for status in statuses)
         return [(name, status) for name, status in named if not name.startswith((".", "_"))]

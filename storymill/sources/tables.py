@@ -1,4 +1,4 @@
-"""The two stored tables, ``stories`` and ``daily_stats``, as partitioned Parquet.
+"""The stored tables, as partitioned Parquet.
 
 Spark publishes a write only once all its tasks have succeeded, so a refused or failed write leaves the
 table as it was. Parquet has no locks: each table needs a single writer at a time.
@@ -6,15 +6,15 @@ table as it was. Parquet has no locks: each table needs a single writer at a tim
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storymill import schemas
-from storymill.functions.timestamps import date_in
+from storymill.functions.timestamps import date_in, month_of, posting_date
 from storymill.operators.constraints import conform
 from storymill.session import cached, report_frame
 from storymill.sources.filesystem import Folder
@@ -27,37 +27,37 @@ class RefusedWrite(ValueError):
 
 
 class Table:
-    """A typed table whose constraints travel in the field metadata of its files."""
+    """A typed table in folders by date, whose constraints travel in the field metadata of its files."""
 
     name: str
     schema: StructType
-    partition_column: str
+    partition_columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return self.folder.first(f"{self.partition_column}=*") is not None
+        return self.folder.first(f"{self.partition_columns[0]}=*") is not None
 
     def create(self) -> None:
         """Create the table, as one file with its schema and no rows, unless it exists."""
         if not self.exists():
-            path = f"{self.folder.path}/{self.partition_column}={_NULL_PARTITION}"
+            path = "/".join([self.folder.path, *(f"{name}={_NULL_PARTITION}" for name in self.partition_columns)])
             conform(report_frame(self.spark, [], self.schema), self.schema).write.mode("append").parquet(path)
 
     def read(self) -> DataFrame:
         """The table as it is now; files added later do not show up in the frame."""
-        return self.read_partitioned().drop(self.partition_column)
+        return self.read_partitioned().drop(*self.partition_columns)
 
     def read_partitioned(self) -> DataFrame:
-        """The table with its partition column, on which filters skip whole folders."""
-        schema = schemas.joined(self.schema, schemas.columns(**{self.partition_column: schemas.DATE}))
-        return self.spark.read.schema(schema).parquet(self.folder.path)
+        """The table with its partition columns, on which filters skip whole folders."""
+        partitions = schemas.columns(**dict.fromkeys(self.partition_columns, schemas.DATE))
+        return self.spark.read.schema(schemas.joined(self.schema, partitions)).parquet(self.folder.path)
 
     def describe(self) -> DataFrame:
         """One row per column as stored: position, type, limits and the number of non-null values."""
-        stored = self.spark.read.parquet(self.folder.path).drop(self.partition_column)
+        stored = self.spark.read.parquet(self.folder.path).drop(*self.partition_columns)
         described = [
             F.struct(
                 F.lit(self.name).alias("table_name"),
@@ -73,8 +73,8 @@ class Table:
         return stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        checked = conform(rows, self.schema, keep=[self.partition_column])
-        writer = checked.write.partitionBy(self.partition_column).mode(mode)
+        checked = conform(rows, self.schema, keep=self.partition_columns)
+        writer = checked.write.partitionBy(*self.partition_columns).mode(mode)
         try:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         except SparkRuntimeException as error:
@@ -84,47 +84,51 @@ class Table:
 
 
 class StoriesTable(Table):
-    """Each story once, in the folder of the run date that loaded it (``loaded_on``; null if imported).
+    """Each story once, in the folder of the run date that loaded it (``loaded_on``), within that month's (``cohort``).
 
-    A load therefore adds one folder, and what it inserted can be read back after a restart. A story never
-    moves, so updates rewrite only the folders that hold it. Ids and posting times rise with the load date,
-    which lets Parquet statistics skip old files when either is filtered.
+    A load therefore adds one folder, and what it inserted can be read back after a restart. Imported history
+    has no load date and is filed under the month of posting instead, so that no folder holds all of it.
+
+    A story never moves, so an update rewrites only the folder that holds it. Ids and posting times rise from
+    folder to folder, which lets Parquet statistics skip old files when either is filtered.
     """
 
     name = "stories"
     schema = schemas.STORIES
-    partition_column = "loaded_on"
+    partition_columns = ("cohort", "loaded_on")
+
+    def loaded_on(self, run_dates: Iterable[dt.date]) -> DataFrame:
+        """The stories that the given run dates inserted, with the partition columns."""
+        return self.read_partitioned().where(date_in("loaded_on", run_dates))
 
-    def loaded_on(self, run_dates: Iterable[dt.date | None]) -> DataFrame:
-        """The stories that the given run dates inserted, with ``loaded_on``. None selects the imported ones."""
-        run_dates = set(run_dates)
-        imported = F.col("loaded_on").isNull() & F.lit(None in run_dates)
-        return self.read_partitioned().where(imported | date_in("loaded_on", run_dates - {None}))
+    def in_folders(self, folders: Sequence[Row]) -> DataFrame:
+        """The stories of the folders with each given ``cohort`` and ``loaded_on``, with those columns."""
+        loaded = date_in("loaded_on", (folder.loaded_on for folder in folders if folder.loaded_on))
+        imported = date_in("cohort", (folder.cohort for folder in folders if not folder.loaded_on))
+        return self.read_partitioned().where(loaded | (F.col("loaded_on").isNull() & imported))
 
-    def sizes(self) -> Counter[dt.date | None]:
-        """The number of stories per ``loaded_on``. No column is read for it."""
-        return Counter(dict(self.read_partitioned().groupBy("loaded_on").count().collect()))
+    def sizes(self, run_dates: Iterable[dt.date] | None = None) -> Counter[dt.date | None]:
+        """The number of stories per ``loaded_on``, for the given dates or for all. No column is read for it."""
+        stories = self.read_partitioned() if run_dates is None else self.loaded_on(run_dates)
+        return Counter(dict(stories.groupBy("loaded_on").count().collect()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that carry ``loaded_on`` and whose ids the table lacks."""
-        self._write(rows, "append")
+        self._write(rows.withColumn("cohort", month_of(F.coalesce("loaded_on", posting_date()))), "append")
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace every ``loaded_on`` folder that occurs in the rows. They may be read from this table."""
+        """Replace every folder that the rows' partition columns name. The rows may be read from this table."""
         self._write(rows, "overwrite")
 
 
-class DailyStatsTable(Table):
-    """One row per posting day, in one small file per month."""
+class DailyTable(Table):
+    """One row per posting day, ``stat_date``, in one small file per month."""
 
-    name = "daily_stats"
-    schema = schemas.DAILY_STATS
-    partition_column = "stat_month"
+    partition_columns = ("stat_month",)
 
     def upsert(self, rows: DataFrame) -> list[dt.date]:
         """Insert or replace the rows' days, keep all other days, and return the days written."""
-        month = F.trunc("stat_date", "month").alias("stat_month")
-        with cached(rows.select(*self.schema.names, month)) as fresh:
+        with cached(rows.select(*self.schema.names, month_of("stat_date").alias("stat_month"))) as fresh:
             days = sorted(day for (day,) in fresh.select("stat_date").dropna().collect())
             if len(set(days)) < len(days):
                 raise RefusedWrite(f"{self.name}: a stat_date is given twice")
@@ -134,3 +138,17 @@ class DailyStatsTable(Table):
             self._write(fresh.repartition("stat_month"), "overwrite")
         self.create()
         return days
+
+
+class DailyStatsTable(DailyTable):
+    """Each posting day's story count, mean score, top domain and most active author."""
+
+    name = "daily_stats"
+    schema = schemas.DAILY_STATS
+
+
+class AuthorSketchesTable(DailyTable):
+    """Each posting day's story count and a sketch of its authors, which can be merged with other days'."""
+
+    name = "author_sketches"
+    schema = schemas.AUTHOR_SKETCHES

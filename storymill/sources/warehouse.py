@@ -10,7 +10,7 @@ from storymill.operators.curation import flatten_nested, widen
 from storymill.session import report_frame
 from storymill.sources.scratch import scratch_folder
 from storymill.sources.snapshots import CsvFolder, DatedFolder, RawSnapshots
-from storymill.sources.tables import DailyStatsTable, StoriesTable
+from storymill.sources.tables import AuthorSketchesTable, DailyStatsTable, StoriesTable
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,10 @@ class Warehouse:
     def daily_stats(self) -> DailyStatsTable:
         return DailyStatsTable(self.spark, self.path("tables", DailyStatsTable.name))
 
+    @property
+    def author_sketches(self) -> AuthorSketchesTable:
+        return AuthorSketchesTable(self.spark, self.path("tables", AuthorSketchesTable.name))
+
     def quality_reports(self, stage: str) -> DatedFolder:
         """What the ``raw``, ``curated`` or ``load`` gate found on each run date."""
         return DatedFolder(self.spark, self.path("quality", stage), schemas.QUALITY_REPORT)

@@ -22,7 +22,7 @@ from storymill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMEST
 from storymill.session import cached
 from storymill.settings import FEED_LIMITS
 from storymill.sources.snapshots import DatedFolder
-from storymill.streaming.runner import StreamingJob
+from storymill.streaming.runner import ChangeLog, StreamingJob
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ class FetchMonitor(StreamingJob):
 
     def windows(self) -> DataFrame:
         """The current counts of every window that has replies."""
-        return self._batch_log("windows", _HEALTH).latest(["window_start"])
+        return self._windows.current()
 
     def on_alert(self, windows: DataFrame) -> None:
         """Called after each batch with those of its windows that are in alert. Override it to page someone."""
@@ -115,6 +115,10 @@ class FetchMonitor(StreamingJob):
         if count:
             log.warning("too many item requests failed in %d window(s), the latest from %s", count, latest)
 
+    @property
+    def _windows(self) -> ChangeLog:
+        return self._change_log("windows", _HEALTH, "window_start")
+
     def _write_batch(self, fetches: DataFrame, batch_id: int) -> None:
         seen = self._dated_folder("fetches", _FETCHES, "fetch_date")
         with cached(fetches):
@@ -122,7 +126,7 @@ class FetchMonitor(StreamingJob):
             # The windows in the batch's span are counted afresh, which a repeated batch cannot get wrong.
             counts = self._count(seen.read_near(fetches, "window_micros"))
             touched = counts.join(fetches.select("window_micros").distinct(), "window_micros", "left_semi")
-            self.on_alert(self._batch_log("windows", _HEALTH).write(touched, batch_id).where("alert"))
+            self.on_alert(self._windows.write(touched, batch_id).where("alert"))
 
     def _count(self, fetches: DataFrame) -> DataFrame:
         status, replies = F.col("http_status"), F.col("replies")

@@ -1,4 +1,4 @@
-"""Starting a streaming job, and the sink that its results are kept in."""
+"""Starting a streaming job, and the sinks that its results are kept in."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -41,21 +41,51 @@ class BatchLog:
         """The rows of one batch."""
         return self.folder.spark.read.schema(self.schema).parquet(self._path(batch_id))
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
+    def batch_ids(self) -> list[int]:
+        """The batches that have a folder, ascending."""
+        return sorted(int(name.removeprefix("batch_id=")) for name in self.folder.names())
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all, with their ``batch_id``."""
         spark, schema = self.folder.spark, schemas.joined(self.schema, schemas.columns(batch_id=schemas.BIGINT))
-        if not self.folder.exists():
+        paths = [self._path(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        if not paths:
             return report_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.folder.path)
-
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that wrote one."""
-        return last_per_key(self.read(), key, ["batch_id"]).drop("batch_id")
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder.path}/batch_id={batch_id}"
 
 
+class ChangeLog:
+    """A keyed result, to which each batch writes only the rows that it changed.
+
+    Every ``fold_every`` batches the changes are folded into a full copy, so however long a job has run,
+    reading its result opens one copy and the changes since.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], fold_every: int = 100) -> None:
+        self._changes, self._copies = BatchLog(folder / "changes", schema), BatchLog(folder / "copies", schema)
+        self._key = key
+        self._fold_every = fold_every
+
+    def write(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changed rows and return them as stored."""
+        stored = self._changes.write(changed, batch_id)
+        if (batch_id + 1) % self._fold_every == 0:
+            self._copies.write(self.current(), batch_id)
+        return stored
+
+    def current(self) -> DataFrame:
+        """Each key's row from the last batch that wrote one."""
+        batches = self._changes.batch_ids()
+        # The last batch may yet be run again, so its own copy is not known to be complete.
+        copy = [batch_id for batch_id in self._copies.batch_ids() if batch_id < batches[-1]][-1:]
+        since = [batch_id for batch_id in batches if batch_id > max(copy, default=-1)]
+        versions = self._copies.read(copy).unionByName(self._changes.read(since))
+        return last_per_key(versions, self._key, ["batch_id"]).drop("batch_id")
+
+
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its own datasets under ``streams/<name>`` in a warehouse.
 
@@ -89,6 +119,9 @@ class StreamingJob(ABC):
     def _batch_log(self, name: str, schema: StructType) -> BatchLog:
         return BatchLog(Folder(self.warehouse.spark, self._path(name)), schema)
 
+    def _change_log(self, name: str, schema: StructType, *key: str) -> ChangeLog:
+        return ChangeLog(Folder(self.warehouse.spark, self._path(name)), schema, key)
+
     def _dated_folder(self, name: str, schema: StructType, date_column: str = "run_date") -> DatedFolder:
         return DatedFolder(self.warehouse.spark, self._path(name), schema, date_column)
 

@@ -12,7 +12,7 @@ from storymill.plans.load import insert_unseen
 from storymill.schemas import BIGINT, DATE, STRING, columns
 from storymill.session import cached
 from storymill.sources.snapshots import DatedFolder
-from storymill.streaming.runner import StreamingJob
+from storymill.streaming.runner import ChangeLog, StreamingJob
 
 _UNLOADABLE = schemas.joined(schemas.CURATED_SNAPSHOT, columns(reason=STRING))
 _SCORE_RECORDS = columns(
@@ -64,7 +64,11 @@ class ScoreTracker(StreamingJob):
 
     def records(self) -> DataFrame:
         """Every story's current record."""
-        return self._batch_log("records", _SCORE_RECORDS).latest(["id"])
+        return self._records.current()
+
+    @property
+    def _records(self) -> ChangeLog:
+        return self._change_log("records", _SCORE_RECORDS, "id")
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        self._batch_log("records", _SCORE_RECORDS).write(changed, batch_id)
+        self._records.write(changed, batch_id)

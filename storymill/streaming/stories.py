@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storymill.functions.links import has_domain
-from storymill.functions.timestamps import duration, epoch_micros, from_epoch_micros, timestamp
+from storymill.functions.timestamps import duration, epoch_micros, from_epoch_micros, month_of, timestamp
 from storymill.operators.keyed import first_per_key
 from storymill.operators.rollup import daily_tallies, stats_from_tallies
 from storymill.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, TIMESTAMP, columns
 from storymill.session import cached
 from storymill.sources.snapshots import DatedFolder
 from storymill.sources.warehouse import Warehouse
-from storymill.streaming.runner import StreamingJob
+from storymill.streaming.runner import ChangeLog, StreamingJob
 
 _LEADERS = columns(
     stat_date=DATE, facet=STRING, value=STRING, stories=BIGINT, scored=BIGINT, points=BIGINT, is_new=BOOLEAN
@@ -85,10 +85,14 @@ class DomainWatcher(StreamingJob):
 
     def windows(self) -> DataFrame:
         """The current count and best score of every window and domain with enough stories."""
-        return self._batch_log("windows", _DOMAIN_WINDOWS).latest(["window_start", "domain"])
+        return self._windows.current()
+
+    @property
+    def _windows(self) -> ChangeLog:
+        return self._change_log("windows", _DOMAIN_WINDOWS, "window_start", "domain")
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        self._batch_log("windows", _DOMAIN_WINDOWS).write(changed, batch_id)
+        self._windows.write(changed, batch_id)
 
 
 class BurstDetector(StreamingJob):
@@ -132,7 +136,7 @@ class BurstDetector(StreamingJob):
             known = self._sessions_touching(earliest - self.gap, latest + self.gap, batch_id)
             together = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
             merged = self._chain(together, F.sum("story_count"), F.bool_or("is_new").alias("changed"))
-            end_month = F.trunc(F.col("last_posted").cast("date"), "month")
+            end_month = month_of(F.col("last_posted").cast("date"))
             stamps = {"end_month": end_month, "batch_id": F.lit(batch_id).cast("bigint")}
             self._logged_sessions.append(merged.where("changed").withColumns(stamps))
 

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from storymill.cli import main
-from storymill.schemas import STORIES
+from storymill.schemas import DAILY_STATS, STORIES
 from storymill.sources.database import Database
 from tests.rows import DAY1, DAY2, feed_reply, item, item_reply, raw, story, values, write_table, write_tables
 
@@ -39,10 +39,14 @@ def test_the_stages_one_at_a_time(spark, run, warehouse, tmp_path):
     for stage in (["repair-raw"], ["check", "raw", *FLOORS], ["curate"], ["export"], ["load"], ["repair-stats"]):
         assert run(*stage, "--date", DAY1) == 0
     assert run("load", "--date", DAY2) == 1
-    assert run("publish", "--url", database.url) == 0
+    assert run("authors", "--date", DAY1) == 0
+    assert run("publish", "--url", database.url, "--loaded-on", DAY1) == 0
+    backup = ["curated", "--date", DAY1, "--to", tmp_path / "mirror"]
+    assert [run(command, *backup) for command in ("verify-mirror", "mirror", "verify-mirror")] == [1, 0, 0]
 
     assert values(warehouse.daily_stats.read(), "total_stories") == [2]
     assert values(database.table("stories", STORIES).read(), "id") == [1, 2]
+    assert values(database.table("daily_stats", DAILY_STATS).read(), "total_stories") == [2]
 
 
 def test_a_streaming_job(run, warehouse, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from storymill import schemas
 from storymill.operators.files import parse_files
 from storymill.plans.extract import extract
-from storymill.plans.mirror import Mirror, mirror_snapshots
+from storymill.plans.mirror import Mirror, mirror_snapshots, verify_mirror
 from storymill.plans.recovery import repair_raw
 from storymill.plans.transform import export_csv, write_curated
 from storymill.queries.snapshots import mirror_raw_snapshots
@@ -164,6 +164,23 @@ def test_a_repeated_copy_replaces_the_mirror(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_mirror_that_fell_behind_is_found_out(spark, warehouse, tmp_path):
+    same, edited = [raw(1, DAY1, kids=[2]), raw(None, DAY1)], raw(2, DAY2, title="ann", by=None)
+    earlier, mirror = Warehouse.temporary(spark).raw, Mirror.now(str(tmp_path / "mirror"))
+    earlier.replace(table(spark, "raw_items", [*same, edited, raw(4, DAY4)]))
+    mirror_snapshots(earlier, earlier.dates(), mirror)
+
+    now = [*reversed(same), edited | {"title": None, "by": "ann"}, raw(3, DAY3)]
+    warehouse.raw.replace(table(spark, "raw_items", now))
+
+    assert values(verify_mirror(warehouse.raw, mirror)) == [
+        (DAY1, 2, 2, "current"),
+        (DAY2, 1, 1, "stale"),
+        (DAY3, 1, 0, "missing"),
+        (DAY4, 0, 1, "orphan"),
+    ]
+
+
 def test_backup_drill(spark, tmp_path):
     copied = raw(1, title="🚀 ", score=4)
     data_dir = write_tables(tmp_path, raw_items=[copied, copied, raw(None, DAY2, title=None, score=None)])

@@ -6,9 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storymill.plans.load import import_stories
+from storymill.schemas import BIGINT, columns
+from storymill.session import report_frame
+from storymill.sources.filesystem import Folder
 from storymill.sources.inputs import stream_input
 from storymill.streaming import JOBS
 from storymill.streaming.replies import FetchMonitor, ItemParser
+from storymill.streaming.runner import ChangeLog
 from storymill.streaming.snapshots import StoryLoader
 from storymill.streaming.stories import BurstDetector, DomainWatcher
 from tests.awkward import awkward_tables
@@ -110,3 +114,16 @@ def test_a_lateness_limit_clears_old_windows_from_the_state(warehouse, landing):
     query = landing.run(job, stories=[story(1), story(2), story(3, at(DAY4))])
     assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 4
     assert values(job.windows(), "story_count") == [2, 2, 2, 2]
+
+
+def test_a_change_log_reads_one_full_copy_and_the_changes_since(spark, tmp_path):
+    schema = columns(key=BIGINT, value=BIGINT)
+    log, expected = ChangeLog(Folder(spark, tmp_path), schema, ["key"], fold_every=3), {}
+    assert log.current().isEmpty()
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        changed = {batch_id: batch_id, 0: batch_id}
+        log.write(report_frame(spark, changed.items(), schema), batch_id)
+        expected |= changed
+        assert dict(log.current().collect()) == expected
+    opened = {"/".join(path.split("/")[-3:-1]) for path in log.current().inputFiles()}
+    assert opened == {"copies/batch_id=5", "changes/batch_id=6"}

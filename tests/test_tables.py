@@ -108,6 +108,28 @@ def test_upsert_rewrites_only_the_folders_it_changes(spark, warehouse):
     assert quarantined(warehouse, "unmerged_stories", "id", "reason") == [(4, "score_range")]
 
 
+def test_upsert_leaves_other_months_of_imported_history_alone(spark, warehouse):
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    history = [story(1, at(january)), story(2, at(february)), story(3, None), story(4, None), story(5, at(DAY1))]
+    load.import_stories(warehouse, table(spark, "stories", history))
+    load_items(warehouse, [raw(6, DAY1)])
+    folder = Path(warehouse.stories.folder.path)
+    untouched = files_under(folder / f"cohort={january}") | files_under(folder / f"cohort={DAY1}")
+
+    load.upsert_latest(warehouse, curate(table(spark, "raw_items", [raw(n, DAY2, score=9) for n in (2, 3, 7)])))
+
+    assert values(warehouse.stories.read_partitioned(), "id", "score", "cohort", "loaded_on") == [
+        (1, 1, january, None),
+        (2, 9, february, None),
+        (3, 9, None, None),
+        (4, 1, None, None),
+        (5, 1, DAY1, None),
+        (6, 1, DAY1, DAY1),
+        (7, 9, DAY1, DAY2),
+    ]
+    assert len(untouched) == 3 and untouched.items() <= files_under(folder).items()
+
+
 def test_restore_saves_what_it_can_and_lists_the_rest(spark, warehouse):
     # The cut-off file is made up for the test.
     cut = snapshot_file('[{"id": 9, "title": "lost"}', DAY3)
@@ -144,3 +166,12 @@ def test_late_stories_revise_the_day_they_were_posted(warehouse):
     load_items(warehouse, [raw(1, DAY1), raw(2, DAY2), raw(2, DAY4, time=epoch(DAY2)), raw(3, DAY4, time=epoch(DAY1))])
     assert stats.repair_late_days(warehouse, [DAY4]) == [DAY1]
     assert values(warehouse.daily_stats.read(), "stat_date", "total_stories") == [(DAY1, 2)]
+
+
+def test_author_counts_build_on_the_sketches_of_earlier_days(spark, warehouse):
+    first = table(spark, "stories", [story(1, by="ann"), story(2, by="bob")])
+    later = table(spark, "stories", [story(3, by="left out"), story(4, at(DAY2)), story(5, at(DAY2), by="cy")])
+    stats.refresh_author_counts(warehouse, stories=first)
+    for _ in range(2):
+        counts = stats.refresh_author_counts(warehouse, [DAY2], stories=later)
+        assert values(counts) == [(DAY1, 2, 2, 2, 2), (DAY2, 2, 2, 3, 3)]
