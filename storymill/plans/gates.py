@@ -84,12 +84,19 @@ def check_stories(
     warehouse: Warehouse, run_dates: Sequence[dt.date] = (), settings: Settings = DEFAULTS
 ) -> GateReport:
     """Check the stories table as each run date's load left it, or once as it is if no date is given."""
+    return _keep(warehouse, check_table(warehouse.stories.read_partitioned, run_dates, settings))
+
+
+def check_table(
+    read_stories: Callable[[], DataFrame], run_dates: Sequence[dt.date] = (), settings: Settings = DEFAULTS
+) -> GateReport:
+    """Check a stories table that is kept anywhere, such as in a database. The report is not stored."""
     try:
-        checks = quality.load_report(warehouse.stories.read_partitioned(), run_dates, settings).collect()
+        checks = quality.load_report(read_stories(), run_dates, settings).collect()
     except SPARK_ERRORS as error:
         log.error("the stories table cannot be read: %s", brief(error))
         checks = [_unreadable(day) for day in run_dates or [None]]
-    return _keep(warehouse, GateReport("load", checks))
+    return GateReport("load", checks)
 
 
 def _check_snapshots(report: Callable[[Sequence[dt.date]], DataFrame], dates: Sequence[dt.date]) -> list[Row]:

@@ -6,7 +6,7 @@ from storymill.operators import constraints, diagnostics, history, quality, tren
 from storymill.operators.calendar import distinct_dates
 from storymill.operators.curation import curate
 from storymill.operators.leaderboards import latest_posting_dates
-from storymill.plans.gates import check_curated
+from storymill.plans.gates import check_curated, check_table
 from storymill.plans.transform import write_curated
 from storymill.queries.shared_sql import AUTHORITY, DOMAIN, calendar_sql, curated_sql
 from storymill.settings import DEFAULTS, Settings
@@ -84,7 +84,8 @@ CURATED_QUALITY_GATE_SQL = curated_checks_sql(
 
 def load_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the stories table for size and repeated ids, and count its latest posting dates."""
-    return quality.load_report(read_input(spark, data_dir, "stories"), settings=settings).drop("run_date")
+    report = check_table(lambda: read_input(spark, data_dir, "stories"), settings=settings)
+    return report.frame(spark).drop("run_date")
 
 
 def date_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storymill.operators.curation import CURATED_FROM
 from storymill.queries.common import working_copy
 from storymill.queries.shared_sql import (
     FEED_TABLES,
@@ -37,7 +38,8 @@ WITH {ITEM_TABLES}, story_replies AS (SELECT * FROM parsed_replies WHERE type =
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item replies by outcome in five-minute windows, with an alert where over a tenth failed."""
     job = FetchMonitor(Warehouse.temporary(spark))
-    replay(job, _replies(spark, data_dir, "item_responses"))
+    fetches = read_input(spark, data_dir, "item_responses").drop("body")
+    replay(job, Deliveries.out_of_order("item_responses", fetches, "response_id"))
     return job.windows()
 
 
@@ -72,7 +74,7 @@ WHERE type = 'story' AND wait_seconds BETWEEN 0 AND 3600"""
 def stream_load_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new stories into a copy of the table as snapshots land, and return the rows appended."""
     warehouse = working_copy(spark, data_dir, "stories")
-    replay(StoryLoader(warehouse), _snapshots(spark, data_dir))
+    replay(StoryLoader(warehouse), _snapshots(spark, data_dir, *CURATED_FROM))
     appended = warehouse.stories.read_partitioned().where(F.col("loaded_on").isNotNull())
     return appended.drop("cohort").withColumnRenamed("loaded_on", "run_date")
 
@@ -86,7 +88,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date, record_no) = 1"""
 def stream_story_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each story's first, latest and peak score as snapshots land."""
     job = ScoreTracker(Warehouse.temporary(spark))
-    replay(job, _snapshots(spark, data_dir))
+    replay(job, _snapshots(spark, data_dir, "id", "score"))
     return job.records()
 
 
@@ -101,7 +103,7 @@ FROM raw_items WHERE id IS NOT NULL AND score IS NOT NULL GROUP BY id"""
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of ``daily_stats`` current while stories land out of order, and return it."""
     warehouse = working_copy(spark, data_dir, "daily_stats")
-    replay(DailyStatsUpdater(warehouse), _stories(spark, data_dir, deliveries=3))
+    replay(DailyStatsUpdater(warehouse), _stories(spark, data_dir, "by", "domain", "score", deliveries=3))
     return warehouse.daily_stats.read()
 
 
@@ -111,7 +113,7 @@ STREAM_DAILY_STATS_SQL = f"WITH fresh AS ({rollup_sql('stories')}) {upserted_sql
 def stream_domain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains posted at least twice within a 24-hour window that slides by six hours."""
     job = DomainWatcher(Warehouse.temporary(spark))
-    replay(job, _stories(spark, data_dir))
+    replay(job, _stories(spark, data_dir, "domain", "score"))
     return job.windows()
 
 
@@ -125,7 +127,7 @@ GROUP BY ALL HAVING count(*) >= 2"""
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posting sessions, with those of three or more stories flagged as bursts."""
     job = BurstDetector(Warehouse.temporary(spark))
-    replay(job, _stories(spark, data_dir))
+    replay(job, _stories(spark, data_dir, "by"))
     return job.sessions()
 
 
@@ -144,9 +146,11 @@ def _replies(spark: SparkSession, data_dir: str, name: str) -> Deliveries:
     return Deliveries.out_of_order(name, read_input(spark, data_dir, name), "response_id")
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries.by_run_date("raw_items", read_input(spark, data_dir, "raw_items"))
+def _snapshots(spark: SparkSession, data_dir: str, *columns: str) -> Deliveries:
+    raw_items = read_input(spark, data_dir, "raw_items").select("run_date", "record_no", *columns)
+    return Deliveries.by_run_date("raw_items", raw_items)
 
 
-def _stories(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Deliveries:
-    return Deliveries.out_of_order("stories", read_input(spark, data_dir, "stories"), "id", deliveries)
+def _stories(spark: SparkSession, data_dir: str, *columns: str, deliveries: int = 2) -> Deliveries:
+    stories = read_input(spark, data_dir, "stories").select("id", "posted_at", *columns)
+    return Deliveries.out_of_order("stories", stories, "id", deliveries)

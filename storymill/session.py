@@ -1,7 +1,7 @@
 """Starting a Spark session, and small helpers for working within one."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,11 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A cache lasts for a few actions, too few to repay compressing it. Its small partitions may be merged.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _ROWS_PER_PARTITION = 500_000
 
 
@@ -55,13 +60,17 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed."""
-    # Without this option, the small partitions of a cached shuffle are not merged.
-    with configured(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with by_default(frame.sparkSession, _BRIEF_CACHE):
         frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+        try:
+            yield frame
+        finally:
+            frame.unpersist()
+
+
+def by_default(spark: SparkSession, options: Mapping[str, str]) -> AbstractContextManager[None]:
+    """For the length of one block, set those of the options that the session leaves unset."""
+    return configured(spark, {name: value for name, value in options.items() if spark.conf.get(name, None) is None})
 
 
 @contextmanager

@@ -15,6 +15,7 @@ from storymill.operators.files import parse_files
 from storymill.operators.keyed import first_per_key
 from storymill.session import report_frame
 from storymill.sources.filesystem import Folder
+from storymill.sources.partitions import PartitionedOutput, parquet_writer
 
 
 class MissingSnapshot(FileNotFoundError):
@@ -31,6 +32,7 @@ class DatedFolder:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.date_column = date_column
+        self._output = PartitionedOutput(self.folder.path, [date_column], self._writer)
 
     def dates(self, among: Iterable[dt.date] | None = None) -> list[dt.date]:
         """The dates that have a folder, ascending; with ``among``, only those."""
@@ -68,7 +70,7 @@ class DatedFolder:
         """
         rows = rows.select(self.schema.names)
         before = {day: self._first_file(day) for day in dates}
-        self._overwrite_dates(self._writer(rows))
+        self._output.replace(rows)
         # Every write names its files afresh, so a date whose first file is the same got no rows.
         for day, first_file in before.items():
             if self._first_file(day) == first_file:
@@ -76,8 +78,7 @@ class DatedFolder:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates' folders."""
-        writer = self._writer(rows.select(self.schema.names))
-        writer.partitionBy(self.date_column).mode("append").save(self.folder.path)
+        self._output.append(rows.select(self.schema.names))
 
     def append_unseen(self, rows: DataFrame, serial: str, *more_keys: str) -> None:
         """Add one row for each serial number, with any further keys, that its date lacks. Safe to repeat."""
@@ -88,7 +89,7 @@ class DatedFolder:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return parquet_writer(rows)
 
     def _folder(self, day: dt.date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
@@ -111,10 +112,6 @@ class DatedFolder:
             return report_frame(self.spark, [], schema)
         return reader.schema(schema).option("basePath", self.folder.path).load(paths).select(schema.names)
 
-    def _overwrite_dates(self, writer: DataFrameWriter) -> None:
-        writer = writer.partitionBy(self.date_column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.folder.path)
-
 
 class JsonFolder(DatedFolder):
     """JSON Lines by date. Unlike one array per file, lines can be split between tasks."""
@@ -140,7 +137,8 @@ class RawSnapshots(JsonFolder):
 
     def adopt(self, snapshot_files: DataFrame) -> None:
         """Make the given files the snapshots of their run dates."""
-        self._overwrite_dates(snapshot_files.select(schemas.SNAPSHOT_FILES.names).write.format("parquet"))
+        bundles = PartitionedOutput(self.folder.path, [self.date_column])
+        bundles.replace(snapshot_files.select(schemas.SNAPSHOT_FILES.names))
 
     def scan(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
         """One row per item, and one marked ``corrupt`` for each line or file that does not parse."""

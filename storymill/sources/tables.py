@@ -6,7 +6,7 @@ table as it was. Parquet has no locks: each table needs a single writer at a tim
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +18,7 @@ from storymill.functions.timestamps import date_in, month_of, posting_date
 from storymill.operators.constraints import conform
 from storymill.session import cached, report_frame
 from storymill.sources.filesystem import Folder
+from storymill.sources.partitions import PartitionedOutput
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,6 +37,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._output = PartitionedOutput(self.folder.path, self.partition_columns)
 
     def exists(self) -> bool:
         return self.folder.first(f"{self.partition_columns[0]}=*") is not None
@@ -72,11 +74,9 @@ class Table:
         ]
         return stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        checked = conform(rows, self.schema, keep=self.partition_columns)
-        writer = checked.write.partitionBy(*self.partition_columns).mode(mode)
+    def _write(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> None:
         try:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+            save(conform(rows, self.schema, keep=self.partition_columns))
         except SparkRuntimeException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise
@@ -114,11 +114,11 @@ class StoriesTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that carry ``loaded_on`` and whose ids the table lacks."""
-        self._write(rows.withColumn("cohort", month_of(F.coalesce("loaded_on", posting_date()))), "append")
+        self._write(rows.withColumn("cohort", month_of(F.coalesce("loaded_on", posting_date()))), self._output.append)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace every folder that the rows' partition columns name. The rows may be read from this table."""
-        self._write(rows, "overwrite")
+        self._write(rows, self._output.replace)
 
 
 class DailyTable(Table):
@@ -135,7 +135,7 @@ class DailyTable(Table):
             if self.exists():
                 others = date_in("stat_month", {day.replace(day=1) for day in days}) & ~date_in("stat_date", days)
                 fresh = fresh.unionByName(self.read_partitioned().where(others))
-            self._write(fresh.repartition("stat_month"), "overwrite")
+            self._write(fresh.repartition("stat_month"), self._output.replace)
         self.create()
         return days
 

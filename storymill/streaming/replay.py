@@ -11,7 +11,10 @@ from storymill.streaming.runner import StreamingJob
 
 
 class Deliveries:
-    """All rows of an input table, unchanged, split into deliveries that land one after the other."""
+    """All rows of an input table, unchanged, split into deliveries that land one after the other.
+
+    They are copied for this, so give only the columns that the job reads.
+    """
 
     def __init__(self, name: str, rows: DataFrame, delivery: Column, count: int) -> None:
         self.count = count
@@ -20,7 +23,7 @@ class Deliveries:
         self._waiting, self._landed = folder / "waiting", folder / "landed"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
         self._landed.create()
-        self.stream = stream_input(rows.sparkSession, self._landed.path, name)
+        self.stream = stream_input(rows.sparkSession, self._landed.path, name).select(rows.columns)
 
     @classmethod
     def by_run_date(cls, name: str, rows: DataFrame, count: int = 3) -> "Deliveries":

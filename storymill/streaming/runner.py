@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from storymill import schemas
 from storymill.operators.keyed import last_per_key
-from storymill.session import configured, report_frame
+from storymill.session import by_default, report_frame
 from storymill.sources.filesystem import Folder
 from storymill.sources.snapshots import DatedFolder
 from storymill.sources.warehouse import Warehouse
@@ -112,8 +112,7 @@ class StreamingJob(ABC):
     def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._write_batch).trigger(**trigger)
-        spark = stream.sparkSession
-        with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
+        with by_default(stream.sparkSession, _STATE_STORE):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
     def _batch_log(self, name: str, schema: StructType) -> BatchLog:

@@ -26,6 +26,7 @@ from tests.rows import (
     story,
     table,
     values,
+    write_table,
 )
 
 
@@ -90,6 +91,15 @@ def test_the_first_version_wins_and_a_bad_batch_is_refused_alone(spark, warehous
         load.load_snapshots(warehouse, [DAY4])
 
 
+def test_the_finished_tasks_of_a_killed_load_are_not_published_by_the_next(warehouse):
+    # The leftover is made up for the test: a task's file, where it waits for its whole job to succeed.
+    leftover = f"_temporary/0/task_20240301_0001_m_000000/cohort={DAY1}/loaded_on={DAY1}/part-0.parquet"
+    warehouse.stories.create()
+    write_table(Path(warehouse.stories.folder.path, leftover), "stories", [story(1)])
+    load_items(warehouse, [raw(1), raw(2)])
+    assert values(warehouse.stories.read(), "id") == [1, 2]
+
+
 def test_upsert_rewrites_only_the_folders_it_changes(spark, warehouse):
     load.import_stories(warehouse, table(spark, "stories", [story(1), story(2)]))
     load_items(warehouse, [raw(3, DAY1)])
