@@ -17,7 +17,7 @@ from storymill.operators.quality import QualityError
 from storymill.plans import adhoc, daily, extract, gates, load, publish, recovery, stats, transform
 from storymill.plans.dashboard import refresh_dashboard
 from storymill.plans.mirror import EXTRACTION, TRANSFORMATION, Mirror, mirror_snapshots, verify_mirror
-from storymill.queries import catalog
+from storymill.queries import catalog, date_parameter
 from storymill.session import get_session
 from storymill.settings import Settings
 from storymill.sources.array_files import read_array_files
@@ -34,7 +34,7 @@ _SHOWN_ROWS = 100
 
 
 class JobFailed(Exception):
-    """A job ran, but not all of it succeeded."""
+    """A command could not do all that it was asked to."""
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -55,10 +55,11 @@ def _setting(text: str) -> tuple[str, object]:
 _REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 _ARGUMENTS = {
     "--root": {"required": True, "help": "path or URI of the warehouse"},
-    "--input": {"required": True, "help": "folder of input tables, one NAME.parquet each"},
+    "--input": {"required": True, "help": "folder of input tables, one NAME.parquet each, or a warehouse"},
     "--import-from": {"help": "folder whose stories and daily_stats tables are copied in"},
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "the date to work on, YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "also work on the dates after it, up to this one"},
+    "--day": {"type": dt.date.fromisoformat, "help": "the day of a query that depends on one"},
     "--mirror": {"help": "path or URI for a second copy of the raw snapshots"},
     "--to": {"required": True, "help": "path or URI of the mirror of these snapshots"},
     "--loaded-on": {
@@ -75,6 +76,7 @@ _ARGUMENTS = {
     "--properties": {"type": argparse.FileType(), "help": "JSON file of connection properties"},
     "--landing": {"required": True, "help": "folder with one sub-folder of landing files per input table"},
     "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
+    "--max-files": {"type": int, "help": "take at most this many new files of a table into one batch"},
     "stage": {"choices": ["raw", "curated", "load"]},
     "snapshots": {"choices": ["raw", "curated"]},
     "sql": {"help": "a query over stories and daily_stats"},
@@ -245,18 +247,28 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(adhoc.run_sql(*_tables(args), args.sql, dict(args.param)), args.output)
 
 
-@_command("stream", "job", "--landing", "--root", "--interval")
+@_command("stream", "job", "--landing", "--root", "--interval", "--max-files")
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job = JOBS[args.job](_warehouse(args), args.interval)
-    sources = (stream_input(get_session(), f"{args.landing}/{name}", name) for name in job.inputs)
+    sources = (stream_input(get_session(), f"{args.landing}/{name}", name, args.max_files) for name in job.inputs)
     job.start(*sources).awaitTermination()
 
 
-@_command("query", "query", "--input", "--output")
+@_command("stream-result", "job", "--root", "--output")
+def _stream_result(args: argparse.Namespace) -> None:
+    """Give a streaming job's result so far."""
+    _deliver(JOBS[args.job](_warehouse(args)).result(), args.output)
+
+
+@_command("query", "query", "--input", "--day", "--output")
 def _query(args: argparse.Namespace) -> None:
-    """Run one of the ready-made queries on a folder of input tables."""
-    _deliver(catalog()[args.query](get_session(), args.input), args.output)
+    """Run one of the ready-made queries on a warehouse or a folder of input tables."""
+    query = catalog()[args.query]
+    if args.day and not date_parameter(query):
+        raise JobFailed(f"{args.query} takes no --day")
+    given = {date_parameter(query): args.day} if args.day else {}
+    _deliver(query(get_session(), args.input, **given), args.output)
 
 
 @_command("queries")

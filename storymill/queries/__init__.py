@@ -5,6 +5,7 @@ warehouse and never change their input. Where DuckDB SQL can state a query's res
 it under the same name in capitals, and the tests compare the two.
 """
 
+import datetime as dt
 import importlib
 import inspect
 import pkgutil
@@ -25,3 +26,9 @@ def catalog() -> dict[str, Query]:
             if is_own and inspect.signature(function).return_annotation is DataFrame:
                 found[name] = function
     return dict(sorted(found.items()))
+
+
+def date_parameter(query: Query) -> str | None:
+    """The name of the parameter that gives a query its day, if it depends on one."""
+    parameters = inspect.signature(query).parameters.values()
+    return next((given.name for given in parameters if given.annotation in (dt.date, dt.date | None)), None)

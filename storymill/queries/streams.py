@@ -1,7 +1,6 @@
 """Queries that replay a table through a streaming job, stopping and resuming it, and return its result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storymill.operators.curation import CURATED_FROM
 from storymill.queries.common import working_copy
@@ -26,8 +25,7 @@ from storymill.streaming.stories import BurstDetector, DailyStatsUpdater, Domain
 def stream_parse_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate item replies as they land, each once, setting unreadable payloads aside."""
     job = ItemParser(Warehouse.temporary(spark))
-    replay(job, _replies(spark, data_dir, "item_responses"))
-    return job.stories.read()
+    return replay(job, _replies(spark, data_dir, "item_responses"))
 
 
 STREAM_PARSE_ITEMS_SQL = f"""
@@ -39,8 +37,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item replies by outcome in five-minute windows, with an alert where over a tenth failed."""
     job = FetchMonitor(Warehouse.temporary(spark))
     fetches = read_input(spark, data_dir, "item_responses").drop("body")
-    replay(job, Deliveries.out_of_order("item_responses", fetches, "response_id"))
-    return job.windows()
+    return replay(job, Deliveries.out_of_order("item_responses", fetches, "response_id"))
 
 
 STREAM_FETCH_HEALTH_SQL = """
@@ -54,8 +51,7 @@ FROM (SELECT DISTINCT * FROM item_responses) GROUP BY 1"""
 def stream_resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of feed and item replies, and tell how long each listed id waited for its story."""
     job = CandidateMatcher(Warehouse.temporary(spark))
-    replay(job, _replies(spark, data_dir, "feed_responses"), _replies(spark, data_dir, "item_responses"))
-    return job.matches()
+    return replay(job, _replies(spark, data_dir, "feed_responses"), _replies(spark, data_dir, "item_responses"))
 
 
 STREAM_RESOLVE_CANDIDATES_SQL = f"""
@@ -74,9 +70,7 @@ WHERE type = 'story' AND wait_seconds BETWEEN 0 AND 3600"""
 def stream_load_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new stories into a copy of the table as snapshots land, and return the rows appended."""
     warehouse = working_copy(spark, data_dir, "stories")
-    replay(StoryLoader(warehouse), _snapshots(spark, data_dir, *CURATED_FROM))
-    appended = warehouse.stories.read_partitioned().where(F.col("loaded_on").isNotNull())
-    return appended.drop("cohort").withColumnRenamed("loaded_on", "run_date")
+    return replay(StoryLoader(warehouse), _snapshots(spark, data_dir, *CURATED_FROM))
 
 
 STREAM_LOAD_STORIES_SQL = f"""
@@ -88,8 +82,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date, record_no) = 1"""
 def stream_story_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each story's first, latest and peak score as snapshots land."""
     job = ScoreTracker(Warehouse.temporary(spark))
-    replay(job, _snapshots(spark, data_dir, "id", "score"))
-    return job.records()
+    return replay(job, _snapshots(spark, data_dir, "id", "score"))
 
 
 STREAM_STORY_TRACKER_SQL = """
@@ -103,8 +96,7 @@ FROM raw_items WHERE id IS NOT NULL AND score IS NOT NULL GROUP BY id"""
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of ``daily_stats`` current while stories land out of order, and return it."""
     warehouse = working_copy(spark, data_dir, "daily_stats")
-    replay(DailyStatsUpdater(warehouse), _stories(spark, data_dir, "by", "domain", "score", deliveries=3))
-    return warehouse.daily_stats.read()
+    return replay(DailyStatsUpdater(warehouse), _stories(spark, data_dir, "by", "domain", "score", deliveries=3))
 
 
 STREAM_DAILY_STATS_SQL = f"WITH fresh AS ({rollup_sql('stories')}) {upserted_sql('fresh')}"
@@ -113,8 +105,7 @@ STREAM_DAILY_STATS_SQL = f"WITH fresh AS ({rollup_sql('stories')}) {upserted_sql
 def stream_domain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains posted at least twice within a 24-hour window that slides by six hours."""
     job = DomainWatcher(Warehouse.temporary(spark))
-    replay(job, _stories(spark, data_dir, "domain", "score"))
-    return job.windows()
+    return replay(job, _stories(spark, data_dir, "domain", "score"))
 
 
 STREAM_DOMAIN_WINDOWS_SQL = """
@@ -127,8 +118,7 @@ GROUP BY ALL HAVING count(*) >= 2"""
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posting sessions, with those of three or more stories flagged as bursts."""
     job = BurstDetector(Warehouse.temporary(spark))
-    replay(job, _stories(spark, data_dir, "by"))
-    return job.sessions()
+    return replay(job, _stories(spark, data_dir, "by"))
 
 
 STREAM_AUTHOR_BURSTS_SQL = """

@@ -1,8 +1,10 @@
-"""The landed input tables: one ``NAME.parquet`` file or folder each, under a common folder."""
+"""The input tables: one ``NAME.parquet`` file or folder each, under a common folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storymill import schemas
+from storymill.sources.filesystem import Folder
+from storymill.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "feed_responses": schemas.FEED_RESPONSES,
@@ -16,10 +18,23 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table with its declared schema.
 
+    If ``data_dir`` is the root of a warehouse, its own ``stories``, ``daily_stats`` and raw snapshots stand
+    in for the files of those tables, so that every query can run on what the daily job has built.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    stored = {"stories": warehouse.stories, "daily_stats": warehouse.daily_stats, "raw_items": warehouse.raw}.get(name)
+    landed = Folder(spark, data_dir) / f"{name}.parquet"
+    if stored and not landed.exists() and stored.folder.exists():
+        return stored.read()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(landed.path)
 
-def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow a folder, and its sub-folders, in which Parquet files of the named table land."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+
+def stream_input(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Follow a folder, and its sub-folders, in which Parquet files of the named table land.
+
+    A batch takes all new files or, to work off a backlog in steps, only the ``max_files`` oldest.
+    """
+    options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(folder)

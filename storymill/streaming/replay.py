@@ -45,8 +45,8 @@ class Deliveries:
             delivery.move_to(self._landed / f"delivery-{number}")
 
 
-def replay(job: StreamingJob, *inputs: Deliveries) -> None:
-    """Land the deliveries in turn. The job stops after each and is started again from its checkpoint."""
+def replay(job: StreamingJob, *inputs: Deliveries) -> DataFrame:
+    """Land the deliveries in turn and return the job's result. It stops after each and resumes from its checkpoint."""
     spark = job.warehouse.spark
     # A job's state keeps the number of partitions with which it first starts.
     partitions = partitions_for(spark, sum(deliveries.total_rows for deliveries in inputs))
@@ -56,3 +56,4 @@ def replay(job: StreamingJob, *inputs: Deliveries) -> None:
         with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = job.start(*(deliveries.stream for deliveries in inputs))
         query.awaitTermination()
+    return job.result()

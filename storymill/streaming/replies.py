@@ -68,11 +68,6 @@ class ItemParser(StreamingJob):
     name = "parse_items"
     inputs = ("item_responses",)
 
-    @property
-    def stories(self) -> DatedFolder:
-        """One curated row per reply that holds a titled story."""
-        return self._dated_folder("curated", _PARSED_STORIES)
-
     @property
     def unreadable(self) -> DatedFolder:
         return self.warehouse.quarantine("unreadable_replies", _UNREADABLE_REPLIES)
@@ -84,9 +79,17 @@ class ItemParser(StreamingJob):
         kept = parsed.select("response_id", "run_date", "readable", unreadable_body, *fields.names)
         return self._start(kept)
 
+    def result(self) -> DataFrame:
+        """One curated row per reply that holds a titled story."""
+        return self._stories.read()
+
+    @property
+    def _stories(self) -> DatedFolder:
+        return self._dated_folder("curated", _PARSED_STORIES)
+
     def _write_batch(self, replies: DataFrame, batch_id: int) -> None:
         with cached(replies):
-            self.stories.append_unseen(curate(only_stories(replies), keep=["response_id", "run_date"]), "response_id")
+            self._stories.append_unseen(curate(only_stories(replies), keep=["response_id", "run_date"]), "response_id")
             self.unreadable.append_unseen(replies.where(~F.col("readable")), "response_id")
 
 
@@ -105,7 +108,7 @@ class FetchMonitor(StreamingJob):
         )
         return self._start(fetches.select(_FETCHES.names))
 
-    def windows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The current counts of every window that has replies."""
         return self._windows.current()
 
@@ -162,7 +165,7 @@ class CandidateMatcher(StreamingJob):
         sightings = listings.unionByName(stories.select(*reply, "id"), allowMissingColumns=True)
         return self._start(sightings.withColumn("is_listing", F.col("feed").isNotNull()))
 
-    def matches(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """One row per pair of a feed reply and an item reply, with the seconds between them."""
         return self._batch_log("matches", _MATCHES).read().drop("batch_id")
 
@@ -186,7 +189,8 @@ class CandidateMatcher(StreamingJob):
         """Join listings with the items of the same id that followed in time.
 
         Time is cut into periods of the longest wait and made part of the join key, so that even an id with
-        very many replies is compared only within neighbouring periods.
+        very many replies is compared only within neighbouring periods. Both sides come straight from files,
+        which lets adaptive execution split such an id's partition.
         """
 
         def period(micros: Column) -> Column:

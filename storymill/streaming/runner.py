@@ -105,6 +105,10 @@ class StreamingJob(ABC):
     def start(self, *sources: DataFrame) -> StreamingQuery:
         """Start, or resume, on one stream for each of the tables named in ``inputs``."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has made of everything that it has seen so far."""
+
     @abstractmethod
     def _write_batch(self, rows: DataFrame, batch_id: int, /) -> None:
         """Store what one micro-batch gives."""

@@ -1,6 +1,7 @@
 """Jobs on the stream of raw snapshots."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storymill import schemas
@@ -44,6 +45,11 @@ class StoryLoader(StreamingJob):
         self.warehouse.stories.create()
         return self._start(curate(raw_items))
 
+    def result(self) -> DataFrame:
+        """The stories that snapshots have added to the table, each with the ``run_date`` that brought it."""
+        loaded = self.warehouse.stories.read_partitioned().where(F.col("loaded_on").isNotNull())
+        return loaded.select(*schemas.STORIES.names, F.col("loaded_on").alias("run_date"))
+
     def _write_batch(self, curated: DataFrame, batch_id: int) -> None:
         with cached(curated):
             facts = batch_facts(curated).collect()
@@ -62,7 +68,7 @@ class ScoreTracker(StreamingJob):
     def start(self, raw_items: DataFrame) -> StreamingQuery:
         return self._start(score_records(raw_items), "update")
 
-    def records(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every story's current record."""
         return self._records.current()
 

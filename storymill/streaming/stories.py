@@ -39,6 +39,10 @@ class DailyStatsUpdater(StreamingJob):
         self.warehouse.daily_stats.create()
         return self._start(daily_tallies(stories), "update")
 
+    def result(self) -> DataFrame:
+        """The ``daily_stats`` table."""
+        return self.warehouse.daily_stats.read()
+
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
         # Each batch stores the leading tallies of all days, three rows a day, for the next batch to build on.
         log = self._batch_log("leaders", _LEADERS)
@@ -83,7 +87,7 @@ class DomainWatcher(StreamingJob):
         )
         return self._start(counts.select(_DOMAIN_WINDOWS.names), "update")
 
-    def windows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The current count and best score of every window and domain with enough stories."""
         return self._windows.current()
 
@@ -112,7 +116,7 @@ class BurstDetector(StreamingJob):
         posts = stories.select(F.col("by").alias("author"), "posted_at").dropna()
         return self._start(posts)
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every current session, open ones too, and whether it is a burst."""
         current = self._chain(self._logged_sessions.read(), F.max("story_count"))
         return current.withColumn("is_burst", F.col("story_count") >= self.burst_stories)

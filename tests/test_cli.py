@@ -5,7 +5,8 @@ import pytest
 from storymill.cli import main
 from storymill.schemas import DAILY_STATS, STORIES
 from storymill.sources.database import Database
-from tests.rows import DAY1, DAY2, feed_reply, item, item_reply, raw, story, values, write_table, write_tables
+from storymill.sources.filesystem import Folder
+from tests.rows import DAY1, DAY2, at, feed_reply, item, item_reply, raw, story, values, write_table, write_tables
 
 FLOORS = [f"--set=min_{name}=2" for name in ("extracted_stories", "raw_rows", "curated_rows", "stored_rows")]
 
@@ -28,6 +29,11 @@ def test_a_day_from_replies_to_answers(spark, run, warehouse, tmp_path, capsys):
     assert run("sql", "SELECT title FROM stories WHERE by = :author", "--param", "author=bob") == 0
     assert "Title 9" in capsys.readouterr().out
 
+    for query, *day in (["top_stories_week", "--day", str(DAY2)], ["frozen_score_drift"]):
+        assert main(["query", query, *day, "--input", warehouse.root, "--output", str(tmp_path / query)]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "top_stories_week")), "id") == [1, 2, 9]
+    assert values(spark.read.parquet(str(tmp_path / "frozen_score_drift")), "id") == [1, 2]
+
 
 def test_the_stages_one_at_a_time(spark, run, warehouse, tmp_path):
     (tmp_path / "files" / str(DAY1)).mkdir(parents=True)
@@ -55,6 +61,23 @@ def test_a_streaming_job(run, warehouse, tmp_path):
     assert values(warehouse.stories.read(), "id") == [1]
 
 
+def test_a_backlog_is_streamed_in_steps(spark, run, warehouse, tmp_path):
+    for score in (1, 2):
+        write_table(tmp_path / "landing" / "raw_items" / f"{score}.parquet", "raw_items", [raw(1, score=score)])
+    assert run("stream", "story_tracker", "--landing", tmp_path / "landing", "--max-files", 1) == 0
+    assert run("stream-result", "story_tracker", "--output", tmp_path / "records") == 0
+    assert values(spark.read.parquet(str(tmp_path / "records")), "first_score", "last_score") == [(1, 2)]
+    assert Folder(spark, warehouse.path("streams", "story_tracker", "checkpoint", "commits")).names() == ["0", "1"]
+
+
+def test_a_query_is_given_its_day(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, stories=[story(1), story(2, at(DAY2))])
+    assert main(["query", "stories_on_day", "--input", data_dir, "--day", str(DAY2)]) == 0
+    printed = capsys.readouterr().out
+    assert "Title 2" in printed and "Title 1" not in printed
+    assert main(["query", "top_domains", "--input", data_dir, "--day", str(DAY2)]) == 1
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert main(["query", "top_domains", "--input", write_tables(tmp_path, stories=[story(1)])]) == 0

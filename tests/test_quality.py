@@ -8,6 +8,7 @@ from storymill.operators import quality
 from storymill.operators.curation import curate
 from storymill.plans import gates
 from storymill.plans.transform import write_curated
+from storymill.queries.quality import load_quality_gate
 from storymill.settings import Settings
 from tests.rows import DAY1, DAY2, DAY3, DAY4, SMALL, at, epoch, raw, story, table, values
 
@@ -118,3 +119,9 @@ def test_a_missing_table_fails_without_raising(warehouse):
     report = gates.check_stories(warehouse)
     with pytest.raises(quality.QualityError, match="^1 failed .*readable$"):
         report.enforce()
+
+
+def test_an_unreadable_table_gives_a_failed_row(spark, tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "stories.parquet").write_text("not Parquet at all")
+    assert values(load_quality_gate(spark, str(tmp_path))) == [("readable", None, "FAIL", 0, 1)]

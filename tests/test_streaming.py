@@ -19,15 +19,8 @@ from tests.awkward import awkward_tables
 from tests.comparing import EXPECTED_SQL, assert_matches_sql
 from tests.rows import DAY1, DAY2, DAY4, at, item_reply, raw, story, table, values, write_table, write_tables
 
-RESULTS = {
-    "parse_items": lambda job: job.stories.read(),
-    "fetch_health": lambda job: job.windows(),
-    "resolve_candidates": lambda job: job.matches(),
-    "story_tracker": lambda job: job.records(),
-    "daily_stats": lambda job: job.warehouse.daily_stats.read(),
-    "domain_windows": lambda job: job.windows(),
-    "author_bursts": lambda job: job.sessions(),
-}
+# The loader alone depends on the order of arrival, as the first version of a story wins.
+ORDER_FREE_JOBS = [name for name in JOBS if name != StoryLoader.name]
 
 
 class Landing:
@@ -62,13 +55,13 @@ def landing(tmp_path):
     return Landing(tmp_path / "landing")
 
 
-@pytest.mark.parametrize("name", RESULTS)
+@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
 def test_any_order_of_arrival_and_a_crash_change_nothing(warehouse, landing, tmp_path, name):
     job = JOBS[name](warehouse)
     tables = {source: rows for source, rows in awkward_tables(seed=1).items() if source in job.inputs}
     landing.run(job, **{source: rows[::2] for source, rows in tables.items()})
     landing.run(job, crash=True, **{source: rows[1::2] for source, rows in tables.items()})
-    assert_matches_sql(RESULTS[name](job), EXPECTED_SQL[f"stream_{name}"], write_tables(tmp_path / "all", **tables))
+    assert_matches_sql(job.result(), EXPECTED_SQL[f"stream_{name}"], write_tables(tmp_path / "all", **tables))
 
 
 def test_the_loader_stores_and_quarantines_each_row_once(spark, warehouse, landing):
@@ -86,7 +79,7 @@ def test_unreadable_replies_are_quarantined_once(warehouse, landing):
     landing.run(job, item_responses=[cut, item_reply(2, body="<html>", http_status=503), item_reply(3, body="{}")])
     landing.run(job, item_responses=[cut, item_reply(4, body=None)])
     assert values(job.unreadable.read(), "id", "body") == [(1, '{"id"'), (4, None)]
-    assert job.stories.read().isEmpty()
+    assert job.result().isEmpty()
 
 
 def test_the_monitor_alerts_only_above_a_tenth(warehouse, landing, caplog):
@@ -95,7 +88,7 @@ def test_the_monitor_alerts_only_above_a_tenth(warehouse, landing, caplog):
     assert "too many" not in caplog.text
     landing.run(job, item_responses=[item_reply(9, http_status=None, attempt=2)])
     assert "too many" in caplog.text
-    assert values(job.windows()) == [(at(DAY1, 8), 11, 9, 1, 1, 1, True)]
+    assert values(job.result()) == [(at(DAY1, 8), 11, 9, 1, 1, 1, True)]
 
 
 def test_a_late_story_joins_two_sessions(warehouse, landing):
@@ -103,7 +96,7 @@ def test_a_late_story_joins_two_sessions(warehouse, landing):
     landing.run(job, stories=[story(1, at(DAY1, 1)), story(2, at(DAY1, 2)), story(3, beyond_the_gap)])
     landing.run(job, stories=[story(4, at(DAY1, 1, 30))])
     landing.run(job, stories=[story(5, at(DAY1, 1))])
-    assert values(job.sessions()) == [
+    assert values(job.result()) == [
         ("ann", at(DAY1, 1), at(DAY1, 2), 4, True),
         ("ann", beyond_the_gap, beyond_the_gap, 1, False),
     ]
@@ -113,7 +106,7 @@ def test_a_lateness_limit_clears_old_windows_from_the_state(warehouse, landing):
     job = DomainWatcher(warehouse, max_lateness=dt.timedelta(hours=1))
     query = landing.run(job, stories=[story(1), story(2), story(3, at(DAY4))])
     assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 4
-    assert values(job.windows(), "story_count") == [2, 2, 2, 2]
+    assert values(job.result(), "story_count") == [2, 2, 2, 2]
 
 
 def test_a_change_log_reads_one_full_copy_and_the_changes_since(spark, tmp_path):
