@@ -6,12 +6,12 @@ The graph shrinks by a constant factor on average, so a chain of any length take
 passes, each cheaper than the last.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storymill.operators.skew import HotKeys
 from storymill.session import shuffle_partitions
 from storymill.sources.scratch import written
 
@@ -32,27 +32,31 @@ def spanning_edges(members: DataFrame, group: Sequence[str], node: str) -> DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node`` with its component's ``lowest`` node and ``size``.
 
-    Every join is between plain tables, so adaptive execution can split the partition of a hub.
+    Hubs and giant components are salted wherever they are joined.
     """
     edges = written(_without_repeats(edges))
-    merges: list[DataFrame] = []
-    for seed in itertools.count():
-        merges.append(written(_merge_targets(edges, seed)))
-        edges = written(_without_repeats(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.isEmpty():
-            break
-
-    # Follow the merges from the last pass, which has the fewest nodes, back to the first.
-    members = merges.pop()
-    while merges:
-        members = _renamed(merges.pop(), "target", members)
+    edge_count = edges.count()
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while edge_count or not passes:
+        merges = written(_merge_targets(edges, len(passes)))
+        hubs = HotKeys.from_counts(merges.select("node", "degree"), 2 * edge_count)
+        passes.append((merges.drop("degree"), hubs))
+        edges = written(_without_repeats(_renamed(edges, ["a", "b"], merges, hubs)))
+        edge_count = edges.count()
+
+    # Follow the merges from the last pass, which has the fewest nodes, back to the first. Nodes merge only
+    # into neighbours, so a pass's crowded targets are among its hubs.
+    members, _ = passes.pop()
+    for merges, hubs in reversed(passes):
+        members = _renamed(merges, ["target"], members, hubs)
     members = written(members)
     components = written(members.groupBy("target").agg(F.min("node").alias("lowest"), F.count("*").alias("size")))
-    return members.join(components, "target").drop("target")
+    giants = HotKeys.from_counts(components.select("target", "size"), members.count())
+    return giants.join(members, components, "target").drop("target")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``target`` into which each ``node`` merges."""
+    """The ``target`` into which each ``node`` merges, and the node's ``degree``."""
 
     def place(node: str) -> Column:
         # The first pass uses the natural order, which collapses any star around its lowest node at once.
@@ -60,13 +64,19 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("target"))
-    return ends.groupBy("node").agg(F.min_by("target", place("target")).alias("target"))
+    return ends.groupBy("node").agg(F.min_by("target", place("target")).alias("target"), F.count("*").alias("degree"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their targets, where they have one."""
-    renames = merges.select(F.col("node").alias(column), F.col("target").alias("renamed"))
-    return rows.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in the columns by their targets, where they have one.
+
+    All are looked up before any is replaced, as rows that had become equal would get the same salt.
+    """
+    joined = rows
+    for column in columns:
+        targets = merges.select(F.col("node").alias(column), F.col("target").alias(f"new_{column}"))
+        joined = hubs.join(joined, targets, column, how="left")
+    return joined.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns}).select(rows.columns)
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:

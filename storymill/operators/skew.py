@@ -1,4 +1,7 @@
-"""Repeated joins whose larger side may have a third of its rows under a single key."""
+"""Joins whose larger side may have a third of its rows under a single key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,30 +10,71 @@ from storymill.session import configured, partitions_for
 
 # Salts are hashed to partitions, so it takes many more salts than partitions to fill those evenly.
 _SALTS_PER_PARTITION = 16
+# No task is held up by this few rows, however uneven their share.
+_HARMLESS_ROWS = 2000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have more rows than an even partition, and a join that splits them.
+
+    A hot key's rows are spread over many salts, and its partners on the other side are copied to each.
+    Fewer keys than partitions can be hot, which bounds both their list and the copies.
+    """
+
+    keys: Sequence
+    partitions: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Find the hot values of a column by counting."""
+        return cls.from_counts(rows.groupBy(key).count(), rows.count())
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, total: int) -> "HotKeys":
+        """Pick them from two columns, a key and its number of rows, which add up to ``total``."""
+        partitions = partitions_for(counts.sparkSession, total)
+        limit = max(total / partitions, _HARMLESS_ROWS)
+        hot = counts.where(counts[1] > limit).collect() if total > limit else []
+        return cls([key for key, _ in hot], partitions)
+
+    def join(self, rows: DataFrame, partners: DataFrame, key: str, *more_keys: str, how: str = "inner") -> DataFrame:
+        """An inner or left join of the rows, whose ``key`` column has the hot keys, with their partners."""
+        on = [*self.join_columns(key), *more_keys]
+        return self.spread(rows, key).join(self.copied(partners, key), on, how).drop("salt")
+
+    def join_columns(self, key: str) -> list[str]:
+        return [key, "salt"] if self.keys else [key]
+
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Salt the rows by their content, so that a repeated task salts them alike."""
+        if not self.keys:
+            return rows
+        salt = F.pmod(F.hash(*rows.columns), self._salts)
+        return rows.withColumn("salt", F.when(F.col(key).isin(self.keys), salt).otherwise(0))
+
+    def copied(self, partners: DataFrame, key: str) -> DataFrame:
+        """Repeat each partner for every salt that its key can have."""
+        if not self.keys:
+            return partners
+        last_salt = F.when(F.col(key).isin(self.keys), self._salts - 1).otherwise(0)
+        return partners.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+    @property
+    def _salts(self) -> int:
+        return self.partitions * _SALTS_PER_PARTITION
 
 
 class SaltedRows:
     """Rows that are joined again and again, on one non-null key, with a value per key.
 
-    The rows are partitioned once and cached, so that only the values move in each join. A key is hot if it
-    has more rows than an even partition. Its rows are spread over many salts and its value is copied to
-    each. Fewer keys than partitions can be hot, which bounds both their list and the copies.
-
+    The rows are salted, partitioned once and cached, so that only the values move in each join.
     Use it as a context manager, which releases the cache.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        size = rows.count()
-        partitions = partitions_for(rows.sparkSession, size)
-        hot = rows.groupBy(key).count().where(F.col("count") > size / partitions).collect()
-        self._keys, self._salts = [key], None
-        if hot:
-            is_hot = F.col(key).isin([row[key] for row in hot])
-            salts = partitions * _SALTS_PER_PARTITION
-            rows = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
-            self._keys.append("salt")
-            self._salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        self._rows = rows.repartition(partitions, *self._keys)
+        self._key, self._hot = key, HotKeys.of(rows, key)
+        self._rows = self._hot.spread(rows, key).repartition(self._hot.partitions, *self._hot.join_columns(key))
 
     def __enter__(self) -> "SaltedRows":
         # A cache that is planned adaptively forgets its partitioning, and every join would shuffle it anew.
@@ -43,6 +87,5 @@ class SaltedRows:
 
     def join(self, values: DataFrame) -> DataFrame:
         """Each row with the columns of its key's row in ``values``. Hashing those spares sorting the rows."""
-        if self._salts is not None:
-            values = values.withColumn("salt", F.explode(self._salts))
-        return self._rows.join(values.hint("shuffle_hash"), self._keys).drop("salt")
+        values = self._hot.copied(values, self._key).hint("shuffle_hash")
+        return self._rows.join(values, self._hot.join_columns(self._key)).drop("salt")

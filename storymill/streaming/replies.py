@@ -18,6 +18,7 @@ from storymill.functions.timestamps import MICROS_PER_SECOND, duration, epoch_mi
 from storymill.operators.curation import CURATED_FROM, curate, is_story, only_stories
 from storymill.operators.feeds import head_length, readable_feed_replies, succeeded
 from storymill.operators.items import parse_item_replies
+from storymill.operators.skew import HotKeys
 from storymill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from storymill.session import cached
 from storymill.settings import FEED_LIMITS
@@ -180,17 +181,16 @@ class CandidateMatcher(StreamingJob):
             known = seen.read_near(stamped, "fetched_micros", self._max_micros)
         # A pair belongs to the batch that brought its later half.
         listings, items = known.where("is_listing"), known.where(~F.col("is_listing"))
-        is_new = F.col("batch_id") == batch_id
-        for_new_listings = self._pair(listings.where(is_new), items)
-        for_old_listings = self._pair(listings.where(~is_new), items.where(is_new))
+        is_new, hot_ids = F.col("batch_id") == batch_id, HotKeys.of(items, "id")
+        for_new_listings = self._pair(listings.where(is_new), items, hot_ids)
+        for_old_listings = self._pair(listings.where(~is_new), items.where(is_new), hot_ids)
         self._batch_log("matches", _MATCHES).write(for_new_listings.union(for_old_listings), batch_id)
 
-    def _pair(self, listings: DataFrame, items: DataFrame) -> DataFrame:
+    def _pair(self, listings: DataFrame, items: DataFrame, hot_ids: HotKeys) -> DataFrame:
         """Join listings with the items of the same id that followed in time.
 
         Time is cut into periods of the longest wait and made part of the join key, so that even an id with
-        very many replies is compared only within neighbouring periods. Both sides come straight from files,
-        which lets adaptive execution split such an id's partition.
+        very many replies is compared only within neighbouring periods. Such an id is salted as well.
         """
 
         def period(micros: Column) -> Column:
@@ -198,19 +198,12 @@ class CandidateMatcher(StreamingJob):
 
         fetched = F.col("fetched_micros")
         possible_periods = F.explode(F.array(period(fetched), period(fetched - self._max_micros)))
-        wait = F.col("item.fetched_micros") - F.col("listing.fetched_micros")
-        return (
-            listings.withColumn("period", period(fetched))
-            .alias("listing")
-            .join(items.withColumn("period", possible_periods).alias("item"), ["run_date", "id", "period"])
-            .where(wait.between(0, self._max_micros))
-            .select(
-                F.col("listing.response_id").alias("feed_response_id"),
-                F.col("item.response_id").alias("item_response_id"),
-                "run_date",
-                "listing.feed",
-                "id",
-                "listing.pos",
-                (wait / MICROS_PER_SECOND).alias("wait_seconds"),
-            )
+        delivered = items.withColumnRenamed("response_id", "item_response_id").select(
+            "run_date", "id", "item_response_id", fetched, possible_periods.alias("period")
         )
+        listed = listings.withColumnRenamed("response_id", "feed_response_id").select(
+            "run_date", "id", "feed_response_id", "feed", "pos", fetched.alias("since"), period(fetched).alias("period")
+        )
+        wait = fetched - F.col("since")
+        pairs = hot_ids.join(delivered, listed, "id", "run_date", "period").where(wait.between(0, self._max_micros))
+        return pairs.withColumn("wait_seconds", wait / MICROS_PER_SECOND)

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from storymill.operators import components
-from storymill.operators.skew import SaltedRows
+from storymill.operators.skew import HotKeys, SaltedRows
 from storymill.schemas import BIGINT, columns
 from storymill.session import configured, report_frame
 from storymill.sources import scratch
 from tests.comparing import QUERIES
 from tests.rows import values
 
+# Switches off what Spark itself does about skew.
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def plan_of(frame):
     with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
@@ -76,6 +79,25 @@ def test_a_hot_key_is_spread_evenly_and_not_shuffled_again(spark):
         assert values(joined, "id", "value") == [(n, 1 if n < 3000 else n + 1) for n in range(9000)]
 
 
+def test_a_salted_join_is_even_and_gives_the_rows_of_a_plain_one(spark):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 3000, 0).when(F.col("id") > 3005, F.col("id")))
+    partners = spark.range(-1, 8000).select(F.greatest("id", F.lit(0)).alias("key"), F.col("id").alias("value"))
+    joined = HotKeys.of(rows, "key").join(rows, partners, "key", how="left")
+    with configured(spark, UNAIDED):
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1.3 * 12_000 / 8
+    assert values(joined) == values(rows.join(partners, "key", "left"))
+
+
+def test_a_giant_component_is_not_gathered_in_one_task(spark):
+    # Two hubs with 10,000 leaves each, which one shared leaf joins.
+    leaf = F.col("id")
+    edges = spark.range(20_000).select(F.when(leaf % 2 == 0, -5).otherwise(2**40).alias("a"), (leaf % 19_999).alias("b"))
+    with configured(spark, UNAIDED):
+        found = components.connected_components(edges)
+        assert values(found.groupBy("lowest", "size").count()) == [(-5, 20_001, 20_001)]
+        assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) < 20_001 / 4
+
+
 def test_components_match_brute_force_in_few_passes(spark, monkeypatch):
     chance = random.Random(0)
     chain = [(node, node + 1) for node in range(300)]

@@ -11,13 +11,26 @@ from storymill.session import report_frame
 from storymill.sources.filesystem import Folder
 from storymill.sources.inputs import stream_input
 from storymill.streaming import JOBS
-from storymill.streaming.replies import FetchMonitor, ItemParser
+from storymill.streaming.replies import CandidateMatcher, FetchMonitor, ItemParser
 from storymill.streaming.runner import ChangeLog
 from storymill.streaming.snapshots import StoryLoader
 from storymill.streaming.stories import BurstDetector, DomainWatcher
 from tests.awkward import awkward_tables
 from tests.comparing import EXPECTED_SQL, assert_matches_sql
-from tests.rows import DAY1, DAY2, DAY4, at, item_reply, raw, story, table, values, write_table, write_tables
+from tests.rows import (
+    DAY1,
+    DAY2,
+    DAY4,
+    at,
+    feed_reply,
+    item_reply,
+    raw,
+    story,
+    table,
+    values,
+    write_table,
+    write_tables,
+)
 
 # The loader alone depends on the order of arrival, as the first version of a story wins.
 ORDER_FREE_JOBS = [name for name in JOBS if name != StoryLoader.name]
@@ -91,6 +104,12 @@ def test_the_monitor_alerts_only_above_a_tenth(warehouse, landing, caplog):
     assert values(job.result()) == [(at(DAY1, 8), 11, 9, 1, 1, 1, True)]
 
 
+def test_an_id_with_most_of_the_replies_is_matched_in_full(warehouse, landing):
+    job, replies = CandidateMatcher(warehouse), [item_reply(2), *(item_reply(1) for _ in range(3000))]
+    landing.run(job, feed_responses=[feed_reply([1, 2]), feed_reply([1], board_id=2)], item_responses=replies)
+    assert values(job.result().groupBy("id").count()) == [(1, 6000), (2, 1)]
+
+
 def test_a_late_story_joins_two_sessions(warehouse, landing):
     job, beyond_the_gap = BurstDetector(warehouse), at(DAY1, 2, 30, 0, 1)
     landing.run(job, stories=[story(1, at(DAY1, 1)), story(2, at(DAY1, 2)), story(3, beyond_the_gap)])
