@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from storymill.operators.quality import QualityError
 from storymill.plans import adhoc, daily, extract, gates, load, publish, recovery, stats, transform
@@ -49,7 +50,7 @@ def _setting(text: str) -> tuple[str, object]:
     names = [field.name for field in dataclasses.fields(Settings)]
     if name not in names:
         raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(names)}")
-    return name, json.loads(value)
+    return name, getattr(Settings(**{name: json.loads(value)}), name)
 
 
 _REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
@@ -57,6 +58,7 @@ _ARGUMENTS = {
     "--root": {"required": True, "help": "path or URI of the warehouse"},
     "--input": {"required": True, "help": "folder of input tables, one NAME.parquet each, or a warehouse"},
     "--import-from": {"help": "folder whose stories and daily_stats tables are copied in"},
+    "--item-fields": {"help": "further item fields to keep, such as 'parent BIGINT, parts ARRAY<BIGINT>'"},
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "the date to work on, YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "also work on the dates after it, up to this one"},
     "--day": {"type": dt.date.fromisoformat, "help": "the day of a query that depends on one"},
@@ -97,11 +99,13 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("init", "--root", "--import-from")
+@_command("init", "--root", "--import-from", "--item-fields")
 def _init(args: argparse.Namespace) -> None:
     """Create the stories and daily_stats tables where they are absent."""
     warehouse = _warehouse(args)
     load.create_tables(warehouse)
+    if args.item_fields:
+        warehouse.add_item_fields(StructType.fromDDL(args.item_fields))
     if args.import_from:
         load.import_stories(warehouse, read_input(warehouse.spark, args.import_from, "stories"))
         warehouse.daily_stats.upsert(read_input(warehouse.spark, args.import_from, "daily_stats"))
@@ -302,7 +306,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(get_session(), args.root)
+    return Warehouse.open(get_session(), args.root)
 
 
 def _tables(args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:

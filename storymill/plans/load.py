@@ -40,6 +40,7 @@ def create_tables(warehouse: Warehouse) -> None:
 def import_stories(warehouse: Warehouse, stories: DataFrame) -> None:
     """Add the rows of another stories table, whose ids are unique, except for ids already stored."""
     table = warehouse.stories
+    table.recover()
     if table.exists():
         stories = stories.join(table.read(), "id", "left_anti")
     table.append(stories.withColumn("loaded_on", F.lit(None).cast("date")))

@@ -1,5 +1,6 @@
 """Limits and thresholds of the daily job, in one place."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -27,5 +28,11 @@ class Settings:
     min_stored_rows: int = 300
     reported_posting_dates: int = 7
 
+    def __post_init__(self) -> None:
+        thresholds = {name: value for name, value in vars(self).items() if name != "feed_limits"}
+        for name, value in [*thresholds.items(), *dict(self.feed_limits).items()]:
+            if type(value) not in (int, float) or not 0 <= value < math.inf:
+                raise ValueError(f"{name} must be a number from 0 up, not {value!r}")
+
 
 DEFAULTS = Settings()

@@ -35,6 +35,11 @@ class Folder:
         matches = self._fs.globStatus(self._location.suffix(f"/{pattern}"))
         return matches[0].getPath().getName() if matches else None
 
+    def matching(self, pattern: str) -> list["Folder"]:
+        """The sub-folders, hidden or not, whose names match the glob pattern."""
+        matches = self._fs.globStatus(self._location.suffix(f"/{pattern}"))
+        return [self / match.getPath().getName() for match in matches or ()]
+
     def move_to(self, target: "Folder") -> None:
         if not self._fs.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,10 +1,12 @@
 """The stored tables, as partitioned Parquet.
 
 Spark publishes a write only once all its tasks have succeeded, so a refused or failed write leaves the
-table as it was. Parquet has no locks: each table needs a single writer at a time.
+table as it was. If the application dies while publishing, the next writer completes the work. Parquet has
+no locks: each table needs a single writer at a time.
 """
 
 import datetime as dt
+import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
@@ -20,6 +22,8 @@ from storymill.session import cached, report_frame
 from storymill.sources.filesystem import Folder
 from storymill.sources.partitions import PartitionedOutput
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,19 +47,31 @@ class Table:
         return self.folder.first(f"{self.partition_columns[0]}=*") is not None
 
     def create(self) -> None:
-        """Create the table, as one file with its schema and no rows, unless it exists."""
+        """Ready the table for a writer: create it, as one file with its schema and no rows, unless it exists."""
+        self.recover()
         if not self.exists():
             path = "/".join([self.folder.path, *(f"{name}={_NULL_PARTITION}" for name in self.partition_columns)])
             conform(report_frame(self.spark, [], self.schema), self.schema).write.mode("append").parquet(path)
 
+    def recover(self) -> None:
+        """Put in place the folders that a killed application had written in full but not yet swapped in.
+
+        Spark removes an old folder just before it moves the new one in, so that may be the only copy.
+        """
+        for staged in self.folder.matching(".spark-staging-*"):
+            done = staged / "_RECOVERED"
+            if (staged / "_SUCCESS").exists() and not done.exists():
+                log.warning("%s: completing the interrupted rewrite in %s", self.name, staged.path)
+                self._output.replace(self._read_from(staged))
+                done.create()
+
     def read(self) -> DataFrame:
         """The table as it is now; files added later do not show up in the frame."""
         return self.read_partitioned().drop(*self.partition_columns)
 
     def read_partitioned(self) -> DataFrame:
         """The table with its partition columns, on which filters skip whole folders."""
-        partitions = schemas.columns(**dict.fromkeys(self.partition_columns, schemas.DATE))
-        return self.spark.read.schema(schemas.joined(self.schema, partitions)).parquet(self.folder.path)
+        return self._read_from(self.folder)
 
     def describe(self) -> DataFrame:
         """One row per column as stored: position, type, limits and the number of non-null values."""
@@ -74,6 +90,10 @@ class Table:
         ]
         return stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
+    def _read_from(self, folder: Folder) -> DataFrame:
+        partitions = schemas.columns(**dict.fromkeys(self.partition_columns, schemas.DATE))
+        return self.spark.read.schema(schemas.joined(self.schema, partitions)).parquet(folder.path)
+
     def _write(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> None:
         try:
             save(conform(rows, self.schema, keep=self.partition_columns))
@@ -128,6 +148,7 @@ class DailyTable(Table):
 
     def upsert(self, rows: DataFrame) -> list[dt.date]:
         """Insert or replace the rows' days, keep all other days, and return the days written."""
+        self.recover()
         with cached(rows.select(*self.schema.names, month_of("stat_date").alias("stat_month"))) as fresh:
             days = sorted(day for (day,) in fresh.select("stat_date").dropna().collect())
             if len(set(days)) < len(days):

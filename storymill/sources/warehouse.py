@@ -1,6 +1,6 @@
 """Where everything that the jobs write is kept, under one root folder."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from storymill import schemas
 from storymill.operators.curation import flatten_nested, widen
 from storymill.session import report_frame
+from storymill.sources.filesystem import Folder
 from storymill.sources.scratch import scratch_folder
 from storymill.sources.snapshots import CsvFolder, DatedFolder, RawSnapshots
 from storymill.sources.tables import AuthorSketchesTable, DailyStatsTable, StoriesTable
@@ -17,13 +18,21 @@ from storymill.sources.tables import AuthorSketchesTable, DailyStatsTable, Stori
 class Warehouse:
     """The folders under a root path or URI. It holds no state of its own; all of that is in the files.
 
-    Extend ``item_schema`` to keep further item fields in the raw snapshots and the export.
+    ``item_schema`` names the item fields that the raw snapshots and the export keep.
     """
 
     spark: SparkSession
     root: str
     item_schema: StructType = field(default_factory=lambda: schemas.ITEM)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse under a root, with any item fields that have been added to it."""
+        warehouse = cls(spark, root)
+        if not warehouse._added_fields.names():
+            return warehouse
+        return warehouse._extended(spark.read.parquet(warehouse._added_fields.path, mergeSchema=True).schema)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space, for trial runs."""
@@ -62,5 +71,25 @@ class Warehouse:
         """Rows that a job set aside, by run date."""
         return DatedFolder(self.spark, self.path("quarantine", name), schema)
 
+    def add_item_fields(self, fields: StructType) -> "Warehouse":
+        """Keep further item fields from now on, and return the warehouse that does. Earlier items read as null.
+
+        The fields are recorded in an empty Parquet file, so that no later rewrite or backup drops them.
+        """
+        extended = self._extended(fields)
+        report_frame(self.spark, [], fields).write.mode("append").parquet(self._added_fields.path)
+        return extended
+
     def path(self, *parts: str) -> str:
         return "/".join([str(self.root).rstrip("/"), *parts])
+
+    @property
+    def _added_fields(self) -> Folder:
+        return Folder(self.spark, self.path("item_fields"))
+
+    def _extended(self, fields: StructType) -> "Warehouse":
+        kept = {column.name: column.dataType for column in self.item_schema}
+        for column in sorted(fields, key=lambda added: added.name):
+            if kept.setdefault(column.name, column.dataType) != column.dataType:
+                raise ValueError(f"{column.name} is already kept as {kept[column.name].simpleString()}")
+        return replace(self, item_schema=schemas.columns(**kept))

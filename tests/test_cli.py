@@ -6,6 +6,7 @@ from storymill.cli import main
 from storymill.schemas import DAILY_STATS, STORIES
 from storymill.sources.database import Database
 from storymill.sources.filesystem import Folder
+from storymill.sources.warehouse import Warehouse
 from tests.rows import DAY1, DAY2, at, feed_reply, item, item_reply, raw, story, values, write_table, write_tables
 
 FLOORS = [f"--set=min_{name}=2" for name in ("extracted_stories", "raw_rows", "curated_rows", "stored_rows")]
@@ -85,7 +86,23 @@ def test_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert "daily_rollup" in printed and "a.example" in printed
 
 
-@pytest.mark.parametrize("mistake", [["--until", DAY1], ["--set", "unknown=1"], ["--set", "min_raw_rows"]])
+def test_added_item_fields_survive_a_repair_by_a_later_command(spark, run, warehouse, tmp_path):
+    (tmp_path / "files" / str(DAY1)).mkdir(parents=True)
+    (tmp_path / "files" / str(DAY1) / "1.json").write_text(json.dumps([item(1, parent=7, parts=[8])] * 2))
+    for fields in ("parts ARRAY<BIGINT>", "parent BIGINT, parts ARRAY<BIGINT>"):
+        assert run("init", "--item-fields", fields) == 0
+    with pytest.raises(ValueError, match="already kept as bigint"):
+        run("init", "--item-fields", "parent STRING")
+
+    assert run("adopt", "--files", tmp_path / "files") == 0
+    assert run("repair-raw", "--date", DAY1) == 0
+    assert values(Warehouse.open(spark, warehouse.root).raw.read(), "id", "parent", "parts") == [(1, 7, [8])]
+
+
+BAD_SETTINGS = ["unknown=1", "min_raw_rows", 'min_raw_rows="many"', "max_score=-1", "feed_limits=5"]
+
+
+@pytest.mark.parametrize("mistake", [["--until", DAY1], *(["--set", setting] for setting in BAD_SETTINGS)])
 def test_bad_arguments_are_refused(run, mistake):
     with pytest.raises(SystemExit, match="2"):
         run("backlog", "--date", DAY2, *mistake)

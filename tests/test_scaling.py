@@ -90,8 +90,8 @@ def test_a_salted_join_is_even_and_gives_the_rows_of_a_plain_one(spark):
 
 def test_a_giant_component_is_not_gathered_in_one_task(spark):
     # Two hubs with 10,000 leaves each, which one shared leaf joins.
-    leaf = F.col("id")
-    edges = spark.range(20_000).select(F.when(leaf % 2 == 0, -5).otherwise(2**40).alias("a"), (leaf % 19_999).alias("b"))
+    hub, leaf = F.when(F.col("id") % 2 == 0, -5).otherwise(2**40), F.col("id") % 19_999
+    edges = spark.range(20_000).select(hub.alias("a"), leaf.alias("b"))
     with configured(spark, UNAIDED):
         found = components.connected_components(edges)
         assert values(found.groupBy("lowest", "size").count()) == [(-5, 20_001, 20_001)]

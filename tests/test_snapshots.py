@@ -14,6 +14,7 @@ from storymill.plans.mirror import Mirror, mirror_snapshots, verify_mirror
 from storymill.plans.recovery import repair_raw
 from storymill.plans.transform import export_csv, write_curated
 from storymill.queries.snapshots import mirror_raw_snapshots
+from storymill.session import configured
 from storymill.sources.array_files import read_array_files
 from storymill.sources.snapshots import MissingSnapshot
 from storymill.sources.warehouse import Warehouse
@@ -81,6 +82,14 @@ def test_the_export_is_ordinary_csv(spark, warehouse):
     assert (row["title"], row["kids"], row["posted_at"]) == (title, "[2,3]", "2024-03-01 01:00:00")
 
 
+def test_raw_snapshots_are_compressed_if_the_session_says_so(spark, warehouse):
+    option = "mapreduce.output.fileoutputformat.compress"
+    with configured(spark, {option: "true", f"{option}.codec": "org.apache.hadoop.io.compress.GzipCodec"}):
+        warehouse.raw.replace(table(spark, "raw_items", [raw(1)]))
+    assert [path.suffix for path in files_of(warehouse, "raw", DAY1)] == [".gz"]
+    assert values(warehouse.raw.read(), "id") == [1]
+
+
 def test_corrupt_raw_text_is_not_silently_skipped(spark, warehouse):
     # The cut-off file is made up for the test.
     warehouse.raw.adopt(table(spark, "snapshot_files", [snapshot_file([item(1)]), snapshot_file("[{", DAY2)]))

@@ -140,6 +140,25 @@ def test_upsert_leaves_other_months_of_imported_history_alone(spark, warehouse):
     assert len(untouched) == 3 and untouched.items() <= files_under(folder).items()
 
 
+def test_a_rewrite_that_was_killed_halfway_is_completed_once(spark, warehouse):
+    load_items(warehouse, [raw(3, DAY2)])
+    # The leftovers are made up for the test: a finished write whose first old folder is gone, and an unfinished one.
+    finished, unfinished = (Path(warehouse.stories.folder.path, f".spark-staging-{job}") for job in (1, 2))
+    staged = [
+        (finished, DAY1, [story(1), story(2)]),
+        (finished, DAY2, [story(3, score=8)]),
+        (unfinished, DAY4, [story(9)]),
+    ]
+    for job, day, rows in staged:
+        write_table(job / f"cohort={DAY1}" / f"loaded_on={day}" / "part-0.parquet", "stories", rows)
+    (finished / "_SUCCESS").touch()
+
+    load.upsert_latest(warehouse, curate(table(spark, "raw_items", [raw(1, DAY3, score=5)])))
+    load.create_tables(warehouse)
+
+    assert values(warehouse.stories.read(), "id", "score") == [(1, 5), (2, 1), (3, 8)]
+
+
 def test_restore_saves_what_it_can_and_lists_the_rest(spark, warehouse):
     # The cut-off file is made up for the test.
     cut = snapshot_file('[{"id": 9, "title": "lost"}', DAY3)
