@@ -194,6 +194,12 @@ def _upsert(args: argparse.Namespace) -> None:
     _show(load.upsert_latest(warehouse, warehouse.curated.read(_dates(args))).groupBy("change").count())
 
 
+@_command("compact", "--root", *_DATES)
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the stories that the given run dates loaded."""
+    load.compact_stories(_warehouse(args), _dates(args))
+
+
 @_command("refresh-stats", "--root", *_DATES)
 def _refresh_stats(args: argparse.Namespace) -> None:
     """Recompute the statistics of the given posting days."""

@@ -106,6 +106,17 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     return changes.select("id", "change")
 
 
+def compact_stories(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> None:
+    """Rewrite what the run dates loaded as few files in the order of ids, which later loads can skip by range.
+
+    The streaming loader adds small files with every batch.
+    """
+    table = warehouse.stories
+    table.create()
+    order = [*table.partition_columns, "id"]
+    table.rewrite(table.loaded_on(run_dates).orderBy(*order))
+
+
 def quarantine_unloadable(warehouse: Warehouse, name: str, curated: DataFrame, facts: Sequence[Row]) -> DataFrame:
     """Set aside the rows that the table cannot hold, reading only dates that have any, and return the rest."""
     loadable, unloadable = split_loadable(curated)

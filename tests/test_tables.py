@@ -1,6 +1,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,19 @@ def test_a_rewrite_that_was_killed_halfway_is_completed_once(spark, warehouse):
     assert values(warehouse.stories.read(), "id", "score") == [(1, 5), (2, 1), (3, 8)]
 
 
+def test_compaction_merges_only_its_own_dates_files(warehouse):
+    for story_id in (3, 1):
+        load_items(warehouse, [raw(story_id, DAY1), raw(story_id + 1, DAY2)])
+    first, second = (Path(warehouse.stories.folder.path, f"cohort={DAY1}", f"loaded_on={day}") for day in (DAY1, DAY2))
+    rows, untouched = values(warehouse.stories.read_partitioned()), files_under(second)
+
+    load.compact_stories(warehouse, [DAY1])
+
+    (merged,) = files_under(first)
+    assert pq.read_table(merged)["id"].to_pylist() == [1, 3]
+    assert values(warehouse.stories.read_partitioned()) == rows and files_under(second) == untouched
+
+
 def test_restore_saves_what_it_can_and_lists_the_rest(spark, warehouse):
     # The cut-off file is made up for the test.
     cut = snapshot_file('[{"id": 9, "title": "lost"}', DAY3)
