@@ -14,8 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from storymill.models.tokens import TokenClassifier
 from storymill.operators.quality import QualityError
-from storymill.plans import adhoc, daily, extract, gates, load, publish, recovery, stats, transform
+from storymill.plans import adhoc, daily, extract, gates, labelling, load, publish, recovery, stats, transform
 from storymill.plans.dashboard import refresh_dashboard
 from storymill.plans.mirror import EXTRACTION, TRANSFORMATION, Mirror, mirror_snapshots, verify_mirror
 from storymill.queries import catalog, date_parameter
@@ -76,6 +77,8 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--properties": {"type": argparse.FileType(), "help": "JSON file of connection properties"},
+    "--model": {"required": True, "help": "folder of the sentiment model"},
+    "--min-accuracy": {"type": float, "default": 0.7, "help": "keep no model that does worse on held-out labels"},
     "--landing": {"required": True, "help": "folder with one sub-folder of landing files per input table"},
     "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "--max-files": {"type": int, "help": "take at most this many new files of a table into one batch"},
@@ -257,6 +260,22 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(adhoc.run_sql(*_tables(args), args.sql, dict(args.param)), args.output)
 
 
+@_command("train-sentiment", "--input", "--root", "--model", "--min-accuracy")
+def _train_sentiment(args: argparse.Namespace) -> None:
+    """Learn the sentiment of titles from the input's title_labels, and save the model if it is good enough."""
+    labels = read_input(get_session(), args.input, "title_labels")
+    model, accuracy = labelling.train_sentiment(_warehouse(args).stories.read(), labels)
+    if accuracy is None or accuracy < args.min_accuracy:
+        raise JobFailed(f"the model is not kept, as its accuracy on the held-out labels is {accuracy}")
+    model.save(args.model)
+
+
+@_command("label", "--root", *_DATES, "--model")
+def _label(args: argparse.Namespace) -> None:
+    """Store the sentiment of the stories that the given run dates loaded."""
+    labelling.label_stories(_warehouse(args), TokenClassifier.load(args.model), _dates(args))
+
+
 @_command("stream", "job", "--landing", "--root", "--interval", "--max-files")
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""

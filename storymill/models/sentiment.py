@@ -1,5 +1,7 @@
 """The sentiment of titles, learnt from raters' labels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,10 @@ def held_out_accuracy(model: TokenClassifier, examples: DataFrame) -> float | No
     return tested.agg(F.sum(right) / F.sum("weight")).first()[0]
 
 
-def predict_sentiment(model: TokenClassifier, stories: DataFrame) -> DataFrame:
-    """Every titled story's likeliest sentiment, with its probability as ``confidence``."""
-    return model.predict(only_titled(stories).select("id", _tokens())).select(
+def predict_sentiment(model: TokenClassifier, stories: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every titled story's likeliest sentiment, with its probability as ``confidence``, after the ``keep`` columns."""
+    return model.predict(only_titled(stories).select(*keep, "id", _tokens())).select(
+        *keep,
         "id",
         is_held_out().alias("held_out"),
         F.get(F.lit(SENTIMENTS), _likeliest()).alias("sentiment"),

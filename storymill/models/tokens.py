@@ -43,6 +43,16 @@ class TokenClassifier:
         regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         return cls(shares, PipelineModel([hashing, regression]))
 
+    @classmethod
+    def load(cls, path: str) -> "TokenClassifier":
+        return cls([], PipelineModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        if self.model is None:
+            raise ValueError("there were too few labels to learn a model from")
+        self.model.save(path)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities``, an array indexed by label."""
         if self.model is None:

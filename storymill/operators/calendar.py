@@ -1,7 +1,9 @@
 """Frames with one row per date. The calendar bounds their size, however many stories there are."""
 
 import datetime as dt
+import heapq
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +17,15 @@ def distinct_dates(rows: DataFrame, date: Column | str = "run_date") -> list[dt.
     return sorted(day for (day,) in rows.select(date).distinct().collect() if day is not None)
 
 
+def covering_spans(days: Iterable[dt.date], limit: int = 8) -> list[tuple[dt.date, dt.date]]:
+    """The first and last days of at most ``limit`` spans that hold all the days and as few others as can be."""
+    days = sorted(set(days))
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(heapq.nlargest(limit - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts, lasts = [*days[:1], *(after for _, after in widest)], [*(before for before, _ in widest), *days[-1:]]
+    return list(zip(firsts, lasts))
+
+
 def run_date_frame(spark: SparkSession, run_dates: Iterable[dt.date]) -> DataFrame:
     """The given dates as a ``run_date`` column."""
     return report_frame(spark, [(day,) for day in run_dates], columns(run_date=DATE))

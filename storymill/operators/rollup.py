@@ -1,26 +1,31 @@
 """One row of statistics per posting day."""
 
 import datetime as dt
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymill.functions.links import has_domain
 from storymill.functions.measures import commonest, or_not_available, or_zero, rounded_mean
-from storymill.functions.timestamps import date_in, posting_date, timestamp
+from storymill.functions.timestamps import date_in, posting_date
+from storymill.operators.calendar import covering_spans
 
 # A stored mean agrees with the actual one if they are closer than half of the last decimal kept.
 _MEAN_TOLERANCE = 0.005
 
 
 def posted_on(stories: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """The stories posted on any of the days. Their span is filtered too, as that reaches the scan."""
-    days = sorted(days)
-    if not days:
-        return stories.limit(0)
-    start, end = timestamp(days[0]), timestamp(days[-1] + dt.timedelta(days=1))
-    return stories.where((F.col("posted_at") >= start) & (F.col("posted_at") < end) & date_in("posted_at", days))
+    """The stories posted on any of the days.
+
+    Only ranges reach the scan, so the days are also given as a few spans. A stray day, such as 1 January 1970
+    from a time of 0, then does not have all history read.
+    """
+    days = list(days)
+    in_spans = (posting_date().between(first, last) for first, last in covering_spans(days))
+    return stories.where(reduce(operator.or_, in_spans, F.lit(False)) & date_in("posted_at", days))
 
 
 def with_stat_date(stories: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from storymill.models import hits, hour_effects, influence, schedules, sentiment, topics, volume
+from storymill.plans.labelling import train_sentiment
 from storymill.queries.common import TODAY
 from storymill.sources.inputs import read_input
 from storymill.sources.scratch import written
@@ -19,9 +20,7 @@ _A_WEEK_AGO = TODAY - dt.timedelta(days=7)
 def title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the sentiment of titles from raters' labels, log the held-out accuracy, and label every story."""
     stories = read_input(spark, data_dir, "stories")
-    examples = written(sentiment.labelled_titles(stories, read_input(spark, data_dir, "title_labels")))
-    model = sentiment.fit_sentiment(examples)
-    log.info("accuracy on the held-out labels: %s", sentiment.held_out_accuracy(model, examples))
+    model, _ = train_sentiment(stories, read_input(spark, data_dir, "title_labels"))
     return sentiment.predict_sentiment(model, stories)
 
 

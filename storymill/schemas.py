@@ -108,6 +108,7 @@ DAILY_STATS = StructType(
 )
 
 AUTHOR_SKETCHES = joined(only(DAILY_STATS, "stat_date"), columns(story_count=BIGINT, authors=BinaryType()))
+SENTIMENTS = columns(run_date=DATE, id=BIGINT, sentiment=STRING, confidence=DOUBLE)
 
 QUALITY_REPORT = columns(
     run_date=DATE, check_name=STRING, posted_date=DATE, status=STRING, observed=DOUBLE, threshold=DOUBLE

@@ -63,6 +63,10 @@ class Warehouse:
     def author_sketches(self) -> AuthorSketchesTable:
         return AuthorSketchesTable(self.spark, self.path("tables", AuthorSketchesTable.name))
 
+    @property
+    def sentiments(self) -> DatedFolder:
+        return DatedFolder(self.spark, self.path("sentiments"), schemas.SENTIMENTS)
+
     def quality_reports(self, stage: str) -> DatedFolder:
         """What the ``raw``, ``curated`` or ``load`` gate found on each run date."""
         return DatedFolder(self.spark, self.path("quality", stage), schemas.QUALITY_REPORT)

@@ -1,13 +1,27 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from storymill.cli import main
 from storymill.schemas import DAILY_STATS, STORIES
 from storymill.sources.database import Database
 from storymill.sources.filesystem import Folder
 from storymill.sources.warehouse import Warehouse
-from tests.rows import DAY1, DAY2, at, feed_reply, item, item_reply, raw, story, values, write_table, write_tables
+from tests.rows import (
+    DAY1,
+    DAY2,
+    at,
+    feed_reply,
+    item,
+    item_reply,
+    raw,
+    story,
+    table,
+    values,
+    write_table,
+    write_tables,
+)
 
 FLOORS = [f"--set=min_{name}=2" for name in ("extracted_stories", "raw_rows", "curated_rows", "stored_rows")]
 
@@ -56,6 +70,25 @@ def test_the_stages_one_at_a_time(spark, run, warehouse, tmp_path):
     assert values(database.table("daily_stats", DAILY_STATS).read(), "total_stories") == [2]
 
 
+def test_a_saved_model_labels_later_loads(spark, run, warehouse, tmp_path):
+    titles = {"negative": "An awful tool", "neutral": "Some tool", "positive": "A superb tool"}
+    rated = list(enumerate(list(titles) * 20))
+    data_dir = write_tables(
+        tmp_path / "input",
+        stories=[story(number, title=titles[sentiment]) for number, sentiment in rated],
+        title_labels=[{"story_id": number, "sentiment": sentiment} for number, sentiment in rated],
+    )
+    model = ["--model", tmp_path / "model"]
+    assert run("init", "--import-from", data_dir) == 0
+    assert run("train-sentiment", "--input", data_dir, *model, "--min-accuracy", 1.1) == 1
+    assert run("train-sentiment", "--input", data_dir, *model) == 0
+
+    later = table(spark, "stories", [story(100, title="Superb!"), story(101, title="awful, awful")])
+    warehouse.stories.append(later.withColumn("loaded_on", F.lit(DAY2)))
+    assert run("label", "--date", DAY2, *model) == 0
+    assert values(warehouse.sentiments.read([DAY2]), "id", "sentiment") == [(100, "positive"), (101, "negative")]
+
+
 def test_a_streaming_job(run, warehouse, tmp_path):
     write_table(tmp_path / "landing" / "raw_items" / "1.parquet", "raw_items", [raw(1)])
     assert run("stream", "load_stories", "--landing", tmp_path / "landing") == 0

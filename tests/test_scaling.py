@@ -1,5 +1,6 @@
 """What lets the jobs run at scale: the shape of their plans, the handling of hot keys, and shared scratch."""
 
+import datetime as dt
 import random
 import re
 from urllib.parse import urlparse
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from storymill.operators import components
+from storymill.operators.rollup import posted_on
 from storymill.operators.skew import HotKeys, SaltedRows
 from storymill.schemas import BIGINT, columns
 from storymill.session import configured, report_frame
 from storymill.sources import scratch
+from storymill.sources.inputs import read_input
 from tests.comparing import QUERIES
-from tests.rows import values
+from tests.rows import DAY1, at, story, values, write_tables
 
 # Switches off what Spark itself does about skew.
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,6 +58,14 @@ def test_date_filters_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(posted_at", plan(name))
 
 
+def test_a_stray_day_does_not_widen_the_range_that_is_scanned(spark, tmp_path):
+    days = [dt.date(1970, 1, 1), *(DAY1 + dt.timedelta(days=offset) for offset in range(40))]
+    stories = [story(number, at(day, 23, 59, 59, 999_999)) for number, day in enumerate(days)]
+    wanted = posted_on(read_input(spark, write_tables(tmp_path, stories=stories), "stories"), days[::2])
+    assert re.search(r"PushedFilters: .*LessThan\(posted_at,1970-01-02", plan_of(wanted))
+    assert values(wanted, "id") == list(range(0, 41, 2))
+
+
 def test_only_the_columns_needed_are_read(plan):
     assert "ReadSchema: struct<by:string,score:int,posted_at:timestamp_ntz,domain:string>" in plan("daily_rollup")
 
