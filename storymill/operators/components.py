@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storymill.operators.skew import HotKeys
 from storymill.session import shuffle_partitions
-from storymill.sources.scratch import written
+from storymill.sources.scratch import release, written
 
 
 def spanning_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -32,7 +32,8 @@ def spanning_edges(members: DataFrame, group: Sequence[str], node: str) -> DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node`` with its component's ``lowest`` node and ``size``.
 
-    Hubs and giant components are salted wherever they are joined.
+    Hubs and giant components are salted wherever they are joined. Only the two scratch tables that the
+    result reads are left behind.
     """
     edges = written(_without_repeats(edges))
     edge_count = edges.count()
@@ -40,19 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edge_count or not passes:
         merges = written(_merge_targets(edges, len(passes)))
         hubs = HotKeys.from_counts(merges.select("node", "degree"), 2 * edge_count)
-        passes.append((merges.drop("degree"), hubs))
-        edges = written(_without_repeats(_renamed(edges, ["a", "b"], merges, hubs)))
-        edge_count = edges.count()
+        passes.append((merges, hubs))
+        contracted = written(_without_repeats(_renamed(edges, ["a", "b"], merges, hubs)))
+        release(edges)
+        edges, edge_count = contracted, contracted.count()
+    release(edges)
 
     # Follow the merges from the last pass, which has the fewest nodes, back to the first. Nodes merge only
     # into neighbours, so a pass's crowded targets are among its hubs.
     members, _ = passes.pop()
     for merges, hubs in reversed(passes):
-        members = _renamed(merges, ["target"], members, hubs)
-    members = written(members)
+        followed = written(_renamed(merges, ["target"], members, hubs))
+        release(merges, members)
+        members = followed
     components = written(members.groupBy("target").agg(F.min("node").alias("lowest"), F.count("*").alias("size")))
     giants = HotKeys.from_counts(components.select("target", "size"), members.count())
-    return giants.join(members, components, "target").drop("target")
+    return giants.join(members.drop("degree"), components, "target").drop("target")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

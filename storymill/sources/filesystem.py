@@ -12,6 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self.spark = spark
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -50,6 +51,14 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._fs.deleteOnExit(self._location)
+        self._is_temporary = True
+
+    def discard(self) -> None:
+        """Remove now a folder that this object made with ``create_temporary``. Any other is refused."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} is not a temporary folder of this run")
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)
 
     @cached_property
     def _location(self) -> JavaObject:

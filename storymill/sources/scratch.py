@@ -5,6 +5,7 @@ What is kept there outlives any executor, which cached blocks and local disks do
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from storymill.sources.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder that every executor can reach. It is removed when the application ends."""
@@ -29,16 +32,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and read it back from a scratch Parquet table.
+def written(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute a frame now and read it back from a scratch Parquet table, written with the given options.
 
     Better than a checkpoint for large frames that are joined again: the files are compressed and
     columnar, and Spark plans the next join from their true size rather than from an estimate.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "table").path
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    frame.write.options(**options).mode("append").parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of frames that ``written`` returned, once nothing will read them. Others are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.discard()
 
 
 def _shared_folder(spark: SparkSession) -> str:
