@@ -24,7 +24,7 @@ _WINDOW = 16
 # Training cuts a batch into parallel lanes of this many symbols.
 _LANE_SYMBOLS = 1024
 _MAX_LANES = 512
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 _INITIAL_SQUARES = 10.0
 # A low update gate lets the state begin as a slow average, so that long contexts are learned early.
 _UPDATE_GATE_BIAS = -2.0
