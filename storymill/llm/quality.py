@@ -95,8 +95,8 @@ def _failed(line: Column, rules: QualityRules) -> Column:
 
         is_short = n_words <= rules.max_notice_words
         is_notice = is_short & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
-        is_caption = is_short & F.lower(line).rlike(rf"^\PL*(?:{'|'.join(MENU_CAPTIONS)})\PL*$")
-        ends_sentence = line.rlike(f"{SENTENCE_END}(?:{SPACE}+{WORD}){{0,{rules.max_trailing_words}}}{SPACE}*$")
+        is_caption = is_short & F.lower(line).rlike(rf"^\PL*(?:{'|'.join(MENU_CAPTIONS)})\PL*\z")
+        ends_sentence = line.rlike(rf"{SENTENCE_END}(?:{SPACE}+{WORD}){{0,{rules.max_trailing_words}}}{SPACE}*\z")
         return (
             F.when(n_words == 0, None)
             .when(is_notice, "boilerplate")

@@ -2,27 +2,29 @@
 
 They read ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) or ``embeddings.parquet``
 (``vec_id``, ``embedding``), and condense texts and token ids into checksums that are easy to compare.
+Where DuckDB SQL can state a report by brute force, it stands beside it, and the tests compare the two.
 """
 
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storymill.llm import quality
 from storymill.llm.embedding_duplicates import group_similar_vectors
 from storymill.llm.language import identify_languages, train_languages
 from storymill.llm.mixing import Recipe, mix_sources, repeating_weights
 from storymill.llm.near_duplicates import Likeness, group_near_duplicates
 from storymill.llm.packing import pack_pieces
-from storymill.llm.quality import LINE_RULES, clean_lines
 from storymill.llm.scoring import score_documents
 from storymill.llm.sharding import assign_shards, write_shards
 from storymill.llm.substrings import remove_repeats
 from storymill.llm.token_files import TokenFiles
 from storymill.llm.tokenizing import ID_TYPE, Vocabulary
-from storymill.llm.words import words_of
+from storymill.llm.words import SPACE, WORD, words_of
 from storymill.sources.scratch import scratch_folder
 
 STANDARD_MIX = Recipe(repeating_weights(5, 2, 1), budget=1.0, max_epochs=3)
@@ -72,6 +74,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, data_dir), Likeness(shingle_words=4, min_percent=80))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                                      '{WORD}') AS words
+    FROM documents),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ')
+                                    FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle)
+           GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),
+reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens that all hold the corpus's mix."""
     pieces = pack_pieces(read_documents(spark, data_dir), packing_vocabulary(), length=1024)
@@ -87,11 +110,50 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, what the line rules remove from it, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    removed = ["lost_chars", *(f"n_{rule}_lines" for rule in LINE_RULES)]
-    cleaned = clean_lines(read_documents(spark, data_dir))
+    removed = ["lost_chars", *(f"n_{rule}_lines" for rule in quality.LINE_RULES)]
+    cleaned = quality.clean_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", *measures, *removed, F.md5("clean_text").alias("clean_md5"))
 
 
+DOCUMENT_QUALITY_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
+           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS three
+    FROM texts),
+twins AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM twins) GROUP BY doc_id),
+judged AS (
+    SELECT doc_id, number, line, regexp_extract_all(line, '{WORD}') AS words, CASE
+        WHEN len(words) = 0 THEN NULL
+        WHEN len(words) <= 30 AND regexp_matches(lower(line), '{"|".join(quality.BOILERPLATE_PHRASES)}')
+            THEN 'boilerplate'
+        WHEN len(words) <= 30 AND regexp_full_match(lower(line), '\PL*({"|".join(quality.MENU_CAPTIONS)})\PL*')
+            OR 5 * len(regexp_extract_all(line, '{quality.MENU_SEPARATOR}')) > len(words) THEN 'navigation'
+        WHEN NOT regexp_matches(line, $${quality.SENTENCE_END}({SPACE}+{WORD}){{0,3}}{SPACE}*\z$$)
+            OR 2 * len(regexp_extract_all(line, '{quality.SYMBOL}|{quality.SHOUTED_MARKS}')) > len(words)
+            THEN 'punctuation' END AS rule
+    FROM (SELECT doc_id, unnest(string_split(body, chr(10))) AS line,
+                 generate_subscripts(string_split(body, chr(10)), 1) AS number FROM texts)),
+by_lines AS (
+    SELECT doc_id, count(*) FILTER (len(words) > 0) - count(DISTINCT line) FILTER (len(words) > 0) AS n_dup_lines,
+           coalesce(sum(length(array_to_string(words, ''))) FILTER (rule IS NOT NULL), 0)::BIGINT AS lost_chars,
+           count(*) FILTER (rule = 'boilerplate') AS n_boilerplate_lines,
+           count(*) FILTER (rule = 'navigation') AS n_navigation_lines,
+           count(*) FILTER (rule = 'punctuation') AS n_punctuation_lines,
+           md5(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (rule IS NULL), '')) AS clean_md5
+    FROM judged GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '{SPACE}', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '{quality.SYMBOL}')) AS n_symbols, n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND 100 * lost_chars <= 30 * word_chars AS kept,
+       lost_chars, n_boilerplate_lines, n_navigation_lines, n_punctuation_lines, clean_md5
+FROM texts JOIN by_lines USING (doc_id) LEFT JOIN repeats USING (doc_id)"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's size, weighted 5, 2, 1 in turn, takes from each document."""
     mix = mix_sources(read_documents(spark, data_dir), STANDARD_MIX)
@@ -119,3 +181,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(read_documents(spark, data_dir), window=13)
     digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
+           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS passage
+    FROM texts),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place FROM repeated),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS body
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+       sha256(coalesce(body, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)"""
