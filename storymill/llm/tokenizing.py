@@ -9,7 +9,6 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +29,9 @@ _FRAGMENTS_PER_CALL = 256
 # The first bytes of all white-space characters beyond ASCII.
 _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
+# How byte-level vocabularies spell a space and a line break.
+_BYTE_LEVEL_SPACES = ("Ġ", "Ċ")
+_PLAIN_WORD = r"^[ \n]\pL+$"
 # The split pattern of lower-casing word-level vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -68,10 +70,14 @@ class Encoder:
     """Encodes the batches of one task. Without ``in_fragments`` each text is a single fragment."""
 
     def __init__(self, vocabulary: Vocabulary, in_fragments: bool) -> None:
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._in_fragments = vocabulary.end_id, in_fragments
+        self._word_suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_word_edge = _word_edges(self._tokenizer, self._word_suffix)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +101,46 @@ class Encoder:
         in_batch = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._fragments) + np.arange(len(new))
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(distinct.take(new).view(pa.string()), _PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._in_fragments
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
+        self._ids = pa.concat_arrays(
+            [self._ids, *map(self._tokenize_words, _calls(words)), *map(self._tokenize, _calls(others))]
+        )
         return self._ids.take(places)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words as one text, which is twice as fast, and part the ids at the words' edges."""
+        text = from_binary(words)[0].tobytes().decode(errors="replace")
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        edges = np.flatnonzero(self._is_word_edge[ids])
+        if len(edges) != len(words):
+            # Normalising has split one of them.
+            return self._tokenize(words)
+        return to_lists(ids, np.append(0, edges + 1) if self._word_suffix else np.append(edges, len(ids)))
+
     def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
         texts = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
-        ids, lengths = [], np.zeros(len(texts), np.int64)
-        for first in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            some = texts[first : first + _FRAGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return to_lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(lengths))
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(texts))
+        return to_lists(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
+
+
+def _calls(fragments: pa.Array) -> list[pa.Array]:
+    return [fragments.slice(first, _FRAGMENTS_PER_CALL) for first in range(0, len(fragments), _FRAGMENTS_PER_CALL)]
+
+
+def _word_edges(tokenizer: Tokenizer, word_suffix: str | None) -> np.ndarray:
+    """Which ids end a word, in a vocabulary that marks this with a suffix; otherwise, which begin one."""
+    vocabulary = tokenizer.get_vocab()
+    is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, token_id in vocabulary.items():
+        is_edge[token_id] = token.endswith(word_suffix) if word_suffix else token.startswith(_BYTE_LEVEL_SPACES)
+    return is_edge
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
