@@ -1,13 +1,17 @@
 """Strict JSON parsing: a text gives its whole value or null, never a salvaged part."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
-from storymill.schemas import BOOLEAN, STRING, columns
+from storymill.schemas import STRING, columns
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # How ``schema_of_variant`` begins for each JSON type. Everything else is a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
@@ -15,18 +19,19 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJE
 def json_value(text: Column, data_type: DataType) -> Column:
     """The text's value if it is exactly one well-formed JSON value of the type, otherwise null.
 
-    ``from_json`` stops reading after the first value and ignores what follows. Parsing the text inside an
-    envelope makes it read on: the envelope only closes if the text held nothing more.
+    ``from_json`` stops reading after the first value and ignores what follows. So the text is parsed as the first
+    entry of a map, and a secret key must come out as its second and last. A text that goes on after its value
+    either adds entries or closes the map before that key, and it cannot name the key itself.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        columns(values=ArrayType(data_type), closed=BOOLEAN, malformed=STRING),
+        F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}')),
+        columns(**{_SEAL: MapType(STRING, data_type)}, malformed=STRING),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"},
     )
     sound = F.filter(
-        F.array(envelope), lambda e: e["closed"] & e["malformed"].isNull() & (F.size(e["values"]) == 1)
+        F.array(envelope), lambda e: e["malformed"].isNull() & (F.map_keys(e[_SEAL]) == F.lit(["value", _SEAL]))
     )
-    return F.get(F.get(sound, 0)["values"], 0)
+    return F.get(sound, 0)[_SEAL]["value"]
 
 
 def json_array(text: Column, element_type: DataType) -> Column:

@@ -1,7 +1,9 @@
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from storymill.functions import links, measures, payloads, text, timestamps
 from storymill.schemas import BIGINT, STRING, TIMESTAMP, columns
@@ -99,6 +101,15 @@ def test_only_whole_objects_parse(check):
     check(lambda body: payloads.json_value(body, columns(id=BIGINT)), cases)
 
 
+@pytest.mark.parametrize(("value", "data_type"), [("[7,8]", ArrayType(BIGINT)), ('{"id":5}', columns(id=BIGINT))])
+def test_a_text_cannot_break_out_of_the_parser(check, value, data_type):
+    # The trailing texts are made up for the test. Each tries to close or reopen whatever may surround the value.
+    pieces = ["]", "}", ",", ',"x":', ',"value":', ',"closed":true', "[", '{"value":', value, "null", " junk"]
+    tails = ("".join(parts) for length in range(1, 5) for parts in itertools.product(pieces, repeat=length))
+    check(lambda body: payloads.json_value(body, data_type), dict.fromkeys(value + tail for tail in tails))
+    check(lambda body: payloads.json_array(body, columns(id=BIGINT)), {'[{"id":5,"title":"x"}]],"x":[': None})
+
+
 def test_json_field_types(check):
     body = '{"a": "1", "A": 1e400, "": null, "b": true, "c": [1, "x"], "d": {"e": 1}}'
     types = [("a", "string"), ("A", "number"), ("", "null"), ("b", "boolean"), ("c", "array"), ("d", "object")]
