@@ -11,6 +11,10 @@ TYPE_MARKERS = ("Show HN", "Ask HN")
 DEFAULT_TYPE = "Article"
 STORY_TYPES = (*TYPE_MARKERS, DEFAULT_TYPE)
 
+# Chinese and Japanese are written without spaces, so each of their characters is a token, as is each pictograph.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_TOKEN = rf"[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
+
 
 def story_type(title: Column, markers: Sequence[str] = TYPE_MARKERS) -> Column:
     """The first of the markers that the title contains, anywhere and in exactly that case."""
@@ -26,3 +30,13 @@ def ascii_lower(text: Column) -> Column:
 def distinct_words(title: Column) -> Column:
     """The title's different runs of three or more ASCII letters, in lower case."""
     return F.array_distinct(F.regexp_extract_all(ascii_lower(title), F.lit("[a-z]{3,}"), 0))
+
+
+def title_tokens(title: Column) -> Column:
+    """The title's different words, numbers and pictographs, in lower case, in any script and of any length."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_TOKEN), 0))
+
+
+def joinable(text: Column | str) -> Column:
+    """A text as a join key that is never null, yet keeps null apart from ''."""
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymill.functions.text import distinct_words
+from storymill.functions.text import title_tokens
 from storymill.functions.timestamps import is_weekend, timestamp
 from storymill.models.tokens import TokenClassifier
 from storymill.settings import HIT_SCORE
@@ -16,7 +16,7 @@ def fit_hits(stories: DataFrame, cutoff: dt.date) -> TokenClassifier:
     """Learn from the scored stories posted before ``cutoff``."""
     training = _examples(stories.where(F.col("posted_at") < timestamp(cutoff)))
     labelled = training.withColumns({"label": F.col("is_hit").cast("int"), "weight": F.lit(1)})
-    return TokenClassifier.fit(labelled, classes=2, penalty=5.0, max_features=2**17)
+    return TokenClassifier.fit(labelled, classes=2, penalty=5.0)
 
 
 def predict_hits(model: TokenClassifier, stories: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -43,7 +43,7 @@ def _examples(stories: DataFrame) -> DataFrame:
         "weekend": is_weekend(posted_at),
     }
     tags = F.array(*(F.concat_ws("=", F.lit(f":{name}"), value.cast("string")) for name, value in attributes.items()))
-    words = distinct_words(F.coalesce("title", F.lit("")))
+    words = title_tokens(F.col("title"))
     return stories.where(F.col("score").isNotNull()).select(
         "id", (F.col("score") >= HIT_SCORE).alias("is_hit"), F.concat(tags, words).alias("tokens")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storymill.functions.text import distinct_words
+from storymill.functions.text import title_tokens
 from storymill.models.tokens import TokenClassifier
 from storymill.operators.curation import only_titled
 
@@ -34,7 +34,7 @@ def labelled_titles(stories: DataFrame, title_labels: DataFrame) -> DataFrame:
 
 def fit_sentiment(examples: DataFrame) -> TokenClassifier:
     """Learn from the examples that are not held out."""
-    return TokenClassifier.fit(examples.where(~is_held_out()), len(SENTIMENTS), penalty=3.0, max_features=2**15)
+    return TokenClassifier.fit(examples.where(~is_held_out()), len(SENTIMENTS), penalty=3.0)
 
 
 def held_out_accuracy(model: TokenClassifier, examples: DataFrame) -> float | None:
@@ -56,7 +56,7 @@ def predict_sentiment(model: TokenClassifier, stories: DataFrame, keep: Sequence
 
 
 def _tokens() -> Column:
-    return distinct_words(F.col("title")).alias("tokens")
+    return title_tokens(F.col("title")).alias("tokens")
 
 
 def _likeliest() -> Column:

@@ -9,15 +9,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MIN_FEATURES = 2**13
-_MAX_ITERATIONS = 15
+# Tokens are hashed into this many features, however many examples there are.
+FEATURES = 2**18
+# A fit runs until its loss changes by less than this share. Spark also wants a limit, which is set out of reach.
+_TOLERANCE = 1e-5
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
     """Logistic regression from a ``tokens`` array to a ``label`` numbered from 0.
 
-    Tokens are hashed, so no vocabulary is kept and the model's size has a fixed limit.
+    Tokens are hashed, so no vocabulary is kept and the model's size is fixed.
     With fewer than two labels to learn from, it predicts the labels' smoothed shares for every row.
     """
 
@@ -25,7 +28,7 @@ class TokenClassifier:
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int, penalty: float, max_features: int) -> "TokenClassifier":
+    def fit(cls, examples: DataFrame, classes: int, penalty: float, features: int = FEATURES) -> "TokenClassifier":
         """Fit to examples that count ``weight`` times each. The ``penalty`` fades as they grow in number."""
         counts = dict(examples.groupBy("label").sum("weight").collect())
         size = sum(counts.values())
@@ -33,11 +36,10 @@ class TokenClassifier:
         if len(counts) < 2:
             return cls(shares, None)
 
-        features = min(max(2 ** size.bit_length(), _MIN_FEATURES), max_features)
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
         # Unstandardised, the penalty holds rare tokens back more than common ones.
         regression = LogisticRegression(
-            weightCol="weight", regParam=penalty / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+            weightCol="weight", regParam=penalty / size, standardization=False, maxIter=_UNLIMITED, tol=_TOLERANCE
         ).fit(hashing.transform(examples))
         # The training summary holds the session, which Spark 4.1 cannot always ship to tasks with the model.
         regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
