@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storymill.functions.text import joinable
 from storymill.operators.skew import SaltedRows
-from storymill.sources.scratch import written
+from storymill.sources.scratch import release, written
 
 
 def adjusted_hours(stories: DataFrame, iterations: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -20,7 +21,7 @@ def adjusted_hours(stories: DataFrame, iterations: int = 10, shrinkage: float =
     """
     sums = written(
         stories.where(F.col("hour_posted").isNotNull() & (F.col("score") >= 0))
-        .groupBy(_joinable("by").alias("author"), _joinable("domain").alias("domain"), "hour_posted")
+        .groupBy(joinable("by").alias("author"), joinable("domain").alias("domain"), "hour_posted")
         .agg(F.count("*").alias("n"), F.sum(F.log1p("score")).alias("y"))
     )
     mean_y = F.sum("y") / F.sum("n")
@@ -29,12 +30,16 @@ def adjusted_hours(stories: DataFrame, iterations: int = 10, shrinkage: float =
 
     domains = cells.select("domain", F.lit(0.0).alias("effect")).distinct()
     hours: Mapping[int, float] = {}
+    latest: list[DataFrame] = []
     with SaltedRows(cells, "domain") as by_domain, SaltedRows(cells, "author") as by_author:
         for _ in range(iterations):
             authors = _effects(_less_hours(by_domain.join(domains), hours), "author", shrinkage)
             domain_hours = written(_domain_effects_by_hour(by_author.join(authors), hours, shrinkage))
+            release(*latest)
+            latest = [domain_hours]
             domains = domain_hours.where("is_first").select("domain", "effect")
             hours = dict(_effects(domain_hours, "hour_posted", shrinkage).collect())
+    release(*latest)
 
     return (
         sums.groupBy("hour_posted")
@@ -78,8 +83,3 @@ def _less_hours(cells: DataFrame, hours: Mapping[int, float]) -> DataFrame:
 def _hour_effect(hours: Mapping[int, float]) -> Column:
     entries = ", ".join(f"{hour}, {effect!r}D" for hour, effect in hours.items())
     return F.expr(f"map({entries})[hour_posted]") if hours else F.lit(0.0)
-
-
-def _joinable(name: str) -> Column:
-    """A text as a join key that is never null, yet keeps null apart from ''."""
-    return F.coalesce(F.concat(F.lit("="), name), F.lit(""))

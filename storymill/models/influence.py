@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storymill.functions.links import has_domain
 from storymill.operators.skew import SaltedRows
-from storymill.sources.scratch import written
+from storymill.sources.scratch import release, written
 
 # Lineage is cut this often, which bounds both the size of a plan and the work that a lost executor costs.
 _ITERATIONS_PER_TABLE = 5
@@ -28,6 +28,7 @@ def influence_scores(stories: DataFrame, iterations: int = 15, damping: float =
 
     nodes = edges.groupBy("node").agg(F.sum("weight").alias("story_count"), F.lit(1.0).alias("influence"))
     received = F.sum(F.col("influence") * F.col("weight") / F.col("story_count"))
+    latest: list[DataFrame] = []
     with SaltedRows(edges, "node") as outgoing:
         for iteration in range(1, iterations + 1):
             nodes = (
@@ -37,6 +38,8 @@ def influence_scores(stories: DataFrame, iterations: int = 15, damping: float =
             )
             if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 nodes = written(nodes)
+                release(*latest)
+                latest = [nodes]
 
     kind_and_name = F.split("node", ":", 2)
     return nodes.select(kind_and_name[0].alias("kind"), kind_and_name[1].alias("name"), "story_count", "influence")
