@@ -1,103 +1,94 @@
 """Subjects discovered in story titles, without labels and without being told how many there are.
 
-A subject is a group of words that tend to share titles. Spark measures how all pairs of vocabulary words
-correlate over all titles. The size of that matrix is fixed by the vocabulary, and its leading eigenvectors
-give each word a direction, as in latent semantic analysis. Words that point the same way form a subject.
+A subject is a community of words that share titles (see ``word_graph``). All words of all titles take part, in
+any script. Stock phrases form communities too, but their words are common and bound to each other, so they
+weigh little when a title's words vote on its subject.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymill.functions.text import distinct_words
+from storymill.functions.text import title_tokens
+from storymill.models.word_graph import word_communities
 from storymill.operators.curation import only_titled
-from storymill.sources.scratch import written
+from storymill.operators.keyed import numbered_in_order, top_per_group
+from storymill.operators.skew import HotKeys
+from storymill.sources.scratch import release, written
 
 UNCLASSIFIED = "(no subject words)"
+UNSURE = "unsure"
 
-_VOCABULARY_SIZE = 2000
-# A word in fewer or more titles than these shares is a one-off name or a stock phrase, not a subject word.
-_MIN_SHARE, _MAX_SHARE = 0.001, 0.06
-_MIN_TITLES = 5
-_MIN_COSINE = 0.6
-_MIN_SUBJECT_WORDS = 5
 _KEYWORDS = 6
 
 
-def title_topics(stories: DataFrame, max_topics: int = 30) -> DataFrame:
-    """One row per subject: its keywords, number and share of stories, mean score and best-scoring title.
+def title_topics(stories: DataFrame) -> DataFrame:
+    """One row per subject, largest first: keywords, number and share of stories, mean score and best title.
 
-    A title belongs to the subject that has most of its words. Titles without any come last, as topic null.
+    Titles none of whose words belongs with any other come last, as topic null.
     """
-    tokens = distinct_words(F.col("title")).alias("tokens")
-    titles = written(only_titled(stories).select("id", "title", "score", tokens))
-    subjects = discover_subjects(titles, max_topics)
-    report = titles.groupBy(topic_of(F.col("tokens"), subjects).alias("topic")).agg(
+    assigned, words = assign_subjects(stories)
+    volumes = assigned.groupBy("subject").agg(
         F.count("*").alias("story_count"),
         F.avg("score").alias("avg_score"),
         F.max(F.struct("score", "id", "title"))["title"].alias("best_title"),
     )
-    labels = F.lit([UNCLASSIFIED, *(", ".join(words[:_KEYWORDS]) for words in subjects)])
-    return report.select(
-        "topic",
-        F.get(labels, F.coalesce("topic", F.lit(0))).alias("keywords"),
+    named = volumes.join(_keywords(words), "subject", "left")
+    report = numbered_in_order(named, [F.isnull("subject"), F.desc("story_count"), "keywords"], "position")
+    total = assigned.count()
+    release(assigned, words)
+    return report.orderBy("position").select(
+        F.when(F.col("subject").isNotNull(), F.col("position") + 1).cast("int").alias("topic"),
+        F.coalesce("keywords", F.lit(UNCLASSIFIED)).alias("keywords"),
         "story_count",
-        (F.col("story_count") / F.sum("story_count").over(Window.partitionBy())).alias("share"),
+        (F.col("story_count") / total).alias("share"),
         "avg_score",
         "best_title",
-    ).orderBy(F.asc_nulls_last("topic"))
-
-
-def discover_subjects(titles: DataFrame, max_topics: int = 30) -> list[list[str]]:
-    """The subjects in a ``tokens`` column, each as its words, the most telling first."""
-    size = titles.count()
-    words = _vocabulary(titles, size)
-    if len(words) < _MIN_SUBJECT_WORDS:
-        return []
-    vectors = CountVectorizerModel.from_vocabulary(words, "tokens", "features").transform(titles)
-    correlations = Correlation.corr(vectors, "features").first()[0].toArray()
-    groups = _aligned_groups(_word_directions(correlations, size, max_topics))
-    return [[words[index] for index in group] for group in groups[:max_topics]]
-
-
-def topic_of(tokens: Column, subjects: list[list[str]]) -> Column:
-    """The number, from 1, of the first subject with the most of the tokens; null if none has any."""
-
-    def matches(words: list[str]) -> Column:
-        return F.size(F.filter(tokens, lambda token: token.isin(words)))
-
-    # The entry for "no subject" wins a tie at zero matches, being numbered lowest.
-    scores = [F.lit(0), *map(matches, subjects)]
-    ranked = [F.struct(score.alias("score"), F.lit(-number).alias("order")) for number, score in enumerate(scores)]
-    return F.nullif(-F.array_max(F.array(*ranked))["order"], F.lit(0))
-
-
-def _vocabulary(titles: DataFrame, size: int) -> list[str]:
-    """The commonest words that could name a subject. Unlike ``CountVectorizer``'s, it breaks ties by word."""
-    counts = titles.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(max(_MIN_TITLES, size * _MIN_SHARE), size * _MAX_SHARE))
-    commonest = usable.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [word for word, _ in commonest if word not in stop_words]
-
-
-def _word_directions(correlations: np.ndarray, titles: int, dimensions: int) -> np.ndarray:
-    """One vector per word, along the eigenvectors that are stronger than unrelated words would give."""
-    strengths, axes = np.linalg.eigh(correlations)
-    noise_limit = (1 + np.sqrt(len(correlations) / titles)) ** 2  # the Marchenko-Pastur bound
-    kept = np.flatnonzero(strengths > noise_limit)[-dimensions:]
-    return axes[:, kept] * (strengths[kept] - 1)
-
-
-def _aligned_groups(directions: np.ndarray) -> list[np.ndarray]:
-    """Group the words around the longest vector still free. Words with short vectors fit any subject."""
-    lengths = np.linalg.norm(directions, axis=1)
-    free = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths > lengths.max() / 4)]
-    groups = []
-    while free.size:
-        aligned = directions[free] @ directions[free[0]] > _MIN_COSINE * lengths[free] * lengths[free[0]]
-        groups.append(free[aligned])
-        free = free[~aligned]
-    return [group for group in groups if len(group) >= _MIN_SUBJECT_WORDS]
+    )
+
+
+def rated_topics(stories: DataFrame, subject_labels: DataFrame) -> DataFrame:
+    """For each subject with rated titles: its keywords, the raters' commonest ``label``, and that label's share.
+
+    The labels play no part in finding the subjects. Null and ``unsure`` ones are ignored; repeated ones all count.
+    """
+    assigned, words = assign_subjects(stories)
+    usable = subject_labels.where(F.col("subject") != UNSURE)
+    votes = usable.groupBy(F.col("story_id").alias("id"), F.col("subject").alias("label")).count()
+    tallies = assigned.join(votes, "id").groupBy("subject", "label").agg(F.sum("count").alias("votes"))
+    rated = tallies.groupBy("subject").agg(
+        F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"),
+        F.sum("votes").alias("ratings"),
+        (F.max("votes") / F.sum("votes")).alias("agreement"),
+    )
+    named = rated.join(_keywords(words), "subject", "left")
+    return named.select(F.coalesce("keywords", F.lit(UNCLASSIFIED)).alias("keywords"), "label", "ratings", "agreement")
+
+
+def assign_subjects(stories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each titled story's ``id``, ``title``, ``score`` and ``subject``; and each subject's words with their weights."""
+    titles = written(only_titled(stories).select("id", "title", "score", title_tokens(F.col("title")).alias("tokens")))
+    words = _weighted(word_communities(titles))
+    uses = titles.select("id", F.explode("tokens").alias("word"))
+    votes = HotKeys.of(uses, "word").join(uses, words, "word").groupBy("id", "subject").agg(F.sum("weight").alias("votes"))
+    chosen = votes.groupBy("id").agg(F.max(F.struct("votes", "subject"))["subject"].alias("subject"))
+    assigned = written(titles.drop("tokens").join(chosen, "id", "left"))
+    release(titles)
+    return assigned, words
+
+
+def _weighted(communities: DataFrame) -> DataFrame:
+    """A word weighs more the rarer it is, and the less it and its community are bound to fixed partners."""
+    freedom = 1 - F.col("fixedness")
+    by_community = communities.groupBy("community").agg((F.sum(freedom * F.col("share")) / F.sum("share")).alias("freedom"))
+    weight = F.log1p(1 / F.col("share")) * freedom * F.col("freedom")
+    joined = HotKeys.of(communities, "community").join(communities, by_community, "community")
+    # As decimals, weights add up alike in any order.
+    words = written(joined.select("word", F.col("community").alias("subject"), "share", weight.cast("decimal(8,6)").alias("weight")))
+    release(communities)
+    return words
+
+
+def _keywords(words: DataFrame) -> DataFrame:
+    telling = top_per_group(words, ["subject"], [F.desc(F.col("share") * F.col("weight")), "word"], _KEYWORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return telling.groupBy("subject").agg(F.array_join(in_order, ", ").alias("keywords"))

@@ -5,8 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storymill.sources.scratch import written
+
 Ordering = Sequence[Column | str]
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits, under the partition's number.
+_ROW_BITS = 33
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Ordering) -> DataFrame:
     """Each key's lowest row. Being an aggregate, it shuffles one row per key and task."""
@@ -23,6 +28,17 @@ def numbered(report: DataFrame, order_by: Ordering, name: str) -> DataFrame:
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order_by))).orderBy(name)
 
 
+def numbered_in_order(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
+    """Number any amount of rows from 0, without gaps. They are sorted in ranges and written once, now."""
+    serial = written(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    parted = serial.withColumn("_part", F.shiftright(name, _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    # There is one shift for each partition, so they are safe to broadcast.
+    shifts = parted.groupBy("_part").count().select("_part", (before - F.shiftleft("_part", _ROW_BITS)).alias("_shift"))
+    shifted = parted.join(F.broadcast(shifts), "_part").withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_part", "_shift")
+
+
 def top_rows(rows: DataFrame, order_by: Ordering, limit: int, name: str = "rank") -> DataFrame:
     """The first ``limit`` rows, numbered from 1. Each task passes on only its own first ``limit``."""
     return numbered(rows.orderBy(*order_by).limit(limit), order_by, name)

@@ -47,6 +47,11 @@ def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.title_topics(read_input(spark, data_dir, "stories"))
 
 
+def topic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the discovered subjects against raters' labels, and name each by its commonest label."""
+    return topics.rated_topics(read_input(spark, data_dir, "stories"), read_input(spark, data_dir, "subject_labels"))
+
+
 def domain_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score domains and authors by mutual reinforcement over who posts what."""
     return influence.influence_scores(read_input(spark, data_dir, "stories"))

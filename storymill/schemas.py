@@ -47,6 +47,14 @@ def only(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def quoted(name: str) -> str:
+    """A reference to a column whose name may hold dots or any other character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The column for an item's original text, which the raw store keeps where the declared fields would lose something.
+ORIGINAL = "_item"
+
 ITEM = columns(
     id=BIGINT,
     type=STRING,
@@ -70,6 +78,7 @@ SNAPSHOT_FILES = columns(file_id=BIGINT, run_date=DATE, content=STRING)
 SNAPSHOT_POSITION = columns(run_date=DATE, record_no=BIGINT)
 RAW_ITEMS = joined(SNAPSHOT_POSITION, ITEM)
 TITLE_LABELS = columns(story_id=BIGINT, sentiment=STRING)
+SUBJECT_LABELS = columns(story_id=BIGINT, subject=STRING)
 
 # A story before it is loaded: the table's limits do not apply yet.
 CURATED_STORY = columns(

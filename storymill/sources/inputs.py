@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "stories": schemas.STORIES,
     "daily_stats": schemas.DAILY_STATS,
     "title_labels": schemas.TITLE_LABELS,
+    "subject_labels": schemas.SUBJECT_LABELS,
 }
 
 

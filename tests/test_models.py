@@ -129,3 +129,26 @@ def test_planted_subjects_are_recovered(spark, tmp_path):
     assert [(row.topic, row.story_count) for row in topics] == [(1, 1000), (2, 1000), (3, 1000), (4, 1000), (None, 2)]
     for row in topics[:-1]:
         assert {word[:-1] for word in row.keywords.split(", ")} == {subjects[row.avg_score]}
+
+
+@pytest.mark.parametrize(("subjects", "size"), [(4, 4000), (40, 20_000)])
+def test_few_or_many_subjects_are_recovered_in_any_script(spark, tmp_path, subjects, size):
+    chance = random.Random(1)
+    titles = (" ".join(f"тема{n % subjects}{letter}" for letter in chance.sample("абвгдежзик", 3)) for n in range(size))
+    stories = [story(number, title=title, score=number % subjects) for number, title in enumerate(titles)]
+    topics = models.title_topics(spark, write_tables(tmp_path, stories=stories))
+    assert values(topics, "avg_score", "story_count") == [(subject, size // subjects) for subject in range(subjects)]
+
+
+def test_discovered_subjects_agree_with_the_raters(spark, data_root):
+    rated = models.topic_agreement(spark, str(data_root / "sf0.01")).toPandas().query("ratings > 20")
+    assert len(rated) == rated.label.nunique() == 8 and rated.agreement.min() > 0.8
+
+
+def test_short_and_non_latin_words_carry_sentiment(spark, tmp_path):
+    meanings = {"no good": "negative", "good": "positive", "плохо": "negative", "很好": "positive", "🙂": "neutral"}
+    titles = [title for title in meanings for _ in range(30)]
+    labels = [{"story_id": number, "sentiment": meanings[title]} for number, title in enumerate(titles)]
+    stories = [story(number, title=f"It is {title}") for number, title in enumerate(titles)]
+    predicted = models.title_sentiment(spark, write_tables(tmp_path, stories=stories, title_labels=labels))
+    assert values(predicted, "id", "sentiment") == [tuple(label.values()) for label in labels]
