@@ -10,20 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymill.functions.links import has_domain
+from storymill.functions.measures import total
 from storymill.functions.timestamps import is_weekend, posting_date, timestamp
 from storymill.operators.keyed import numbered, top_per_group, top_rows
 from storymill.operators.rollup import with_stat_date
+from storymill.sources.scratch import checkpointed
 
 
 def type_distribution(stories: DataFrame) -> DataFrame:
     """Count and mean score per story type, largest first."""
-    order = [F.desc("story_count"), F.asc_nulls_last("story_type")]
-    return numbered(_count_and_mean(stories, "story_type"), order, "position")
+    return _largest_type_first(_count_and_mean(stories, "story_type"))
 
 
 def hour_distribution(stories: DataFrame) -> DataFrame:
     """Count and mean score per posting hour, in the order of the clock."""
-    return numbered(_count_and_mean(stories, "hour_posted"), [F.asc_nulls_last("hour_posted")], "position")
+    return _by_the_clock(_count_and_mean(stories, "hour_posted"))
+
+
+def distributions_and_totals(stories: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``type_distribution``, ``hour_distribution`` and ``totals``, from one small aggregate that is computed now."""
+    cells = checkpointed(
+        stories.groupBy("story_type", "hour_posted").agg(
+            F.count("*").alias("stories"),
+            F.count("score").alias("scored"),
+            F.sum("score").alias("points"),
+            F.max("score").alias("max_score"),
+        )
+    )
+    count, mean = total("stories"), F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_score")
+    types, hours = (cells.groupBy(key).agg(count.alias("story_count"), mean) for key in ("story_type", "hour_posted"))
+    overall = cells.agg(count.alias("total_stories"), mean, F.max("max_score").alias("max_score"))
+    authors = stories.agg(F.count_distinct("by")).scalar()
+    return _largest_type_first(types), _by_the_clock(hours), overall.withColumn("unique_authors", authors)
 
 
 def hours_by_score(stories: DataFrame) -> DataFrame:
@@ -120,3 +138,11 @@ def posting_time_cube(stories: DataFrame) -> DataFrame:
 
 def _count_and_mean(stories: DataFrame, key: str) -> DataFrame:
     return stories.groupBy(key).agg(F.count("*").alias("story_count"), F.avg("score").alias("avg_score"))
+
+
+def _largest_type_first(types: DataFrame) -> DataFrame:
+    return numbered(types, [F.desc("story_count"), F.asc_nulls_last("story_type")], "position")
+
+
+def _by_the_clock(hours: DataFrame) -> DataFrame:
+    return numbered(hours, [F.asc_nulls_last("hour_posted")], "position")

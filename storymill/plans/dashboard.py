@@ -43,17 +43,18 @@ class Dashboard(NamedTuple):
 
 
 def refresh_dashboard(stories: DataFrame, stored_stats: DataFrame) -> Dashboard:
-    """Compute all panels in one action and keep their hundred or so rows.
+    """Compute all panels now and keep their hundred or so rows.
 
     They reflect one state of the tables, however much later each is read and whatever loads meanwhile.
     """
+    types, hours, totals = leaderboards.distributions_and_totals(stories)
     live = Dashboard(
         days=leaderboards.recent_days(stored_stats),
         stories=leaderboards.top_stories(stories),
-        types=leaderboards.type_distribution(stories),
-        hours=leaderboards.hour_distribution(stories),
+        types=types,
+        hours=hours,
         domains=leaderboards.top_domains(stories),
-        totals=leaderboards.totals(stories),
+        totals=totals,
     )._asdict()
     stacked = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
