@@ -13,6 +13,8 @@ from storymill.functions.timestamps import from_epoch_seconds, is_weekend
 
 # The item fields that curation reads.
 CURATED_FROM = ("id", "title", "by", "score", "time", "url")
+# The columns that ``widen`` adds.
+WIDE_COLUMNS = ("posted_at", "hour_posted", "is_weekend", "domain", "story_type")
 
 
 def is_story() -> Column:

@@ -10,18 +10,24 @@ from storymill.functions.payloads import json_array, parsed_once
 from storymill.settings import DEFAULTS, Settings
 
 
-def parse_files(snapshot_files: DataFrame, item_schema: StructType = schemas.ITEM) -> DataFrame:
+def parse_files(
+    snapshot_files: DataFrame, item_schema: StructType = schemas.ITEM, *, originals: bool = False
+) -> DataFrame:
     """One row per item with its position from 0, and one ``corrupt`` row per file that is not sound.
 
-    A sound file is a JSON array of objects. Nothing is salvaged from any other.
+    A sound file is a JSON array of objects. Nothing is salvaged from any other. With ``originals``, each
+    item's own text follows its fields.
     """
-    corrupt = F.col("items").isNull()
+    corrupt, items, fields = F.col("items").isNull(), F.col("items"), ["item.*"]
+    if originals:
+        items = F.arrays_zip("items", json_array(F.col("content"), schemas.STRING).alias(schemas.ORIGINAL))
+        fields = ["item.items.*", f"item.{schemas.ORIGINAL}"]
     return (
         _with_items(snapshot_files, item_schema)
         .where(corrupt | (F.size("items") > 0))
-        .select("file_id", "run_date", corrupt.alias("corrupt"), "items")
+        .select("file_id", "run_date", corrupt.alias("corrupt"), items.alias("items"))
         .select("file_id", "run_date", "corrupt", F.posexplode_outer("items").alias("pos", "item"))
-        .select("file_id", "run_date", "pos", "corrupt", "item.*")
+        .select("file_id", "run_date", "pos", "corrupt", *fields)
     )
 
 
@@ -55,4 +61,4 @@ def reuse_status(snapshot_files: DataFrame, run_dates: DataFrame, settings: Sett
 
 def _with_items(snapshot_files: DataFrame, item_schema: StructType) -> DataFrame:
     items = parsed_once(json_array(F.col("content"), item_schema))
-    return snapshot_files.select("file_id", "run_date", items.alias("items"))
+    return snapshot_files.select("file_id", "run_date", "content", items.alias("items"))

@@ -1,6 +1,6 @@
 """Item replies: finding each candidate's item among them, and describing their payloads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,9 @@ from storymill.settings import DEFAULTS, Settings
 _ITEM_KEY = ["run_date", "id"]
 
 
-def parse_item_replies(item_responses: DataFrame, item_schema: StructType = schemas.ITEM) -> DataFrame:
+def parse_item_replies(
+    item_responses: DataFrame, item_schema: StructType = schemas.ITEM, *, originals: bool = False
+) -> DataFrame:
     """Every reply with its item's fields as columns, and ``readable`` telling whether it has an item.
 
     It has one if it succeeded and its body is a JSON object. ``id`` is the id that was asked for.
@@ -26,15 +28,25 @@ def parse_item_replies(item_responses: DataFrame, item_schema: StructType = sche
         F.col("item").isNotNull().alias("readable"),
         F.col("item_id").alias("id"),
         *(F.col("item")[name].alias(name) for name in _fields(item_schema)),
+        *([F.when(~_has_only_usual_fields(), F.col("body")).alias(schemas.ORIGINAL)] if originals else []),
     )
 
 
+def _has_only_usual_fields() -> Column:
+    """Whether a body holds the id that was asked for and otherwise only usual fields, none of them null."""
+    filled = sum(F.col("item")[name].isNotNull().cast("int") for name in schemas.ITEM.names)
+    return F.col("item")["id"].eqNullSafe(F.col("item_id")) & (F.size(F.json_object_keys("body")) == filled)
+
+
 def fetched_stories(
     candidate_ids: DataFrame, item_responses: DataFrame, item_schema: StructType = schemas.ITEM
 ) -> DataFrame:
-    """The candidates whose first readable reply of the run date is a story, with that story's fields."""
-    replies = parse_item_replies(item_responses, item_schema).where("readable")
-    replies = replies.select(*_ITEM_KEY, "response_id", *_fields(item_schema))
+    """The candidates whose first readable reply of the run date is a story, with that story's fields.
+
+    Where the fields do not give back the whole item, its text is kept beside them.
+    """
+    replies = parse_item_replies(item_responses, item_schema, originals=True).where("readable")
+    replies = replies.select(*_ITEM_KEY, "response_id", *_fields(item_schema), schemas.ORIGINAL)
     items = first_per_key(replies, _ITEM_KEY, ["response_id"])
     return only_stories(items).join(candidate_ids, _ITEM_KEY, "left_semi")
 

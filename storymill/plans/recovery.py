@@ -56,6 +56,6 @@ def repair_raw(warehouse: Warehouse, run_dates: Sequence[dt.date] | None = None)
     repairs = sorted(Repair(day, rows > ids, rows) for day, rows, ids in sizes)
     damaged = [repair.run_date for repair in repairs if repair.rewritten]
     if damaged:
-        identified = raw.read(damaged).where(F.col("id").isNotNull())
+        identified = raw.read_lossless(damaged).where(F.col("id").isNotNull())
         raw.replace(first_per_key(identified, ["run_date", "id"], ["record_no"]), damaged)
     return repairs

@@ -3,15 +3,12 @@
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymill.schemas import DATE, STRING, columns
-from storymill.session import report_frame
-from storymill.sources.filesystem import Folder
+from storymill.sources.filesystem import Folder, listed_files
 
 _DATE_FOLDER = r"(?:run_date=)?(\d{4}-\d\d-\d\d)"
-_NAMED_FILES = columns(run_date=DATE, file_name=STRING, content=STRING)
 
 
 def read_array_files(spark: SparkSession, path: str, run_date: dt.date | None = None) -> DataFrame:
@@ -27,16 +24,20 @@ def read_array_files(spark: SparkSession, path: str, run_date: dt.date | None =
     if not dated:
         raise FileNotFoundError(f"{path} has no folder for {run_date or 'any run date'}")
 
-    texts = spark.read.text([folder.path for _, folder in dated], wholetext=True).select(
-        F.regexp_extract("_metadata.file_path", f"{_DATE_FOLDER}/[^/]+$", 1).cast("date").alias("run_date"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
-    )
-    empty = [(day, name, "") for day, folder in dated for name in folder.empty_files()]
-    number = F.regexp_extract("file_name", r"^(\d+)\.", 1).try_cast("bigint")
-    return texts.unionByName(report_frame(spark, empty, _NAMED_FILES)).select(
+    texts = spark.read.text([folder.path for _, folder in dated], wholetext=True)
+    filled = texts.select(*_file_key("_metadata.file_path"), F.col("value").alias("content"))
+    # Spark lists files of length zero but gives no row for them, so they are found by difference.
+    with_bytes = spark.read.format("binaryFile").load([folder.path for _, folder in dated])
+    empty = listed_files(texts).select(*_file_key("path")).subtract(with_bytes.select(*_file_key("_metadata.file_path")))
+    number = F.regexp_extract("file_name", r"^(\d+)\.json(\.\w+)?$", 1).try_cast("bigint")
+    return filled.unionByName(empty.withColumn("content", F.lit(""))).select(
         F.coalesce(number, F.xxhash64("run_date", "file_name")).alias("file_id"),
         "run_date",
         "content",
         "file_name",
     )
+
+
+def _file_key(path: str) -> tuple[Column, Column]:
+    run_date = F.regexp_extract(path, f"{_DATE_FOLDER}/[^/]+$", 1).cast("date")
+    return run_date.alias("run_date"), F.substring_index(path, "/", -1).alias("file_name")

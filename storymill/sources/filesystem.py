@@ -3,7 +3,7 @@
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -25,11 +25,9 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without those that Spark treats as hidden."""
-        return sorted(name for name, _ in self._entries())
-
-    def empty_files(self) -> list[str]:
-        """The names of the files of length zero, which Spark's readers pass over."""
-        return sorted(name for name, status in self._entries() if status.getLen() == 0 and status.isFile())
+        statuses = self._fs.listStatus(self._location) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def first(self, pattern: str) -> str | None:
         """The name of the first entry that matches the glob pattern, if there is one."""
@@ -68,7 +66,10 @@ class Folder:
     def _fs(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _entries(self) -> list[tuple[str, JavaObject]]:
-        statuses = self._fs.listStatus(self._location) if self.exists() else []
-        named = ((status.getPath().getName(), status) for status in statuses)
-        return [(name, status) for name, status in named if not name.startswith((".", "_"))]
+
+def listed_files(frame: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a frame. The list never enters Python."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")

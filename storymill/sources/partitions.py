@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from storymill.session import by_default
+from storymill.session import by_default, report_frame
+from storymill.sources.filesystem import Folder
 
 # A task meets only a few dates. Keeping a file open for each spares sorting its rows; beyond these, Spark sorts.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_DATA_FILES = "[!._]*"
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -32,9 +34,18 @@ class PartitionedOutput:
         """
         self._save(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, and leave all others alone."""
+    def replace(self, rows: DataFrame, folders: Sequence[Folder] = ()) -> None:
+        """Replace the partitions that occur in the rows, and leave all others alone.
+
+        A partition whose folder is among ``folders`` but which gets no rows is replaced too, by an empty file.
+        """
+        first_files = [folder.first(_DATA_FILES) for folder in folders]
         self._save(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        # Every write names its files afresh, so a folder whose first file is the same got no rows.
+        for folder, first_file in zip(folders, first_files):
+            if folder.first(_DATA_FILES) == first_file:
+                nothing = report_frame(rows.sparkSession, [], rows.drop(*self.columns).schema)
+                self.writer(nothing).mode("overwrite").save(folder.path)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         with by_default(rows.sparkSession, _OPEN_FILES):

@@ -12,11 +12,18 @@ from pyspark.sql.types import StructType
 from storymill import schemas
 from storymill.functions.payloads import STRICT_JSON
 from storymill.operators.files import parse_files
-from storymill.operators.keyed import first_per_key
+from storymill.operators.keyed import first_per_key, numbered_in_order
+from storymill.schemas import ORIGINAL, quoted
 from storymill.session import report_frame
 from storymill.sources.filesystem import Folder
 from storymill.sources.partitions import PartitionedOutput, parquet_writer
 
+_BUNDLES = schemas.joined(schemas.SNAPSHOT_FILES, schemas.columns(file_no=schemas.BIGINT))
+# No text that Spark can hold has more items than these bits count.
+_POSITION_BITS = 30
+# Quoted line breaks make a CSV file one task's work to read, so none may grow large.
+_CSV_ROWS_PER_FILE = 500_000
+
 
 class MissingSnapshot(FileNotFoundError):
     """A date that was asked for has no folder."""
@@ -30,7 +37,7 @@ class DatedFolder:
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = self.lossless_schema = schema
         self.date_column = date_column
         self._output = PartitionedOutput(self.folder.path, [date_column], self._writer)
 
@@ -45,6 +52,14 @@ class DatedFolder:
         """The rows of the given dates, by default of all. Only those dates' folders are listed."""
         return self._load(self._reader(), self.schema, dates)
 
+    def read_lossless(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """The rows with all that is stored of them, for jobs that copy or rewrite snapshots."""
+        return self.read(dates)
+
+    def tagged_copy(self, path: str, tags: StructType) -> "DatedFolder":
+        """A dataset of the same kind in another place, with further columns."""
+        return type(self)(self.spark, path, schemas.joined(self.schema, tags), self.date_column)
+
     def read_near(self, rows: DataFrame, column: str, margin: int = 0) -> DataFrame:
         """The stored rows that share a date with ``rows`` and lie within their range of an integer column.
 
@@ -68,13 +83,7 @@ class DatedFolder:
 
         A date that is named in ``dates`` but has no rows is replaced too, by an empty snapshot.
         """
-        rows = rows.select(self.schema.names)
-        before = {day: self._first_file(day) for day in dates}
-        self._output.replace(rows)
-        # Every write names its files afresh, so a date whose first file is the same got no rows.
-        for day, first_file in before.items():
-            if self._first_file(day) == first_file:
-                self._writer(rows.drop(self.date_column).limit(0)).mode("overwrite").save(self._folder(day).path)
+        self._output.replace(rows.select(_quoted(self.lossless_schema)), [self._folder(day) for day in dates])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates' folders."""
@@ -94,9 +103,6 @@ class DatedFolder:
     def _folder(self, day: dt.date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
 
-    def _first_file(self, day: dt.date) -> str | None:
-        return self._folder(day).first("[!._]*")
-
     def _paths(self, dates: Sequence[dt.date] | None) -> list[str]:
         stored = self.dates(among=dates)
         missing = sorted(set(dates or ()).difference(stored))
@@ -110,7 +116,7 @@ class DatedFolder:
         paths = self._paths(dates)
         if not paths:
             return report_frame(self.spark, [], schema)
-        return reader.schema(schema).option("basePath", self.folder.path).load(paths).select(schema.names)
+        return reader.schema(schema).option("basePath", self.folder.path).load(paths).select(_quoted(schema))
 
 
 class JsonFolder(DatedFolder):
@@ -124,40 +130,71 @@ class JsonFolder(DatedFolder):
 
 
 class RawSnapshots(JsonFolder):
-    """The fetched items of each run date.
+    """The fetched items of each run date, each one whole.
 
-    Extraction writes JSON Lines. Snapshots made elsewhere, as files holding one JSON array each, can be
-    adopted: their texts are kept unchanged, sound or not, but bundled into Parquet so that a great many
-    small files do not have to be listed and opened one by one. Both forms read alike.
+    Extraction writes JSON Lines with the declared fields. An item that those do not give back exactly, because
+    it has other fields or nulls, also keeps its original text in ``_item``.
+
+    Snapshots made elsewhere, as files holding one JSON array each, can be adopted: their texts are kept unchanged,
+    sound or not, but bundled into Parquet so that a great many small files do not have to be listed and opened
+    one by one. Both forms read alike.
     """
 
-    def __init__(self, spark: SparkSession, path: str, item_schema: StructType = schemas.ITEM) -> None:
-        super().__init__(spark, path, schemas.joined(schemas.SNAPSHOT_POSITION, item_schema))
+    def __init__(
+        self, spark: SparkSession, path: str, item_schema: StructType = schemas.ITEM, tags: StructType = StructType()
+    ) -> None:
+        super().__init__(spark, path, schemas.joined(schemas.SNAPSHOT_POSITION, item_schema, tags))
         self.item_schema = item_schema
+        self.lossless_schema = schemas.joined(self.schema, schemas.columns(**{ORIGINAL: schemas.STRING}))
+
+    def tagged_copy(self, path: str, tags: StructType) -> "RawSnapshots":
+        return RawSnapshots(self.spark, path, self.item_schema, tags)
+
+    def replace(self, rows: DataFrame, dates: Iterable[dt.date] = ()) -> None:
+        super().replace(rows if ORIGINAL in rows.columns else rows.withColumn(ORIGINAL, F.lit(None).cast("string")), dates)
 
     def adopt(self, snapshot_files: DataFrame) -> None:
-        """Make the given files the snapshots of their run dates."""
+        """Make the given files the snapshots of their run dates. Records are ordered by ``file_id``, then position."""
+        key = ["run_date", "file_id"]
+        numbers = numbered_in_order(snapshot_files.select(key).distinct(), key, "file_no")
         bundles = PartitionedOutput(self.folder.path, [self.date_column])
-        bundles.replace(snapshot_files.select(schemas.SNAPSHOT_FILES.names))
+        bundles.replace(snapshot_files.join(numbers, key).select(_BUNDLES.names))
 
-    def scan(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    def scan(self, dates: Sequence[dt.date] | None = None, *, lossless: bool = False) -> DataFrame:
         """One row per item, and one marked ``corrupt`` for each line or file that does not parse."""
-        reader = self._reader().option("columnNameOfCorruptRecord", "corrupt")
-        lines = self._load(reader, schemas.joined(self.schema, schemas.columns(corrupt=schemas.STRING)), dates)
+        schema = schemas.joined(self.lossless_schema if lossless else self.schema, schemas.columns(corrupt=schemas.STRING))
+        lines = self._load(self._reader().option("columnNameOfCorruptRecord", "corrupt"), schema, dates)
         # Spark refuses a JSON scan that reads nothing but the corrupt text, so the flag also touches the id.
         corrupt_text = F.coalesce(F.when(F.col("id").isNull(), F.col("corrupt")), F.col("corrupt"))
         items = lines.withColumn("corrupt", corrupt_text.isNotNull())
         adopted = [day for day in self.dates(among=dates) if self._folder(day).first("*.parquet")]
         if not adopted:
             return items
-        bundles = self.spark.read.format("parquet").option("pathGlobFilter", "*.parquet")
-        from_files = parse_files(self._load(bundles, schemas.SNAPSHOT_FILES, adopted), self.item_schema)
-        return items.unionByName(from_files.withColumn("record_no", F.col("pos")).select(items.columns))
+        bundles = self._load(self.spark.read.format("parquet").option("pathGlobFilter", "*.parquet"), _BUNDLES, adopted)
+        from_files = parse_files(bundles.withColumn("file_id", F.col("file_no")), self.item_schema, originals=lossless)
+        record_no = F.shiftleft("file_id", _POSITION_BITS) + F.col("pos")
+        return items.unionByName(from_files.withColumn("record_no", record_no).select(items.columns))
 
     def read(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
-        """The items of the given dates. Reaching corrupt text fails the job rather than losing items."""
-        message = F.format_string("the raw snapshot of %s is corrupt", F.col("run_date").cast("string"))
-        return self.scan(dates).where(F.assert_true(~F.col("corrupt"), message).isNull()).drop("corrupt")
+        """The declared fields of the dates' items. Reaching corrupt text fails the job rather than losing items."""
+        return _sound(self.scan(dates))
+
+    def read_lossless(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        return _sound(self.scan(dates, lossless=True))
+
+    def read_whole(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """The declared fields, and ``item``: JSON text that is equal in value to the item as it was fetched."""
+        item = F.coalesce(ORIGINAL, F.to_json(F.struct(*self.item_schema.names), {"ignoreNullFields": "true"}))
+        return self.read_lossless(dates).withColumn("item", item).drop(ORIGINAL)
+
+
+def _sound(items: DataFrame) -> DataFrame:
+    message = F.format_string("the raw snapshot of %s is corrupt", F.col("run_date").cast("string"))
+    return items.where(F.assert_true(~F.col("corrupt"), message).isNull()).drop("corrupt")
+
+
+def _quoted(schema: StructType) -> list[str]:
+    return [quoted(name) for name in schema.names]
 
 
 class CsvFolder(DatedFolder):
@@ -178,4 +215,4 @@ class CsvFolder(DatedFolder):
         return self.spark.read.format("csv").options(**self._DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**self._DIALECT)
+        return rows.write.format("csv").options(**self._DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)

@@ -18,7 +18,7 @@ from storymill.sources.tables import AuthorSketchesTable, DailyStatsTable, Stori
 class Warehouse:
     """The folders under a root path or URI. It holds no state of its own; all of that is in the files.
 
-    ``item_schema`` names the item fields that the raw snapshots and the export keep.
+    ``item_schema`` names the item fields that are read as typed columns. The raw snapshots keep all others too.
     """
 
     spark: SparkSession
