@@ -1,3 +1,3 @@
 """Collect, check, store and analyse the stories of a link-sharing site on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,8 +17,13 @@ from pyspark.sql.types import StructType
 from storymill.models.tokens import TokenClassifier
 from storymill.operators.quality import QualityError
 from storymill.plans import adhoc, daily, extract, gates, labelling, load, publish, recovery, stats, transform
+from storymill.plans.archive import export_whole_items
+from storymill.plans.compaction import TARGET_BYTES, compact_stories
 from storymill.plans.dashboard import refresh_dashboard
+from storymill.plans.imports import import_batch, import_stories
 from storymill.plans.mirror import EXTRACTION, TRANSFORMATION, Mirror, mirror_snapshots, verify_mirror
+from storymill.plans.purge import purge_deleted
+from storymill.plans.star import StarSchema
 from storymill.queries import catalog, date_parameter
 from storymill.session import get_session
 from storymill.settings import Settings
@@ -59,18 +64,20 @@ _ARGUMENTS = {
     "--root": {"required": True, "help": "path or URI of the warehouse"},
     "--input": {"required": True, "help": "folder of input tables, one NAME.parquet each, or a warehouse"},
     "--import-from": {"help": "folder whose stories and daily_stats tables are copied in"},
-    "--item-fields": {"help": "further item fields to keep, such as 'parent BIGINT, parts ARRAY<BIGINT>'"},
+    "--item-fields": {"help": "further item fields to read as columns, such as 'parent BIGINT, parts ARRAY<BIGINT>'"},
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "the date to work on, YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "also work on the dates after it, up to this one"},
-    "--day": {"type": dt.date.fromisoformat, "help": "the day of a query that depends on one"},
+    "--day": {"type": dt.date.fromisoformat, "help": "required by the queries that depend on a day"},
     "--mirror": {"help": "path or URI for a second copy of the raw snapshots"},
     "--to": {"required": True, "help": "path or URI of the mirror of these snapshots"},
     "--loaded-on": {
         "nargs": "+",
         "type": dt.date.fromisoformat,
         "metavar": "DATE",
-        "help": "offer only the stories that these run dates loaded",
+        "help": "take only the stories that these run dates loaded",
     },
+    "--from": {"required": True, "dest": "source", "help": "Parquet file or folder with the columns of a story"},
+    "--target-mb": {"type": int, "default": TARGET_BYTES >> 20, "help": "the size that merged files should have"},
     "--files": {"required": True, "help": "folder of JSON array files, in one sub-folder per run date"},
     "--set": {**_REPEATABLE, "type": _setting, "help": "change a limit or threshold; the value is JSON"},
     "--param": {**_REPEATABLE, "type": _pair, "help": "bind :NAME in the SQL"},
@@ -110,7 +117,7 @@ def _init(args: argparse.Namespace) -> None:
     if args.item_fields:
         warehouse.add_item_fields(StructType.fromDDL(args.item_fields))
     if args.import_from:
-        load.import_stories(warehouse, read_input(warehouse.spark, args.import_from, "stories"))
+        import_stories(warehouse, read_input(warehouse.spark, args.import_from, "stories"))
         warehouse.daily_stats.upsert(read_input(warehouse.spark, args.import_from, "daily_stats"))
 
 
@@ -173,6 +180,13 @@ def _export(args: argparse.Namespace) -> None:
     transform.export_csv(_warehouse(args), _dates(args))
 
 
+@_command("export-whole", "--root", *_DATES)
+def _export_whole(args: argparse.Namespace) -> None:
+    """Export raw snapshots as CSV, with a column for every field that their items have, declared or not."""
+    warehouse = _warehouse(args)
+    export_whole_items(warehouse, warehouse.raw.read_whole(_dates(args)))
+
+
 @_command("check", "stage", "--root", *_DATES, "--set")
 def _check(args: argparse.Namespace) -> None:
     """Run one quality gate and keep its report."""
@@ -197,10 +211,28 @@ def _upsert(args: argparse.Namespace) -> None:
     _show(load.upsert_latest(warehouse, warehouse.curated.read(_dates(args))).groupBy("change").count())
 
 
-@_command("compact", "--root", *_DATES)
+@_command("import", "--from", "--root")
+def _import(args: argparse.Namespace) -> None:
+    """Import a batch of stories whole, or refuse it for a null, repeated or stored id or a value that does not fit."""
+    print(import_batch(_warehouse(args), get_session().read.parquet(args.source)))
+
+
+@_command("compact", "--root", "--target-mb", "--loaded-on")
 def _compact(args: argparse.Namespace) -> None:
-    """Merge the small files of the stories that the given run dates loaded."""
-    load.compact_stories(_warehouse(args), _dates(args))
+    """Merge the small files of the stories table."""
+    print("folders rewritten:", compact_stories(_warehouse(args).stories, args.target_mb << 20, args.loaded_on))
+
+
+@_command("purge", "--root")
+def _purge(args: argparse.Namespace) -> None:
+    """Erase the stories that the site has deleted, and correct their days' statistics."""
+    print(purge_deleted(_warehouse(args)))
+
+
+@_command("star", "--root", *_DATES)
+def _star(args: argparse.Namespace) -> None:
+    """Add raw snapshots to the fact table and its author and domain dimensions."""
+    StarSchema(_warehouse(args)).add(_dates(args))
 
 
 @_command("refresh-stats", "--root", *_DATES)
@@ -294,8 +326,8 @@ def _stream_result(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a warehouse or a folder of input tables."""
     query = catalog()[args.query]
-    if args.day and not date_parameter(query):
-        raise JobFailed(f"{args.query} takes no --day")
+    if bool(args.day) != bool(date_parameter(query)):
+        raise JobFailed(f"{args.query} {'takes no' if args.day else 'needs a'} --day")
     given = {date_parameter(query): args.day} if args.day else {}
     _deliver(query(get_session(), args.input, **given), args.output)
 

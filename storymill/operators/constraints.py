@@ -4,20 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, FractionalType, StructField, StructType, TimestampNTZType
 
 from storymill import schemas
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
+# Casts from these types silently drop a fraction or a time of day.
+_CUT_BY_CASTS = (FractionalType, TimestampNTZType)
 
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Match columns to a table's by name and cast them, followed by the ``keep`` columns.
 
     A null key, overlong text or a value that its type cannot hold fails the job, whether or not the session
-    is in ANSI mode. Nothing is truncated; not even trailing spaces, which a ``VARCHAR`` column would drop.
+    is in ANSI mode. Nothing is cut off: no fraction, and not even trailing spaces, as a ``VARCHAR`` would.
     """
-    return rows.select(*map(_checked, schema), *keep)
+    return rows.select(*map(_checked, schema, _given_types(rows, schema)), *keep)
+
+
+def is_unfit(rows: DataFrame, schema: StructType) -> Column:
+    """Whether ``conform`` would refuse one of a row's values, for any reason but a null key."""
+    misfits = (condition for found in map(_misfits, schema, _given_types(rows, schema)) for condition in found)
+    return F.expr(" OR ".join(f"({condition})" for condition in misfits)).eqNullSafe(True)
 
 
 def broken_rules() -> Column:
@@ -60,13 +68,28 @@ def _story_rules() -> list[tuple[str, Column, Column]]:
     ]
 
 
-def _checked(field: StructField) -> Column:
-    given, sql_type = f"`{field.name}`", field.dataType.simpleString()
-    value = f"try_cast({given} AS {sql_type})"
-    faults = {f"{given} IS NOT NULL AND {value} IS NULL": f"does not fit {sql_type}"}
+def _checked(field: StructField, given_type: DataType) -> Column:
+    faults = _misfits(field, given_type)
     if field.metadata.get(schemas.IS_KEY):
-        faults[f"{given} IS NULL"] = "is null"
-    if limit := field.metadata.get(schemas.MAX_LENGTH):
-        faults[f"length({value}) > {limit}"] = f"has over {limit} characters"
+        faults[f"`{field.name}` IS NULL"] = "is null"
     refusals = " ".join(f"WHEN {fault} THEN raise_error('{field.name} {why}')" for fault, why in faults.items())
-    return F.expr(f"CASE {refusals} ELSE {value} END").alias(field.name, metadata=field.metadata)
+    return F.expr(f"CASE {refusals} ELSE {_cast(field)} END").alias(field.name, metadata=field.metadata)
+
+
+def _misfits(field: StructField, given_type: DataType) -> dict[str, str]:
+    """The SQL conditions under which a given value does not fit its column, each with the reason."""
+    given, value, no_fit = f"`{field.name}`", _cast(field), f"does not fit {field.dataType.simpleString()}"
+    misfits = {f"{given} IS NOT NULL AND {value} IS NULL": no_fit}
+    if given_type != field.dataType and isinstance(given_type, _CUT_BY_CASTS):
+        misfits[f"{given} <> {value}"] = no_fit
+    if limit := field.metadata.get(schemas.MAX_LENGTH):
+        misfits[f"length({value}) > {limit}"] = f"has over {limit} characters"
+    return misfits
+
+
+def _cast(field: StructField) -> str:
+    return f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+
+
+def _given_types(rows: DataFrame, schema: StructType) -> list[DataType]:
+    return [field.dataType for field in rows.select(schema.names).schema]

@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,7 @@ class BacklogRun:
         self.raw_items = raw_items
         self.settings = settings
         self.outcomes = {day: Outcome(day) for day in sorted(run_dates)}
+        self._rows_before: int | None = None
 
     def run(self) -> DataFrame:
         """Run all stages, and return one row per run date with its :class:`Outcome`."""
@@ -125,6 +127,7 @@ class BacklogRun:
 
     def _load(self, dates: list[dt.date]) -> Iterable[dt.date]:
         results = load.load_snapshots(self.warehouse, dates)
+        self._rows_before = results[0].rows_before
         for result in results:
             if not result.refused:
                 outcome = self.outcomes[result.run_date]
@@ -132,21 +135,27 @@ class BacklogRun:
         return [result.run_date for result in results if result.refused]
 
     def _check_stories(self, dates: list[dt.date]) -> Iterable[dt.date]:
-        return gates.check_stories(self.warehouse, dates, self.settings).failed_dates()
+        report = gates.check_stories(self.warehouse, dates, self.settings, read_stories=lambda: self._loaded_stories)
+        return report.failed_dates()
 
     def _roll_up(self, dates: list[dt.date]) -> Iterable[dt.date]:
-        for row in stats.refresh_run_dates(self.warehouse, dates, list(self.outcomes)).collect():
+        for row in stats.refresh_run_dates(self.warehouse, self._loaded_stories, dates, list(self.outcomes)).collect():
             outcome = self.outcomes[row.stat_date]
             outcome.total_stories, outcome.avg_score = row.total_stories, row.avg_score
             outcome.top_domain, outcome.most_active_author = row.top_domain, row.most_active_author
         return ()
 
+    @cached_property
+    def _loaded_stories(self) -> DataFrame:
+        """The table after the load, listed once for all later stages."""
+        return self.warehouse.stories.read_partitioned()
+
     def _record_table_sizes(self) -> None:
-        sizes = self.warehouse.stories.sizes()
-        size = sizes.total()
-        for day, outcome in reversed(self.outcomes.items()):
+        """Take the sizes from the load's own account. Only if no date got that far is the table counted."""
+        size = self._loaded_stories.count() if self._rows_before is None else self._rows_before
+        for outcome in self.outcomes.values():
+            size += outcome.inserted or 0
             outcome.rows_after = size
-            size -= sizes[day]
 
 
 class DailyRun(BacklogRun):

@@ -81,10 +81,14 @@ def check_curated(warehouse: Warehouse, run_dates: Sequence[dt.date], settings:
 
 
 def check_stories(
-    warehouse: Warehouse, run_dates: Sequence[dt.date] = (), settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    run_dates: Sequence[dt.date] = (),
+    settings: Settings = DEFAULTS,
+    *,
+    read_stories: Callable[[], DataFrame] | None = None,
 ) -> GateReport:
     """Check the stories table as each run date's load left it, or once as it is if no date is given."""
-    return _keep(warehouse, check_table(warehouse.stories.read_partitioned, run_dates, settings))
+    return _keep(warehouse, check_table(read_stories or warehouse.stories.read_partitioned, run_dates, settings))
 
 
 def check_table(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from storymill.functions.timestamps import date_in
 from storymill.operators.constraints import split_loadable
 from storymill.operators.merging import SNAPSHOT_ORDER, batch_facts, story_changes, unseen_stories
+from storymill.operators.prefilter import may_be_among
+from storymill.session import cached
 from storymill.sources.scratch import written
 from storymill.sources.tables import StoriesTable
 from storymill.sources.warehouse import Warehouse
@@ -37,16 +39,6 @@ def create_tables(warehouse: Warehouse) -> None:
     warehouse.daily_stats.create()
 
 
-def import_stories(warehouse: Warehouse, stories: DataFrame) -> None:
-    """Add the rows of another stories table, whose ids are unique, except for ids already stored."""
-    table = warehouse.stories
-    table.recover()
-    if table.exists():
-        stories = stories.join(table.read(), "id", "left_anti")
-    table.append(stories.withColumn("loaded_on", F.lit(None).cast("date")))
-    table.create()
-
-
 def load_snapshots(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list[LoadResult]:
     """Insert the unseen ids of the dates' curated snapshots. The first version of a story wins.
 
@@ -57,12 +49,12 @@ def load_snapshots(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list[L
     table.create()
     facts = {batch.run_date: batch for batch in batch_facts(warehouse.curated.read(run_dates)).collect()}
     accepted = {day: batch for day, batch in facts.items() if not batch.unloadable_rows}
-    before, added = table.sizes(), Counter()
+    stored, added = table.read(), Counter()
+    size = stored.count()
     if accepted:
-        insert_unseen(table, warehouse.curated.read(sorted(accepted)), list(accepted.values()))
-        added = table.sizes(accepted) - before
+        added = insert_unseen(table, warehouse.curated.read(sorted(accepted)), list(accepted.values()), stored=stored)
 
-    results, size = [], before.total()
+    results = []
     for day in sorted(run_dates):
         batch_rows = facts[day].batch_rows if day in facts else 0
         refused = day in facts and day not in accepted
@@ -78,11 +70,22 @@ def load_snapshots(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> list[L
 
 
 def insert_unseen(
-    table: StoriesTable, curated: DataFrame, facts: Sequence[Row], order_by: Sequence[str] = SNAPSHOT_ORDER
-) -> None:
-    """Append the first version of each id that the table lacks. ``facts`` are the rows' ``batch_facts``."""
-    new_stories = unseen_stories(curated, _stored_near(table, facts), order_by)
-    table.append(new_stories.withColumnRenamed("run_date", "loaded_on"))
+    table: StoriesTable,
+    curated: DataFrame,
+    facts: Sequence[Row],
+    order_by: Sequence[str] = SNAPSHOT_ORDER,
+    *,
+    stored: DataFrame | None = None,
+) -> Counter[dt.date]:
+    """Append the first version of each id that the table lacks, and return how many each run date brought.
+
+    ``facts`` are the rows' ``batch_facts``. ``stored`` is the table's content, if the caller has it open.
+    """
+    near = _stored_near(table.read() if stored is None else stored, curated, facts)
+    with cached(unseen_stories(curated, near, order_by).withColumnRenamed("run_date", "loaded_on")) as new_stories:
+        added = Counter(dict(new_stories.groupBy("loaded_on").count().collect()))
+        table.append(new_stories)
+    return added
 
 
 def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     facts = batch_facts(curated).collect()
     loadable = quarantine_unloadable(warehouse, "unmerged_stories", curated, facts)
 
-    changes = written(story_changes(loadable, _stored_near(table, facts)))
+    changes = written(story_changes(loadable, _stored_near(table.read_partitioned(), curated, facts)))
     touched = changes.select(*table.partition_columns, "change").distinct().collect()
     if any(folder.change == "updated" for folder in touched):
         kept = table.in_folders(touched).join(changes, "id", "left_anti")
@@ -106,17 +109,6 @@ def upsert_latest(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     return changes.select("id", "change")
 
 
-def compact_stories(warehouse: Warehouse, run_dates: Sequence[dt.date]) -> None:
-    """Rewrite what the run dates loaded as few files in the order of ids, which later loads can skip by range.
-
-    The streaming loader adds small files with every batch.
-    """
-    table = warehouse.stories
-    table.create()
-    order = [*table.partition_columns, "id"]
-    table.rewrite(table.loaded_on(run_dates).orderBy(*order))
-
-
 def quarantine_unloadable(warehouse: Warehouse, name: str, curated: DataFrame, facts: Sequence[Row]) -> DataFrame:
     """Set aside the rows that the table cannot hold, reading only dates that have any, and return the rest."""
     loadable, unloadable = split_loadable(curated)
@@ -131,8 +123,14 @@ def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, run_dates: Seque
     quarantine.replace(rows, quarantine.dates(among=run_dates))
 
 
-def _stored_near(table: StoriesTable, facts: Sequence[Row]) -> DataFrame:
-    """The stored stories within the batches' range of ids. Files of older stories are skipped unread."""
+def _stored_near(stored: DataFrame, curated: DataFrame, facts: Sequence[Row]) -> DataFrame:
+    """The stored stories that the batches may hold too.
+
+    Files outside the batches' range of ids are skipped unread. A batch usually has a few very old ids, so most
+    files' ids are still scanned, but a Bloom filter of the batches' ids keeps nearly all of them from the shuffle.
+    """
     ids = [bound for batch in facts for bound in (batch.min_id, batch.max_id) if bound is not None]
-    stored = table.read_partitioned()
-    return stored.where(F.col("id").between(min(ids), max(ids))) if ids else stored.limit(0)
+    if not ids:
+        return stored.limit(0)
+    is_offered = may_be_among(F.col("id"), curated.select("id"), sum(batch.batch_rows for batch in facts))
+    return stored.where(F.col("id").between(min(ids), max(ids)) & is_offered)

@@ -24,10 +24,10 @@ def refresh_days(warehouse: Warehouse, days: Sequence[dt.date], *, stories: Data
 
 
 def refresh_run_dates(
-    warehouse: Warehouse, days: Sequence[dt.date], loaded_together: Sequence[dt.date]
+    warehouse: Warehouse, stories: DataFrame, days: Sequence[dt.date], loaded_together: Sequence[dt.date]
 ) -> DataFrame:
     """Roll up each run date's own day, leaving out what later dates of the same backfill inserted."""
-    known_by_then = warehouse.stories.read_partitioned().where(stored_by(posting_date(), loaded_together))
+    known_by_then = stories.where(stored_by(posting_date(), loaded_together))
     return refresh_days(warehouse, days, stories=known_by_then)
 
 

@@ -4,11 +4,10 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from storymill.plans.load import import_stories
 from storymill.sources.inputs import read_input
 from storymill.sources.warehouse import Warehouse
 
-# The day that queries treat as today unless they are given another. None of them reads the clock for it.
+# The day that queries treat as today unless they are given another. The command line always gives one.
 TODAY = dt.date(2024, 2, 29)
 YESTERDAY = TODAY - dt.timedelta(days=1)
 
@@ -17,7 +16,8 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A temporary warehouse that holds copies of the named tables, ``stories`` and ``daily_stats``."""
     warehouse = Warehouse.temporary(spark)
     if "stories" in tables:
-        import_stories(warehouse, read_input(spark, data_dir, "stories"))
+        warehouse.stories.append_history(read_input(spark, data_dir, "stories"))
+        warehouse.stories.create()
     if "daily_stats" in tables:
         warehouse.daily_stats.upsert(read_input(spark, data_dir, "daily_stats"))
     return warehouse

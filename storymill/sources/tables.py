@@ -7,8 +7,8 @@ no locks: each table needs a single writer at a time.
 
 import datetime as dt
 import logging
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,7 +50,7 @@ class Table:
         """Ready the table for a writer: create it, as one file with its schema and no rows, unless it exists."""
         self.recover()
         if not self.exists():
-            path = "/".join([self.folder.path, *(f"{name}={_NULL_PARTITION}" for name in self.partition_columns)])
+            path = self._partition(dict.fromkeys(self.partition_columns)).path
             conform(report_frame(self.spark, [], self.schema), self.schema).write.mode("append").parquet(path)
 
     def recover(self) -> None:
@@ -73,6 +73,18 @@ class Table:
         """The table with its partition columns, on which filters skip whole folders."""
         return self._read_from(self.folder)
 
+    def files(self) -> DataFrame:
+        """One row per data file: its partition columns and its ``length`` in bytes. No file is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.folder.path)
+        return listed.select(*(F.col(name).cast("date") for name in self.partition_columns), "length")
+
+    def rewrite(self, rows: DataFrame, folders: Iterable[Mapping | Row] = ()) -> None:
+        """Replace every folder that the rows' partition columns name. The rows may be read from this table.
+
+        ``folders``, given by their partition values, are emptied if they get no rows.
+        """
+        self._write(rows, partial(self._output.replace, folders=[self._partition(folder) for folder in folders]))
+
     def describe(self) -> DataFrame:
         """One row per column as stored: position, type, limits and the number of non-null values."""
         stored = self.spark.read.parquet(self.folder.path).drop(*self.partition_columns)
@@ -90,6 +102,9 @@ class Table:
         ]
         return stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
+    def _partition(self, values: Mapping | Row) -> Folder:
+        return self.folder / "/".join(f"{name}={values[name] or _NULL_PARTITION}" for name in self.partition_columns)
+
     def _read_from(self, folder: Folder) -> DataFrame:
         partitions = schemas.columns(**dict.fromkeys(self.partition_columns, schemas.DATE))
         return self.spark.read.schema(schemas.joined(self.schema, partitions)).parquet(folder.path)
@@ -127,18 +142,13 @@ class StoriesTable(Table):
         imported = date_in("cohort", (folder.cohort for folder in folders if not folder.loaded_on))
         return self.read_partitioned().where(loaded | (F.col("loaded_on").isNull() & imported))
 
-    def sizes(self, run_dates: Iterable[dt.date] | None = None) -> Counter[dt.date | None]:
-        """The number of stories per ``loaded_on``, for the given dates or for all. No column is read for it."""
-        stories = self.read_partitioned() if run_dates is None else self.loaded_on(run_dates)
-        return Counter(dict(stories.groupBy("loaded_on").count().collect()))
-
     def append(self, rows: DataFrame) -> None:
         """Add rows that carry ``loaded_on`` and whose ids the table lacks."""
         self._write(rows.withColumn("cohort", month_of(F.coalesce("loaded_on", posting_date()))), self._output.append)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace every folder that the rows' partition columns name. The rows may be read from this table."""
-        self._write(rows, self._output.replace)
+    def append_history(self, stories: DataFrame) -> None:
+        """Add stories that no run date has loaded. Their ids must be unique and new; ``plans.imports`` checks that."""
+        self.append(stories.withColumn("loaded_on", F.lit(None).cast("date")))
 
 
 class DailyTable(Table):
@@ -146,21 +156,27 @@ class DailyTable(Table):
 
     partition_columns = ("stat_month",)
 
-    def upsert(self, rows: DataFrame) -> list[dt.date]:
-        """Insert or replace the rows' days, keep all other days, and return the days written."""
+    def upsert(self, rows: DataFrame, or_delete: Iterable[dt.date] = ()) -> list[dt.date]:
+        """Insert or replace the rows' days, and return them. Days in ``or_delete`` go if they have no row."""
         self.recover()
         with cached(rows.select(*self.schema.names, month_of("stat_date").alias("stat_month"))) as fresh:
             days = sorted(day for (day,) in fresh.select("stat_date").dropna().collect())
             if len(set(days)) < len(days):
                 raise RefusedWrite(f"{self.name}: a stat_date is given twice")
+            deleted = set(or_delete).difference(days)
             if self.exists():
-                others = date_in("stat_month", {day.replace(day=1) for day in days}) & ~date_in("stat_date", days)
+                changed = [*days, *deleted]
+                others = date_in("stat_month", _months(changed)) & ~date_in("stat_date", changed)
                 fresh = fresh.unionByName(self.read_partitioned().where(others))
-            self._write(fresh.repartition("stat_month"), self._output.replace)
+            self.rewrite(fresh.repartition("stat_month"), [{"stat_month": month} for month in _months(deleted)])
         self.create()
         return days
 
 
+def _months(days: Iterable[dt.date]) -> set[dt.date]:
+    return {day.replace(day=1) for day in days}
+
+
 class DailyStatsTable(DailyTable):
     """Each posting day's story count, mean score, top domain and most active author."""
 

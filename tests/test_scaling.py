@@ -3,20 +3,29 @@
 import datetime as dt
 import random
 import re
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from storymill.operators import components
+from storymill.operators.curation import curate
+from storymill.operators.keyed import numbered_in_order
+from storymill.operators.merging import batch_facts
+from storymill.operators.prefilter import may_be_among
 from storymill.operators.rollup import posted_on
 from storymill.operators.skew import HotKeys, SaltedRows
+from storymill.plans import load
+from storymill.plans.daily import BacklogRun
 from storymill.schemas import BIGINT, columns
 from storymill.session import configured, report_frame
 from storymill.sources import scratch
+from storymill.sources.filesystem import Folder
 from storymill.sources.inputs import read_input
+from storymill.sources.tables import StoriesTable
 from tests.comparing import QUERIES
-from tests.rows import DAY1, at, story, values, write_tables
+from tests.rows import DAY1, DAY2, SMALL, at, raw, stats_row, story, table, values, write_tables
 
 # Switches off what Spark itself does about skew.
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -134,6 +143,61 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(urlparse(shared).path in path for path in saved.inputFiles()) and saved.count() == 3
 
 
+def test_only_own_scratch_tables_can_be_removed(spark, tmp_path):
+    saved = scratch.written(spark.range(3))
+    folder = Path(urlparse(saved.inputFiles()[0]).path).parent
+    scratch.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(saved)
+    assert not folder.exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
+def test_components_leave_only_the_tables_of_their_result(spark):
+    shared = Path(urlparse(scratch.scratch_folder(spark, "test").path).path).parent
+    before = set(shared.iterdir())
+    components.connected_components(spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    assert len(set(shared.iterdir()) - before) == 2
+
+
+def test_the_prefilter_passes_every_key_and_few_others(spark):
+    keys, rows = spark.range(0, 10**6, 100), spark.range(10**6)
+    passed = rows.where(may_be_among(F.col("id"), keys, 10_000))
+    assert passed.where("id % 100 = 0").count() == 10_000 and passed.count() < 11_000
+    assert rows.where(may_be_among(F.col("id"), keys, 10_000, max_words=8)).count() == 10**6
+    assert rows.where(may_be_among(F.col("id"), keys.limit(0), 0)).isEmpty()
+
+
+def test_a_load_compares_few_stored_ids_and_still_skips_a_very_old_one(spark, warehouse):
+    history = table(spark, "stories", [story(0)]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    warehouse.stories.append_history(history)
+    curated = curate(table(spark, "raw_items", [raw(1), *map(raw, range(200_001, 201_000))]))
+    facts = batch_facts(curated).collect()
+    assert load._stored_near(warehouse.stories.read(), curated, facts).count() < 300
+    assert load.insert_unseen(warehouse.stories, curated, facts) == {DAY1: 999}
+
+
+def test_a_run_lists_the_stories_table_twice(spark, warehouse, monkeypatch):
+    listings, read = [], StoriesTable.read_partitioned
+    monkeypatch.setattr(StoriesTable, "read_partitioned", lambda self: listings.append(1) or read(self))
+    run = BacklogRun(warehouse, [DAY1], raw_items=table(spark, "raw_items", map(raw, range(4))), settings=SMALL)
+    assert values(run.run(), "stopped_at", "rows_after", "total_stories") == [(None, 4, 4)] and len(listings) == 2
+
+
+def test_rows_are_numbered_without_gaps_across_partitions(spark):
+    with configured(spark, UNAIDED):
+        numbered = numbered_in_order(spark.range(5000), [F.desc("id")], "place")
+    assert len(numbered.inputFiles()) == 8 and values(numbered) == [(n, 4999 - n) for n in range(5000)]
+
+
+def test_a_lookup_reads_the_stored_day(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stories=[story(1), story(2, at(DAY2))], daily_stats=[stats_row(DAY1)])
+    found, absent = (QUERIES["daily_stats_lookup"](spark, data_dir, day) for day in (DAY1, DAY2))
+    assert values(found, "total_stories") == [99] and absent.isEmpty()
+    assert re.search(rf"PushedFilters: .*EqualTo\(stat_date,{DAY1}", plan_of(found))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.checkpoint.dir.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from storymill.plans.load import import_stories
+from storymill.plans.imports import import_stories
 from storymill.schemas import BIGINT, columns
 from storymill.session import report_frame
 from storymill.sources.filesystem import Folder

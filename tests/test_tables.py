@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storymill.operators.curation import curate
 from storymill.plans import load, stats
+from storymill.plans.compaction import compact_stories
+from storymill.plans.imports import import_stories
 from storymill.plans.recovery import restore_stories
 from storymill.plans.transform import write_curated
 from storymill.session import configured
@@ -53,8 +55,8 @@ def test_new_tables_are_empty_but_typed(spark, warehouse):
 
 def test_imports_match_columns_by_name_and_skip_stored_ids(spark, warehouse):
     stories = table(spark, "stories", [story(1, by="🚀" * 255, score=None), story(2)])
-    load.import_stories(warehouse, stories.where("id = 1"))
-    load.import_stories(warehouse, stories.select(F.lit(0).alias("unknown"), *reversed(stories.columns)))
+    import_stories(warehouse, stories.where("id = 1"))
+    import_stories(warehouse, stories.select(F.lit(0).alias("unknown"), *reversed(stories.columns)))
     assert values(warehouse.stories.read()) == values(stories)
 
 
@@ -75,7 +77,7 @@ def test_one_bad_row_refuses_the_whole_write(spark, warehouse, fault, message):
 
 
 def test_the_first_version_wins_and_a_bad_batch_is_refused_alone(spark, warehouse):
-    load.import_stories(warehouse, table(spark, "stories", [story(1, score=10)]))
+    import_stories(warehouse, table(spark, "stories", [story(1, score=10)]))
     rows = [
         *(raw(1, DAY1, score=99), raw(2, DAY1, score=7), raw(2, DAY1, score=3)),
         *(raw(3, DAY2, score=20), raw(None, DAY2)),
@@ -102,7 +104,7 @@ def test_the_finished_tasks_of_a_killed_load_are_not_published_by_the_next(wareh
 
 
 def test_upsert_rewrites_only_the_folders_it_changes(spark, warehouse):
-    load.import_stories(warehouse, table(spark, "stories", [story(1), story(2)]))
+    import_stories(warehouse, table(spark, "stories", [story(1), story(2)]))
     load_items(warehouse, [raw(3, DAY1)])
     folder = Path(warehouse.stories.folder.path)
     untouched = files_under(folder / f"loaded_on={DAY1}")
@@ -122,7 +124,7 @@ def test_upsert_rewrites_only_the_folders_it_changes(spark, warehouse):
 def test_upsert_leaves_other_months_of_imported_history_alone(spark, warehouse):
     january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     history = [story(1, at(january)), story(2, at(february)), story(3, None), story(4, None), story(5, at(DAY1))]
-    load.import_stories(warehouse, table(spark, "stories", history))
+    import_stories(warehouse, table(spark, "stories", history))
     load_items(warehouse, [raw(6, DAY1)])
     folder = Path(warehouse.stories.folder.path)
     untouched = files_under(folder / f"cohort={january}") | files_under(folder / f"cohort={DAY1}")
@@ -166,7 +168,7 @@ def test_compaction_merges_only_its_own_dates_files(warehouse):
     first, second = (Path(warehouse.stories.folder.path, f"cohort={DAY1}", f"loaded_on={day}") for day in (DAY1, DAY2))
     rows, untouched = values(warehouse.stories.read_partitioned()), files_under(second)
 
-    load.compact_stories(warehouse, [DAY1])
+    compact_stories(warehouse.stories, run_dates=[DAY1])
 
     (merged,) = files_under(first)
     assert pq.read_table(merged)["id"].to_pylist() == [1, 3]
@@ -187,7 +189,7 @@ def test_restore_saves_what_it_can_and_lists_the_rest(spark, warehouse):
 
 def test_refresh_keeps_other_days_and_days_without_stories(spark, warehouse):
     february = dt.date(2024, 2, 1)
-    load.import_stories(warehouse, table(spark, "stories", [story(day.day, at(day)) for day in (DAY1, DAY3, DAY4)]))
+    import_stories(warehouse, table(spark, "stories", [story(day.day, at(day)) for day in (DAY1, DAY3, DAY4)]))
     warehouse.daily_stats.upsert(table(spark, "daily_stats", map(stats_row, (february, DAY1, DAY2, DAY4))))
     for _ in range(2):
         assert values(stats.refresh_days(warehouse, [DAY1, DAY2, DAY3]), "stat_date") == [DAY1, DAY3]

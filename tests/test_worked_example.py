@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from storymill.operators import curation, feeds, leaderboards, rollup
 from storymill.plans.adhoc import register_views, run_sql
 from storymill.plans.dashboard import refresh_dashboard
-from storymill.plans.load import create_tables, import_stories
+from storymill.plans.imports import import_stories
+from storymill.plans.load import create_tables
 from tests.rows import feed_reply, raw, stats_row, story, table, values
 
 JAN4, JAN5, JAN6 = (dt.date(2024, 1, day) for day in (4, 5, 6))
