@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 
 from storymill.queries import catalog
-from storymill.sources.inputs import INPUT_SCHEMAS
 
 QUERIES = catalog()
 EXPECTED_SQL = {
@@ -19,12 +18,11 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 
 def connect(data_dir):
-    """A DuckDB connection with a view of each input table."""
+    """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
