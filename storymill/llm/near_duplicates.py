@@ -16,16 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storymill.llm.arrays import from_binary, lowest_connected, run_offsets, segment_ids, to_binary
 from storymill.llm.frames import id_and_text, map_each_batch, map_whole_groups, spare_names, stored
 from storymill.llm.hyperminhash import REGISTERS, ShingleSets, band_keys, estimate_jaccard, may_reach
 from storymill.operators.components import connected_components
+from storymill.operators.prefilter import may_be_among
 from storymill.operators.skew import HotKeys
+from storymill.session import report_frame
 from storymill.sources.scratch import release
 
 # A document takes one place in a slice for every so many shingles, which bounds the memory of a tile.
 _SHINGLES_PER_PLACE = 2048
+_LINKS = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -64,13 +68,13 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), slic
     comparison = _Comparison(texts, sets, likeness, slice_docs)
 
     members = comparison.bucket_members()
-    links = comparison.links(_slices(members)).unionByName(_links_to_copies(usable, sets))
-    components = connected_components(links)
-    if (late_links := comparison.links_across_slices(members, components)) is not None:
+    links = comparison.links(_slices(members))
+    components = connected_components(links.unionByName(_links_to_copies(usable, sets)))
+    late_links = comparison.links_across_slices(members, components)
+    if not late_links.isEmpty():
         known = components.select(F.col("lowest").alias("a"), F.col("node").alias("b"))
         components = connected_components(late_links.unionByName(known))
-        release(late_links)
-    release(sets, members)
+    release(sets, members, links, late_links)
 
     labelled = _labelled(sketches.select("doc_id", "n_shingles"), components).withColumnRenamed("label", "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -106,22 +110,27 @@ class _Comparison:
             F.count("*").alias("size"), F.min("doc_id").alias("pivot"), self._slices_for(F.sum("places")).alias("slices")
         )
         buckets = stored(buckets.where(F.col("size") > 1))
-        members = stored(_hot_keys(buckets, "bucket", "size").join(bands, buckets.drop("size"), "bucket"))
+        shared = _narrowed(bands, buckets, "bucket")
+        members = stored(_hot_keys(buckets, "bucket", "size").join(shared, buckets.drop("size"), "bucket"))
         release(buckets)
         return members
 
     def links(self, tiles: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect the similar documents of each tile that differ in ``label``."""
-        sketched = tiles.join(self.sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        suspects = map_whole_groups(sketched, "tile", partial(_suspects, likeness=self.likeness), "tile long, doc_id long")
-        confirm = partial(_confirmed, likeness=self.likeness)
-        return map_whole_groups(suspects.join(self.texts, "doc_id"), "tile", confirm, "a long, b long")
-
-    def links_across_slices(self, members: DataFrame, components: DataFrame) -> DataFrame | None:
-        """The links that slicing has kept apart and no other links imply, if there are any."""
+        screen, confirm = (partial(step, likeness=self.likeness) for step in (_suspects, _confirmed))
+        sketches = _narrowed(self.sets, tiles, "doc_id").select("doc_id", "n_shingles", "sketch")
+        suspects = stored(map_whole_groups(tiles.join(sketches, "doc_id"), "tile", screen, "tile long, doc_id long"))
+        texts = _narrowed(self.texts, suspects, "doc_id")
+        links = stored(map_whole_groups(suspects.join(texts, "doc_id"), "tile", confirm, _LINKS))
+        release(suspects)
+        return links
+
+    def links_across_slices(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The links that slicing has kept apart and that no other links imply."""
+        no_links = report_frame(members.sparkSession, [], StructType.fromDDL(_LINKS))
         sliced = members.where(F.col("slices") > 1).drop("pivot", "slices")
         if sliced.isEmpty():
-            return None
+            return no_links
         rest = stored(_labelled(sliced.join(self._loners(sliced), "doc_id", "left_anti"), components))
         groups = rest.groupBy("bucket", "label").agg(F.sum("places").alias("places"))
         buckets = groups.groupBy("bucket").agg(
@@ -131,27 +140,25 @@ class _Comparison:
             self._slices_for(F.sum("places") - F.max("places")).alias("other_slices"),
         )
         unsettled = stored(buckets.where(F.col("other_slices") > 0))
-        links = None
-        if not unsettled.isEmpty():
-            tiles = _slice_pairs(_hot_keys(unsettled, "bucket", "size").join(rest, unsettled, "bucket"))
-            links = stored(self.links(tiles))
+        tiles = _slice_pairs(_hot_keys(unsettled, "bucket", "size").join(rest, unsettled, "bucket"))
+        links = no_links if unsettled.isEmpty() else self.links(tiles)
         release(rest, unsettled)
-        return None if links is None or links.isEmpty() else links
+        return links
 
     def _loners(self, members: DataFrame) -> DataFrame:
         """The members with so many shingles that no other member has that they cannot reach the threshold.
 
         A common passage crowds unrelated documents into one bucket; this clears them without comparing pairs.
         """
-        texts = self.texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        schema = "doc_id long, shingle long"
+        texts = _narrowed(self.texts, members, "doc_id").join(members.select("doc_id"), "doc_id", "left_semi")
+        schema = "doc_id long, n_shingles long, shingle long"
         shingles = map_each_batch(texts, partial(_shingled, likeness=self.likeness), schema)
-        holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        unique = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("unique"))
-        sizes = self.sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
-        single = texts.groupBy("doc_id").count().where(F.col("count") == 1)
-        too_unlike = 100 * F.col("unique") > (100 - self.likeness.min_percent) * F.col("n_shingles")
-        return unique.join(sizes, "doc_id").where(too_unlike).join(single, "doc_id", "left_semi").select("doc_id")
+        holder = [F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
+        unshared = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where(F.col("holders") == 1)
+        too_many = 100 * F.col("count") > (100 - self.likeness.min_percent) * F.col("n_shingles")
+        unlike = unshared.groupBy("doc_id", "n_shingles").count().where(too_many)
+        with_one_text = texts.groupBy("doc_id").count().where(F.col("count") == 1)
+        return unlike.join(with_one_text, "doc_id", "left_semi").select("doc_id")
 
     def _slices_for(self, places: Column) -> Column:
         return F.ceil(places / self.slice_docs)
@@ -187,6 +194,11 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("lowest", "doc_id")).drop("lowest")
 
 
+def _narrowed(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The rows that may have a partner. Most have none, and need not be shuffled to find that out."""
+    return rows.where(may_be_among(F.col(key), partners.select(key), partners.count()))
+
+
 def _hot_keys(groups: DataFrame, key: str, size: str) -> HotKeys:
     return HotKeys.from_counts(groups.select(key, size), groups.agg(F.sum(size)).first()[0] or 0)
 
@@ -203,7 +215,8 @@ def _sketched(docs: pa.RecordBatch, likeness: Likeness) -> dict:
 
 def _shingled(docs: pa.RecordBatch, likeness: Likeness) -> dict:
     sets = ShingleSets.of(docs["text"], likeness.shingle_words)
-    return {"doc_id": docs["doc_id"].take(segment_ids(sets.sizes)), "shingle": sets.hashes.view(np.int64)}
+    owner = segment_ids(sets.sizes)
+    return {"doc_id": docs["doc_id"].take(owner), "n_shingles": sets.sizes[owner], "shingle": sets.hashes.view(np.int64)}
 
 
 def _registers(docs: pa.RecordBatch) -> np.ndarray:
