@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storymill.llm.arrays import from_binary, mix64, offsets_of, run_offsets, segment_sums, to_binary
 from storymill.llm.frames import Batches, id_and_text, map_batches, map_each_batch, spare_names, stored, text_bytes
-from storymill.llm.super_kmers import PLACE, SuperKmers, Windows
+from storymill.llm.super_kmers import PLACE, Parcels, SuperKmers, Windows
 from storymill.session import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -44,9 +44,10 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes
     rows = id_and_text(docs).dropna().withColumn("checksum", F.crc32("text"))
     buckets = max(math.ceil(text_bytes(rows) / bucket_bytes), 4 * shuffle_partitions(docs.sparkSession))
     crowded = _crowded_minimisers(rows, window, bucket_bytes // _BYTES_PER_WORD)
-    pack = partial(_parcels, window=window, crowded=crowded, buckets=buckets)
-    parcels = map_each_batch(rows, pack, "bucket long, strings binary, places binary")
-    return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), partial(_repeats, window=window), _STRETCHES)
+    dictionary = _compression_dictionary(rows)
+    pack = partial(_parcels, window=window, crowded=crowded, buckets=buckets, dictionary=dictionary)
+    parcels = map_batches(rows, pack, Parcels.SCHEMA).repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(parcels, partial(_repeats, window=window, dictionary=dictionary), _STRETCHES)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
@@ -86,26 +87,35 @@ def _crowded_minimisers(docs: DataFrame, window: int, max_words: int) -> np.ndar
         return {"minimiser": routes[runs[:-1]].view(np.int64), "words": np.diff(runs) + window - 1}
 
     probed = docs.where(F.pmod(F.xxhash64("doc_id"), _PROBED_ONE_IN) == 0)
-    totals = map_each_batch(probed, loads, "minimiser long, words long").groupBy("minimiser").agg(F.sum("words").alias("words"))
+    kmers = map_each_batch(probed, loads, "minimiser long, words long")
+    totals = kmers.groupBy("minimiser").agg(F.sum("words").alias("words"))
     heaviest = totals.where(F.col("words") * _PROBED_ONE_IN > max_words).orderBy(F.desc("words")).limit(_MAX_CROWDED)
     return np.sort(heaviest.toArrow()["minimiser"].to_numpy().view(np.uint64))
 
 
-def _parcels(docs: pa.RecordBatch, window: int, crowded: np.ndarray, buckets: int) -> dict:
-    """A batch's super-k-mers by bucket. Those already known to repeat go to any bucket, without their words."""
-    kmers, routes = SuperKmers.cut(docs, window, crowded)
-    is_settled = kmers.is_later_copy()
-    routes[is_settled] += kmers.places["doc_id"][is_settled].astype(np.uint64)
-    lightened = SuperKmers(pc.if_else(is_settled, "", kmers.strings), kmers.places)
-    return lightened.parcels((mix64(routes) % buckets).astype(np.int64))
+def _compression_dictionary(docs: DataFrame) -> bytes:
+    """Learnt from a megabyte of examples. It makes the shuffle smaller and has no bearing on the result."""
+    examples = docs.select(F.substring(F.col("text").cast("binary"), 1, 2048)).take(512)
+    return Parcels.dictionary_for([bytes(example) for (example,) in examples])
 
 
-def _repeats(batches: Batches, window: int) -> Batches:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, bucket in groupby(parcels, itemgetter("bucket")):
+def _parcels(batches: Batches, window: int, crowded: np.ndarray, buckets: int, dictionary: bytes) -> Batches:
+    """Each batch's super-k-mers by bucket. Those already known to repeat go to any bucket, without their words."""
+    parcels = Parcels(dictionary)
+    for docs in batches:
+        kmers, routes = SuperKmers.cut(docs, window, crowded)
+        is_settled = kmers.is_later_copy()
+        routes[is_settled] += kmers.places["doc_id"][is_settled].astype(np.uint64)
+        lightened = SuperKmers(pc.if_else(is_settled, "", kmers.strings), kmers.places)
+        yield parcels.pack(lightened, (mix64(routes) % buckets).astype(np.int64))
+
+
+def _repeats(batches: Batches, window: int, dictionary: bytes) -> Batches:
+    parcels, rows = Parcels(dictionary), (row for batch in batches for row in batch.to_pylist())
+    for _, bucket in groupby(rows, itemgetter("bucket")):
         unsettled = SuperKmers.empty()
         for load in _loads(bucket):
-            kmers = unsettled + SuperKmers.unpacked(load)
+            kmers = unsettled + parcels.unpack(load)
             is_settled = (pc.binary_length(kmers.strings).to_numpy() == 0) | kmers.is_later_copy()
             yield _as_batch(kmers.places[is_settled])
             unsettled = kmers.where(~is_settled)

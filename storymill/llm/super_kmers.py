@@ -8,6 +8,7 @@ single string, and the shuffle carries about three times the text, however long
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,23 @@ import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from storymill.llm.arrays import from_binary, mix64, offsets_of, ranges, run_offsets, segment_ids, to_lists, window_hashes
+from storymill.llm.arrays import (
+    from_binary,
+    mix64,
+    offsets_of,
+    ranges,
+    run_offsets,
+    segment_ids,
+    to_lists,
+    window_hashes,
+)
 from storymill.llm.words import Words
 
 # Where a stretch of words lies: in which text (its document and checksum), from which word, and for how many.
 PLACE = np.dtype([("doc_id", "<i8"), ("checksum", "<u4"), ("first_word", "<u4"), ("n_words", "<u4")])
 
 _MINIMISER_WORDS = 4
+_DICTIONARY_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -116,27 +127,43 @@ class SuperKmers:
         places["n_words"] = np.diff(runs) + width - 1
         return places
 
-    def parcels(self, buckets: np.ndarray) -> dict:
-        """One compressed row for each bucket: ``bucket``, ``strings`` and ``places``."""
+
+class Parcels:
+    """Packs the super-k-mers that a batch sends to one bucket into one compressed row, and unpacks such rows.
+
+    The more buckets there are, the smaller the parcels. A shared ``dictionary`` keeps small ones compressible.
+    """
+
+    SCHEMA = "bucket long, strings binary, places binary"
+
+    def __init__(self, dictionary: bytes) -> None:
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        self._compress = zstandard.ZstdCompressor(level=1, dict_data=shared, write_dict_id=False).compress
+        self._decompress = zstandard.ZstdDecompressor(dict_data=shared).decompress
+
+    @staticmethod
+    def dictionary_for(examples: list[bytes]) -> bytes:
+        """A dictionary for texts like the examples; empty if they are too few to learn one from."""
+        try:
+            return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=64, d=6, level=1).as_bytes()
+        except zstandard.ZstdError:
+            return b""
+
+    def pack(self, kmers: SuperKmers, buckets: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(buckets, kind="stable")
-        data, offsets = from_binary(pc.binary_join_element_wise(self.strings.take(order), "", "\n"))
+        data, offsets = from_binary(pc.binary_join_element_wise(kmers.strings.take(order), "", "\n"))
         # Storing the places byte by byte, each byte of all of them in turn, lets the constant ones compress.
-        place_bytes = self.places[order].view(np.uint8).reshape(-1, PLACE.itemsize)
-        runs, compress = run_offsets(buckets[order]), zstandard.ZstdCompressor(level=1).compress
-        return {
-            "bucket": buckets[order][runs[:-1]],
-            "strings": pa.array([compress(data[offsets[a] : offsets[b]]) for a, b in zip(runs, runs[1:])], pa.binary()),
-            "places": pa.array([compress(place_bytes[a:b].T.tobytes()) for a, b in zip(runs, runs[1:])], pa.binary()),
-        }
-
-    @classmethod
-    def unpacked(cls, parcels: Sequence[dict]) -> "SuperKmers":
-        """The content of rows that ``parcels`` made."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        text = pa.array([b"".join(decompress(parcel["strings"]) for parcel in parcels)]).view(pa.string())
-        planes = [np.frombuffer(decompress(parcel["places"]), np.uint8).reshape(PLACE.itemsize, -1) for parcel in parcels]
-        places = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), PLACE)
-        return cls(pc.split_pattern(text, "\n").flatten()[:-1], places)
+        place_bytes = kmers.places[order].view(np.uint8).reshape(-1, PLACE.itemsize)
+        runs = run_offsets(buckets[order])
+        strings = pa.array([self._compress(data[offsets[a] : offsets[b]]) for a, b in pairwise(runs)], pa.binary())
+        places = pa.array([self._compress(place_bytes[a:b].T.tobytes()) for a, b in pairwise(runs)], pa.binary())
+        return pa.record_batch({"bucket": buckets[order[runs[:-1]]], "strings": strings, "places": places})
+
+    def unpack(self, parcels: Sequence[dict]) -> SuperKmers:
+        text = pa.array([b"".join(self._decompress(parcel["strings"]) for parcel in parcels)]).view(pa.string())
+        planes = [np.frombuffer(self._decompress(parcel["places"]), np.uint8) for parcel in parcels]
+        place_bytes = np.concatenate([plane.reshape(PLACE.itemsize, -1) for plane in planes], axis=1).T
+        return SuperKmers(pc.split_pattern(text, "\n").flatten()[:-1], np.frombuffer(place_bytes.tobytes(), PLACE))
 
 
 def _has_earlier(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
