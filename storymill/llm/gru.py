@@ -9,7 +9,9 @@ States are held as ``(feature, lane)`` so that every gate is one contiguous bloc
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,7 @@ _LEARNING_RATE = 0.2
 _INITIAL_SQUARES = 10.0
 # A low update gate lets the state begin as a slow average, so that long contexts are learned early.
 _UPDATE_GATE_BIAS = -2.0
+_SAFE_EXPONENT = 70
 
 
 class Layers(NamedTuple):
@@ -109,23 +112,25 @@ class Network:
         totals, longest_first = np.zeros(len(lengths)), np.argsort(-lengths, kind="stable")
         layers = self.layers(self.weights)
         for first in range(0, len(lengths), _MAX_LANES):
-            docs = longest_first[first : first + _MAX_LANES]
+            docs, start = longest_first[first : first + _MAX_LANES], 0
             state = np.zeros((self.hidden, len(docs)), self.weights.dtype)
-            for start in range(0, lengths[docs[0]], window):
-                docs = docs[lengths[docs] > start]
-                steps = np.arange(start, start + window)[:, None]
+            while len(docs):
+                # As documents end, the others go on in longer windows.
+                steps = np.arange(start, start + window * math.isqrt(_MAX_LANES // len(docs)))[:, None]
                 places = offsets[docs] + np.minimum(steps, lengths[docs] - 1)
                 inputs = np.where(steps > 0, symbols[places - 1], END)
-                outputs, state, _ = self._forward(layers, layers.embedding[inputs], inputs != END, state[:, : len(docs)])
+                outputs, state, _ = self._forward(layers, layers.embedding.take(inputs, axis=0), inputs != END, state[:, : len(docs)])
                 logs, _ = self._predict(layers, outputs, symbols[places].ravel())
                 totals[docs] += logs.reshape(places.shape).sum(axis=0, where=steps < lengths[docs], dtype=np.float64)
+                start += len(steps)
+                docs = docs[lengths[docs] > start]
         return totals
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's summed loss, and the state after it. Symbols are ``(step, lane)``."""
         flat, size = np.zeros_like(self.weights), self.hidden
         layers, gradients = self.layers(self.weights), self.layers(flat)
-        embedded, continues = layers.embedding[inputs], inputs != END
+        embedded, continues = layers.embedding.take(inputs, axis=0), inputs != END
         outputs, last_state, steps = self._forward(layers, embedded, continues, state)
         _, output_errors = self._predict(layers, outputs, targets.ravel(), gradients)
         output_errors = output_errors.reshape(*inputs.shape, size + 1)
@@ -141,13 +146,13 @@ class Network:
             recall_error = candidate_error * reset
             np.multiply(error * update, candidate - previous, out=gate_errors[:size])
             np.multiply(recall_error * recalled, 1 - reset, out=gate_errors[size : 2 * size])
-            gradients.gate_bias[:, 0] += gate_errors.sum(axis=1)
+            gradients.gate_bias[:, 0] += gate_errors @ np.ones_like(error[0])
             gradients.from_input[:] += gate_errors @ embedded[t]
             input_errors[:, t] = layers.from_input.T @ gate_errors
             gate_errors[2 * size :] = recall_error
             gradients.from_state[:] += gate_errors @ previous.T
             error += layers.from_state.T @ gate_errors
-            error *= continues[t].astype(error.dtype)
+            error[:, ~continues[t]] = 0
 
         read = inputs.ravel().astype(np.intp)
         for feature, errors in enumerate(input_errors):
@@ -160,10 +165,11 @@ class Network:
         """Run one window. The outputs are one row for each symbol read: the new state, and a 1 for the bias."""
         size, steps = self.hidden, []
         outputs = np.ones((*continues.shape, size + 1), state.dtype)
-        for t, keep in enumerate(continues.astype(state.dtype)):
-            previous = state * keep
-            gates, recalled = layers.from_input @ embedded[t].T, layers.from_state @ previous
-            gates += layers.gate_bias
+        all_gates = layers.from_input @ embedded.transpose(0, 2, 1)
+        all_gates += layers.gate_bias
+        for t, (gates, all_continue) in enumerate(zip(all_gates, continues.all(axis=1))):
+            previous = state if all_continue else state * continues[t].astype(state.dtype)
+            recalled = layers.from_state @ previous
             switches, candidate = gates[: 2 * size], gates[2 * size :]
             switches += recalled[: 2 * size]
             _sigmoid_in_place(switches)
@@ -181,33 +187,44 @@ class Network:
         """The log probability of each target. Given ``gradients``, fills the outputs' and returns their errors."""
         class_sizes = np.diff(self.class_offsets)
         classes = np.repeat(np.arange(len(class_sizes), dtype=np.uint16), class_sizes)[targets]
-        logs, errors = _softmax(layers.class_output, outputs, classes, gradients and gradients.class_output)
-        by_class = np.argsort(classes, kind="stable")
-        row_offsets = offsets_of(np.bincount(classes, minlength=len(class_sizes)))
-        for group in np.flatnonzero((class_sizes > 1) & (np.diff(row_offsets) > 0)):
-            rows = by_class[row_offsets[group] : row_offsets[group + 1]]
-            members = slice(*self.class_offsets[group : group + 2])
-            gradient = gradients and gradients.symbol_output[members]
-            within = _softmax(layers.symbol_output[members], outputs[rows], targets[rows] - members.start, gradient)
-            logs[rows] += within[0]
-            if gradients:
-                errors[rows] += within[1]
-        return logs, errors
+        by_class, places = np.argsort(classes, kind="stable"), np.empty(len(targets), np.intp)
+        places[by_class] = np.arange(len(targets))
+        outputs, targets = outputs.take(by_class, axis=0), targets.take(by_class)
+        row_offsets = offsets_of(np.bincount(classes, minlength=len(class_sizes))).tolist()
+
+        # Outputs lie between -1 and 1, so small weights cannot overflow, which spares two passes over the scores.
+        largest = max((np.abs(weights) @ np.ones_like(weights[0])).max() for weights in layers[-2:])
+        softmax = partial(_softmax, shifted=largest > _SAFE_EXPONENT)
+        logs, errors = softmax(layers.class_output, outputs, classes[by_class], gradients and gradients.class_output)
+        for rows, members in zip(_slices(row_offsets), _slices(self.class_offsets.tolist())):
+            if rows.stop > rows.start and members.stop > members.start + 1:
+                gradient = gradients and gradients.symbol_output[members]
+                within = softmax(layers.symbol_output[members], outputs[rows], targets[rows] - members.start, gradient)
+                logs[rows] += within[0]
+                if gradients:
+                    errors[rows] += within[1]
+        return logs.take(places) * math.log(2), gradients and errors.take(places, axis=0)
+
+
+def _slices(offsets: list[int]) -> Iterator[slice]:
+    return map(slice, offsets, offsets[1:])
 
 
 def _softmax(
-    weights: np.ndarray, outputs: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
+    weights: np.ndarray, outputs: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None, shifted: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    chosen = (targets, np.arange(len(targets)))
-    scores = weights @ outputs.T
-    scores -= scores.max(axis=0)
-    logs = scores[chosen]
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    logs -= np.log(totals)
+    """The targets' binary log probabilities. Powers of two are taken twice as fast as those of e."""
+    chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
+    scores = (weights / math.log(2)) @ outputs.T
+    if shifted:
+        scores -= scores.max(axis=0)
+    logs = scores.take(chosen)
+    totals = np.exp2(scores, out=scores).sum(axis=0)
+    logs -= np.log2(totals)
     if gradient is None:
         return logs, None
     scores *= 1 / totals
-    scores[chosen] -= 1
+    scores.ravel()[chosen] -= 1
     np.matmul(scores, outputs, out=gradient)
     return logs, scores.T @ weights
 
