@@ -3,8 +3,10 @@
 Everything is a column expression over one row, so the job is a single scan without a shuffle or Python.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ BOILERPLATE_PHRASES = (
 )
 
 _REPEAT_WINDOW = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -94,9 +97,10 @@ def _failed(line: Column, rules: QualityRules) -> Column:
             return 100 * F.regexp_count(line, F.lit(pattern)).cast("long") > percent * n_words
 
         is_short = n_words <= rules.max_notice_words
-        is_notice = is_short & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
-        is_caption = is_short & F.lower(line).rlike(rf"^\PL*(?:{'|'.join(MENU_CAPTIONS)})\PL*\z")
-        ends_sentence = line.rlike(rf"{SENTENCE_END}(?:{SPACE}+{WORD}){{0,{rules.max_trailing_words}}}{SPACE}*\z")
+        is_notice = is_short & _using(F.lower(line), _has_stock_phrase)
+        is_caption = is_short & line.rlike(rf"(?i)^\PL*+(?:{'|'.join(MENU_CAPTIONS)})\PL*\z")
+        tail = rf"(?:{SPACE}+{WORD}){{0,{rules.max_trailing_words}}}{SPACE}*\z"
+        ends_sentence = line.endswith(".") | line.rlike(SENTENCE_END + tail)
         return (
             F.when(n_words == 0, None)
             .when(is_notice, "boilerplate")
@@ -107,6 +111,10 @@ def _failed(line: Column, rules: QualityRules) -> Column:
     return _using(_count(words_of(line)), judge)
 
 
+def _has_stock_phrase(line: Column) -> Column:
+    return reduce(operator.or_, map(line.contains, BOILERPLATE_PHRASES))
+
+
 def _text_measures(text: Column, words: Column) -> dict[str, Column]:
     return {
         "n_words": _count(words),
@@ -131,24 +139,41 @@ def _line_measures(lines: Column) -> dict[str, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows next to each other."""
+    """How many words lie in a window that occurs twice.
+
+    Sorting brings equal windows together. It is done first on plain numbers, a hash above the window's start,
+    which is fast and leaves few windows; those are then sorted by their words.
+    """
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(window.alias("window"), start.alias("start"))
+    def window_at(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _REPEAT_WINDOW))]
 
-    def with_twin(windows: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), _START_BITS).bitwiseOR(start)
 
-        return F.filter(windows, has_twin)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("window"), start.alias("start"))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at))
-    covered = F.transform(_using(in_order, with_twin), lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), numbered)
+    likely = _with_twin(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _with_twin(F.transform(likely, spelled), lambda entry: entry["window"])["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
     return _count(F.array_distinct(F.flatten(covered)))
 
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def twins(in_order: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(in_order, place - 1))) | (key(entry) == key(F.get(in_order, place + 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return _using(F.sort_array(entries), twins)
+
+
 def _using(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function(value)``, with the value computed once however often the function reads it."""
     return F.transform(F.array(value), function)[0]
