@@ -4,15 +4,27 @@ After Chen and Goodman, "An empirical study of smoothing techniques for language
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from storymill.llm.arrays import offsets_of, ranges, row_hashes, segment_sums
+from storymill.llm.arrays import (
+    from_binary,
+    offsets_of,
+    ranges,
+    row_hashes,
+    run_offsets,
+    segment_ids,
+    segment_sums,
+    to_binary,
+)
 
 _SPACE = ord(" ")
+_SLICE_BYTES = 1 << 20
 # Under the single characters lies an even distribution over this many, the same for every language.
 _ALPHABET_SIZE = 1 << 12
 # The discounts are estimated from the counts, and kept from the extremes that tiny samples give.
@@ -54,6 +66,22 @@ class Grams:
         return cls(windows[examples], ids, offsets_of(counts), np.logical_or.reduceat(is_letter, offsets[:-1]))
 
 
+def grams_in_slices(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, Grams]]:
+    """The texts' n-grams, about a megabyte at a time, with the number of the text that each part belongs to.
+
+    A longer text is parted between characters, so that memory does not grow with its length.
+    """
+    data, offsets = from_binary(texts)
+    parts = -(-np.diff(offsets) // _SLICE_BYTES)
+    owners = segment_ids(parts)
+    starts = offsets[owners] + ranges(np.zeros_like(parts), parts) * _SLICE_BYTES
+    while (within_character := (data[starts] >> 6 == 0b10) & (starts > offsets[owners])).any():
+        starts -= within_character
+    pieces = to_binary(data, np.append(starts, len(data)))
+    for first, stop in pairwise(run_offsets(starts // _SLICE_BYTES)):
+        yield owners[first:stop], Grams.of(pieces[first:stop], order)
+
+
 def _normalised(code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each character in lower case, or a space unless it is a letter or mark; and whether it is a letter."""
     counts = np.bincount(code_points)
@@ -111,7 +139,6 @@ class CharacterModel:
             probability = own.get(gram, 0) + left_over.get(context, 1) * probability
         return -np.log2(probability)
 
-    def cross_entropy(self, grams: Grams) -> np.ndarray:
-        """The bits per character of each text; 0 for one without n-grams."""
-        total = segment_sums(self.bits(grams.distinct).take(grams.ids), grams.offsets)
-        return total / np.maximum(np.diff(grams.offsets), 1)
+    def total_bits(self, grams: Grams) -> np.ndarray:
+        """The bits that the model needs for each text."""
+        return segment_sums(self.bits(grams.distinct).take(grams.ids), grams.offsets)

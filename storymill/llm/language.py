@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storymill.llm.arrays import from_binary, run_offsets, to_binary, to_lists
+from storymill.llm.arrays import from_binary, to_binary, to_lists
 from storymill.llm.frames import Batches, limit_batches, map_batches, map_each_batch, spare_names, stored
-from storymill.llm.kneser_ney import CharacterModel, Grams
+from storymill.llm.kneser_ney import CharacterModel, grams_in_slices
 from storymill.sources.scratch import release
 
 UNDETERMINED = "und"
@@ -29,7 +29,6 @@ _CALIBRATION_EVERY = 5
 _MAX_CALIBRATION_DOCS = 20_000
 _OWN_TEXTS_ACCEPTED = 0.99
 _TEMPERATURES = np.geomspace(1, 64, 25)
-_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,13 +44,12 @@ class LanguageModels:
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character, by text and language; and the characters scored, 0 for a text without a letter."""
         bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
-        slices = run_offsets(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES)
-        for start, stop in zip(slices, slices[1:]):
-            grams = Grams.of(texts[start:stop], self.order)
-            lengths[start:stop] = np.diff(grams.offsets) * grams.has_letter
-            for language, model in enumerate(self.models):
-                bits[start:stop, language] = model.cross_entropy(grams)
-        return bits, lengths
+        has_letter = np.zeros(len(texts), bool)
+        for owners, grams in grams_in_slices(texts, self.order):
+            has_letter[owners[grams.has_letter]] = True
+            np.add.at(lengths, owners, np.diff(grams.offsets))
+            np.add.at(bits, owners, np.column_stack([model.total_bits(grams) for model in self.models]))
+        return bits / np.maximum(lengths, 1)[:, None], lengths * has_letter
 
     def log_probabilities(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By text and language. What is missing from a row's total is the chance of an unknown language."""
@@ -98,7 +96,8 @@ def train_languages(labelled: DataFrame, order: int = 4, sample_bytes: int = 8 <
         raise ValueError("order must be 2 or more")
     sample = stored(_sample(labelled, sample_bytes))
     is_held_back = F.col("place") % _CALIBRATION_EVERY == 0
-    counted = map_batches(sample.where(~is_held_back), partial(_count_grams, order=order), "lang string, gram binary, n long")
+    count = partial(_count_grams, order=order)
+    counted = map_batches(sample.where(~is_held_back), count, "lang string, gram binary, n long")
     counts = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     if counts.count() > MAX_GRAMS:
         raise ValueError(f"the models would hold over {MAX_GRAMS} n-grams; lower the order or sample_bytes")
@@ -151,10 +150,10 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
 def _count_grams(batches: Batches, order: int) -> Batches:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
-            grams = Grams.of(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
-            count = len(grams.distinct)
-            packed = to_binary(grams.distinct.ravel(), np.arange(count + 1) * order)
-            yield pa.record_batch({"lang": pa.repeat(lang, count), "gram": packed, "n": np.bincount(grams.ids)})
+            for _, grams in grams_in_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
+                count = len(grams.distinct)
+                packed = to_binary(grams.distinct.ravel(), np.arange(count + 1) * order)
+                yield pa.record_batch({"lang": pa.repeat(lang, count), "gram": packed, "n": np.bincount(grams.ids)})
 
 
 def _estimated(counts: pa.Table, order: int) -> LanguageModels:

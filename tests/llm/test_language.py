@@ -62,13 +62,21 @@ def test_the_whole_text_decides_and_its_neighbours_do_not(models):
     assert alone[0].as_py()["lang_pred"] == "bb" and alone[0] == among[1]
 
 
+def test_a_text_of_several_megabytes_scores_like_its_parts(models):
+    part = prose(1, 2000, "cc") + "\n"
+    (once, repeated), lengths = models.cross_entropies(pa.array([part, part * 200]))
+    assert repeated == pytest.approx(once, rel=1e-3) and 0 <= lengths[1] - 200 * lengths[0] <= 3
+
+
 def test_odd_rows_train_and_are_identified(spark):
     docs = with_clashing_columns(frame(spark, ODD_ROWS))
     rows = identify_languages(docs, train_languages(docs)).collect()
     assert Counter(row[:5] for row in rows) == Counter(ODD_ROWS) and all(row.found == "own found" for row in rows)
     for row in rows:
-        has_letter = any(character.isalpha() for character in row.text or "")
-        assert row.lang_pred in ("aa", "bb") if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(character.isalpha() for character in row.text or ""):
+            assert row.lang_pred in ("aa", "bb")
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
 @pytest.mark.parametrize("rows", [[], [document(1, "some text", lang=None)], [document(1, "123")]])
