@@ -88,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     copies = group_near_duplicates(docs, likeness).where(~F.col("kept")).select("doc_id")
     (place,) = spare_names(docs, "place")
     originals = docs.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
-    numbered = originals.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))))
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    numbered = originals.withColumn(place, F.row_number().over(by_text))
     return docs.where(F.col("doc_id").isNull()).unionByName(numbered.where(F.col(place) == 1).drop(place))
 
 
@@ -107,7 +108,9 @@ class _Comparison:
         rows = self.sets.select("doc_id", "n_shingles", "sketch")
         bands = map_each_batch(rows, partial(_banded, likeness=self.likeness), schema)
         buckets = bands.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("pivot"), self._slices_for(F.sum("places")).alias("slices")
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("pivot"),
+            self._slices_for(F.sum("places")).alias("slices"),
         )
         buckets = stored(buckets.where(F.col("size") > 1))
         shared = _narrowed(bands, buckets, "bucket")
@@ -118,10 +121,14 @@ class _Comparison:
     def links(self, tiles: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect the similar documents of each tile that differ in ``label``."""
         screen, confirm = (partial(step, likeness=self.likeness) for step in (_suspects, _confirmed))
-        sketches = _narrowed(self.sets, tiles, "doc_id").select("doc_id", "n_shingles", "sketch")
-        suspects = stored(map_whole_groups(tiles.join(sketches, "doc_id"), "tile", screen, "tile long, doc_id long"))
-        texts = _narrowed(self.texts, suspects, "doc_id")
-        links = stored(map_whole_groups(suspects.join(texts, "doc_id"), "tile", confirm, _LINKS))
+        in_many_tiles = HotKeys.of(tiles, "doc_id")
+
+        def joined(members: DataFrame, details: DataFrame) -> DataFrame:
+            return in_many_tiles.join(members, _narrowed(details, members, "doc_id"), "doc_id")
+
+        sketched = joined(tiles, self.sets.select("doc_id", "n_shingles", "sketch"))
+        suspects = stored(map_whole_groups(sketched, "tile", screen, "tile long, doc_id long"))
+        links = stored(map_whole_groups(joined(suspects, self.texts), "tile", confirm, _LINKS))
         release(suspects)
         return links
 
@@ -166,8 +173,8 @@ class _Comparison:
 
 def _slices(members: DataFrame) -> DataFrame:
     """A tile for each slice of each bucket."""
-    own = F.pmod(F.xxhash64("bucket", "doc_id"), "slices")
-    slices = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))
+    own, every = F.pmod(F.xxhash64("bucket", "doc_id"), "slices"), F.sequence(F.lit(0), F.col("slices") - 1)
+    slices = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(own))
     sliced = members.withColumn("slice", F.explode(slices))
     return sliced.select(F.xxhash64("bucket", "slice").alias("tile"), "band", "doc_id", F.col("doc_id").alias("label"))
 
@@ -185,7 +192,8 @@ def _slice_pairs(members: DataFrame) -> DataFrame:
 
 def _links_to_copies(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     copied = sets.where(F.col("copies") > 1)
-    rows, firsts = sketches.select("digest", F.col("doc_id").alias("b")), copied.select("digest", F.col("doc_id").alias("a"))
+    firsts = copied.select("digest", F.col("doc_id").alias("a"))
+    rows = sketches.select("digest", F.col("doc_id").alias("b"))
     return _hot_keys(copied, "digest", "copies").join(rows, firsts, "digest").select("a", "b")
 
 
@@ -215,8 +223,8 @@ def _sketched(docs: pa.RecordBatch, likeness: Likeness) -> dict:
 
 def _shingled(docs: pa.RecordBatch, likeness: Likeness) -> dict:
     sets = ShingleSets.of(docs["text"], likeness.shingle_words)
-    owner = segment_ids(sets.sizes)
-    return {"doc_id": docs["doc_id"].take(owner), "n_shingles": sets.sizes[owner], "shingle": sets.hashes.view(np.int64)}
+    doc = segment_ids(sets.sizes)
+    return {"doc_id": docs["doc_id"].take(doc), "n_shingles": sets.sizes[doc], "shingle": sets.hashes.view(np.int64)}
 
 
 def _registers(docs: pa.RecordBatch) -> np.ndarray:
