@@ -35,6 +35,8 @@ _LISTED_WORDS = 1 << 18
 _MAX_LISTED_BYTES = 64
 # Documents draw one of 32 lots, and a stage trains on the lots from one of these borders to the next.
 _STAGE_BORDERS = (0, 1, 2, 4, 8, 16, 32)
+# A copy reads at most about this many symbols, a few minutes' work, so a lost executor costs no more.
+_SYMBOLS_PER_COPY = 1 << 27
 _AVERAGED_BLOCKS = 16
 _ENCODED = (
     "doc_id long, held_out boolean, symbols binary, n_tokens long, n_listed long, listed_log double, "
@@ -119,10 +121,12 @@ def score_documents(
     network = Network.initial(lexicon.symbol_counts(), hidden, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), _STAGE_BORDERS[-1])
     for low, high in zip(_STAGE_BORDERS, _STAGE_BORDERS[1:]):
-        network = _trained(network, encoded.where(~F.col("held_out") & lot.between(low, high - 1)).select("symbols"))
+        stage = encoded.where(~F.col("held_out") & lot.between(low, high - 1)).select("symbols")
+        network = _trained(network, stage, lexicon.tokens * (high - low) // _STAGE_BORDERS[-1])
 
     n_tokens, has_end = F.col("n_tokens"), int(lexicon.documents > 0)
-    log_counts = F.col("listed_log") + F.coalesce("unlisted_log", F.lit(0.0)) + math.log10(lexicon.documents + SMOOTHING)
+    end_log = math.log10(lexicon.documents + SMOOTHING)
+    log_counts = F.col("listed_log") + F.coalesce("unlisted_log", F.lit(0.0)) + end_log
     base_score = log_counts - n_tokens * math.log10(lexicon.smoothed_tokens)
     score = base_score + F.col("gain")
     scored = _with_gain(encoded.drop("unlisted"), network, np.log(lexicon.symbol_counts() / lexicon.smoothed_tokens))
@@ -155,10 +159,11 @@ def _lexicon(counts: DataFrame, documents: int, listed_words: int, network_words
     return Lexicon(words, listed["n"].to_numpy(), network_words, documents, word_tokens, distinct_words)
 
 
-def _trained(network: Network, docs: DataFrame) -> Network:
-    """The mean of the copies that one task per core has trained, weighted by the symbols that each has read."""
-    trainers = docs.sparkSession.sparkContext.defaultParallelism
-    copies = map_batches(docs.coalesce(trainers), partial(_train_copy, start=network), "block int, read long, values binary")
+def _trained(network: Network, docs: DataFrame, symbols: int) -> Network:
+    """The mean of the copies that whole waves of tasks have trained, weighted by the symbols that each has read."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = docs.coalesce(cores * (symbols // (cores * _SYMBOLS_PER_COPY) + 1))
+    copies = map_batches(parts, partial(_train_copy, start=network), "block int, read long, values binary")
     blocks = copies.groupBy("block").applyInArrow(_mean_block, "block int, values binary").toArrow().sort_by("block")
     if not blocks.num_rows:
         return network
