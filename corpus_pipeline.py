@@ -3,9 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
 with ``n_chars`` brought up to date where they change a text. The operators see only the columns that they need,
 so any others pass through, whatever their names. An empty table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,8 @@ from storymill.llm.near_duplicates import Likeness, drop_near_duplicates
 from storymill.llm.packing import assemble_sequences, pack_pieces
 from storymill.llm.queries import STANDARD_MIX, packing_vocabulary, read_documents
 from storymill.llm.substrings import remove_repeats
+from storymill.schemas import quoted
+from storymill.session import get_session
 from storymill.sources.scratch import release
 
 # Shorter repeats are mostly stock sentences, and cutting those out would tear sound documents.
@@ -56,7 +62,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document comes once for each time that it is drawn, under its own id. Texts without words are never drawn.
     The null source is a source of its own, and null or repeated ids do not matter.
     """
-    return _applied(docs, lambda rows: mixed_documents(mix_sources(rows, STANDARD_MIX)))
+    # Packing deals the mix out anew, so shards would only cut documents at their borders.
+    recipe = replace(STANDARD_MIX, shards=1)
+    return _applied(docs, lambda rows: mixed_documents(mix_sources(rows, recipe)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,11 +97,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _applied(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The operator's rows and texts, under the documents' own columns."""
-    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in docs.columns}
-    others = F.struct(*(column for name, column in columns.items() if name != "text"))
-    result = operator(docs.select("doc_id", "text", "source", F.octet_length("text").alias("old_bytes"), others.alias("others")))
-    restored = {name: F.col("others")[name] for name in columns} | {"text": F.col("text")}
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("others")
+    result = operator(docs.select("doc_id", "text", "source", F.octet_length("text").alias("old_bytes"), others))
+    restored = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in restored:
         is_cut = F.octet_length("text") != F.col("old_bytes")
         restored["n_chars"] = F.when(is_cut, F.length("text")).otherwise(restored["n_chars"])
     return result.select(*(column.alias(name) for name, column in restored.items()))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="path or URI of the folder that holds documents.parquet")
+    parser.add_argument("output", help="path or URI of a new Parquet folder for the sequences")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
