@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from storymill.llm.arrays import lowest_connected, offsets_of, ranges, segment_ids, to_lists
+from storymill.llm.arrays import lowest_connected, offsets_of, segment_ids, to_lists
 from storymill.llm.clusters import Clusters
 from storymill.llm.frames import limit_batches, map_each_batch, stored
 from storymill.llm.pruned_graph import NONE, GraphShape, as_rows, build_graph, medoids, paired_dots, range_search
@@ -106,7 +106,7 @@ def _link_counts(found: DataFrame) -> DataFrame:
 
 
 def _audited_search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[DataFrame, float]:
-    """Rows of a ``node``, some of its links as ``n_links``, and a ``lowest`` node it is connected to; and the recall."""
+    """Rows of a ``node``, a part of its ``n_links`` and a ``lowest`` node that it reaches; and the recall."""
     count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return nodes.select("node", F.col("copies").alias("n_links"), F.col("node").alias("lowest")), 1.0
@@ -202,13 +202,15 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch, width: int | None = None) ->
     """The embeddings in double precision, scaled to length 1 and filled up with zeros; and their dimensions."""
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     vectors = np.zeros((len(lengths), width or lengths.max()))
-    vectors[segment_ids(lengths), ranges(np.zeros_like(lengths), lengths)] = pc.list_flatten(rows["embedding"]).to_numpy()
+    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["embedding"]).to_numpy()
     # Dividing by the largest component first keeps the squares from overflowing or vanishing.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), lengths
 
 
-def _compare_with_all(nodes: pa.RecordBatch, ids: np.ndarray, queries: np.ndarray, lengths: np.ndarray, min_cosine: float) -> dict:
+def _compare_with_all(
+    nodes: pa.RecordBatch, ids: np.ndarray, queries: np.ndarray, lengths: np.ndarray, min_cosine: float
+) -> dict:
     counts = np.zeros(len(ids), np.int64)
     for start in range(0, nodes.num_rows, _AUDIT_ROWS_PER_BLOCK):
         block = nodes.slice(start, _AUDIT_ROWS_PER_BLOCK)
@@ -237,7 +239,8 @@ def _search_shard(visit: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     is_link[is_link] = paired_dots(units, a[is_link], units, b[is_link]) >= min_cosine
     a, b = a[is_link], b[is_link]
     n_links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-    return pa.table({"node": ids, "n_links": n_links, "lowest": ids[lowest_connected(len(ids), a, b)]}).filter(n_links > 0)
+    lowest = ids[lowest_connected(len(ids), a, b)]
+    return pa.table({"node": ids, "n_links": n_links, "lowest": lowest}).filter(n_links > 0)
 
 
 def _candidates(

@@ -77,8 +77,9 @@ class Network:
         layers.from_input[:] = random.normal(0, hidden**-0.5, layers.from_input.shape)
         layers.from_state[:] = random.normal(0, 0.5 * hidden**-0.5, layers.from_state.shape)
         layers.gate_bias[:hidden] = _UPDATE_GATE_BIAS
-        layers.class_output[:, -1] = np.log(np.add.reduceat(frequencies, network.class_offsets[:-1]) / frequencies.sum())
-        layers.symbol_output[:, -1] = np.log(frequencies / frequencies.sum())
+        shares = frequencies / frequencies.sum()
+        layers.class_output[:, -1] = np.log(np.add.reduceat(shares, network.class_offsets[:-1]))
+        layers.symbol_output[:, -1] = np.log(shares)
         return network
 
     def layers(self, flat: np.ndarray) -> Layers:
@@ -88,7 +89,8 @@ class Network:
 
     def _shapes(self) -> list[tuple[int, int]]:
         symbols, classes, size = int(self.class_offsets[-1]), len(self.class_offsets) - 1, self.hidden
-        return [(symbols, size), (3 * size, size), (3 * size, size), (3 * size, 1), (classes, size + 1), (symbols, size + 1)]
+        gates = 3 * size
+        return [(symbols, size), (gates, size), (gates, size), (gates, 1), (classes, size + 1), (symbols, size + 1)]
 
     def train(self, symbols: np.ndarray) -> None:
         """One pass of truncated backpropagation over whole documents, laid end to end."""
@@ -119,7 +121,8 @@ class Network:
                 steps = np.arange(start, start + window * math.isqrt(_MAX_LANES // len(docs)))[:, None]
                 places = offsets[docs] + np.minimum(steps, lengths[docs] - 1)
                 inputs = np.where(steps > 0, symbols[places - 1], END)
-                outputs, state, _ = self._forward(layers, layers.embedding.take(inputs, axis=0), inputs != END, state[:, : len(docs)])
+                embedded = layers.embedding.take(inputs, axis=0)
+                outputs, state, _ = self._forward(layers, embedded, inputs != END, state[:, : len(docs)])
                 logs, _ = self._predict(layers, outputs, symbols[places].ravel())
                 totals[docs] += logs.reshape(places.shape).sum(axis=0, where=steps < lengths[docs], dtype=np.float64)
                 start += len(steps)

@@ -134,7 +134,9 @@ def chance_matches(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     return REGISTERS * (joint_density * low).sum(axis=1) / (1 << _MANTISSA_BITS)
 
 
-def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For pairs of sketches: the similarity, corrected for chance matches, and on how many buckets it rests."""
     filled = np.count_nonzero((a & b) < _BORROWED, axis=1)
     matches = np.count_nonzero((a == b) & (a < _BORROWED), axis=1)

@@ -84,7 +84,8 @@ class MixPlan:
         blocks = sum(sainte_lague(targets, round(sum(targets) / block), caps))
         held = [sainte_lague(targets, blocks * shard // recipe.shards, caps) for shard in range(recipe.shards + 1)]
         first_blocks = [
-            random.Random(f"{recipe.seed} {source!r}").randrange(max(size // block, 1)) for source, size in sizes.items()
+            random.Random(f"{recipe.seed} {source!r}").randrange(max(size // block, 1))
+            for source, size in sizes.items()
         ]
         return cls(
             sizes=np.array(list(sizes.values()), np.int64),
@@ -129,7 +130,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     drawn. The null source is a source of its own; one without a weight is not drawn. No rows give no rows.
     """
     spark = docs.sparkSession
-    rank, arc, arc_start, arc_source, source_no = spare_names(docs, "rank", "arc", "arc_start", "arc_source", "source_no")
+    rank, arc, arc_start, name, source_no = spare_names(docs, "rank", "arc", "arc_start", "name", "source_no")
     ranked = docs.withColumns(
         {"size": F.size(words_of(F.col("text"))).cast("long"), rank: F.xxhash64(F.lit(recipe.seed), "doc_id", "text")}
     )
@@ -141,15 +142,15 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = source_totals(arcs, "words")
     plan = MixPlan.of(sizes, recipe)
 
-    schema = StructType.fromDDL(f"{arc_source} string, {source_no} long, source_size long, target double")
+    schema = StructType.fromDDL(f"{name} string, {source_no} long, source_size long, target double")
     sources = report_frame(spark, zip(sizes, range(len(sizes)), sizes.values(), plan.targets), schema)
 
     def numbered(rows: DataFrame) -> DataFrame:
-        same_source = F.col("source").cast("string").eqNullSafe(F.col(arc_source))
-        return rows.drop("source_size", "target").join(F.broadcast(sources), same_source).drop(arc_source)
+        same_source = F.col("source").cast("string").eqNullSafe(F.col(name))
+        return rows.drop("source_size", "target").join(F.broadcast(sources), same_source).drop(name)
 
-    up_to_arc = Window.partitionBy(source_no).orderBy(arc)
-    arc_starts = numbered(arcs).select(source_no, arc, (F.sum("words").over(up_to_arc) - F.col("words")).alias(arc_start))
+    before_arc = F.sum("words").over(Window.partitionBy(source_no).orderBy(arc)) - F.col("words")
+    arc_starts = numbered(arcs).select(source_no, arc, before_arc.alias(arc_start))
     up_to_doc = Window.partitionBy(source_no, arc).orderBy(rank, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col(arc_start) + F.sum("size").over(up_to_doc) - F.col("size")
 

@@ -22,9 +22,12 @@ from storymill.llm.tokenizing import ID_TYPE, PART_BYTES, Vocabulary, tokenized_
 
 SEQUENCE_LENGTH = 1024
 
-_PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 _SEQUENCES = (
-    "sequence_id long, n_tokens long, input_ids array<int>, doc_ids array<long>, starts array<long>, lengths array<long>"
+    "sequence_id long, n_tokens long, input_ids array<int>, "
+    "doc_ids array<long>, starts array<long>, lengths array<long>"
 )
 
 

@@ -77,8 +77,10 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words, lines, measures = spare_names(docs, "words", "lines", "measures")
-    judged = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), _failed(line, rules).alias("rule")))
-    parsed = _computed_once(_computed_once(docs, words, words_of(text)), lines, judged)
+    checked = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), _failed(line, rules).alias("rule"))
+    )
+    parsed = _computed_once(_computed_once(docs, words, words_of(text)), lines, checked)
     columns = _text_measures(text, F.col(words)) | _line_measures(F.col(lines))
     measured = _computed_once(parsed, measures, F.struct(*(value.alias(name) for name, value in columns.items())))
     measured = measured.withColumns({name: F.col(measures)[name] for name in columns}).drop(words, lines, measures)
@@ -92,7 +94,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 def _failed(line: Column, rules: QualityRules) -> Column:
     """The name of the first rule that the line fails, or null."""
 
-    def judge(n_words: Column) -> Column:
+    def first_failure(n_words: Column) -> Column:
         def exceeds(pattern: str, percent: int) -> Column:
             return 100 * F.regexp_count(line, F.lit(pattern)).cast("long") > percent * n_words
 
@@ -108,7 +110,7 @@ def _failed(line: Column, rules: QualityRules) -> Column:
             .when(~ends_sentence | exceeds(f"{SYMBOL}|{SHOUTED_MARKS}", rules.max_mark_percent), "punctuation")
         )
 
-    return _using(_count(words_of(line)), judge)
+    return _using(_count(words_of(line)), first_failure)
 
 
 def _has_stock_phrase(line: Column) -> Column:
@@ -129,12 +131,12 @@ def _line_measures(lines: Column) -> dict[str, Column]:
         return _count(F.filter(lines["rule"], lambda failed: failed == rule))
 
     worded = F.filter(lines["line"], lambda line: line.rlike(WORD))
-    removed = F.filter(lines, lambda judged: judged["rule"].isNotNull())["line"]
+    removed = F.filter(lines, lambda line: line["rule"].isNotNull())["line"]
     return {
         "n_dup_lines": _using(worded, lambda found: _count(found) - _count(F.array_distinct(found))),
         **{f"n_{rule}_lines": failing(rule) for rule in LINE_RULES},
         "lost_chars": _characters(words_of(F.array_join(removed, " "))),
-        "clean_text": F.array_join(F.filter(lines, lambda judged: judged["rule"].isNull())["line"], "\n"),
+        "clean_text": F.array_join(F.filter(lines, lambda line: line["rule"].isNull())["line"], "\n"),
     }
 
 

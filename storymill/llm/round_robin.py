@@ -1,10 +1,10 @@
 """Deficit round-robin over token queues, in a form that can start at any window.
 
-One round fills one window. The queues take turns; each is credited its weight's share of the room that the
+In each window the queues take one turn each. A queue is credited its weight's share of the room that the
 earlier ones left, sends the whole tokens of its credit, and carries the fraction to the next window as its
 deficit. A queue with weight ``w`` that has been offered ``R`` tokens of room in all, against the weight ``W`` of
 itself and the later queues, has therefore sent ``R * w // W`` tokens and carries a deficit of ``R * w % W / W``.
-That gives every partition the exact deficits with which its first window starts, without running the rounds
+That gives every partition the exact deficits with which its first window starts, without filling the windows
 before it.
 """
 
@@ -45,7 +45,7 @@ class RoundRobin:
         if last - first < stop - start:
             windows = np.arange(first, last + 1)
         else:
-            # A light queue sits out most rounds while its deficit grows.
+            # A light queue sits out most windows while its deficit grows.
             windows = np.unique(self._window_of(queue, np.arange(start, stop)))
         earlier_before, own_before = self._sent(queue, windows * self.window)
         earlier_after, own_after = self._sent(queue, (windows + 1) * self.window)

@@ -32,8 +32,21 @@ _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
 # How byte-level vocabularies spell a space and a line break.
 _BYTE_LEVEL_SPACES = ("Ġ", "Ċ")
 _PLAIN_WORD = r"^[ \n]\pL+$"
-# The split pattern of lower-casing word-level vocabularies.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How lower-casing word-level vocabularies prepare and split a text.
+_WORD_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 @dataclass(frozen=True)
@@ -55,14 +68,11 @@ class Vocabulary:
         for token in config["added_tokens"]:
             if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,"):
                 return False
-        match config["normalizer"], config["pre_tokenizer"]:
-            case None, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
-                return True
-            case (
-                {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
-                {"pretokenizers": [{"pattern": pattern, "behavior": "Removed", "invert": True}, {"type": "ByteLevel"}]},
-            ):
-                return pattern == {"Regex": _WORD_PATTERN}
+        match config["pre_tokenizer"]:
+            case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
+                return config["normalizer"] is None
+            case {"pretokenizers": [split, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}:
+                return split == _WORD_SPLIT and config["normalizer"] == _WORD_NORMALIZER
         return False
 
 

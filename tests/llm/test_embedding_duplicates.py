@@ -76,8 +76,8 @@ def test_stacked_codebooks_keep_near_copies_together():
 def test_groups_match_comparing_all_pairs(spark, shard_vectors):
     vectors = planted()
     links = links_by_hand(vectors)
-    settings = IndexSettings(shard_vectors=shard_vectors)
-    found = group_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), 0.95, settings).orderBy("vec_id").toPandas()
+    rows, settings = embeddings(spark, enumerate(vectors.tolist())), IndexSettings(shard_vectors=shard_vectors)
+    found = group_similar_vectors(rows, 0.95, settings).orderBy("vec_id").toPandas()
     true_counts, true_groups = links.sum(axis=1), lowest_connected(len(links), *np.nonzero(links))
     assert (found.n_links <= true_counts).all() and (true_groups[found.component_id] == true_groups).all()
     assert (found.n_links / true_counts)[true_counts > 0].mean() > 0.99 < found.audit_recall[0]

@@ -23,7 +23,9 @@ def test_the_excess_of_a_capped_source_is_shared_again():
 @settings(max_examples=200, deadline=None, database=None)
 def test_apportionment_equals_handing_out_seat_after_seat(parties, seats):
     quotients = sorted(
-        (-Fraction(votes, 2 * held + 1), party) for party, (votes, cap) in enumerate(parties) for held in range(cap) if votes
+        (-Fraction(votes, 2 * held + 1), party)
+        for party, (votes, cap) in enumerate(parties)
+        for held in range(cap if votes else 0)
     )
     won = Counter(party for _, party in quotients[:seats])
     assert sainte_lague([votes for votes, _ in parties], seats, [cap for _, cap in parties]) == [
@@ -58,8 +60,8 @@ def test_each_shard_gets_exactly_its_quota_of_blocks(spark):
 
 def test_a_mix_depends_on_the_seed_and_not_on_the_partitions(spark):
     def taken(partitions, seed):
-        recipe = Recipe(repeating_weights(1, 2), seed=seed)
-        return sorted(mix_sources(frame(spark, numbered_words(), partitions), recipe).select("doc_id", "draws").collect())
+        mix = mix_sources(frame(spark, numbered_words(), partitions), Recipe(repeating_weights(1, 2), seed=seed))
+        return sorted(mix.select("doc_id", "draws").collect())
 
     assert taken(2, 0) == taken(11, 0) != taken(2, 1)
 

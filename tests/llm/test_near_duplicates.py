@@ -8,7 +8,16 @@ import pytest
 from storymill.llm.arrays import offsets_of
 from storymill.llm.hyperminhash import ShingleSets, band_keys, chance_matches, estimate_jaccard, may_reach
 from storymill.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, ascii_lower, document, frame, prose, split_words, with_clashing_columns
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    ascii_lower,
+    document,
+    frame,
+    prose,
+    split_words,
+    with_clashing_columns,
+)
 
 
 def groups_by_hand(rows, width):

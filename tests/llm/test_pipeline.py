@@ -3,7 +3,6 @@ import subprocess
 import sys
 import zlib
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -82,7 +81,8 @@ def test_a_report_equals_its_sql(spark, data_root, odd_folder, name):
     for folder in (data_root / "sf0.001", odd_folder):
         with duckdb.connect() as connection:
             connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
-            expected, report = connection.sql(getattr(queries, f"{name.upper()}_SQL")), getattr(queries, name)(spark, str(folder))
+            expected = connection.sql(getattr(queries, f"{name.upper()}_SQL"))
+            report = getattr(queries, name)(spark, str(folder))
             assert report.columns == expected.columns
             assert_same_rows(report.collect(), expected.fetchall())
 
@@ -90,18 +90,13 @@ def test_a_report_equals_its_sql(spark, data_root, odd_folder, name):
 def test_the_shard_report_describes_the_written_texts(spark, odd_folder):
     texts = [(text or "")[:3000].encode() for _, text, *_ in ODD_ROWS]
     report = queries.shard_contents(spark, str(odd_folder)).select("doc_id", "size", "text_crc32", "law", "grown_shard")
-    assert sorted(report.collect()) == [(i, len(text) + 1, zlib.crc32(text), "rows", None) for i, text in enumerate(texts)]
+    expected = [(number, len(text) + 1, zlib.crc32(text), "rows", None) for number, text in enumerate(texts)]
+    assert sorted(report.collect()) == expected
 
 
-def test_executors_need_no_copy_of_the_library(data_root, tmp_path):
-    script = f"""
-import sys
-sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
-from pyspark.sql import SparkSession
-import corpus_pipeline
-options = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"}}
-spark = SparkSession.builder.master("local[2]").config(map=options).getOrCreate()
-assert corpus_pipeline.run(spark, {str(data_root / "sf0.001")!r}).count() > 100
-"""
+def test_the_job_runs_where_executors_have_no_copy_of_the_library(spark, data_root, tmp_path):
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=600)
+    environment["PYSPARK_SUBMIT_ARGS"] = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    command = [sys.executable, corpus_pipeline.__file__, data_root / "sf0.001", tmp_path / "sequences"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    assert spark.read.parquet(str(tmp_path / "sequences")).where("n_tokens = 1024").count() > 100

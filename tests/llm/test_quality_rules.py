@@ -73,4 +73,5 @@ def test_measures_equal_counting_by_hand(spark):
 def test_cleaning_is_one_scan_without_python(spark, tmp_path, rows):
     frame(spark, rows).write.parquet(str(tmp_path / "docs"))
     kept = clean_lines(spark.read.parquet(str(tmp_path / "docs"))).where("kept")
-    assert kept.collect() == [] and not re.search("Exchange|Python", kept._jdf.queryExecution().executedPlan().toString())
+    assert kept.collect() == []
+    assert not re.search("Exchange|Python", kept._jdf.queryExecution().executedPlan().toString())

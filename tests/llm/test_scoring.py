@@ -74,7 +74,8 @@ def counts_by_hand(rows, is_held_out):
 def test_base_scores_of_odd_rows_equal_counting_by_hand(spark, rows, listed):
     docs = with_clashing_columns(frame(spark, rows))
     scored = score_documents(docs, F.col("doc_id") % 3 == 0, listed_words=listed).collect()
-    assert_same_rows([row[:6] for row in scored], counts_by_hand(rows, lambda doc_id: doc_id is None or doc_id % 3 == 0))
+    expected = counts_by_hand(rows, lambda doc_id: doc_id is None or doc_id % 3 == 0)
+    assert_same_rows([row[:6] for row in scored], expected)
     assert all(-math.inf < row.score < 0 for row in scored)
 
 

@@ -22,7 +22,8 @@ def kept_by_hand(rows, width):
             earliest[window] = min(doc_id, earliest.get(window, doc_id))
     for doc_id, text, *_ in rows:
         words = split_words(text)
-        starts = [start for start, window in enumerate(windows(words)) if doc_id is not None and earliest[window] < doc_id]
+        judged = windows(words) if doc_id is not None else []
+        starts = [start for start, window in enumerate(judged) if earliest[window] < doc_id]
         removed = {start + step for start in starts for step in range(width)}
         result[doc_id, len(words), len(removed), tuple(w for at, w in enumerate(words) if at not in removed)] += 1
     return result
@@ -39,7 +40,8 @@ def patchwork():
     passages += [["again"] * 70, ["to", "and", "fro"] * 30]
     texts = []
     for n in range(200):
-        parts = [draw.choice(passages)[draw.randrange(3) :] for _ in range(draw.randrange(4))] + [prose(n, n % 25).split()]
+        parts = [draw.choice(passages)[draw.randrange(3) :] for _ in range(draw.randrange(4))]
+        parts.append(prose(n, n % 25).split())
         draw.shuffle(parts)
         texts.append("".join(word + draw.choice("    \n\t") for part in parts for word in part))
     return [document(doc_id, text) for doc_id, text in zip(draw.sample(range(-500, 500), 240), texts + texts[:1] * 40)]

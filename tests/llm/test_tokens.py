@@ -89,7 +89,7 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
 
 
 def round_robin_by_hand(sizes, window):
-    """What each queue sends in each window, from running the rounds one by one with explicit deficits."""
+    """What each queue sends in each window, from filling them one by one with explicit deficits."""
     deficits, left, windows = [Fraction(0)] * len(sizes), sum(sizes), []
     while left:
         room, sent = min(window, left), []
@@ -105,7 +105,7 @@ def round_robin_by_hand(sizes, window):
 
 @given(st.lists(st.integers(1, 400), min_size=1, max_size=6), st.integers(1, 40))
 @settings(max_examples=100, deadline=None, database=None)
-def test_the_schedule_equals_running_the_rounds(sizes, window):
+def test_the_schedule_equals_filling_window_after_window(sizes, window):
     schedule, expected = RoundRobin.plan(sizes, sizes, window), round_robin_by_hand(sizes, window)
     for queue, size in enumerate(sizes):
         _, places, lengths = schedule.turns(queue, 0, size)
@@ -142,7 +142,8 @@ def assert_gapless(pieces, length):
 
 def test_every_sequence_holds_the_mix_however_the_queues_are_cut(spark):
     pieces = pack_pieces(frame(spark, mixed_rows()), BYTE_LEVEL, 128).collect()
-    assert sorted(pieces) == sorted(pack_pieces(frame(spark, mixed_rows(), 7), BYTE_LEVEL, 128, part_bytes=4000).collect())
+    in_more_parts = pack_pieces(frame(spark, mixed_rows(), 7), BYTE_LEVEL, 128, part_bytes=4000)
+    assert sorted(pieces) == sorted(in_more_parts.collect())
     assert_gapless(pieces, 128)
     windows = tokens_by_window(pieces)
     total = sum(windows, Counter())
@@ -164,10 +165,12 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark):
     sequences = assemble_sequences(pieces, pad_id=7, length=1000).orderBy("sequence_id").collect()
     found = Counter()
     for row in sequences:
-        places = [(doc, at) for doc, first, n in zip(row.doc_ids, row.starts, row.lengths) for at in range(first, first + n)]
+        parts = zip(row.doc_ids, row.starts, row.lengths)
+        places = [(doc, at) for doc, first, n in parts for at in range(first, first + n)]
         found.update(zip(places, row.input_ids))
         assert len(places) == row.n_tokens and row.input_ids[row.n_tokens :] == [7] * (1000 - row.n_tokens)
-    expected = (((doc, at), token) for doc, text, *_ in ODD_ROWS for at, token in enumerate(whole_ids(BYTE_LEVEL, text)))
+    encoded = ((doc, whole_ids(BYTE_LEVEL, text)) for doc, text, *_ in ODD_ROWS)
+    expected = (((doc, at), token) for doc, ids in encoded for at, token in enumerate(ids))
     assert found == Counter(expected) and all(row.n_tokens == 1000 for row in sequences[:-1])
 
 
@@ -188,6 +191,7 @@ def test_the_token_reports_equal_the_tokenizer_on_whole_texts(spark, data_root):
     pieces, covered = sorted(queries.packed_pieces(spark, str(folder)).collect()), Counter()
     assert_gapless(pieces, 1024)
     for doc_id, start, length, ids_crc32, doc_tokens, *_ in pieces:
-        assert (start, ids_crc32, doc_tokens) == (covered[doc_id], checksum(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        own = ids[doc_id]
+        assert (start, ids_crc32, doc_tokens) == (covered[doc_id], checksum(own[start : start + length]), len(own))
         covered[doc_id] += length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
