@@ -69,7 +69,8 @@ def assign_subjects(stories: DataFrame) -> tuple[DataFrame, DataFrame]:
     titles = written(only_titled(stories).select("id", "title", "score", title_tokens(F.col("title")).alias("tokens")))
     words = _weighted(word_communities(titles))
     uses = titles.select("id", F.explode("tokens").alias("word"))
-    votes = HotKeys.of(uses, "word").join(uses, words, "word").groupBy("id", "subject").agg(F.sum("weight").alias("votes"))
+    weighed = HotKeys.of(uses, "word").join(uses, words, "word")
+    votes = weighed.groupBy("id", "subject").agg(F.sum("weight").alias("votes"))
     chosen = votes.groupBy("id").agg(F.max(F.struct("votes", "subject"))["subject"].alias("subject"))
     assigned = written(titles.drop("tokens").join(chosen, "id", "left"))
     release(titles)
@@ -79,11 +80,12 @@ def assign_subjects(stories: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _weighted(communities: DataFrame) -> DataFrame:
     """A word weighs more the rarer it is, and the less it and its community are bound to fixed partners."""
     freedom = 1 - F.col("fixedness")
-    by_community = communities.groupBy("community").agg((F.sum(freedom * F.col("share")) / F.sum("share")).alias("freedom"))
-    weight = F.log1p(1 / F.col("share")) * freedom * F.col("freedom")
+    mean_freedom = F.sum(freedom * F.col("share")) / F.sum("share")
+    by_community = communities.groupBy("community").agg(mean_freedom.alias("freedom"))
     joined = HotKeys.of(communities, "community").join(communities, by_community, "community")
     # As decimals, weights add up alike in any order.
-    words = written(joined.select("word", F.col("community").alias("subject"), "share", weight.cast("decimal(8,6)").alias("weight")))
+    weight = (F.log1p(1 / F.col("share")) * freedom * F.col("freedom")).cast("decimal(8,6)")
+    words = written(joined.select("word", F.col("community").alias("subject"), "share", weight.alias("weight")))
     release(communities)
     return words
 

@@ -30,7 +30,8 @@ def word_communities(titles: DataFrame) -> DataFrame:
     and beyond chance, it comes with one particular other word. Repeated titles count once.
     """
     distinct = written(titles.select("tokens").where(F.size("tokens") > 0).distinct())
-    words = written(distinct.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("titles")))
+    uses = distinct.select(F.explode("tokens").alias("word"))
+    words = written(uses.groupBy("word").agg(F.count("*").alias("titles")))
     pairs = written(_meetings(distinct))
     total, bar = distinct.count(), math.log(max(words.count(), 2))
     hubs = HotKeys.of(pairs, "node")

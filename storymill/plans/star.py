@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from storymill.functions.links import link_domain
 from storymill.functions.text import joinable, story_type
-from storymill.functions.timestamps import date_in
 from storymill.operators.keyed import first_per_key, numbered_in_order
 from storymill.operators.quality import QualityError
 from storymill.operators.skew import HotKeys
+from storymill.plans.transform import snapshot_items
 from storymill.schemas import BIGINT, DATE, STRING, columns
 from storymill.sources.scratch import release, written
 from storymill.sources.snapshots import DatedFolder
@@ -55,9 +55,10 @@ class Dimension:
     def faults(self, facts: DataFrame) -> list[str]:
         """What is wrong with the members, or with the stored facts' references to them."""
         members = self.members.read()
-        sizes = members.agg(F.count("*"), F.count_distinct(self.key), F.count_distinct(joinable(self.name))).first()
+        sizes = members.agg(F.count("*"), F.count_distinct(self.key), F.count_distinct(joinable(self.name)))
+        rows, keys, values = sizes.first()
         unknown = facts.select(self.key).distinct().join(members, self.key, "left_anti").count()
-        counts = {"null or repeated keys": sizes[0] - sizes[1], "repeated values": sizes[0] - sizes[2], "unknown keys": unknown}
+        counts = {"null or repeated keys": rows - keys, "repeated values": rows - values, "unknown keys": unknown}
         return [f"{self.name}: {count} {fault}" for fault, count in counts.items() if count]
 
 
@@ -84,8 +85,7 @@ class StarSchema:
         stored = self.facts.dates()
         if early := [day for day in run_dates if stored and day < stored[-1] and day not in stored]:
             raise ValueError(f"{early[0]} lies before {stored[-1]}, which is already in the star schema")
-        items = self.warehouse.raw.read(run_dates) if raw_items is None else raw_items.where(date_in("run_date", run_dates))
-        keyed = facts = written(daily_facts(items))
+        keyed = facts = written(daily_facts(snapshot_items(self.warehouse, run_dates, raw_items)))
         for dimension in self.dimensions:
             dimension.add_unseen(facts)
             keyed = dimension.with_keys(keyed, dimension.hot_values(facts))

@@ -17,18 +17,19 @@ def write_curated(
 
     The items come from the warehouse's raw snapshots unless ``raw_items`` is given.
     """
-    warehouse.curated.replace(curate(_items(warehouse, run_dates, raw_items)), run_dates or ())
+    warehouse.curated.replace(curate(snapshot_items(warehouse, run_dates, raw_items)), run_dates or ())
 
 
 def export_csv(
     warehouse: Warehouse, run_dates: Sequence[dt.date] | None = None, *, raw_items: DataFrame | None = None
 ) -> None:
     """Export the stories of the given run dates, by default all, with all raw and derived columns."""
-    wide = flatten_nested(widen(_items(warehouse, run_dates, raw_items)))
+    wide = flatten_nested(widen(snapshot_items(warehouse, run_dates, raw_items)))
     warehouse.exports.replace(wide, run_dates or ())
 
 
-def _items(warehouse: Warehouse, run_dates: Sequence[dt.date] | None, raw_items: DataFrame | None) -> DataFrame:
+def snapshot_items(warehouse: Warehouse, run_dates: Sequence[dt.date] | None, raw_items: DataFrame | None) -> DataFrame:
+    """The items of the run dates, or of all: from ``raw_items`` if given, otherwise from the raw snapshots."""
     if raw_items is None:
         return warehouse.raw.read(run_dates)
     return raw_items if run_dates is None else raw_items.where(date_in("run_date", run_dates))

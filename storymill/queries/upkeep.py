@@ -61,7 +61,7 @@ def archive_whole_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from all snapshots but the latest, add that one, and return the facts with their members."""
+    """Build the star schema from all snapshots but the latest, add that one, and return facts and members."""
     raw_items = read_input(spark, data_dir, "raw_items")
     star, run_dates = StarSchema(Warehouse.temporary(spark)), distinct_dates(raw_items)
     for dates in filter(None, (run_dates[:-1], run_dates[-1:])):
@@ -97,7 +97,8 @@ def import_story_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_items = read_input(spark, data_dir, "raw_items")
     warehouse, run_dates = working_copy(spark, data_dir, "stories"), distinct_dates(raw_items)
     keyed, keyless = (curate(raw_items).where(F.col("id").isNull() == is_null) for is_null in (False, True))
-    debuts = keyed.groupBy("id").agg(F.min("run_date").alias("run_date")).join(warehouse.stories.read(), "id", "left_anti")
+    debuts = keyed.groupBy("id").agg(F.min("run_date").alias("run_date"))
+    debuts = debuts.join(warehouse.stories.read(), "id", "left_anti")
     newly_seen = HotKeys.of(keyed, "id").join(keyed, debuts, "id", "run_date")
     warehouse.curated.replace(newly_seen.unionByName(keyless), run_dates)
 

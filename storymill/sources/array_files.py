@@ -24,11 +24,12 @@ def read_array_files(spark: SparkSession, path: str, run_date: dt.date | None =
     if not dated:
         raise FileNotFoundError(f"{path} has no folder for {run_date or 'any run date'}")
 
-    texts = spark.read.text([folder.path for _, folder in dated], wholetext=True)
+    paths = [folder.path for _, folder in dated]
+    texts = spark.read.text(paths, wholetext=True)
     filled = texts.select(*_file_key("_metadata.file_path"), F.col("value").alias("content"))
     # Spark lists files of length zero but gives no row for them, so they are found by difference.
-    with_bytes = spark.read.format("binaryFile").load([folder.path for _, folder in dated])
-    empty = listed_files(texts).select(*_file_key("path")).subtract(with_bytes.select(*_file_key("_metadata.file_path")))
+    with_bytes = spark.read.format("binaryFile").load(paths).select(*_file_key("_metadata.file_path"))
+    empty = listed_files(texts).select(*_file_key("path")).subtract(with_bytes)
     number = F.regexp_extract("file_name", r"^(\d+)\.json(\.\w+)?$", 1).try_cast("bigint")
     return filled.unionByName(empty.withColumn("content", F.lit(""))).select(
         F.coalesce(number, F.xxhash64("run_date", "file_name")).alias("file_id"),

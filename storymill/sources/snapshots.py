@@ -151,7 +151,9 @@ class RawSnapshots(JsonFolder):
         return RawSnapshots(self.spark, path, self.item_schema, tags)
 
     def replace(self, rows: DataFrame, dates: Iterable[dt.date] = ()) -> None:
-        super().replace(rows if ORIGINAL in rows.columns else rows.withColumn(ORIGINAL, F.lit(None).cast("string")), dates)
+        if ORIGINAL not in rows.columns:
+            rows = rows.withColumn(ORIGINAL, F.lit(None).cast("string"))
+        super().replace(rows, dates)
 
     def adopt(self, snapshot_files: DataFrame) -> None:
         """Make the given files the snapshots of their run dates. Records are ordered by ``file_id``, then position."""
@@ -162,7 +164,8 @@ class RawSnapshots(JsonFolder):
 
     def scan(self, dates: Sequence[dt.date] | None = None, *, lossless: bool = False) -> DataFrame:
         """One row per item, and one marked ``corrupt`` for each line or file that does not parse."""
-        schema = schemas.joined(self.lossless_schema if lossless else self.schema, schemas.columns(corrupt=schemas.STRING))
+        wanted = self.lossless_schema if lossless else self.schema
+        schema = schemas.joined(wanted, schemas.columns(corrupt=schemas.STRING))
         lines = self._load(self._reader().option("columnNameOfCorruptRecord", "corrupt"), schema, dates)
         # Spark refuses a JSON scan that reads nothing but the corrupt text, so the flag also touches the id.
         corrupt_text = F.coalesce(F.when(F.col("id").isNull(), F.col("corrupt")), F.col("corrupt"))

@@ -137,10 +137,9 @@ def test_domain_influence(report):
     # The author gets all that both domains have, 3 - x, so x becomes 2.7 - 0.85 x in each step.
     author = 2.7 / 1.85 + (1 - 2.7 / 1.85) * (-0.85) ** 15
     passed_on = 2.7 - author
-    assert_same_rows(
-        report("domain_influence", stories=[*posted(0, 3, domain="ann"), *posted(0, domain="b"), *posted(0, by=None)]),
-        [("author", "ann", 4, author), ("domain", "ann", 3, 0.15 + passed_on * 0.75), ("domain", "b", 1, 0.15 + passed_on / 4)],
-    )
+    rows = report("domain_influence", stories=[*posted(0, 3, domain="ann"), *posted(0, domain="b"), story(0, by=None)])
+    domains = [("domain", "ann", 3, 0.15 + passed_on * 0.75), ("domain", "b", 1, 0.15 + passed_on / 4)]
+    assert_same_rows(rows, [("author", "ann", 4, author), *domains])
 
 
 def test_adjusted_hour_effects(report):

@@ -72,7 +72,7 @@ def test_undeclared_fields_survive_extraction_repair_mirror_and_export(spark, wa
     texts = (text.decode().splitlines() for text in files_under(Path(warehouse.path("whole_exports"))).values())
     rows = sorted((row for lines in texts for row in csv.DictReader(lines)), key=lambda row: row["id"])
     assert [row["id"] for row in rows] == ["", "1", "2", "3"]
-    assert [rows[0][name] for name in ("Title_", "domain_", "a.`b", "_")] == ["other case", "own", str(10**30), "nameless"]
+    assert rows[0].items() >= {"Title_": "other case", "domain_": "own", "a.`b": str(10**30), "_": "nameless"}.items()
     assert json.loads(rows[2]["flags"]) == UNUSUAL_ITEMS[2]["flags"] and rows[2]["domain"] == "a.example"
 
 
@@ -80,8 +80,10 @@ def test_the_archive_report_counts_the_filled_cells(spark, tmp_path):
     bodies = {number: item(number) for number in range(1, 401)} | UNUSUAL_ITEMS
     feeds = [feed_reply(list(range(1, 201))), feed_reply(list(range(201, 401)), feed="new")]
     replies = [item_reply(key, body=body) for key, body in bodies.items()]
-    rows = sorted(upkeep.archive_whole_items(spark, write_tables(tmp_path, feed_responses=feeds, item_responses=replies)).collect())
-    assert [(json.loads(row.item), row.field_names) for row in rows] == [(body, sorted(body)) for body in bodies.values()]
+    data_dir = write_tables(tmp_path, feed_responses=feeds, item_responses=replies)
+    rows = sorted(upkeep.archive_whole_items(spark, data_dir).collect())
+    assert [json.loads(row.item) for row in rows] == list(bodies.values())
+    assert [row.field_names for row in rows] == [sorted(body) for body in bodies.values()]
     assert [row.exported_fields for row in rows[:6]] == [7, 10, 6, 6, None, 7]
 
 
@@ -117,11 +119,11 @@ def test_an_import_is_refused_whole_with_its_reasons(spark, warehouse):
 
 
 def test_fractions_are_refused_and_not_cut(spark, warehouse):
-    stories = table(spark, "stories", [story(1)])
+    stories, days = table(spark, "stories", [story(1)]), table(spark, "daily_stats", [stats_row(DAY1)])
     with pytest.raises(RefusedWrite, match="unfit_rows: 1"):
         import_stories(warehouse, stories.withColumn("score", F.lit(1.9)))
     with pytest.raises(RefusedWrite, match="total_stories does not fit"):
-        warehouse.daily_stats.upsert(table(spark, "daily_stats", [stats_row(DAY1)]).withColumn("total_stories", F.lit(0.5)))
+        warehouse.daily_stats.upsert(days.withColumn("total_stories", F.lit(0.5)))
     import_stories(warehouse, stories.withColumn("score", F.lit(2.0)))
     assert values(warehouse.stories.read(), "score") == [2]
 
@@ -142,7 +144,8 @@ def test_compaction_aims_at_the_target_size_and_then_rests(spark, warehouse):
 
 def test_the_compaction_report_sums_up_each_posting_date(spark, tmp_path):
     items = [raw(1), raw(2, title="🚀"), raw(3, DAY2, time=epoch(DAY1), score=None)]
-    rows = values(upkeep.compact_stories(spark, write_tables(tmp_path, stories=[story(1, None, title=None)], raw_items=items)))
+    data_dir = write_tables(tmp_path, stories=[story(1, None, title=None)], raw_items=items)
+    rows = values(upkeep.compact_stories(spark, data_dir))
     assert rows == [(None, 1, 1, 1, 0, 3, 3), (DAY1, 2, 2, 1, 8, 3, 3)]
 
 
@@ -152,7 +155,8 @@ def test_a_purge_erases_only_withdrawn_stories_even_after_a_stop(spark, warehous
     items = [raw(4, deleted=True), raw(None), raw(1, DAY2), raw(4, DAY2), *(raw(n, DAY3, deleted=True) for n in (1, 2))]
     warehouse.raw.replace(table(spark, "raw_items", items))
     write_curated(warehouse)
-    import_batch(warehouse, table(spark, "stories", [story(1, at(january)), story(2, at(february)), story(3, at(february)), story(4)]))
+    stories = [story(1, at(january)), story(2, at(february)), story(3, at(february)), story(4)]
+    import_batch(warehouse, table(spark, "stories", stories))
     warehouse.daily_stats.upsert(table(spark, "daily_stats", map(stats_row, (january, february, DAY1))))
     untouched = {path: content for path, content in files_under(Path(warehouse.root)).items() if str(DAY1) in str(path)}
 
@@ -172,7 +176,8 @@ def test_a_purge_erases_only_withdrawn_stories_even_after_a_stop(spark, warehous
 
 
 def test_the_star_schema_keeps_its_keys_as_dates_are_added(spark, warehouse):
-    items = [raw(1, score=5), raw(1, by="second"), raw(2, by=None, url=None), raw(3, title=None, by="untitled"), raw(None)]
+    items = [raw(1, score=5), raw(1, by="second"), raw(2, by=None, url=None)]
+    items += [raw(3, title=None, by="untitled"), raw(None)]
     items += [raw(1, DAY3, by="", url="none", title="Ask HN: why?", descendants=2), raw(4, DAY3, by=None), raw(5, DAY2)]
     warehouse.raw.replace(table(spark, "raw_items", items))
     star = StarSchema(warehouse)
