@@ -39,8 +39,19 @@ def limit_batches(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_free_memory()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+def _return_free_memory() -> None:
+    """Spark reuses its Python workers, which would otherwise hold on to the peak of every task that they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_each_batch(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

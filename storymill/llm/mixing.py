@@ -158,7 +158,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     def draws(source: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
         return plan.draws(source.to_numpy(), start.to_numpy(), size.to_numpy())
 
-    drawn = numbered(ranked).join(arc_starts, [source_no, arc]).withColumn("draws", draws(source_no, position, "size"))
+    # Marked as it is, the function is not copied into a later filter, which would take a second Python worker.
+    placed = numbered(ranked).join(arc_starts, [source_no, arc])
+    drawn = placed.withColumn("draws", draws.asNondeterministic()(source_no, position, "size"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda words, draw: words + draw.n_words)
     return drawn.withColumn("taken", taken).drop(rank, arc, arc_start, source_no)
 

@@ -85,6 +85,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache would never be hit, and its memory would stay with the worker after the task.
+        if in_fragments and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._end_id, self._in_fragments = vocabulary.end_id, in_fragments
         self._word_suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._is_word_edge = _word_edges(self._tokenizer, self._word_suffix)

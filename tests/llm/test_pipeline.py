@@ -60,9 +60,10 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
-def test_a_stage_passes_other_columns_through(spark, name, rows):
+def test_a_stage_passes_other_columns_through_one_python_worker(spark, name, rows):
     docs = with_clashing_columns(frame(spark, rows))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert result._jdf.queryExecution().executedPlan().toString().count("EvalPython") <= 1
     found = result.collect()
     assert result.dtypes == docs.dtypes and bool(found) == bool(rows)
     assert all(row[column] == f"own {column}" for row in found for column in docs.columns[5:])
