@@ -1,9 +1,10 @@
 """Language identification with one Kneser-Ney character model per language.
 
 A text gets the language whose model needs the fewest bits per character. Documents that are held back from
-training calibrate when to trust that answer. They show how many bits a language's model needs for its own texts
-and for those of its nearest neighbour; midway lies the level at which "some unknown language" becomes the
-better guess. They also fix the temperature that turns differences in bits into probabilities.
+training calibrate when to trust that answer. They show how many bits a language's model needs for its own texts,
+and how many for the same texts read backwards, which stand for an unknown language with the same letters. Between
+the two lies the level at which "some unknown language" becomes the better guess. They also fix the temperature
+that turns differences in bits into probabilities.
 """
 
 from dataclasses import dataclass, replace
@@ -26,8 +27,9 @@ MAX_LANGUAGES = 1000
 MAX_GRAMS = 5_000_000
 
 _CALIBRATION_EVERY = 5
-_MAX_CALIBRATION_DOCS = 20_000
-_OWN_TEXTS_ACCEPTED = 0.99
+_MAX_CALIBRATION_DOCS = 10_000
+# The foreign level lies this far along the way from a language's own texts to those of an unknown one.
+_FOREIGN_SHARE = 1 / 3
 _TEMPERATURES = np.geomspace(1, 64, 25)
 
 
@@ -58,15 +60,15 @@ class LanguageModels:
         evidence = -rivals * np.sqrt(np.maximum(lengths, 1))[:, None] / self.temperature
         return evidence[:, :-1] - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
-    def calibrated(self, labels: np.ndarray, bits: np.ndarray, lengths: np.ndarray) -> "LanguageModels":
+    def calibrated(
+        self, labels: np.ndarray, bits: np.ndarray, backward_bits: np.ndarray, lengths: np.ndarray
+    ) -> "LanguageModels":
         """Set the foreign levels and the temperature from texts of known language that the models have not seen."""
-        medians = {label: np.median(bits[labels == label], axis=0) for label in np.unique(labels)}
         foreign_bits = self.foreign_bits.copy()
-        for language, median in medians.items():
-            own = median[language]
-            nearest = min((other[language] for label, other in medians.items() if label != language), default=3 * own)
-            most_own = np.quantile(bits[labels == language, language], _OWN_TEXTS_ACCEPTED)
-            foreign_bits[language] = max((own + nearest) / 2, min(most_own, nearest))
+        for language in np.unique(labels):
+            own, unknown = (np.median(found[labels == language, language]) for found in (bits, backward_bits))
+            if unknown > own:
+                foreign_bits[language] = own + _FOREIGN_SHARE * (unknown - own)
 
         def log_loss(models: LanguageModels) -> float:
             return -models.log_probabilities(bits, lengths)[np.arange(len(labels)), labels].sum()
@@ -167,14 +169,16 @@ def _estimated(counts: pa.Table, order: int) -> LanguageModels:
 
 def _calibrated(models: LanguageModels, held_back: DataFrame) -> LanguageModels:
     def measure(batch: pa.RecordBatch) -> dict:
-        bits, lengths = models.cross_entropies(batch["text"])
+        (bits, lengths), (backward_bits, _) = (models.cross_entropies(batch[name]) for name in ("text", "backward"))
+        both = np.hstack([bits, backward_bits])
         return {
             "label": pc.index_in(batch["lang"], pa.array(models.languages)),
-            "bits": to_lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]),
+            "bits": to_lists(both.ravel(), np.arange(len(both) + 1) * both.shape[1]),
             "length": lengths,
         }
 
-    measured = map_each_batch(held_back, measure, "label int, bits array<double>, length long")
+    texts = held_back.withColumn("backward", F.reverse("text"))
+    measured = map_each_batch(texts, measure, "label int, bits array<double>, length long")
     table = measured.where(F.col("length") > 0).toArrow()
-    bits = pc.list_flatten(table["bits"]).to_numpy().reshape(-1, len(models.languages))
-    return models.calibrated(table["label"].to_numpy(), bits, table["length"].to_numpy())
+    both = pc.list_flatten(table["bits"]).to_numpy().reshape(-1, 2 * len(models.languages))
+    return models.calibrated(table["label"].to_numpy(), *np.hsplit(both, 2), table["length"].to_numpy())
