@@ -13,6 +13,9 @@ import numpy as np
 _MAX_CODEBOOK = 1024
 _LLOYD_STEPS = 8
 _ROWS_PER_BLOCK = 512
+_CROWD_SEEDS = 2048
+_MIN_CROWD_SAMPLE = 16
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,3 +57,46 @@ class Clusters:
             parent, entry = np.divmod(np.argpartition(distances, kept - 1, axis=1)[:, :kept], len(centres))
             clusters, rests = clusters[rows, parent] * len(centres) + entry, rests[rows, parent] - centres[entry]
         return clusters
+
+
+def thinned(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The unit vectors that are linked with no earlier one.
+
+    Fitted to all of them, k-means would put many centres into a large group of near copies, and so part its pairs.
+    """
+    is_first = np.ones(len(sample), bool)
+    for start in range(0, len(sample), _ROWS_PER_BLOCK):
+        stop = start + _ROWS_PER_BLOCK
+        is_linked = sample[start:stop] @ sample[:stop].T >= min_cosine
+        is_first[start:stop] = ~np.tril(is_linked, start - 1).any(axis=1)
+    return sample[is_first]
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """Balls around very many near copies, which no clustering can split without parting linked pairs.
+
+    A ball's radius is half the angle of a link, so by the triangle inequality all its members are linked.
+    """
+
+    centres: np.ndarray
+    min_dot: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, min_cosine: float, min_share: float) -> "Crowds":
+        """The crowds that hold over ``min_share`` of a sample of unit vectors, which must be in random order."""
+        centres, is_free = [], np.ones(len(sample), bool)
+        needed = max(min_share * len(sample), _MIN_CROWD_SAMPLE)
+        for start in range(0, min(len(sample), _CROWD_SEEDS), _ROWS_PER_BLOCK):
+            is_near = sample[start : start + _ROWS_PER_BLOCK] @ sample.T >= min_cosine
+            for members in is_near[is_near.sum(axis=1) > needed]:
+                if np.count_nonzero(members & is_free) > needed:
+                    centre = sample[members & is_free].sum(axis=0, dtype=np.float64)
+                    centres.append(centre / np.linalg.norm(centre))
+                    is_free &= ~members
+        half_angle = math.acos(min_cosine) / 2
+        return cls(np.reshape(centres, (-1, sample.shape[1])), math.cos(half_angle) + _ROUNDING_MARGIN)
+
+    def holding(self, units: np.ndarray) -> np.ndarray:
+        """For unit vectors in double precision: the first crowd that holds each, counted from 1; otherwise 0."""
+        return np.column_stack([np.zeros(len(units), bool), units @ self.centres.T >= self.min_dot]).argmax(axis=1)

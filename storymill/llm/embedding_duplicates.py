@@ -9,6 +9,9 @@
    spanning forest instead of pairs.
 4. A fixed number of vectors is compared with all others by brute force. If the index found too few of their
    links, it is built again with more overlap and a wider beam.
+
+A crowd of near copies that outgrows a shard is indexed like the rest, but its members are not searched for among
+each other: their verified closeness to its centre proves those links (see ``clusters.Crowds``).
 """
 
 import math
@@ -19,11 +22,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from storymill.llm.arrays import lowest_connected, offsets_of, segment_ids, to_lists
-from storymill.llm.clusters import Clusters
+from storymill.llm.clusters import Clusters, Crowds, thinned
 from storymill.llm.frames import limit_batches, map_each_batch, stored
 from storymill.llm.pruned_graph import NONE, GraphShape, as_rows, build_graph, medoids, paired_dots, range_search
 from storymill.operators.components import connected_components
@@ -35,6 +38,8 @@ from storymill.sources.scratch import release
 _SEARCH_MARGIN = 0.03
 _MAX_REBUILDS = 2
 _AUDIT_ROWS_PER_BLOCK = 1024
+# A node's shard, how many slices its cluster has, and the run of those that hold only the node's own crowd.
+_SHARD = ("cluster", "slice", "slices", "first_slice", "crowd_slices")
 
 
 @dataclass(frozen=True)
@@ -115,8 +120,8 @@ def _audited_search(nodes: DataFrame, min_cosine: float, settings: IndexSettings
     true_links = stored(_true_link_counts(nodes, drawn[: settings.audit_vectors], width, min_cosine))
 
     for rebuilds in range(_MAX_REBUILDS + 1):
-        index = _index(nodes, sample, count, settings)
-        found = stored(_search(index, min_cosine, settings))
+        index = _index(nodes, sample, count, min_cosine, settings)
+        found = stored(_search(index, min_cosine, settings).union(_links_within_crowds(index)))
         release(index)
         recall = _recall(true_links, found)
         if recall >= settings.min_recall or rebuilds == _MAX_REBUILDS:
@@ -135,30 +140,32 @@ def _drawn(nodes: DataFrame, count: int, wanted: int) -> pa.Table:
     return nodes.where(lot <= 2 * max(wanted, 32) / count).orderBy(lot).limit(wanted).toArrow()
 
 
-def _index(nodes: DataFrame, sample: np.ndarray, count: int, settings: IndexSettings) -> DataFrame:
-    """Each node with its ``shards``, as ``(cluster, slice, slices)``, and the union of its ``neighbours`` in them."""
-    clusters = Clusters.fit(sample, math.ceil(count * settings.overlap / settings.shard_vectors))
+def _index(nodes: DataFrame, sample: np.ndarray, count: int, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Each node with its ``crowd`` (0 for none), its ``shards`` and the union of its ``neighbours`` in them."""
+    clusters = Clusters.fit(thinned(sample, min_cosine), math.ceil(count * settings.overlap / settings.shard_vectors))
+    crowds = Crowds.find(sample, min_cosine, settings.shard_vectors / count)
     width = sample.shape[1]
 
-    @F.arrow_udf("array<long>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        units, _ = _unit_vectors(pa.table({"embedding": vectors}), width)
+    @F.arrow_udf("clusters array<long>, crowd long")
+    def place(vectors: pa.Array) -> pa.Array:
+        units, lengths = _unit_vectors(pa.table({"embedding": vectors}), width)
         numbers = clusters.nearest(units.astype(np.float32), settings.overlap)
-        return to_lists(numbers.ravel(), np.arange(len(numbers) + 1) * numbers.shape[1])
+        lists = to_lists(numbers.ravel(), np.arange(len(numbers) + 1) * numbers.shape[1])
+        crowd = pa.array(crowds.holding(units) * (lengths == width))
+        return pa.StructArray.from_arrays([lists, crowd], ["clusters", "crowd"])
 
-    memberships = stored(nodes.select("node", F.explode_outer(nearest("embedding")).alias("cluster")))
-    sizes = memberships.groupBy("cluster").count()
-    slices = sizes.select("cluster", F.ceil(F.col("count") / (2 * settings.shard_vectors)).alias("slices"))
-    sized = HotKeys.from_counts(sizes, memberships.count()).join(memberships, slices, "cluster")
-    members = sized.withColumn("slice", F.pmod(F.xxhash64("cluster", "node"), "slices")).join(nodes, "node")
+    placed = nodes.select("node", place("embedding").alias("place"))
+    memberships = stored(placed.select("node", "place.crowd", F.explode_outer("place.clusters").alias("cluster")))
+    members = _sliced(memberships, 2 * settings.shard_vectors).join(nodes, "node")
 
     def build(shard: pa.Table) -> pa.Table:
         return _shard_graph(shard, settings.graph)
 
-    schema = "node long, cluster long, slice long, slices long, neighbours array<long>"
+    schema = ", ".join(f"{name} long" for name in ("node", "crowd", *_SHARD)) + ", neighbours array<long>"
     graphs = _grouped(members.drop("copies"), "cluster", "slice").applyInArrow(build, schema)
     united = graphs.groupBy("node").agg(
-        F.collect_list(F.struct("cluster", "slice", "slices")).alias("shards"),
+        F.max("crowd").alias("crowd"),
+        F.collect_list(F.struct(*_SHARD)).alias("shards"),
         F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
     )
     index = stored(nodes.join(united, "node"))
@@ -166,10 +173,37 @@ def _index(nodes: DataFrame, sample: np.ndarray, count: int, settings: IndexSett
     return index
 
 
+def _sliced(memberships: DataFrame, slice_vectors: int) -> DataFrame:
+    """Deal each cluster's members into slices. A crowd gets a run of slices to itself."""
+    sizes = memberships.groupBy("cluster", "crowd").count()
+    own_slices, in_cluster = F.ceil(F.col("count") / slice_vectors), Window.partitionBy("cluster")
+    runs = sizes.select(
+        "cluster",
+        "crowd",
+        own_slices.alias("own_slices"),
+        (F.sum(own_slices).over(in_cluster.orderBy("crowd")) - own_slices).alias("first_slice"),
+        F.sum(own_slices).over(in_cluster).alias("slices"),
+        F.when(F.col("crowd") > 0, own_slices).otherwise(0).alias("crowd_slices"),
+    )
+    lot = F.pmod(F.xxhash64("cluster", "node"), "own_slices")
+    joined = HotKeys.of(memberships, "cluster").join(memberships, runs, "cluster", "crowd")
+    return joined.withColumn("slice", F.col("first_slice") + lot).drop("own_slices")
+
+
+def _links_within_crowds(index: DataFrame) -> DataFrame:
+    members = index.where(F.col("crowd") > 0)
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("lowest"))
+    # There are fewer crowds than sampled vectors, so they are safe to broadcast.
+    others = (F.col("size") - F.col("copies")).alias("n_links")
+    return members.join(F.broadcast(crowds), "crowd").select("node", others, "lowest")
+
+
 def _search(index: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Search each shard for its own members, and for those of every later slice of its cluster."""
+    """Search each shard for its own members and those of its cluster's later slices, unless they share a crowd."""
     members = index.select("*", F.col("shards.cluster").alias("clusters"), F.inline("shards")).drop("shards")
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    partners, nth = F.col("slices") - F.col("crowd_slices"), F.col("nth")
+    paired = members.where(partners > 0).withColumn("nth", F.explode(F.sequence(F.lit(0), partners - 1)))
+    paired = paired.withColumn("partner", nth + F.when(nth >= F.col("first_slice"), F.col("crowd_slices")).otherwise(0))
     visits = paired.withColumns({"host": F.least("slice", "partner"), "guest": F.greatest("slice", "partner")})
 
     def search(visit: pa.Table) -> pa.Table:
@@ -225,7 +259,7 @@ def _shard_graph(shard: pa.Table, shape: GraphShape) -> pa.Table:
     shard = shard.sort_by("node")
     graph = build_graph(_unit_vectors(shard)[0].astype(np.float32), shape)
     neighbours = to_lists(shard["node"].to_numpy()[graph[graph != NONE]], offsets_of((graph != NONE).sum(axis=1)))
-    return shard.select(["node", "cluster", "slice", "slices"]).append_column("neighbours", neighbours)
+    return shard.select(["node", "crowd", *_SHARD]).append_column("neighbours", neighbours)
 
 
 def _search_shard(visit: pa.Table, min_cosine: float, beam: int) -> pa.Table:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
+from storymill.llm import embedding_duplicates
 from storymill.llm.arrays import lowest_connected
 from storymill.llm.clusters import Clusters
 from storymill.llm.embedding_duplicates import IndexSettings, group_similar_vectors
@@ -84,6 +85,21 @@ def test_groups_match_comparing_all_pairs(spark, shard_vectors):
     assert (found.component_id == true_groups).mean() > 0.995 and found.kept.equals(found.vec_id == found.component_id)
 
 
+def test_crowds_are_counted_exactly_without_comparing_their_pairs(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    base = unit(random.normal(size=(300, 32)))
+    crowds = turned(np.repeat(base[:2], 1200, axis=0), random.uniform(0.99, 0.999, 2400), random)
+    fringe = turned(np.repeat(base[:2], 15, axis=0), random.uniform(0.94, 0.98, 30), random)
+    vectors = np.vstack([base, crowds, fringe, crowds[:5]]).astype(np.float32)
+
+    sizes, grouped = [], embedding_duplicates._grouped
+    monkeypatch.setattr(embedding_duplicates, "_grouped", lambda *args: sizes.append(args[0].count()) or grouped(*args))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = group_similar_vectors(rows, 0.95, IndexSettings(shard_vectors=64)).orderBy("vec_id").toPandas()
+    assert found.n_links.tolist() == links_by_hand(vectors).sum(axis=1).tolist() and found.kept.sum() <= 310
+    assert max(sizes) < 1.5 * 4 * len(vectors)
+
+
 def test_a_failed_audit_widens_the_index_and_at_last_warns(spark):
     random = np.random.default_rng(3)
     base = unit(random.normal(size=(300, 48)))
