@@ -82,9 +82,9 @@ def _crowded_minimisers(docs: DataFrame, window: int, max_words: int) -> np.ndar
 
     def loads(batch: pa.RecordBatch) -> dict:
         windows = Windows.of(batch["text"], window)
-        routes = windows.routes(np.zeros(0, np.uint64))
-        runs = run_offsets(windows.text, routes)
-        return {"minimiser": routes[runs[:-1]].view(np.int64), "words": np.diff(runs) + window - 1}
+        minimisers = windows.minimisers()
+        runs = run_offsets(windows.text, minimisers)
+        return {"minimiser": minimisers[runs[:-1]].view(np.int64), "words": np.diff(runs) + window - 1}
 
     probed = docs.where(F.pmod(F.xxhash64("doc_id"), _PROBED_ONE_IN) == 0)
     kmers = map_each_batch(probed, loads, "minimiser long, words long")
@@ -100,14 +100,29 @@ def _compression_dictionary(docs: DataFrame) -> bytes:
 
 
 def _parcels(batches: Batches, window: int, crowded: np.ndarray, buckets: int, dictionary: bytes) -> Batches:
-    """Each batch's super-k-mers by bucket. Those already known to repeat go to any bucket, without their words."""
     parcels = Parcels(dictionary)
-    for docs in batches:
-        kmers, routes = SuperKmers.cut(docs, window, crowded)
-        is_settled = kmers.is_later_copy()
-        routes[is_settled] += kmers.places["doc_id"][is_settled].astype(np.uint64)
-        lightened = SuperKmers(pc.if_else(is_settled, "", kmers.strings), kmers.places)
-        yield parcels.pack(lightened, (mix64(routes) % buckets).astype(np.int64))
+    return (parcels.pack(*_bucketed(docs, window, crowded, buckets)) for docs in batches)
+
+
+def _bucketed(docs: pa.RecordBatch, window: int, crowded: np.ndarray, buckets: int) -> tuple[SuperKmers, np.ndarray]:
+    kmers, routes = zip(*_routed(docs, window, crowded))
+    return SuperKmers.joined(kmers), (mix64(np.concatenate(routes)) % buckets).astype(np.int64)
+
+
+def _routed(docs: pa.RecordBatch, window: int, crowded: np.ndarray) -> Iterator[tuple[SuperKmers, np.ndarray]]:
+    """Super-k-mers with the hashes that choose their buckets. Known repeats go anywhere, without their words."""
+    kmers, minimisers = SuperKmers.whole(docs).cut(window)
+    is_copy = kmers.is_later_copy()
+    is_crowded = np.searchsorted(crowded, minimisers, "right") > np.searchsorted(crowded, minimisers)
+    yield kmers.where(~is_copy & ~is_crowded), minimisers[~is_copy & ~is_crowded]
+
+    singles, own_hashes = kmers.where(~is_copy & is_crowded).cut(window, run=window)
+    is_single_copy = singles.is_later_copy()
+    yield singles.where(~is_single_copy), own_hashes[~is_single_copy]
+
+    for copies in (kmers.where(is_copy), singles.where(is_single_copy)):
+        settled = copies.without_words()
+        yield settled, settled.places["doc_id"].astype(np.uint64)
 
 
 def _repeats(batches: Batches, window: int, dictionary: bytes) -> Batches:
@@ -115,7 +130,7 @@ def _repeats(batches: Batches, window: int, dictionary: bytes) -> Batches:
     for _, bucket in groupby(rows, itemgetter("bucket")):
         unsettled = SuperKmers.empty()
         for load in _loads(bucket):
-            kmers = unsettled + parcels.unpack(load)
+            kmers = SuperKmers.joined([unsettled, parcels.unpack(load)])
             is_settled = (pc.binary_length(kmers.strings).to_numpy() == 0) | kmers.is_later_copy()
             yield _as_batch(kmers.places[is_settled])
             unsettled = kmers.where(~is_settled)

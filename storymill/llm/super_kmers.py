@@ -16,22 +16,14 @@ import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from storymill.llm.arrays import (
-    from_binary,
-    mix64,
-    offsets_of,
-    ranges,
-    run_offsets,
-    segment_ids,
-    to_lists,
-    window_hashes,
-)
+from storymill.llm.arrays import from_binary, offsets_of, ranges, run_offsets, segment_ids, to_lists, window_hashes
 from storymill.llm.words import Words
 
 # Where a stretch of words lies: in which text (its document and checksum), from which word, and for how many.
 PLACE = np.dtype([("doc_id", "<i8"), ("checksum", "<u4"), ("first_word", "<u4"), ("n_words", "<u4")])
 
 _MINIMISER_WORDS = 4
+_SLICE_BYTES = 1 << 20
 _DICTIONARY_BYTES = 32 << 10
 
 
@@ -50,14 +42,10 @@ class Windows:
         counts = np.maximum(words.counts - width + 1, 0)
         return cls(words, width, segment_ids(counts), ranges(words.offsets[:-1], counts))
 
-    def routes(self, crowded: np.ndarray) -> np.ndarray:
-        """Each window's minimiser or, if that is one of the ``crowded``, the hash of the whole window."""
-        hashes, run = self.words.hashes(), min(_MINIMISER_WORDS, self.width)
-        routes = _sliding_minimum(window_hashes(hashes, run), self.width - run + 1)[self.start]
-        if len(crowded):
-            is_crowded = crowded[np.searchsorted(crowded[:-1], routes)] == routes
-            routes[is_crowded] = window_hashes(hashes, self.width)[self.start[is_crowded]]
-        return routes
+    def minimisers(self, run: int = _MINIMISER_WORDS) -> np.ndarray:
+        """For each window, the lowest hash among its runs of words. A run as long as the window gives its own."""
+        run = min(run, self.width)
+        return _sliding_minimum(window_hashes(self.words.hashes(), run), self.width - run + 1)[self.start]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,21 +68,44 @@ class SuperKmers:
         return cls(pa.array([], pa.string()), np.zeros(0, PLACE))
 
     @classmethod
-    def cut(cls, docs: pa.RecordBatch, width: int, crowded: np.ndarray) -> tuple["SuperKmers", np.ndarray]:
-        """The super-k-mers of the documents, and the route that all windows of each share."""
-        windows = Windows.of(docs["text"], width)
-        words, routes = windows.words, windows.routes(crowded)
-        runs = run_offsets(windows.text, routes)
-        doc, start, n_words = windows.text[runs[:-1]], windows.start[runs[:-1]], np.diff(runs) + width - 1
-
-        places = np.zeros(len(doc), PLACE)
-        places["doc_id"], places["checksum"] = docs["doc_id"].to_numpy()[doc], docs["checksum"].to_numpy()[doc]
-        places["first_word"], places["n_words"] = start - words.offsets[doc], n_words
-        spelled = to_lists(words.vocabulary.take(words.ids[ranges(start, n_words)]), offsets_of(n_words))
-        return cls(pc.binary_join(spelled, " "), places), routes[runs[:-1]]
+    def joined(cls, parts: Sequence["SuperKmers"]) -> "SuperKmers":
+        return cls(pa.concat_arrays([part.strings for part in parts]), np.concatenate([part.places for part in parts]))
 
-    def __add__(self, other: "SuperKmers") -> "SuperKmers":
-        return SuperKmers(pa.concat_arrays([self.strings, other.strings]), np.concatenate([self.places, other.places]))
+    @classmethod
+    def whole(cls, docs: pa.RecordBatch) -> "SuperKmers":
+        """Each document as one stretch, still to be cut."""
+        places = np.zeros(docs.num_rows, PLACE)
+        places["doc_id"], places["checksum"] = docs["doc_id"].to_numpy(), docs["checksum"].to_numpy()
+        return cls(docs["text"], places)
+
+    def cut(self, width: int, run: int = _MINIMISER_WORDS) -> tuple["SuperKmers", np.ndarray]:
+        """The stretches cut wherever the minimiser changes from one window to the next, and their minimisers."""
+        parts, minimisers = zip(*(part._cut_at_once(width, run) for part in self._slices()))
+        return SuperKmers.joined(parts), np.concatenate(minimisers)
+
+    def _slices(self) -> list["SuperKmers"]:
+        """Splitting strings into words takes some thirty times their memory, so it is done a slice at a time."""
+        borders = run_offsets(np.cumsum(pc.binary_length(self.strings).to_numpy()) // _SLICE_BYTES)
+        return [SuperKmers(self.strings[a:b], self.places[a:b]) for a, b in pairwise(borders)] or [self]
+
+    def _cut_at_once(self, width: int, run: int) -> tuple["SuperKmers", np.ndarray]:
+        windows = Windows.of(self.strings, width)
+        words, minimisers = windows.words, windows.minimisers(run)
+        runs = run_offsets(windows.text, minimisers)
+        string, start, n_words = windows.text[runs[:-1]], windows.start[runs[:-1]], np.diff(runs) + width - 1
+        spelled = to_lists(words.vocabulary.take(words.ids[ranges(start, n_words)]), offsets_of(n_words))
+        places = self._within(string, start - words.offsets[string], n_words)
+        return SuperKmers(pc.binary_join(spelled, " "), places), minimisers[runs[:-1]]
+
+    def without_words(self) -> "SuperKmers":
+        """Only the places, with empty strings. Those that follow on from each other in one text are joined."""
+        first = self.places["first_word"].astype(np.int64)
+        stop = first + self.places["n_words"]
+        is_apart = np.zeros(len(first), bool)
+        is_apart[1:] = (first[1:] > stop[:-1]) | (first[1:] < first[:-1]) | (stop[1:] < stop[:-1])
+        runs = run_offsets(self.places["doc_id"], self.places["checksum"], np.cumsum(is_apart))
+        places = self._within(runs[:-1], 0, stop[runs[1:] - 1] - first[runs[:-1]])
+        return SuperKmers(pa.repeat("", len(places)), places)
 
     def where(self, mask: np.ndarray) -> "SuperKmers":
         return SuperKmers(self.strings.filter(mask), self.places[mask])
@@ -105,26 +116,30 @@ class SuperKmers:
 
     def repeated_places(self, width: int) -> np.ndarray:
         """The stretches covered by windows that also come from a document with a smaller id."""
+        # Sorting by hash sets aside the many strings whose windows all occur once.
+        hashes = np.concatenate([Windows.of(part.strings, width).minimisers(run=width) for part in self._slices()])
+        is_suspect = np.zeros(len(self.places), bool)
+        is_suspect[segment_ids(self.places["n_words"] - width + 1)[_is_shared(hashes)]] = True
+        return self.where(is_suspect)._compared_by_words(width)
+
+    def _compared_by_words(self, width: int) -> np.ndarray:
+        if not len(self.places):
+            return self.places
         windows = Windows.of(self.strings, width)
         words = windows.words
-
-        # Sorting by hash sets aside the many windows that occur once. The others are sorted by their words.
-        hashes = window_hashes(mix64(words.ids.astype(np.uint64) + 1), width)[windows.start]
-        by_hash = np.argsort(hashes)
-        counts = np.diff(run_offsets(hashes[by_hash]))
-        shared = np.sort(by_hash[np.repeat(counts > 1, counts)])
-        if not len(shared):
-            return self.places[:0]
-        spelled = sliding_window_view(words.ids, width)[windows.start[shared]]
+        spelled = sliding_window_view(words.ids, width)[windows.start]
         _, kinds = np.unique(spelled.view(f"V{width * spelled.itemsize}").ravel(), return_inverse=True)
-        repeated = shared[_has_earlier(kinds, self.places["doc_id"][windows.text[shared]])]
+        is_repeated = _has_earlier(kinds, self.places["doc_id"][windows.text])
 
-        string, start = windows.text[repeated], windows.start[repeated]
+        string, start = windows.text[is_repeated], windows.start[is_repeated]
         runs = run_offsets(string, start - np.arange(len(start)))
         string, start = string[runs[:-1]], start[runs[:-1]]
-        places = self.places[string]
-        places["first_word"] = places["first_word"] + start - words.offsets[string]
-        places["n_words"] = np.diff(runs) + width - 1
+        return self._within(string, start - words.offsets[string], np.diff(runs) + width - 1)
+
+    def _within(self, strings: np.ndarray, skipped: np.ndarray | int, n_words: np.ndarray) -> np.ndarray:
+        """The places of stretches that begin ``skipped`` words into the given strings."""
+        places = self.places[strings]
+        places["first_word"], places["n_words"] = places["first_word"] + skipped, n_words
         return places
 
 
@@ -166,6 +181,13 @@ class Parcels:
         return SuperKmers(pc.split_pattern(text, "\n").flatten()[:-1], np.frombuffer(place_bytes.tobytes(), PLACE))
 
 
+def _is_shared(hashes: np.ndarray) -> np.ndarray:
+    by_hash, is_shared = np.argsort(hashes), np.zeros(len(hashes), bool)
+    counts = np.diff(run_offsets(hashes[by_hash]))
+    is_shared[by_hash] = np.repeat(counts > 1, counts)
+    return is_shared
+
+
 def _has_earlier(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Whether an element of the same kind has a smaller document id. Kinds are numbered densely from 0."""
     earliest = np.full(len(kinds), np.iinfo(np.int64).max)

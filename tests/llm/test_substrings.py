@@ -4,13 +4,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from storymill.llm.substrings import remove_repeats
+from storymill.llm import substrings
+from storymill.llm.substrings import remove_repeats, repeated_stretches
 from storymill.llm.super_kmers import SuperKmers, Windows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, document, frame, prose, split_words, with_clashing_columns
 
-NONE_CROWDED = np.zeros(0, np.uint64)
-
 
 def kept_by_hand(rows, width):
     def windows(words):
@@ -52,6 +53,21 @@ def test_removal_equals_comparing_all_windows(spark, width, bucket_bytes):
     assert kept(frame(spark, patchwork()), width, bucket_bytes) == kept_by_hand(patchwork(), width)
 
 
+@given(st.lists(st.tuples(st.integers(-3, 3), st.text("ab  \n", max_size=120)), min_size=1), st.integers(1, 7))
+@settings(max_examples=150, deadline=None, database=None)
+def test_any_texts_give_the_right_stretches_whichever_minimisers_are_crowded(rows, width):
+    doc_ids, texts = zip(*rows)
+    batch = pa.record_batch({"doc_id": doc_ids, "checksum": list(range(len(rows))), "text": texts})
+    crowded = np.unique(Windows.of(batch["text"], width).minimisers())[::2]
+    parcels = pa.Table.from_batches(list(substrings._parcels([batch[:2], batch[2:]], width, crowded, 3, b"")))
+    removed = [set() for _ in rows]
+    for found in substrings._repeats(parcels.sort_by("bucket").to_batches(), width, b""):
+        for _, number, first, count in zip(*found.to_pydict().values()):
+            removed[number].update(range(first, first + count))
+    expected = Counter((doc_id, n_removed) for doc_id, _, n_removed, _ in kept_by_hand(rows, width).elements())
+    assert Counter(zip(doc_ids, map(len, removed))) == expected
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [document(1, "a b c"), document(2, " x\n\na  b\tc y\nz a b c"), document(3, "a B c"), document(4, None)]
     texts = remove_repeats(frame(spark, rows), 3).orderBy("doc_id").select("text").collect()
@@ -65,11 +81,22 @@ def test_repeats_among_odd_rows(spark, rows):
 
 def test_each_window_travels_once_in_about_three_times_the_text():
     batch = pa.record_batch({"doc_id": [1], "checksum": [0], "text": [LONG_TEXT]})
-    kmers, _ = SuperKmers.cut(batch, 13, NONE_CROWDED)
+    kmers, _ = SuperKmers.whole(batch).cut(13)
     assert (kmers.places["n_words"] - 12).sum() == 60_000 - 12 and kmers.places["n_words"].sum() < 3.3 * 60_000
 
 
 def test_a_crowded_minimiser_is_spread_over_many_routes():
     windows = Windows.of(pa.array([f"{prose(n, 9)} {prose('stock', 8)} {prose(-n - 1.5, 9)}" for n in range(3000)]), 13)
-    routes, loads = np.unique(windows.routes(NONE_CROWDED), return_counts=True)
-    assert loads.max() > 3000 and np.unique(windows.routes(routes[loads > 100]), return_counts=True)[1].max() <= 100
+    loads, spread_loads = (np.unique(windows.minimisers(run), return_counts=True)[1] for run in (4, 13))
+    assert loads.max() > 3000 and spread_loads.max() <= 100
+
+
+def test_a_much_quoted_passage_gives_few_stretches_for_each_quotation(spark):
+    rows = [document(n, f"{prose(n, 30)} {prose('quoted', 100)} {prose(n + 0.5, 30)}") for n in range(3000)]
+    assert repeated_stretches(frame(spark, rows), 50, bucket_bytes=30_000).count() < 5 * 3000
+    assert kept(frame(spark, rows), 50, 30_000) == kept_by_hand(rows, 50)
+
+
+def test_a_much_copied_text_gives_about_one_stretch_for_each_copy(spark):
+    copies = frame(spark, [document(number, prose("copied", 300)) for number in range(3000)])
+    assert 2999 <= repeated_stretches(copies, 50, bucket_bytes=30_000).count() < 3600
