@@ -116,10 +116,10 @@ class SuperKmers:
 
     def repeated_places(self, width: int) -> np.ndarray:
         """The stretches covered by windows that also come from a document with a smaller id."""
-        # Sorting by hash sets aside the many strings whose windows all occur once.
+        # Sorting by hash sets aside the many strings whose windows occur in no other document.
         hashes = np.concatenate([Windows.of(part.strings, width).minimisers(run=width) for part in self._slices()])
-        is_suspect = np.zeros(len(self.places), bool)
-        is_suspect[segment_ids(self.places["n_words"] - width + 1)[_is_shared(hashes)]] = True
+        string, is_suspect = segment_ids(self.places["n_words"] - width + 1), np.zeros(len(self.places), bool)
+        is_suspect[string[_is_shared(hashes, self.places["doc_id"][string])]] = True
         return self.where(is_suspect)._compared_by_words(width)
 
     def _compared_by_words(self, width: int) -> np.ndarray:
@@ -181,10 +181,12 @@ class Parcels:
         return SuperKmers(pc.split_pattern(text, "\n").flatten()[:-1], np.frombuffer(place_bytes.tobytes(), PLACE))
 
 
-def _is_shared(hashes: np.ndarray) -> np.ndarray:
+def _is_shared(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each hash also comes from another document."""
     by_hash, is_shared = np.argsort(hashes), np.zeros(len(hashes), bool)
-    counts = np.diff(run_offsets(hashes[by_hash]))
-    is_shared[by_hash] = np.repeat(counts > 1, counts)
+    runs, doc_ids = run_offsets(hashes[by_hash]), doc_ids[by_hash]
+    is_mixed = np.minimum.reduceat(doc_ids, runs[:-1]) < np.maximum.reduceat(doc_ids, runs[:-1])
+    is_shared[by_hash] = np.repeat(is_mixed, np.diff(runs))
     return is_shared
 
 
