@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
@@ -41,17 +41,27 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     """``mapInArrow`` over batches of bounded size."""
 
     def apply(batches: Batches) -> Batches:
-        yield from function(batches)
-        _return_free_memory()
+        with _memory_returned():
+            yield from function(batches)
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
-def _return_free_memory() -> None:
-    """Spark reuses its Python workers, which would otherwise hold on to the peak of every task that they ran."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+@contextmanager
+def _memory_returned() -> Iterator[None]:
+    """Spark reuses its Python workers, which would otherwise hold on to the peak of every task that they ran.
+
+    With Arrow on the system's allocator, all libraries reuse each other's free memory, and one call returns it.
+    """
+    previous = pa.default_memory_pool()
+    previous.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(previous)
 
 
 def map_each_batch(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
