@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests.comparing import QUERIES, assert_same_rows
-from tests.rows import DAY1, DAY2, DAY3, DAY4, at, feed_reply, item_reply, raw, stats_row, story, write_tables
+from tests.rows import DAY1, DAY2, DAY3, DAY4, at, epoch, feed_reply, item_reply, raw, stats_row, story, write_tables
 
 MONDAY = dt.date(2024, 1, 1)
 _ids = itertools.count(1)
@@ -69,6 +69,12 @@ def test_snapshot_turnover(report):
     assert_same_rows(rows, [(DAY1, 2, 2, 0, 0, 0), (DAY2, 2, 1, 1, 0, 1), (DAY4, 3, 1, 1, 1, 1)])
 
 
+def test_late_arrivals(report):
+    on_time, late = [raw(1), raw(2), raw(3), raw(3, DAY2, time=epoch(DAY1))], raw(4, DAY4, time=epoch(DAY1))
+    rows = report("late_arrivals", raw_items=[*on_time, late, raw(5), raw(6, time=None)], stories=[story(5)])
+    assert_same_rows(rows, [(0, 3, 0.75), (3, 1, 1.0)])
+
+
 def test_rolling_daily_trend(report):
     stories = [*posted(0, 3, score=2), *posted(6, score=10), *posted(7, 2, score=None), story(0, None)]
     expected = [(day(0), 3, 3, 2.0, 3, None), *((day(n), 0, 3, 2.0, 3, None) for n in range(1, 6))]
