@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tokens are hashed into this many features, however many examples there are.
@@ -41,13 +41,12 @@ class TokenClassifier:
         regression = LogisticRegression(
             weightCol="weight", regParam=penalty / size, standardization=False, maxIter=_UNLIMITED, tol=_TOLERANCE
         ).fit(hashing.transform(examples))
-        # The training summary holds the session, which Spark 4.1 cannot always ship to tasks with the model.
-        regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-        return cls(shares, PipelineModel([hashing, regression]))
+        return cls(shares, PipelineModel([hashing, _for_prediction(regression)]))
 
     @classmethod
     def load(cls, path: str) -> "TokenClassifier":
-        return cls([], PipelineModel.load(path))
+        hashing, regression = PipelineModel.load(path).stages
+        return cls([], PipelineModel([hashing, _for_prediction(regression)]))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
@@ -60,3 +59,19 @@ class TokenClassifier:
         if self.model is None:
             return rows.withColumn("probabilities", F.lit(self.shares))
         return self.model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+
+
+def _for_prediction(regression: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model with dense weights, so that a row costs one lookup for each of its tokens and each class.
+
+    Spark keeps weights sparse where that is smaller, and then walks those of the whole vocabulary for every row.
+    The copy also lacks the training summary, which holds the session and so cannot always be shipped to tasks.
+    """
+    fitted = regression._java_obj
+    weights = fitted.coefficientMatrix().toDenseRowMajor()
+    is_multinomial = weights.numRows() > 1
+    # PySpark has no constructor that takes a model's weights.
+    dense = SparkSession.active()._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        fitted.uid(), weights, fitted.interceptVector(), fitted.numClasses(), is_multinomial
+    )
+    return regression._copyValues(LogisticRegressionModel(dense))

@@ -6,7 +6,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 
+from storymill.models.tokens import TokenClassifier
 from storymill.queries import models
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows
@@ -152,3 +157,33 @@ def test_short_and_non_latin_words_carry_sentiment(spark, tmp_path):
     stories = [story(number, title=f"It is {title}") for number, title in enumerate(titles)]
     predicted = models.title_sentiment(spark, write_tables(tmp_path, stories=stories, title_labels=labels))
     assert values(predicted, "id", "sentiment") == [tuple(label.values()) for label in labels]
+
+
+def token_examples(spark, classes):
+    label = f"id % {classes}"
+    tokens = f"array('common', 'rare' || id, 'telling' || ({label}))"
+    return spark.range(12, numPartitions=1).selectExpr("id", f"{tokens} AS tokens", f"{label} AS label", "1 AS weight")
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_a_fitted_classifier_finds_weights_without_searching_its_vocabulary(spark, classes):
+    examples = token_examples(spark, classes)
+    classifier = TokenClassifier.fit(examples, classes, penalty=1.0, features=1024)
+    assert isinstance(classifier.model.stages[-1].coefficientMatrix, DenseMatrix)
+    assert all(np.argmax(row.probabilities) == row.label for row in classifier.predict(examples).collect())
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_a_model_saved_with_sparse_weights_is_loaded_dense_and_predicts_the_same(spark, tmp_path, classes):
+    examples = token_examples(spark, classes)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1024)
+    saved = Pipeline(stages=[hashing, LogisticRegression(regParam=0.1)]).fit(examples)
+    saved.save(str(tmp_path / "model"))
+    sparse = saved.stages[-1]
+    expected = {row.id: list(sparse.predictProbability(row.features)) for row in hashing.transform(examples).collect()}
+
+    loaded = TokenClassifier.load(str(tmp_path / "model"))
+
+    assert isinstance(sparse.coefficientMatrix, SparseMatrix)
+    assert isinstance(loaded.model.stages[-1].coefficientMatrix, DenseMatrix)
+    assert {row.id: row.probabilities for row in loaded.predict(examples).collect()} == expected
