purge_deleted_stories: read each store fewer times

Symptom: A purge with its report parsed the raw JSON seven times and scanned the curated snapshots five and the stories table seven times.
Evidence: At ten times sf0.1 it read 16,946,276 rows in 35 file scans and 41 stages, at 705 CPU seconds a GB. Every removal was a union of two scans, and all stores were counted beforehand only to tell how many rows went.
Fix: The search for withdrawn rows covers all stores in one job and counts what it finds, which the report reuses. Removal is one anti join for up to 500,000 ids; more ids still go through the Bloom filter split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 594 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 21.31 -> 15.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3426 -> 2243 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 128.04 -> 90.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 683 -> 624 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 15.04 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymill.functions.timestamps import posting_date
@@ -12,12 +12,16 @@ from storymill.operators import rollup
 from storymill.operators.calendar import distinct_dates
 from storymill.operators.prefilter import may_be_among
 from storymill.plans.load import create_tables
+from storymill.session import report_frame
 from storymill.sources.scratch import release, written
 from storymill.sources.snapshots import DatedFolder
 from storymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# As a hash table, this many ids take no more room than the largest Bloom filter.
+MAX_BROADCAST_IDS = 500_000
+
 
 class Purge(NamedTuple):
     """How many ids were withdrawn, and which posting days and snapshots changed."""
@@ -39,39 +43,71 @@ class _Withdrawn:
         return rows.where(self._suspected).join(self.ids, "id", "left_semi")
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that stay. With too many ids to broadcast, reading the rows twice spares shuffling them all."""
+        if self.count <= MAX_BROADCAST_IDS:
+            return rows.join(F.broadcast(self.ids), "id", "left_anti")
         return rows.where(~self._suspected).unionByName(rows.where(self._suspected).join(self.ids, "id", "left_anti"))
 
 
+class Removals(NamedTuple):
+    """The withdrawn ids, and their rows as ``removed`` per ``store``, ``day`` and folder of the stories table."""
+
+    withdrawn: _Withdrawn
+    counts: DataFrame
+
+    def in_store(self, store: str) -> DataFrame:
+        return self.counts.where(F.col("store") == store)
+
+
 def withdrawn_ids(raw_items: DataFrame) -> DataFrame:
     """The ids whose latest record is marked as deleted."""
     latest = F.max_by("deleted", F.struct("run_date", "record_no")).alias("deleted")
     return raw_items.where(F.col("id").isNotNull()).groupBy("id").agg(latest).where("deleted").select("id")
 
 
-def purge_deleted(warehouse: Warehouse) -> Purge:
+def find_removals(warehouse: Warehouse) -> Removals:
+    """Find what a purge has to remove, searching all three stores in one job. No row is changed."""
+    create_tables(warehouse)
+    raw, table = warehouse.raw.read(), warehouse.stories
+    withdrawn = _Withdrawn(written(withdrawn_ids(raw)))
+
+    stories = _located(table.read_partitioned(), "stories", posting_date(), *table.partition_columns)
+    curated = _located(warehouse.curated.read(), "curated", F.col("run_date"))
+    rows = stories.unionByName(curated.union(_located(raw, "raw", F.col("run_date"))), allowMissingColumns=True)
+    counts = withdrawn.among(rows).groupBy("store", "day", *table.partition_columns).agg(F.count("*").alias("removed"))
+    # The calendar bounds the counts. In one partition they are looked up without a shuffle.
+    return Removals(withdrawn, report_frame(warehouse.spark, counts.collect(), counts.schema).coalesce(1))
+
+
+def purge_deleted(warehouse: Warehouse, removals: Removals | None = None) -> Purge:
     """Remove every row of a withdrawn id, and correct the statistics of the posting days that lose a story.
 
     Only folders that hold such an id are rewritten. Each store is changed before the one that tells what to
     change in it, and the raw snapshots last, so a run that is cut short is completed by the next.
     Exports and mirrors are copies: make them again for the returned raw dates.
+
+    A caller that has just found the ``removals`` passes them on. They serve one purge; their counts outlast it.
     """
-    create_tables(warehouse)
-    withdrawn = _Withdrawn(written(withdrawn_ids(warehouse.raw.read())))
+    removals = removals or find_removals(warehouse)
+    withdrawn = removals.withdrawn
     purge = Purge(
         withdrawn.count,
-        _purge_tables(warehouse, withdrawn),
-        _purge_snapshots(warehouse.curated, withdrawn),
-        _purge_snapshots(warehouse.raw, withdrawn),
+        _purge_tables(warehouse, withdrawn, removals.in_store("stories")),
+        _purge_snapshots(warehouse.curated, withdrawn, removals.in_store("curated")),
+        _purge_snapshots(warehouse.raw, withdrawn, removals.in_store("raw")),
     )
     release(withdrawn.ids)
     log.info("%s", purge)
     return purge
 
 
-def _purge_tables(warehouse: Warehouse, withdrawn: _Withdrawn) -> list[dt.date]:
+def _located(rows: DataFrame, store: str, day: Column, *folder_columns: str) -> DataFrame:
+    return rows.select("id", F.lit(store).alias("store"), day.alias("day"), *folder_columns)
+
+
+def _purge_tables(warehouse: Warehouse, withdrawn: _Withdrawn, counts: DataFrame) -> list[dt.date]:
     table, stories = warehouse.stories, warehouse.stories.read_partitioned()
-    places = withdrawn.among(stories).groupBy(*table.partition_columns)
-    folders = places.agg(F.collect_set(posting_date()).alias("days")).collect()
+    folders = counts.groupBy(*table.partition_columns).agg(F.collect_set("day").alias("days")).collect()
     days = sorted({day for folder in folders for day in folder.days})
     if folders:
         remaining = withdrawn.removed_from(rollup.posted_on(stories, days))
@@ -80,8 +116,8 @@ def _purge_tables(warehouse: Warehouse, withdrawn: _Withdrawn) -> list[dt.date]:
     return days
 
 
-def _purge_snapshots(snapshots: DatedFolder, withdrawn: _Withdrawn) -> list[dt.date]:
-    dates = distinct_dates(withdrawn.among(snapshots.read()))
+def _purge_snapshots(snapshots: DatedFolder, withdrawn: _Withdrawn, counts: DataFrame) -> list[dt.date]:
+    dates = distinct_dates(counts, "day")
     if dates:
         snapshots.replace(withdrawn.removed_from(snapshots.read_lossless(dates)), dates)
     return dates

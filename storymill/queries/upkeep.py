@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymill.functions.measures import or_zero, total
+from storymill.functions.measures import total
 from storymill.functions.timestamps import posting_date
 from storymill.operators.calendar import distinct_dates
 from storymill.operators.curation import curate
@@ -17,7 +17,7 @@ from storymill.plans.extract import extract
 from storymill.plans.imports import ImportReport, RefusedImport, import_batch
 from storymill.plans.load import load_snapshots
 from storymill.plans.mirror import Mirror
-from storymill.plans.purge import purge_deleted
+from storymill.plans.purge import find_removals, purge_deleted
 from storymill.plans.star import StarSchema
 from storymill.plans.transform import write_curated
 from storymill.queries.common import working_copy
@@ -25,7 +25,6 @@ from storymill.queries.shared_sql import curated_sql, rollup_sql
 from storymill.schemas import BIGINT, BOOLEAN, DATE, INT, SNAPSHOT_POSITION, columns, joined, quoted
 from storymill.session import report_frame
 from storymill.sources.inputs import read_input
-from storymill.sources.scratch import written
 from storymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -141,18 +140,12 @@ def purge_deleted_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "stories", "daily_stats")
     warehouse.raw.replace(read_input(spark, data_dir, "raw_items"))
     write_curated(warehouse)
-    before = written(_contents(warehouse).select("place", F.col("remaining").alias("rows")))
-    purge_deleted(warehouse)
-
-    stats = warehouse.daily_stats.read()
-    is_its_day = (F.col("place.store") == "stories") & (F.col("place.day") == F.col("stat_date"))
-    compared = before.join(_contents(warehouse), "place", "left").join(stats, is_its_day, "left")
-    return compared.select(
-        "place.*",
-        (F.col("rows") - or_zero("remaining")).alias("removed"),
-        *(or_zero(name).alias(name) for name in ("remaining", "score_sum")),
-        *stats.drop("stat_date").columns,
-    )
+    removals = find_removals(warehouse)
+    purge_deleted(warehouse, removals)
+
+    is_its_day = (F.col("store") == "stories") & (F.col("day") == F.col("stat_date"))
+    contents = _contents(warehouse, removals.counts)
+    return contents.join(warehouse.daily_stats.read(), is_its_day, "left").drop("stat_date")
 
 
 PURGE_DELETED_STORIES_SQL = f"""
@@ -174,14 +167,17 @@ SELECT days.*, total_stories, avg_score, top_domain, most_active_author
 FROM days LEFT JOIN versions ON store = 'stories' AND stat_date = day AND fresh = (removed > 0)"""
 
 
-def _contents(warehouse: Warehouse) -> DataFrame:
-    """The rows and summed scores of each ``place``: a store and a day, which may be null."""
+def _contents(warehouse: Warehouse, removed: DataFrame) -> DataFrame:
+    """Per store and day, which may be null: the rows ``removed``, and the rows and summed scores that it holds."""
     stores = {
         "raw": (warehouse.raw.read(), F.col("run_date")),
         "curated": (warehouse.curated.read(), F.col("run_date")),
         "stories": (warehouse.stories.read(), posting_date()),
     }
     rows = (rows.select(F.lit(name).alias("store"), day.alias("day"), "score") for name, (rows, day) in stores.items())
-    days = reduce(DataFrame.union, rows).groupBy("store", "day")
-    sizes = days.agg(F.count("*").alias("remaining"), total("score").alias("score_sum"))
-    return sizes.select(F.struct("store", "day").alias("place"), "remaining", "score_sum")
+    both = reduce(DataFrame.union, rows).unionByName(removed, allowMissingColumns=True)
+    return both.groupBy("store", "day").agg(
+        total("removed").alias("removed"),
+        F.count_if(F.col("removed").isNull()).alias("remaining"),
+        total("score").alias("score_sum"),
+    )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from storymill.session import SESSION_OPTIONS
 from storymill.sources.warehouse import Warehouse
@@ -31,3 +32,24 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """A list that gains the path of every file scan in each frame that is collected, counted, cached or written."""
+    paths = []
+
+    def recorded(action):
+        def run(frame):
+            leaves = frame.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths.append(Path(leaf.relation().location().rootPaths().head().toUri().getPath()))
+            return action(frame)
+
+        return run
+
+    for name in ("collect", "count", "persist", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, recorded(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(recorded(DataFrame.write.fget)))
+    return paths

@@ -56,6 +56,10 @@ def whole_items(snapshots):
     return {row.id: json.loads(row.item) for row in snapshots.read_whole().collect()}
 
 
+def times_scanned(scans, folder_name):
+    return sum(folder_name in path.parts for path in scans)
+
+
 def test_undeclared_fields_survive_extraction_repair_mirror_and_export(spark, warehouse, tmp_path):
     feeds = table(spark, "feed_responses", [feed_reply(list(UNUSUAL_ITEMS))])
     replies = table(spark, "item_responses", [item_reply(key, body=body) for key, body in UNUSUAL_ITEMS.items()])
@@ -175,6 +179,35 @@ def test_a_purge_erases_only_withdrawn_stories_even_after_a_stop(spark, warehous
     assert purge.purge_deleted(warehouse) == (0, [], [], []) and files_under(Path(warehouse.root)) == purged
 
 
+@pytest.mark.parametrize("ids_fit_a_broadcast", [True, False])
+def test_the_purge_report_counts_odd_rows_in_few_scans(spark, tmp_path, monkeypatch, scans, ids_fit_a_broadcast):
+    if not ids_fit_a_broadcast:
+        monkeypatch.setattr(purge, "MAX_BROADCAST_IDS", 1)
+    items = [*[raw(1)] * 2, raw(None, deleted=True), raw(4, deleted=True, score=None), raw(4, DAY2, score=7)]
+    items += [raw(1, DAY3, deleted=True, title=None), raw(2, DAY3, deleted=True), raw(3, DAY3, deleted=True)]
+    stories = [story(1, None), story(2), story(3, at(DAY2)), story(4, score=5)]
+    data_dir = write_tables(tmp_path, raw_items=items, stories=stories, daily_stats=[stats_row(DAY2)])
+    no_stats = (None,) * 4
+    assert values(upkeep.purge_deleted_stories(spark, data_dir)) == [
+        ("curated", DAY1, 2, 2, 1, *no_stats),
+        ("curated", DAY2, 0, 1, 7, *no_stats),
+        ("curated", DAY3, 2, 0, 0, *no_stats),
+        ("raw", DAY1, 2, 2, 1, *no_stats),
+        ("raw", DAY2, 0, 1, 7, *no_stats),
+        ("raw", DAY3, 3, 0, 0, *no_stats),
+        ("stories", None, 1, 0, 0, *no_stats),
+        ("stories", DAY1, 1, 1, 5, 1, 5.0, "a.example", "ann"),
+        ("stories", DAY2, 1, 0, 0, *no_stats),
+    ]
+    # Each store is searched, rewritten and read back. Curation, the withdrawn ids and the rollup add a scan each.
+    scanned = [times_scanned(scans, store) for store in ("raw", "curated", "stories")]
+    assert scanned == ([5, 3, 4] if ids_fit_a_broadcast else [6, 4, 6])
+
+
+def test_the_purge_report_of_empty_stores_is_empty(spark, tmp_path):
+    assert values(upkeep.purge_deleted_stories(spark, write_tables(tmp_path))) == []
+
+
 def test_the_star_schema_keeps_its_keys_as_dates_are_added(spark, warehouse):
     items = [raw(1, score=5), raw(1, by="second"), raw(2, by=None, url=None)]
     items += [raw(3, title=None, by="untitled"), raw(None)]
