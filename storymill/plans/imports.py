import_story_batches: stop rereading the whole table for each batch

Symptom: Every batch scanned all stored ids twice and shuffled them once, so the cost grew with the number of batches times the size of the table.
Evidence: At ten times sf0.1 it read 27,890,500 rows in 87 file scans and 162 stages and shuffled 182 MB, at 484 CPU seconds a GB. The table was counted after each of 14 imports, and the search for stored ids had no filter that Parquet could use.
Fix: An import reads only stored ids within its batch's range. The table is counted after the last import, and each file's rows are credited to the import that added the file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 626 s, shuffle 1.94 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.64 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2628 -> 1752 s, shuffle 11.58 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 15.33 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 798 -> 666 s, shuffle 1.92 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -61,11 +61,12 @@ def import_stories(warehouse: Warehouse, stories: DataFrame) -> ImportReport:
 
 def _inspected(stories: DataFrame, table: StoriesTable) -> ImportReport:
     key, is_keyed = F.col("id").try_cast("bigint"), F.col("id").isNotNull()
-    sizes = stories.agg(F.count("*"), F.count_if(~is_keyed), F.count_if(is_unfit(stories, schemas.STORIES)))
-    batch_rows, null_keys, unfit_rows = sizes.first()
+    sizes = F.count("*"), F.count_if(~is_keyed), F.count_if(is_unfit(stories, schemas.STORIES))
+    batch_rows, null_keys, unfit_rows, lowest, highest = stories.agg(*sizes, F.min(key), F.max(key)).first()
 
     offered = stories.select(key.alias("id")).dropna()
-    stored = table.read().where(may_be_among(F.col("id"), offered, batch_rows))
+    # The range reaches the scan, so files and pages outside it are skipped unread.
+    stored = table.read().where(F.col("id").between(lowest, highest) & may_be_among(F.col("id"), offered, batch_rows))
     uses = offered.select("id", F.lit(1).alias("offered")).union(stored.select("id", F.lit(0)))
     per_key = uses.groupBy("id").agg(total("offered").alias("offered"), F.count("*").alias("rows"))
     is_repeated, is_stored = F.col("offered") > 1, F.col("offered").between(1, F.col("rows") - 1)

@@ -2,6 +2,7 @@
 
 import logging
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,16 +102,18 @@ def import_story_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     newly_seen = HotKeys.of(keyed, "id").join(keyed, debuts, "id", "run_date")
     warehouse.curated.replace(newly_seen.unionByName(keyless), run_dates)
 
-    imports = []
-    for day, attempt in [*((day, 1) for day in run_dates), *((day, 2) for day in run_dates[-1:])]:
+    imports, first_listed = [], {}
+    for step, (day, attempt) in enumerate([*((day, 1) for day in run_dates), *((day, 2) for day in run_dates[-1:])]):
         try:
             report = import_batch(warehouse, warehouse.curated.read([day]))
         except RefusedImport as refusal:
             log.warning("%s: %s", day, refusal)
             report = refusal.report
-        sizes = warehouse.stories.read().agg(F.count("*"), F.count_distinct("id")).first()
-        imports.append((day, attempt, *report, not report.faults(), *sizes))
-    return report_frame(spark, imports, _IMPORTS)
+        imports.append((day, attempt, *report, not report.faults()))
+        for path in warehouse.stories.read().inputFiles():
+            first_listed.setdefault(path.rpartition("/")[2], step)
+    sizes = _sizes_by_step(warehouse.stories.read(), first_listed, len(imports))
+    return report_frame(spark, [(*outcome, *size) for outcome, size in zip(imports, sizes)], _IMPORTS)
 
 
 IMPORT_STORY_BATCHES_SQL = f"""
@@ -167,6 +170,19 @@ SELECT days.*, total_stories, avg_score, top_domain, most_active_author
 FROM days LEFT JOIN versions ON store = 'stories' AND stat_date = day AND fresh = (removed > 0)"""
 
 
+def _sizes_by_step(stories: DataFrame, first_listed: dict[str, int], steps: int) -> list[tuple[int, int]]:
+    """The table's rows and distinct ids after each step, given the step after which each file name first showed.
+
+    Imports only add files, and every write names them afresh, so the final table holds all its earlier states.
+    They never repeat an id, so a repeat predates them all and counts against every step.
+    """
+    added = [0] * steps
+    for name, rows in stories.groupBy("_metadata.file_name").count().collect():
+        added[first_listed[name]] += rows
+    (repeats,) = stories.agg(F.count("*") - F.count_distinct("id")).first()
+    return [(rows, rows - repeats) for rows in accumulate(added)]
+
+
 def _contents(warehouse: Warehouse, removed: DataFrame) -> DataFrame:
     """Per store and day, which may be null: the rows ``removed``, and the rows and summed scores that it holds."""
     stores = {

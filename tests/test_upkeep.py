@@ -26,6 +26,7 @@ from tests.rows import (
     DAY1,
     DAY2,
     DAY3,
+    DAY4,
     SMALL,
     at,
     epoch,
@@ -122,6 +123,30 @@ def test_an_import_is_refused_whole_with_its_reasons(spark, warehouse):
     assert refusal.value.report == (6, 2, 1, 1, 1) and files_under(Path(warehouse.root)) == stored
 
 
+def test_stored_ids_are_found_at_both_ends_of_a_batch(spark, warehouse):
+    import_batch(warehouse, table(spark, "stories", map(story, (-6, -5, 9, 10, 11))))
+    batch = table(spark, "stories", map(story, (-5, 2, 9, 10)))
+    for given in (batch, batch.withColumn("id", F.col("id").cast("string"))):
+        with pytest.raises(RefusedImport) as refusal:
+            import_batch(warehouse, given)
+        assert refusal.value.report == (4, 0, 0, 3, 0)
+
+
+def test_the_import_report_counts_odd_rows_without_recounting_the_table(spark, tmp_path, scans):
+    items = [raw(1), raw(2), raw(None, DAY2), *[raw(3, DAY2)] * 2, raw(4, DAY2, score=2**31)]
+    items += [raw(2, DAY3), raw(5, DAY3, title=None), raw(5, DAY4, time=None), raw(6, DAY4, by=None)]
+    data_dir = write_tables(tmp_path, raw_items=items, stories=[story(1), story(1), story(9, None)])
+    assert values(upkeep.import_story_batches(spark, data_dir)) == [
+        (DAY1, 1, 1, 0, 0, 0, 0, True, 4, 3),
+        (DAY2, 1, 4, 1, 1, 0, 1, False, 4, 3),
+        (DAY3, 1, 0, 0, 0, 0, 0, True, 4, 3),
+        (DAY4, 1, 2, 0, 0, 0, 0, True, 6, 5),
+        (DAY4, 2, 2, 0, 0, 2, 0, False, 6, 5),
+    ]
+    # Once to make the batches, once for each batch that has ids, and twice for all the sizes.
+    assert times_scanned(scans, "stories") == 1 + 4 + 2
+
+
 def test_fractions_are_refused_and_not_cut(spark, warehouse):
     stories, days = table(spark, "stories", [story(1)]), table(spark, "daily_stats", [stats_row(DAY1)])
     with pytest.raises(RefusedWrite, match="unfit_rows: 1"):
@@ -204,8 +229,9 @@ def test_the_purge_report_counts_odd_rows_in_few_scans(spark, tmp_path, monkeypa
     assert scanned == ([5, 3, 4] if ids_fit_a_broadcast else [6, 4, 6])
 
 
-def test_the_purge_report_of_empty_stores_is_empty(spark, tmp_path):
-    assert values(upkeep.purge_deleted_stories(spark, write_tables(tmp_path))) == []
+@pytest.mark.parametrize("query", [upkeep.import_story_batches, upkeep.purge_deleted_stories])
+def test_empty_tables_give_an_empty_report(spark, tmp_path, query):
+    assert values(query(spark, write_tables(tmp_path))) == []
 
 
 def test_the_star_schema_keeps_its_keys_as_dates_are_added(spark, warehouse):
