@@ -36,7 +36,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def scans(monkeypatch):
-    """A list that gains the path of every file scan in each frame that is collected, counted, cached or written."""
+    """A list that gains the path of every file scan in each frame that is collected, counted, kept or written."""
     paths = []
 
     def recorded(action):
@@ -49,7 +49,7 @@ def scans(monkeypatch):
 
         return run
 
-    for name in ("collect", "count", "persist", "toArrow"):
+    for name in ("checkpoint", "collect", "count", "persist", "toArrow"):
         monkeypatch.setattr(DataFrame, name, recorded(getattr(DataFrame, name)))
     monkeypatch.setattr(DataFrame, "write", property(recorded(DataFrame.write.fget)))
     return paths

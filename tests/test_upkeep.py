@@ -92,6 +92,21 @@ def test_the_archive_report_counts_the_filled_cells(spark, tmp_path):
     assert [row.exported_fields for row in rows[:6]] == [7, 10, 6, 6, None, 7]
 
 
+@pytest.mark.parametrize(("run_dates", "mirror_scans"), [([DAY1, DAY2], 1), ([DAY1, DAY2, DAY3, DAY4], 1 + 4)])
+def test_the_archive_parses_its_mirror_once_unless_many_dates_differ(spark, tmp_path, scans, run_dates, mirror_scans):
+    feeds, replies, expected = [], [], []
+    for day in run_dates:
+        bodies = {number: item(number) for number in range(1, 301)} | UNUSUAL_ITEMS | {6: item(6, **{str(day): 1})}
+        feeds += [feed_reply(list(range(1, 201)), day), feed_reply(list(range(200, 302)), day, feed="new")]
+        replies += [item_reply(key, day, body=body) for key, body in (bodies | {301: None}).items()] * 2
+        filled = [7, 10, 6, 6, None, 8, *[7] * 294]
+        expected += [(day, key, body, sorted(body), cells) for (key, body), cells in zip(bodies.items(), filled)]
+    data_dir = write_tables(tmp_path, feed_responses=feeds, item_responses=replies)
+    rows = sorted(upkeep.archive_whole_items(spark, data_dir).collect())
+    assert [(day, key, json.loads(text), *rest) for day, key, text, *rest in rows] == expected
+    assert times_scanned(scans, "mirror") == mirror_scans
+
+
 def test_adopted_files_load_in_file_order_and_stay_whole(spark, warehouse, tmp_path):
     first, second = [item(1), item(3, flags=[1]), item(2, score=10)], [item(2, score=99)]
     files = [snapshot_file(second) | {"file_id": 2**62}, snapshot_file(first) | {"file_id": -(2**62)}]
@@ -229,7 +244,9 @@ def test_the_purge_report_counts_odd_rows_in_few_scans(spark, tmp_path, monkeypa
     assert scanned == ([5, 3, 4] if ids_fit_a_broadcast else [6, 4, 6])
 
 
-@pytest.mark.parametrize("query", [upkeep.import_story_batches, upkeep.purge_deleted_stories])
+@pytest.mark.parametrize(
+    "query", [upkeep.archive_whole_items, upkeep.import_story_batches, upkeep.purge_deleted_stories]
+)
 def test_empty_tables_give_an_empty_report(spark, tmp_path, query):
     assert values(query(spark, write_tables(tmp_path))) == []
 
